@@ -9,7 +9,7 @@ from tripyard.datasets import DATASET_PATTERN
 
 
 def delivery_name() -> Column:
-    """The name of the delivery that a scanned row comes from: its file, or the folder if that holds ``part-*`` files."""
+    """The delivery that a scanned row comes from: its file's name, or the folder's if that holds ``part-*`` files."""
     file = F.col("_metadata.file_name")
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     encoded = F.when(file.startswith("part-"), folder).otherwise(file)

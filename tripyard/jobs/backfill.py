@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.datasets import dataset_year, datasets_in
+from tripyard.jobs.lake_loads import publish_trips
 from tripyard.operators.audits import control_totals
-from tripyard.operators.cleaning import cleaning_rule
-from tripyard.operators.conform import without_nan
-from tripyard.operators.spread import use_all_cores
 from tripyard.session import local_rows
 from tripyard.sources.lake import Lake
 from tripyard.sources.storage import Storage
@@ -56,8 +54,7 @@ class Backfill:
         log.info("run %d: %d months finished, %d to load", run_number, len(finished), sum(map(len, waves.values())))
 
         for (_, place), datasets in sorted(waves.items()):
-            trips = without_nan(use_all_cores(sources[place]))
-            self._lake.publish(trips, datasets, keep=cleaning_rule(trips))
+            publish_trips(sources[place], self._lake, datasets, clean=True)
             entries = local_rows(self._spark, [(dataset, run_number) for dataset in datasets], _LEDGER_SCHEMA)
             entries.coalesce(1).write.parquet(self._ledger_path, "append")
         return sorted(dataset for datasets in waves.values() for dataset in datasets)

@@ -10,9 +10,16 @@ from tripyard.services import GREEN, Service
 from tripyard.sources.deliveries import read_list, read_trips
 from tripyard.sources.warehouse import Table
 
+DEFAULT_FILES = 4
+
 
 def enrich_to_parquet(
-    spark: SparkSession, pattern: str, zones_path: str, output: str, service: Service = GREEN, files: int = 4
+    spark: SparkSession,
+    pattern: str,
+    zones_path: str,
+    output: str,
+    service: Service = GREEN,
+    files: int = DEFAULT_FILES,
 ) -> DataFrame:
     """Write each trip's zone names and distance as even files, and return them. It is an error if ``output`` exists."""
     trips = read_trips(spark, pattern, service.csv_schema)
@@ -21,7 +28,9 @@ def enrich_to_parquet(
     return spark.read.schema(named.schema).parquet(output)
 
 
-def enrich_to_table(spark: SparkSession, pattern: str, zones_path: str, table: Table, service: Service = GREEN) -> Table:
+def enrich_to_table(
+    spark: SparkSession, pattern: str, zones_path: str, table: Table, service: Service = GREEN
+) -> Table:
     """Save each trip's dates, zone names and distance as a new table. It is an error if ``table`` exists."""
     trips = read_trips(spark, pattern, service.csv_schema)
     return table.create(enrich_trips(trips, zone_names(read_list(spark, zones_path)), service))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripyard.datasets import dataset_names, datasets_in, select_datasets
 from tripyard.operators.audits import delivery_spans
@@ -48,17 +49,21 @@ def land_csv_months(
 def copy_parquet_months(
     source: str, lake: Lake, services: Iterable[str], years: Choice = None, months: Choice = None
 ) -> list[PublishedMonth]:
-    """Publish Parquet trips unchanged but for NaN. ``source`` is a path or pattern in which ``{service}`` is filled in."""
+    """Publish Parquet trips unchanged but for NaN. In the path or pattern ``source``, ``{service}`` is filled in."""
     published = []
     for name in services:
         trips = read_trips(lake.spark, source.replace("{service}", name), SERVICES[name].csv_schema)
-        published += lake.publish(use_all_cores(trips), select_datasets(datasets_in(trips), name, years, months))
+        published += publish_trips(trips, lake, select_datasets(datasets_in(trips), name, years, months))
     return published
 
 
-def publish_trips(trips: DataFrame, lake: Lake) -> list[PublishedMonth]:
-    """Publish every dataset of ``trips``, with NaN as null."""
-    return lake.publish(without_nan(use_all_cores(trips)), datasets_in(trips))
+def publish_trips(
+    trips: DataFrame, lake: Lake, datasets: Sequence[str] | None = None, clean: bool = False
+) -> list[PublishedMonth]:
+    """Publish the ``datasets`` of a file scan, by default all, with NaN as null and if ``clean`` with passengers."""
+    datasets = datasets_in(trips) if datasets is None else datasets
+    chosen = without_nan(use_all_cores(trips.where(F.col("dataset").isin(*datasets))))
+    return lake.publish(chosen, datasets, keep=cleaning_rule(trips) if clean else None)
 
 
 def publish_reissues(reissued: DataFrame, lake: Lake, schema: Schema) -> list[PublishedMonth]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,15 +12,32 @@ from tripyard.operators.csv_checks import check_lines
 from tripyard.services import Schema
 
 
-def load_or_quarantine(lines: DataFrame, schema: Schema, accepted_path: str, quarantine_path: str) -> DataFrame:
-    """Write every data line to exactly one of two new Parquet folders, and return the quarantine as written.
+@dataclass(frozen=True)
+class StrictLoad:
+    """Both sides of a strict load, as written. Each row has the ``file_name`` and ``line_no`` that it came from."""
+
+    accepted: DataFrame
+    quarantined: DataFrame
+
+
+def load_or_quarantine(lines: DataFrame, schema: Schema, output: str) -> StrictLoad:
+    """Write sound lines typed to ``<output>/verdict=accepted``, and the others to ``<output>/verdict=quarantined``.
 
-    A sound line is stored typed; a damaged one as it was, with its place in its file and the reason.
+    A quarantined line keeps its text and gets a reason. Both folders come from one pass and one commit, so no line
+    can end up in both or in neither. It is an error if ``output`` exists.
     """
-    checked = check_lines(lines, schema)
     is_sound = F.isnull("reason")
-    accepted = checked.where(is_sound).select(*schema, dataset_of("file_name").alias("dataset"))
-    rejected = checked.where(~is_sound).select("file_name", "line_no", "line_text", "reason", "bad_column")
-    accepted.write.parquet(accepted_path)
-    rejected.write.parquet(quarantine_path)
-    return lines.sparkSession.read.schema(rejected.schema).parquet(quarantine_path)
+    judged = check_lines(lines, schema).withColumns(
+        {
+            "line_text": F.when(~is_sound, F.col("line_text")),
+            "dataset": dataset_of("file_name"),
+            "verdict": F.when(is_sound, "accepted").otherwise("quarantined"),
+        }
+    )
+    judged.write.partitionBy("verdict").parquet(output)
+    written = lines.sparkSession.read.schema(judged.schema).parquet(output)
+    is_accepted = F.col("verdict") == "accepted"
+    return StrictLoad(
+        accepted=written.where(is_accepted).select("file_name", "line_no", *schema, "dataset"),
+        quarantined=written.where(~is_accepted).select("file_name", "line_no", "line_text", "reason", "bad_column"),
+    )

@@ -25,7 +25,7 @@ class Merge:
 
 
 def prepare_merge(table: Table, reissued: DataFrame) -> Merge:
-    """Work out how ``table`` changes when the datasets of ``reissued`` replace their earlier rows. Nothing is written."""
+    """Work out, without writing, how ``table`` changes when the datasets of ``reissued`` replace their earlier rows."""
     stored = table.read()
     arriving = conform(reissued, dict(stored.dtypes))
     is_replaced = F.col("dataset").isin(datasets_in(reissued))

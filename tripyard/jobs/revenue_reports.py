@@ -12,7 +12,7 @@ from tripyard.sources.deliveries import read_trips
 from tripyard.sources.warehouse import Layout, Period, Table
 from tripyard.workspace import Workspace
 
-REPORT_LAYOUT = Layout("revenue_month", "month")
+REPORT_LAYOUT = Layout.monthly_summary("revenue_month")
 
 
 def write_service_revenue(spark: SparkSession, green_input: str, yellow_input: str, output: str) -> DataFrame:

@@ -46,7 +46,7 @@ class AppendReport:
 
 
 def append_filled(trips: DataFrame, table: Table) -> AppendReport:
-    """Append ``trips`` with missing passenger counts as 0. Nothing is deduplicated: a repeated load doubles its rows."""
+    """Append ``trips`` with missing passenger counts as 0. Nothing is deduplicated: a rerun doubles its rows."""
     before, after = Observation(), Observation()
     missing = F.count_if(F.isnull("passenger_count"))
     read = without_nan(trips).observe(before, F.count("*").alias("rows"), missing.alias("missing_before"))
@@ -56,7 +56,9 @@ def append_filled(trips: DataFrame, table: Table) -> AppendReport:
     return report
 
 
-def append_lake_months(lake: Lake, table: Table, service: str, years: Choice = None, months: Choice = None) -> AppendReport:
+def append_lake_months(
+    lake: Lake, table: Table, service: str, years: Choice = None, months: Choice = None
+) -> AppendReport:
     """``append_filled`` the chosen months of the lake. Months that the lake lacks add nothing."""
     datasets = select_datasets(lake.datasets(), service, years, months)
     if not datasets:

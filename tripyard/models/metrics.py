@@ -7,40 +7,32 @@ from pyspark.sql import functions as F
 
 from tripyard.models.linear import Formula, LinearModel
 from tripyard.models.scoring import predict
+from tripyard.operators.conform import conform, union_all
 from tripyard.operators.medians import exact_medians
-from tripyard.session import local_rows
 from tripyard.workspace import Workspace
 
+_FEATURE_SUMMARY = {
+    "feature": "string",
+    "min_value": "double",
+    "max_value": "double",
+    "mean": "double",
+    "median": "double",
+    "stddev": "double",
+    "category_count": "bigint",
+    "null_count": "bigint",
+}
+
 
 def describe_features(rows: DataFrame, formula: Formula) -> DataFrame:
     """One row per feature: the range, centre and spread of a number, or the count of categories, and the nulls."""
     medians = exact_medians(rows, formula.numeric)
-    listing = [(name, medians.get(name), 0 if name in formula.categorical else None) for name in formula.features]
-
-    def values(names: tuple[str, ...], kind: str) -> DataFrame:
-        cells = F.array(*(F.struct(F.lit(name).alias("feature"), F.col(name).cast(kind).alias("value")) for name in names))
-        return rows.select(F.inline(cells.cast(f"array<struct<feature: string, value: {kind}>>")))
-
-    nulls = F.count_if(F.isnull("value")).alias("null_count")
-    numbers = (
-        values(formula.numeric, "double")
-        .groupBy("feature")
-        .agg(
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("stddev"),
-            nulls,
-        )
-    )
-    categories = values(formula.categorical, "string").groupBy("feature").agg(F.count_distinct("value").alias("n_seen"), nulls)
-    return (
-        local_rows(rows.sparkSession, listing, "feature string, median double, n_if_empty bigint")
-        .join(numbers.unionByName(categories, allowMissingColumns=True), "feature", "left")
-        .withColumn("category_count", F.coalesce("n_seen", "n_if_empty"))
-        .na.fill(0, ["null_count"])
-        .select("feature", "min_value", "max_value", "mean", "median", "stddev", "category_count", "null_count")
-    )
+    numbers = [_number_summary(name, medians[name]) for name in formula.numeric]
+    summaries = [rows.agg(F.array(*numbers).alias("all")).select(F.inline("all"))] if numbers else []
+    # Several distinct counts in one aggregation would multiply the rows, so each reads just its own column.
+    summaries += [
+        rows.agg(*_name_and_nulls(name), F.count_distinct(name).alias("category_count")) for name in formula.categorical
+    ]
+    return union_all(conform(summary, _FEATURE_SUMMARY) for summary in summaries)
 
 
 def evaluate(rows: DataFrame, model: LinearModel, workspace: Workspace) -> DataFrame:
@@ -79,5 +71,21 @@ def error_by(rows: DataFrame, model: LinearModel, group: str) -> DataFrame:
     )
 
 
+def _name_and_nulls(name: str) -> tuple[Column, Column]:
+    return F.lit(name).alias("feature"), F.count_if(F.isnull(name)).alias("null_count")
+
+
+def _number_summary(name: str, median: float | None) -> Column:
+    value = F.col(name).cast("double")
+    return F.struct(
+        *_name_and_nulls(name),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.avg(value).alias("mean"),
+        F.lit(median).cast("double").alias("median"),
+        F.stddev_samp(value).alias("stddev"),
+    )
+
+
 def _log_size(amount: Column) -> Column:
     return F.log1p(F.greatest(amount, F.lit(0.0)))

@@ -12,8 +12,11 @@ _SCHEMA = "position bigint, role string, name string, category string, weight do
 
 
 class ModelStore:
-    """A folder of models. Saving adds a version, and loading takes the newest complete one, so readers never see
-    half a model and a failed save leaves the earlier one in use."""
+    """A folder of models.
+
+    Saving adds a version and loading takes the newest complete one, so readers never see half a model, and a failed
+    save leaves the earlier one in use.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark, self._root = spark, root
@@ -30,7 +33,7 @@ class ModelStore:
 
     def load(self, name: str) -> LinearModel:
         """The model that was last saved under ``name``."""
-        complete = [number for number in self._versions(name) if self._storage.exists(f"{self._folder(name, number)}/_SUCCESS")]
+        complete = [version for version in self._versions(name) if self._is_complete(name, version)]
         if not complete:
             raise FileNotFoundError(f"no model {name!r} in {self._root}")
         label, *terms = sorted(self._spark.read.schema(_SCHEMA).parquet(self._folder(name, max(complete))).collect())
@@ -45,5 +48,8 @@ class ModelStore:
     def _versions(self, name: str) -> list[int]:
         return [int(path.rpartition("=")[2]) for path in self._storage.glob(self._folder(name, "*"))]
 
+    def _is_complete(self, name: str, version: int) -> bool:
+        return self._storage.exists(f"{self._folder(name, version)}/_SUCCESS")
+
     def _folder(self, name: str, version: int | str) -> str:
         return f"{self._root}/{name}/version={version}"

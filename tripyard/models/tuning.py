@@ -36,7 +36,7 @@ def spread_penalties(trials: int, l1_range: tuple[float, float], l2_candidates:
 
 
 def run_trials(split: DataFrame, formula: Formula, penalties: Sequence[Penalty], max_parallel: int = 2) -> list[Trial]:
-    """Fit each penalty on the training side of a ``count_split``, ``max_parallel`` at a time, and score it on the other.
+    """Fit each penalty on the training side of a ``count_split``, ``max_parallel`` at a time, and score the other side.
 
     The trials share the passes over the training rows and one pass over the held-out rows.
     """

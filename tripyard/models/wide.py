@@ -14,16 +14,18 @@ from tripyard.models.moments import Profile, centred
 
 MAX_ITERATIONS = 300
 
-# MLlib's indexer cannot learn null, so every category gets a mark in front and null is the text without one.
-_MARK = "="
+# MLlib's encoders take neither null nor empty text, so categories get a mark in front and null is a word without one.
+_MARK, _NULL = "=", "null"
 
 
-def fit_iteratively(rows: DataFrame, formula: Formula, weight: Column, profile: Profile, penalty: Penalty) -> LinearModel:
+def fit_iteratively(
+    rows: DataFrame, formula: Formula, weight: Column, profile: Profile, penalty: Penalty
+) -> LinearModel:
     """The model of ``LeastSquares.fit``, found by L-BFGS over sparse vectors."""
     names = formula.categorical
     prepared = rows.select(
         *(centred(name, mean).alias(name) for name, mean in profile.means.items()),
-        *(F.coalesce(F.concat(F.lit(_MARK), name), F.lit("")).alias(name) for name in names),
+        *(F.coalesce(F.concat(F.lit(_MARK), name), F.lit(_NULL)).alias(name) for name in names),
         weight.cast("double").alias("_weight"),
     )
     indexes, vectors = [f"_{name}_index" for name in names], [f"_{name}_vector" for name in names]
@@ -53,7 +55,7 @@ def fit_iteratively(rows: DataFrame, formula: Formula, weight: Column, profile:
     )
     weights = regression.fit(design).coefficients.toArray()
     categories = {
-        name: [value.removeprefix(_MARK) if value else None for value in marked]
+        name: [None if value == _NULL else value.removeprefix(_MARK) for value in marked]
         for name, marked in zip(names, encoder.stages[0].labelsArray)
     }
     return LinearModel.from_weights(formula, profile.means, categories, weights, shares.toArray())

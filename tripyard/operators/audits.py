@@ -36,7 +36,8 @@ def delivery_spans(trips: DataFrame, pickup: str) -> DataFrame:
 def missing_values(trips: DataFrame, filled: Sequence[str] = ("passenger_count",)) -> DataFrame:
     """Null and NaN values per dataset and column, before and after a load fills the columns ``filled``."""
     columns = trip_columns(trips)
-    known = without_nan(trips).groupBy("dataset").agg(F.count("*").alias("n_rows"), *(F.count(c).alias(c) for c in columns))
+    n_known = (F.count(column).alias(column) for column in columns)
+    known = without_nan(trips).groupBy("dataset").agg(F.count("*").alias("n_rows"), *n_known)
     missing = F.col("n_rows") - F.col("n_known")
     return known.unpivot(["dataset", "n_rows"], columns, "column_name", "n_known").select(
         "dataset",

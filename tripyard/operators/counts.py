@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.functions.logic import any_of
 from tripyard.functions.times import day_start, duration_hours, hour_start, month_of, on_dates
 from tripyard.operators.conform import without_nan
 from tripyard.operators.lookup import Lookup
@@ -42,7 +41,7 @@ def daily_extremes(trips: DataFrame, pickup: str) -> DataFrame:
 
 def counts_on_days(trips: DataFrame, pickup: str, days: Sequence[date]) -> DataFrame:
     """Trips picked up on each of ``days``, 0 included."""
-    wanted = trips.where(reduce(operator.or_, (on_dates(pickup, day) for day in days)))
+    wanted = trips.where(any_of(on_dates(pickup, day) for day in days))
     grid = trips.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(days))).alias("pickup_date"))
     return _count_over_grid(wanted.select(F.to_date(pickup).alias("pickup_date")), grid)
 

@@ -46,7 +46,8 @@ def _histograms(rows: DataFrame, ranges: dict[str, _Range | None]) -> dict[str,
     cells = []
     for column, within in ranges.items():
         value = F.nanvl(F.col(column).cast("double"), F.lit(None))
-        cells.append(F.struct(F.lit(column).alias("column"), _bucket(value, within).alias("bucket"), value.alias("value")))
+        bucket = _bucket(value, within)
+        cells.append(F.struct(F.lit(column).alias("column"), bucket.alias("bucket"), value.alias("value")))
     buckets = (
         rows.select(F.inline(F.array(*cells)))
         .where(F.col("bucket").isNotNull())

@@ -1,30 +1,57 @@
-"""Spreading rows over tasks and files."""
+"""Spreading rows over tasks and files.
+
+Wherever a row's task depends on more than its values, a recomputed task still sends it to the same place. Otherwise
+the loss of an executor would drop some rows and double others.
+"""
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.functions.casts import text_literal
+from tripyard.functions.logic import any_of
 from tripyard.session import core_count
 
 MAX_ROWS_PER_FILE = 25_000_000
 """Beyond this a requested number of files is raised, since one task writes each file."""
 
-COPIES_PER_TASK = 50_000
+LOT = 50_000
+"""The fewest rows that are worth a task of their own."""
+
+CROWD_SPLITS = 32
+"""A key with more than one in this many of all rows is crowded, and is split this many ways."""
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Shuffle a scan by dataset if it has fewer splits than there are cores, as a few gzip files have.
+def use_all_cores(scan: DataFrame, lot: int = LOT) -> DataFrame:
+    """Shuffle a file scan if it has fewer splits than there are cores, as a few gzip files have.
 
-    A large scan is left alone: it is parallel already, and deliveries arrive grouped by month. The rebalance splits
-    a dataset that is too large for one task.
+    Rows move in lots, so a small dataset stays together and a large one is shared out. A scan with enough splits is
+    left alone: it is parallel already, and deliveries arrive grouped by month. Filter before this step, not after.
     """
-    if scan.rdd.getNumPartitions() >= core_count(scan.sparkSession):
+    cores = core_count(scan.sparkSession)
+    if scan.rdd.getNumPartitions() >= cores:
         return scan
-    return scan.hint("rebalance", "dataset")
+    lots = scan.withColumn("_lot", F.floor(F.monotonically_increasing_id() / lot))
+    return lots.repartition(cores, "dataset", "_lot").drop("_lot")
+
+
+def gather_by(rows: DataFrame, key: str, lot: int = LOT) -> DataFrame:
+    """Bring each key's rows together for a partitioned write, without leaving a crowded key to one task.
+
+    The rebalance merges small shuffle partitions and splits large ones. But it goes by bytes, and a mass of alike
+    rows compresses well; so crowded keys are found first, by a count over the key column alone, and salted.
+    The counts are collected: there is one per folder that the write will make.
+    """
+    sizes = dict(rows.groupBy(key).count().collect())
+    crowd = max(sum(sizes.values()) / CROWD_SPLITS, lot)
+    is_crowded = any_of(F.col(key).eqNullSafe(F.lit(value)) for value, size in sizes.items() if size > crowd)
+    salt = F.when(is_crowded, F.pmod(F.xxhash64(F.spark_partition_id(), "*"), F.lit(CROWD_SPLITS)))
+    return rows.withColumn("_salt", salt).hint("rebalance", key, "_salt").drop("_salt")
 
 
 def file_count(n_rows: int, files: int, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> int:
@@ -37,39 +64,42 @@ def file_count(n_rows: int, files: int, max_rows_per_file: int = MAX_ROWS_PER_FI
 def deal_into_files(trips: DataFrame, files: int, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Partition trips so that a write by dataset gives each month ``file_count`` evenly filled files.
 
-    All months share one shuffle. Each is dealt like cards over its own run of tasks, so a plain ``repartition(files)``
-    does not cap the whole job at ``files`` tasks, and identical rows are spread like any others.
+    All months share one shuffle. Each is dealt like cards over its own run of tasks, so identical rows are spread
+    like any others, and the job is not capped at ``files`` tasks as it would be by a plain ``repartition``.
     """
     sizes = dict(sorted(trips.groupBy("dataset").count().collect()))
     if not sizes:
         return trips
-    hands = {dataset: file_count(n_rows, files, max_rows_per_file) for dataset, n_rows in sizes.items()}
-    first_task = dict(zip(hands, itertools.accumulate(hands.values(), initial=0)))
-    tasks = max(*hands.values(), file_count(sum(sizes.values()), core_count(trips.sparkSession), max_rows_per_file))
-
-    # Sorting first makes a recomputed task deal the same rows to the same hands.
-    deck = trips.sortWithinPartitions("dataset", F.xxhash64(*trips.columns))
+    hands = [file_count(n_rows, files, max_rows_per_file) for n_rows in sizes.values()]
+    tasks = max(*hands, file_count(sum(sizes.values()), core_count(trips.sparkSession), max_rows_per_file))
+
+    # The deck is put in an order that depends only on the rows: by month, then by hash. Packing both into one
+    # number lets the sort do nearly all its comparisons on that number alone.
+    month = F.expr(f"array_position(array({', '.join(map(text_literal, sizes))}), dataset) - 1")
+    deck = trips.withColumns({"_month": month, "_hash": F.xxhash64("*")}).sortWithinPartitions(
+        F.shiftleft("_month", 44) + F.shiftrightunsigned("_hash", 20), "_hash"
+    )
     card = F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()
-    task = (_per_dataset(first_task) + card % _per_dataset(hands)) % tasks
-    return deck.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task").drop("_task")
+    task = (_per_month(itertools.accumulate(hands, initial=0)) + card % _per_month(hands)) % tasks
+    return deck.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task").drop("_month", "_hash", "_task")
 
 
-def repeat_rows(rows: DataFrame, copies: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, lot: int = LOT) -> DataFrame:
     """Undo a count: give each row as often as its column ``copies`` says, which is at least once, and drop that column.
 
     A row with very many copies is first cut into lots that go to different tasks; the other rows are not shuffled.
     """
     total = F.col(copies)
     lots = (
-        rows.where(total > copies_per_task)
-        .withColumn("_done", F.explode(F.sequence(F.lit(0), total - 1, F.lit(copies_per_task))))
-        .withColumn(copies, F.least(total - F.col("_done"), F.lit(copies_per_task)))
+        rows.where(total > lot)
+        .withColumn("_done", F.explode(F.sequence(F.lit(0), total - 1, F.lit(lot))))
+        .withColumn(copies, F.least(total - F.col("_done"), F.lit(lot)))
         .drop("_done")
         .repartition(core_count(rows.sparkSession))
     )
-    bounded = rows.where(total <= copies_per_task).unionByName(lots)
+    bounded = rows.where(total <= lot).unionByName(lots)
     return bounded.withColumn(copies, F.explode(F.sequence(F.lit(1), total))).drop(copies)
 
 
-def _per_dataset(values: dict[str, int]) -> Column:
-    return F.create_map(*map(F.lit, itertools.chain.from_iterable(values.items())))[F.col("dataset")]
+def _per_month(numbers: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, numbers))})[_month]")

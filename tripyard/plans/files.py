@@ -100,9 +100,8 @@ CSV_TYPE_INFERENCE_SQL = f"""
 
 def csv_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow CSV lines that a strict load sets aside, each with its reason and first bad column."""
-    workspace = Workspace(spark)
     lines = load_lines(spark, data_dir, "yellow_tripdata_")
-    return load_or_quarantine(lines, YELLOW.csv_schema, workspace.path("accepted"), workspace.path("quarantine"))
+    return load_or_quarantine(lines, YELLOW.csv_schema, Workspace(spark).path("checked")).quarantined
 
 
 _FIRST_BAD_CELL = " ".join(

@@ -59,7 +59,8 @@ PARSE_RAW_LAKE_TIMES_SQL = f"""
 def raw_parquet_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow deliveries for March to December of 2019 and 2020, copied to the lake and read back."""
     lake = Workspace(spark).lake()
-    lake_loads.copy_parquet_months(table_path(data_dir, "{service}_trips"), lake, ["yellow"], [2019, 2020], range(3, 13))
+    source = table_path(data_dir, "{service}_trips")
+    lake_loads.copy_parquet_months(source, lake, ["yellow"], [2019, 2020], range(3, 13))
     return lake.read(schema=dict(load_table(spark, data_dir, "yellow_trips").dtypes))
 
 
@@ -85,8 +86,7 @@ BACKFILL_CLEAN_LAKE_SQL = f"""
     )
     SELECT dataset, count(kept) AS rows_read, count(*) FILTER (kept) AS rows_published,
            min(pickup) FILTER (kept) AS first_pickup, max(pickup) FILTER (kept) AS last_pickup
-    FROM unnest(['yellow_tripdata_2021-01', 'yellow_tripdata_2021-02', 'green_tripdata_2021-01', 'green_tripdata_2021-02'])
-         requested(dataset) LEFT JOIN trips USING (dataset)
+    FROM unnest({dataset_names(["yellow", "green"], [2021], [1, 2])}) requested(dataset) LEFT JOIN trips USING (dataset)
     GROUP BY dataset
 """
 
@@ -134,7 +134,8 @@ def csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CSV_TO_WAREHOUSE_SQL = f"""
-    SELECT dataset, coalesce(passenger_count, 0) AS passenger_count, count(*) AS n_trips, sum(total_amount) AS total_amount
+    SELECT dataset, coalesce(passenger_count, 0) AS passenger_count, count(*) AS n_trips,
+           sum(total_amount) AS total_amount
     FROM {sql.csv_rows("green_tripdata_", GREEN.csv_schema)} trips
     WHERE trips.passenger_count IS DISTINCT FROM 0 GROUP BY 1, 2
 """

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripyard.functions.rules import parity, user_rule
 from tripyard.functions.times import on_dates
@@ -130,7 +129,7 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CALENDAR_COVERAGE_SQL = f"""
     WITH grid AS (
-        SELECT service, unnest(generate_series(DATE '2019-01-01', DATE '2021-06-30', INTERVAL 1 DAY))::DATE AS pickup_date
+        SELECT service, unnest(range(DATE '2019-01-01', DATE '2021-07-01', INTERVAL 1 DAY))::DATE AS pickup_date
         FROM unnest(['yellow', 'green', 'fhv', 'fhvhv']) services(service)
     )
     SELECT grid.service, pickup_date, count(pickup_datetime) AS n_trips

@@ -1,4 +1,4 @@
-"""DuckDB fragments that the plans' ``*_SQL`` constants share. They restate the rules and reuse none of the Spark code."""
+"""DuckDB fragments that the plans' ``*_SQL`` constants share. They restate the rules without the Spark code."""
 
 from __future__ import annotations
 

@@ -89,7 +89,8 @@ def tip_model_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five penalty settings with their held-out errors. The best one's model is stored."""
     workspace = Workspace(spark)
     split = tips.split_tips(load_table(spark, data_dir, "yellow_trips"), workspace)
-    return trial_table(spark, tips.tune_tip_model(split, ModelStore(spark, workspace.path("models")), "tuned_tip_model"))
+    store = ModelStore(spark, workspace.path("models"))
+    return trial_table(spark, tips.tune_tip_model(split, store, "tuned_tip_model"))
 
 
 def tip_penalty_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def external_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXTERNAL_CSV_TABLE_SQL = f"""
-    SELECT * EXCLUDE (file_name, line_no, dataset) FROM {sql.csv_rows("yellow_tripdata_(2019|2020)-", YELLOW.csv_schema)}
+    SELECT * EXCLUDE (file_name, line_no, dataset)
+    FROM {sql.csv_rows("yellow_tripdata_(2019|2020)-", YELLOW.csv_schema)}
 """
 
 
@@ -98,7 +99,7 @@ PARTITION_ROW_COUNTS_SQL = """
 
 
 def vendors_in_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vendors of June 2019 from the plain table, which is read whole, and from the partitioned one, which is not."""
+    """The vendors of June 2019, from the plain table and from just those 30 days of the partitioned one."""
     tables = _build(spark, data_dir, "yellow", "plain", "partitioned")
     june = {layout: table.read_dates(YELLOW.pickup, *JUNE_2019).select("vendorid") for layout, table in tables.items()}
     return _labelled("layout", june).distinct()
@@ -124,11 +125,12 @@ CLUSTERED_VENDOR_TRIP_COUNT_SQL = """
 
 
 def clustered_base_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three bases' drop-offs from New Year 2019 to the first instant of 31 March, from a plain and a clustered table."""
+    """Three bases' drop-offs from New Year 2019 to the first instant of 31 March, on a plain and a clustered table."""
     counts = {}
     for layout, table in _build(spark, data_dir, "fhv", "plain", "clustered").items():
         trips = table.read_instants(FHV.dropoff, datetime(2019, 1, 1), datetime(2019, 3, 31))
-        counts[layout] = trips.where(F.col("dispatching_base_num").isin(*WATCHED_BASES)).agg(F.count("*").alias("trips"))
+        watched = trips.where(F.col("dispatching_base_num").isin(*WATCHED_BASES))
+        counts[layout] = watched.agg(F.count("*").alias("trips"))
     return _labelled("layout", counts)
 
 
@@ -153,14 +155,17 @@ def layout_scan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _external(workspace: Workspace, data_dir: str, service: str) -> Table:
-    return define_parquet_table(workspace.table(f"{service}_tripdata_external"), table_path(data_dir, f"{service}_trips"))
+    table = workspace.table(f"{service}_tripdata_external")
+    return define_parquet_table(table, table_path(data_dir, f"{service}_trips"))
 
 
 def _build(spark: SparkSession, data_dir: str, service: str, *layouts: str) -> dict[str, Table]:
     """All of a service's trips, stored once under each of the named ``LAYOUTS``."""
     workspace = Workspace(spark)
     trips = without_nan(_external(workspace, data_dir, service).read())
-    return {name: workspace.table(f"{service}_tripdata_{name}").replace(trips, LAYOUTS[service][name]) for name in layouts}
+    return {
+        name: workspace.table(f"{service}_tripdata_{name}").replace(trips, LAYOUTS[service][name]) for name in layouts
+    }
 
 
 def _labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:

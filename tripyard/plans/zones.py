@@ -117,7 +117,8 @@ def top_zones_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_ZONES_PER_MONTH_SQL = f"""
-    SELECT pickup_month, (row_number() OVER (PARTITION BY pickup_month ORDER BY n_trips DESC, zone_name))::INT AS zone_rank,
+    SELECT pickup_month,
+           (row_number() OVER (PARTITION BY pickup_month ORDER BY n_trips DESC, zone_name))::INT AS zone_rank,
            zone_name, n_trips
     FROM (
         SELECT date_trunc('month', tpep_pickup_datetime)::DATE AS pickup_month, zone_name, count(*) AS n_trips

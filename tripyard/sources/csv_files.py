@@ -57,10 +57,13 @@ def read_declared(spark: SparkSession, paths: Sequence[str], schema: Schema) ->
     return retype(read_cells(spark, paths, schema), schema)
 
 
-def read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Files under the names in their header, with every column as text."""
+def read_text(spark: SparkSession, paths: Sequence[str], line_breaks: bool = True) -> DataFrame:
+    """Files under the names in their header, with every column as text.
+
+    While quoted cells may hold ``line_breaks``, a file cannot be split among tasks; turn that off for large files.
+    """
     with many_folders(spark):
-        return spark.read.csv(list(paths), header=True, **DIALECT)
+        return spark.read.csv(list(paths), header=True, multiLine=line_breaks, **DIALECT)
 
 
 def read_inferred(spark: SparkSession, paths: Sequence[str], parse_times: bool = False) -> DataFrame:
@@ -76,13 +79,13 @@ def read_lines(spark: SparkSession, paths: Sequence[str], workspace: Workspace)
     """Files as rows of ``file_name``, ``line_no`` and ``line_text``, with the header as line 0 and blank lines kept."""
     with many_folders(spark):
         scan = spark.read.text(list(paths))
-    lines = scan.withColumns({"file_name": delivery_name(), "line_text": F.col("value")})
-    return with_positions(lines.drop("value"), "line_no", workspace).select("file_name", "line_no", "line_text")
+    lines = scan.select(delivery_name().alias("file_name"), F.col("value").alias("line_text"))
+    return with_positions(lines, "line_no", workspace, has_headers=True).select("file_name", "line_no", "line_text")
 
 
-def text_to_parquet(spark: SparkSession, path: str, output: str) -> DataFrame:
+def text_to_parquet(spark: SparkSession, path: str, output: str, line_breaks: bool = True) -> DataFrame:
     """Store ``read_text`` as Parquet and return it as stored. It is an error if ``output`` exists."""
-    rows = read_text(spark, [path])
+    rows = read_text(spark, [path], line_breaks)
     rows.write.parquet(output)
     return spark.read.schema(rows.schema).parquet(output)
 

@@ -10,7 +10,7 @@ from fnmatch import fnmatchcase
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions.casts import ddl, text_literal
+from tripyard.functions.casts import ddl
 from tripyard.services import Schema
 from tripyard.session import local_rows, many_folders
 from tripyard.sources.storage import Storage
@@ -74,22 +74,23 @@ class Lake:
             raise ValueError(f"{self.root} is written by a stream, whose readers would not see these months")
         if not datasets:
             return []
-        counts = Observation()
-        marked = trips.where(F.col("dataset").isin(*datasets)).withColumn("_kept", F.lit(True) if keep is None else keep)
-        kept = marked.observe(counts, _count_each(datasets, "TRUE").alias("read"), _count_each(datasets, "_kept").alias("kept"))
+        counts, dataset, keep = Observation(), F.col("dataset"), F.lit(True) if keep is None else keep
+        counted = trips.where(dataset.isin(*datasets)).observe(
+            counts,
+            _tally(dataset, len(datasets)).alias("read"),
+            _tally(F.when(keep, dataset), len(datasets)).alias("kept"),
+        )
+        writer = counted.where(keep).write.partitionBy("dataset").option("partitionOverwriteMode", "dynamic")
         with many_folders(self.spark):
-            writer = kept.where("_kept").drop("_kept").write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.root, "overwrite", "dataset", COMPRESSION)
+            writer.parquet(self.root, "overwrite", compression=COMPRESSION)
 
-        months = [
-            PublishedMonth(dataset, self.folder(dataset), n_read, n_kept)
-            for dataset, n_read, n_kept in zip(datasets, counts.get["read"], counts.get["kept"])
-        ]
+        read, kept = dict(counts.get["read"]), dict(counts.get["kept"])
+        months = [PublishedMonth(name, self.folder(name), read.get(name, 0), kept.get(name, 0)) for name in datasets]
         for month in months:
             # An overwrite by partition reaches only the months that it has rows for.
             if month.rows_published == 0 and self._storage.exists(month.path):
                 trips.drop("dataset").limit(0).write.parquet(month.path, "overwrite", compression=COMPRESSION)
-            log.info("%s: %d rows read, %d published to %s", month.dataset, month.rows_read, month.rows_published, month.path)
+            log.info("%s", month)
         return months
 
     def _is_fed_by_stream(self) -> bool:
@@ -97,6 +98,7 @@ class Lake:
         return self._storage.exists(f"{self.root}/_spark_metadata")
 
 
-def _count_each(datasets: Sequence[str], condition: str) -> Column:
-    counts = (f"count_if({condition} AND dataset = {text_literal(dataset)})" for dataset in datasets)
-    return F.expr(f"array({', '.join(counts)})")
+def _tally(value: Column, n_values: int) -> Column:
+    """Pairs of value and count. An observation cannot group, but this sketch is exact while it has room to spare."""
+    with_null = n_values + 1
+    return F.call_function("approx_top_k", value, F.lit(with_null), F.lit(2 * with_null))

@@ -16,7 +16,9 @@ from tripyard.operators.spread import use_all_cores
 from tripyard.session import many_folders
 from tripyard.sources.storage import ScratchFolder
 
-LINES_PER_PART = 250_000
+LINES_PER_PART = 100_000
+
+_PART = ("file_name", "part")
 
 
 def restore_csv_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
@@ -32,8 +34,8 @@ def restore_csv_files(lines: DataFrame, folder: str, lines_per_part: int = LINES
 
     with ScratchFolder(spark, folder, "_restoring") as scratch, many_folders(spark):
         for codec, chosen in (("gzip", is_gzip), ("none", ~is_gzip)):
-            ordered = headed.where(chosen).repartition("file_name", "part").sortWithinPartitions("file_name", "part", "line_no")
-            ordered.drop("line_no").write.partitionBy("file_name", "part").text(f"{scratch.root}/{codec}", codec)
+            ordered = headed.where(chosen).repartition(*_PART).sortWithinPartitions(*_PART, "line_no")
+            ordered.drop("line_no").write.partitionBy(*_PART).text(f"{scratch.root}/{codec}", codec)
         written = sorted((*_partition_values(path), path) for path in scratch.glob(f"{scratch.root}/*/*/*/*"))
         for name, group in itertools.groupby(written, key=lambda entry: entry[0]):
             _move_into_place(scratch, {int(part): path for _, part, path in group}, f"{folder}/{name}")

@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.functions.logic import any_of
 from tripyard.services import SERVICES
 
 
@@ -31,7 +32,4 @@ def load_trips(spark: SparkSession, data_dir: str, services: Iterable[str] = tup
 
 def load_lines(spark: SparkSession, data_dir: str, *prefixes: str) -> DataFrame:
     """All lines of the archived CSV files whose names start with one of ``prefixes``."""
-    wanted = F.lit(False)
-    for prefix in prefixes:
-        wanted |= F.col("file_name").startswith(prefix)
-    return load_table(spark, data_dir, "csv_lines").where(wanted)
+    return load_table(spark, data_dir, "csv_lines").where(any_of(map(F.col("file_name").startswith, prefixes)))

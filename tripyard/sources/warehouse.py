@@ -7,10 +7,11 @@ filters on the partitions.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from typing import Literal
 
@@ -19,22 +20,34 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.casts import quoted, text_literal
 from tripyard.functions.times import between_instants, month_of, on_dates
+from tripyard.operators.spread import gather_by
 from tripyard.session import local_rows, many_folders, scoped_settings
 
 Period = date | None
 """A partition: its first day, or ``None`` for the rows without a time."""
 
+LAYOUT_PROPERTY = "tripyard.layout"
+
 TEXT_TABLE_PROPERTY = "tripyard.text_table"
 """On the typed view over external CSV files: the name of the text table beneath it."""
 
 
 @dataclass(frozen=True)
 class Layout:
-    """One partition per day or month of ``time_column``, with its rows sorted by ``cluster_by``."""
+    """One partition per day or month of ``time_column``, with its rows sorted by ``cluster_by``.
+
+    ``is_summary`` marks a table of aggregates. None of its partitions can be crowded, so writes skip that check.
+    """
 
     time_column: str
     grain: Literal["day", "month"] = "day"
     cluster_by: tuple[str, ...] = ()
+    is_summary: bool = False
+
+    @classmethod
+    def monthly_summary(cls, time_column: str) -> Layout:
+        """The layout of a report table."""
+        return cls(time_column, "month", is_summary=True)
 
     @property
     def column(self) -> str:
@@ -49,21 +62,15 @@ class Layout:
         """The partitions that ``rows`` belong to: at most one entry per calendar day, however many rows there are."""
         return [row[0] for row in rows.select(self.period()).distinct().collect()]
 
-    def to_properties(self) -> dict[str, str]:
-        """This layout as table properties."""
-        return {
-            "tripyard.time_column": self.time_column,
-            "tripyard.grain": self.grain,
-            "tripyard.cluster_by": ",".join(self.cluster_by),
-        }
+    def to_json(self) -> str:
+        """This layout as the value of a table property."""
+        return json.dumps(asdict(self))
 
     @classmethod
-    def from_properties(cls, properties: Mapping[str, str]) -> Layout | None:
-        """The layout that table properties describe; ``None`` for a plain table."""
-        if "tripyard.time_column" not in properties:
-            return None
-        cluster_by = tuple(filter(None, properties.get("tripyard.cluster_by", "").split(",")))
-        return cls(properties["tripyard.time_column"], properties["tripyard.grain"], cluster_by)
+    def from_json(cls, text: str) -> Layout:
+        """The inverse of ``to_json``."""
+        fields = json.loads(text)
+        return cls(**{**fields, "cluster_by": tuple(fields["cluster_by"])})
 
 
 def catalog_name(name: str) -> str:
@@ -105,7 +112,8 @@ class Table:
 
     def layout(self) -> Layout | None:
         """The layout that the table was created with; ``None`` for a plain or external one."""
-        return Layout.from_properties(self._properties())
+        text = self._properties().get(LAYOUT_PROPERTY)
+        return Layout.from_json(text) if text else None
 
     def partitioned_layout(self) -> Layout:
         """The layout of a table that must be partitioned."""
@@ -162,9 +170,7 @@ class Table:
         self.create_database()
         writer = (_sorted(_gathered(rows, layout), layout) if layout else rows).writeTo(self.name).using("parquet")
         if layout:
-            writer = writer.partitionedBy(F.col(layout.column))
-            for key, value in layout.to_properties().items():
-                writer = writer.tableProperty(key, value)
+            writer = writer.partitionedBy(F.col(layout.column)).tableProperty(LAYOUT_PROPERTY, layout.to_json())
         with many_folders(rows.sparkSession):
             writer.create()
         return self
@@ -176,6 +182,9 @@ class Table:
         successor = Table(self.spark, f"{self.name}_{uuid.uuid4().hex[:8]}").create(rows, layout)
         self.drop()
         self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {self.name}")
+        if layout:
+            # Spark's built-in catalog moves the files but keeps the partitions' old addresses.
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         return self
 
     def append(self, rows: DataFrame, layout: Layout | None = None) -> Table:
@@ -219,7 +228,7 @@ class Table:
     def _read_partitions(self, layout: Layout | None, chosen: Column) -> DataFrame:
         if layout:
             return self._stored(chosen).drop(layout.column)
-        self.spark.catalog.refreshTable(self.name)
+        self.spark.catalog.refreshTable(self._properties().get(TEXT_TABLE_PROPERTY, self.name))
         return self.spark.table(self.name)
 
     def _stored(self, chosen: Column) -> DataFrame:
@@ -241,8 +250,8 @@ class Table:
 
 
 def _gathered(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Bring each partition's rows together. A rebalance merges small partitions and splits a crowded one."""
-    return rows.withColumn(layout.column, layout.period()).hint("rebalance", layout.column)
+    keyed = rows.withColumn(layout.column, layout.period())
+    return keyed.hint("rebalance", layout.column) if layout.is_summary else gather_by(keyed, layout.column)
 
 
 def _sorted(rows: DataFrame, layout: Layout) -> DataFrame:

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +64,9 @@ def append_unseen_rows(rows: DataFrame, table: Table, layout: Layout, run: Strea
     return run.writer(rows).foreachBatch(lambda batch, _: append_unseen(batch, table, layout)).start()
 
 
-def upsert_groups(totals: DataFrame, keys: Sequence[str], table: Table, layout: Layout, run: StreamRun) -> StreamingQuery:
+def upsert_groups(
+    totals: DataFrame, keys: Sequence[str], table: Table, layout: Layout, run: StreamRun
+) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate, by upserting the groups that each batch changes.
 
     There is no watermark, so no row is ever too late. That suits groups of calendar and place, whose number does
@@ -84,16 +84,18 @@ def upsert_groups(totals: DataFrame, keys: Sequence[str], table: Table, layout:
 
 def append_unseen(batch: DataFrame, table: Table, layout: Layout, max_broadcast_bytes: int = BROADCAST_BYTES) -> None:
     """One batch of ``append_unseen_rows``. Only the partitions that the batch touches are searched."""
-    if not table.exists():
-        table.create(batch.distinct(), layout)
-        return
     with _cached(batch.distinct()) as arrivals:
+        if not table.exists():
+            table.create(arrivals, layout)
+            return
         stored = table.read_periods(layout.periods_in(arrivals)).select(*arrivals.columns)
         if arrivals.count() * _HASH_BYTES <= max_broadcast_bytes:
             # Sifting by hash leaves only likely twins to be shuffled for the exact comparison.
             row_hash = F.xxhash64(*arrivals.columns)
-            stored = stored.join(F.broadcast(arrivals.select(row_hash.alias("_hash"))), row_hash == F.col("_hash"), "semi")
-        table.append(_without(arrivals, stored, arrivals.columns))
+            sieve = F.broadcast(arrivals.select(row_hash.alias("_hash")))
+            stored = stored.join(sieve, row_hash == F.col("_hash"), "semi")
+        with _cached(_without(arrivals, stored, arrivals.columns)) as unseen:
+            table.append(unseen)
 
 
 def upsert(changed: DataFrame, keys: Sequence[str], table: Table, layout: Layout, pending: str, batch_id: int) -> None:
@@ -122,8 +124,7 @@ def upsert(changed: DataFrame, keys: Sequence[str], table: Table, layout: Layout
 def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``keys`` do not occur in ``others``, where null equals null."""
     renamed = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    same = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys))
-    return rows.join(renamed, same, "anti")
+    return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], "anti")
 
 
 @contextmanager

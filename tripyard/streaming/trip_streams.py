@@ -48,12 +48,14 @@ def append_predicted_tips(
 
 def keep_daily_counts(trips: DataFrame, service: Service, table: Table, run: StreamRun) -> StreamingQuery:
     """Keep running trip counts per pickup day."""
-    return upsert_groups(daily_counts(trips, service.pickup), ["pickup_day"], table, Layout("pickup_day", "month"), run)
+    counts = daily_counts(trips, service.pickup)
+    return upsert_groups(counts, ["pickup_day"], table, Layout.monthly_summary("pickup_day"), run)
 
 
 def keep_monthly_revenue(trips: DataFrame, service: Service, table: Table, run: StreamRun) -> StreamingQuery:
     """Keep the revenue report current. A late trip updates its own month, however old that is."""
-    return upsert_groups(monthly_revenue(trips, service.pickup), REPORT_KEYS, table, Layout("revenue_month", "month"), run)
+    report = monthly_revenue(trips, service.pickup)
+    return upsert_groups(report, REPORT_KEYS, table, Layout.monthly_summary("revenue_month"), run)
 
 
 def keep_hourly_counts(
@@ -66,7 +68,7 @@ def keep_hourly_counts(
     """
     on_time = month_of(service.pickup).eqNullSafe(dataset_month("dataset")) & trips[service.pickup].isNotNull()
     counts = hourly_location_counts(trips.where(on_time), service.pickup)
-    keys, layout = ["pickup_hour", "pulocationid"], Layout("pickup_hour", "month")
+    keys, layout = ["pickup_hour", "pulocationid"], Layout.monthly_summary("pickup_hour")
     return (
         upsert_groups(counts, keys, table, layout, run.branch("counts")),
         append_rows(trips.where(~on_time), set_aside, run.branch("set_aside")),
