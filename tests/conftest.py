@@ -25,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     }
     session = open_session("tripyard-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
+    session._jvm.System.setProperty("derby.stream.error.file", str(tmp_path_factory.mktemp("derby") / "derby.log"))
     return session
 
 

@@ -108,6 +108,12 @@ def test_reissues(run, workspace, odd_dir):
     assert_matches_sql(report.read(), reissues.REFRESH_REVENUE_AFTER_REISSUE_SQL, odd_dir)
 
 
+def test_training_refuses_a_source_without_labelled_trips(run, spark, tables, tmp_path):
+    load_table(spark, tables, "yellow_trips").where("fare_amount = 0").write.parquet(f"{tmp_path}/free")
+    with pytest.raises(SystemExit, match="no trip with a fare"):
+        run(f"train-tips --source {tmp_path}/free --service yellow --models {tmp_path}/models")
+
+
 def test_the_tip_model(run, spark, tables, tmp_path, capsys):
     yellow = f"--source {tables}/yellow_trips.parquet --service yellow --models {tmp_path}/models"
     run(f"train-tips {yellow}")

@@ -89,9 +89,10 @@ def test_a_strong_l1_penalty_gives_exact_zeros(toy):
     assert set(LeastSquares(toy, TOY).standardised_slopes(Penalty(l1=1e6)).values()) == {0.0}
 
 
-def test_training_needs_rows(toy):
-    with pytest.raises(ValueError, match="no rows"):
-        LeastSquares(toy.limit(0), TOY)
+def test_without_training_rows_every_prediction_is_zero(toy, caplog):
+    for problem in (LeastSquares(toy.limit(0), TOY), LeastSquares(toy, TOY, weight=F.lit(0))):
+        assert_rows(predict(toy, problem.fit()).select("predicted_y").distinct(), [(0.0,)])
+    assert "no rows to train on" in caplog.text
 
 
 def test_unseen_categories_and_missing_numbers_count_as_average(spark, toy):

@@ -12,11 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, data_dir, duckdb_over, plan_of, rows_of
+from tripyard.datasets import dataset_names
+from tripyard.operators.audits import repeated_trips
 from tripyard.operators.cleaning import fill_passenger_count, passes_fare_rule, passes_passenger_rule
 from tripyard.operators.counts import base_profile, counts_on_days, delivery_highlights, passenger_split
 from tripyard.operators.estimates import distinct_bases
 from tripyard.operators.medians import exact_medians
-from tripyard.operators.spread import gather_by, repeat_rows, use_all_cores
+from tripyard.operators.spread import deal_into_files, gather_by, repeat_rows, use_all_cores
 from tripyard.operators.sql import run_sql
 from tripyard.operators.trips import top_rows
 from tripyard.operators.zones import with_zone_names, zone_names
@@ -60,6 +62,17 @@ def test_gathering_splits_only_the_crowded_key(spark):
     assert set(tasks_per_key.values()) == {1}
 
 
+@pytest.mark.parametrize("spread", [lambda rows: deal_into_files(rows, 4), lambda rows: gather_by(rows, "dataset", 10)])
+def test_a_recomputed_task_sends_rows_to_the_same_place_whatever_their_order(spark, spread):
+    rows = spark.range(0, 900, 1, 3).selectExpr("id % 500 AS trip", "string(id % 2) AS dataset")
+    # Caching keeps each order from being optimised away.
+    forwards, backwards = (rows.sortWithinPartitions(order).cache() for order in (F.asc("trip"), F.desc("trip")))
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        placed = [rows_of(spread(ordered).select("*", F.spark_partition_id())) for ordered in (forwards, backwards)]
+    spark.catalog.clearCache()
+    assert placed[0] == placed[1]
+
+
 def test_a_single_split_of_one_dataset_is_shared_out(spark):
     scan = spark.range(0, 8_000, 1, 1).withColumn("dataset", F.lit("same"))
     assert len(task_sizes(use_all_cores(scan, lot=10))) == core_count(spark)
@@ -108,6 +121,13 @@ def test_top_rows_skip_missing_values_and_break_ties(spark):
     assert_rows(top_rows(rows, "tip", ["id"]), [(5.0, 2)])
 
 
+def test_repeats_are_traced_across_more_datasets_than_one_word_has_bits(spark):
+    names = dataset_names(["green"], range(2010, 2021), range(1, 13))
+    rows = [(trip, name) for place, name in enumerate(names) for trip in (-1, place, place, place + 1)]
+    expected = [(names[0], 4, 3, 0, 1), *((name, 4, 1, 2, 1) for name in names[1:])]
+    assert_rows(repeated_trips(local_rows(spark, rows, "trip int, dataset string")), expected)
+
+
 def test_reports_on_no_trips(spark):
     columns = {**FHV.schema, "passenger_count": "double", "dataset": "string"}
     trips = local_rows(spark, [], ", ".join(map(" ".join, columns.items())))
@@ -118,6 +138,7 @@ def test_reports_on_no_trips(spark):
     assert_rows(counts_on_days(trips, FHV.pickup, [day]), [(day, 0)])
     assert_rows(delivery_highlights(trips, zones, FHV, day), [(0, None, None, 0)])
     assert_rows(distinct_bases(trips), [("all", 0, 0)])
+    assert_rows(repeated_trips(trips), [])
 
 
 def test_sql_text_sees_the_latest_views_and_takes_values(spark):

@@ -29,13 +29,17 @@ def columns_read(plan: str) -> set[str]:
         ("missing_value_audit", 1),
         ("out_of_month_audit", 1),
         ("unmatched_location_audit", 2),
-        ("repeated_trip_audit", 2),
     ],
 )
 def test_number_of_shuffles(spark, odd_dir, name, shuffles):
     assert len(re.findall(r"\bExchange ", plan_of(PLANS[name](spark, odd_dir)))) == shuffles
 
 
+@pytest.mark.parametrize("name", ["repeated_trip_audit", "reissue_changes"])
+def test_whole_trips_are_shuffled_only_once(spark, odd_dir, name):
+    assert len(re.findall(r"\bExchange .*pickup_datetime", plan_of(PLANS[name](spark, odd_dir)))) == 1
+
+
 @pytest.mark.parametrize(
     "name, columns",
     [

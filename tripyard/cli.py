@@ -103,6 +103,13 @@ def _trips(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_trips(spark, args.source, SERVICES[args.service].csv_schema)
 
 
+def _training_trips(spark: SparkSession, args: Namespace) -> DataFrame:
+    trips = _trips(spark, args)
+    if tips.labelled_features(trips).isEmpty():
+        raise SystemExit(f"{args.source} has no trip with a fare and a tip; the stored model stays as it is")
+    return trips
+
+
 @_command("run", "plan", "data-dir", "save-to")
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made plan over a folder of trip tables."""
@@ -235,7 +242,7 @@ def _refresh_revenue(spark: SparkSession, args: Namespace) -> None:
 @_command("train-tips", "source", "service", "models", "model")
 def _train_tips(spark: SparkSession, args: Namespace) -> None:
     """Train the tip model, store it by name and show its metrics."""
-    trips, store = _trips(spark, args), ModelStore(spark, args.models)
+    trips, store = _training_trips(spark, args), ModelStore(spark, args.models)
     with Workspace(spark) as workspace:
         tips.train_tip_model(tips.split_tips(trips, workspace), store, args.model)
         evaluate(tips.labelled_features(trips), store.load(args.model), workspace).show(vertical=True)
@@ -245,7 +252,7 @@ def _train_tips(spark: SparkSession, args: Namespace) -> None:
 def _tune_tips(spark: SparkSession, args: Namespace) -> None:
     """Try penalties for the tip model, store the best model by name and show the trials."""
     with Workspace(spark) as workspace:
-        split = tips.split_tips(_trips(spark, args), workspace)
+        split = tips.split_tips(_training_trips(spark, args), workspace)
         trial_table(spark, tips.tune_tip_model(split, ModelStore(spark, args.models), args.model)).show()
 
 

@@ -42,6 +42,11 @@ def select_datasets(
     )
 
 
+def dataset_sizes(trips: DataFrame) -> dict[str, int]:
+    """The rows of each dataset in ``trips``, in name order: one entry per service and month, however many trips."""
+    return dict(sorted(trips.groupBy("dataset").count().collect()))
+
+
 def datasets_in(trips: DataFrame) -> list[str]:
-    """The datasets that have rows in ``trips``: one name per service and month, however many rows there are."""
-    return sorted(row.dataset for row in trips.select("dataset").distinct().collect())
+    """The datasets that have rows in ``trips``, in name order."""
+    return list(dataset_sizes(trips))

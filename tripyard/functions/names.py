@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripyard.datasets import DATASET_PATTERN
+from tripyard.functions.casts import text_literal
 
 
 def delivery_name() -> Column:
@@ -34,6 +37,11 @@ def dataset_month(dataset: str) -> Column:
     return F.concat(F.right(F.col(dataset), F.lit(len("YYYY-MM"))), F.lit("-01")).try_cast("date")
 
 
+def dataset_place(datasets: Iterable[str]) -> Column:
+    """Where a row's ``dataset`` stands among ``datasets``, from 0."""
+    return F.expr(f"int(array_position(array({', '.join(map(text_literal, datasets))}), dataset)) - 1")
+
+
 def dataset_label(service: Column, day: Column) -> Column:
     """The name of the dataset that a service's trips of ``day`` belong in; null without a day."""
     return F.when(day.isNotNull(), F.format_string("%s_tripdata_%04d-%02d", service, F.year(day), F.month(day)))

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from tripyard.functions.names import dataset_of
 from tripyard.operators.csv_checks import check_lines
 from tripyard.services import Schema
+from tripyard.session import scoped_settings
+
+# Fused into one method, the checks exceed the size that the JVM will compile, and run at less than half the speed.
+_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": 8000}
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,8 @@ def load_or_quarantine(lines: DataFrame, schema: Schema, output: str) -> StrictL
             "verdict": F.when(is_sound, "accepted").otherwise("quarantined"),
         }
     )
-    judged.write.partitionBy("verdict").parquet(output)
+    with scoped_settings(lines.sparkSession, _COMPILABLE_METHODS):
+        judged.write.partitionBy("verdict").parquet(output)
     written = lines.sparkSession.read.schema(judged.schema).parquet(output)
     is_accepted = F.col("verdict") == "accepted"
     return StrictLoad(

@@ -38,7 +38,7 @@ class LeastSquares:
         self._weight = F.lit(1) if weight is None else weight
         self._profile = profile_rows(rows, formula, self._weight)
         if not self._profile.n_rows:
-            raise ValueError("there are no rows to train on")
+            log.warning("there are no rows to train on, so every weight will be 0")
         is_narrow = self._profile.width <= max_direct_width
         self._moments = gather_moments(rows, formula, self._weight, self._profile) if is_narrow else None
 

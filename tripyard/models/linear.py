@@ -75,7 +75,8 @@ class LinearModel:
             effects[name] = dict(zip(values, centred.tolist()))
             start = own.stop
         slopes = dict(zip(formula.numeric, weights.tolist()))
-        return cls(formula, means[formula.label], slopes, {name: means[name] for name in formula.numeric}, effects)
+        fill_values = {name: means[name] for name in formula.numeric}
+        return cls(formula, means[formula.label] or 0.0, slopes, fill_values, effects)
 
     @property
     def intercept(self) -> float:

@@ -66,8 +66,8 @@ def gather_moments(rows: DataFrame, formula: Formula, weight: Column, profile: P
         return first_place[name] + pc.index_in(margin[name], categories[name]).to_numpy()
 
     sums, upper = np.zeros(width), np.zeros((width, width))
-    sums[:size] = margins[()]["sums"][0].as_py()
-    upper[np.triu_indices(size)] = margins[()]["products"][0].as_py()
+    for overall in margins[()].to_pylist():
+        sums[:size], upper[np.triu_indices(size)] = overall["sums"], overall["products"]
     for name in categories:
         margin = margins[(name,)]
         own = places(margin, name)
@@ -77,8 +77,9 @@ def gather_moments(rows: DataFrame, formula: Formula, weight: Column, profile: P
         margin = margins[first, second]
         upper[places(margin, first), places(margin, second)] = margin["n"].to_numpy()
 
-    means = sums / profile.n_rows
-    covariance = (upper + np.triu(upper, 1).T) / profile.n_rows - np.outer(means, means)
+    n_rows = profile.n_rows or 1
+    means = sums / n_rows
+    covariance = (upper + np.triu(upper, 1).T) / n_rows - np.outer(means, means)
     return Moments({name: values.to_pylist() for name, values in categories.items()}, means, covariance)
 
 

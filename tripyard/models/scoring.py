@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.casts import text_literal
 from tripyard.models.linear import LinearModel
 from tripyard.models.moments import centred
 from tripyard.operators.lookup import BROADCAST_BYTES, Lookup
@@ -33,35 +32,26 @@ def explain(rows: DataFrame, model: LinearModel, top: int = 3) -> DataFrame:
     magnitude, with ties by name; and ``other_attribution``, the sum of the rest.
     """
     joined, (terms,) = _terms(rows, [model])
-    features = sorted(terms)
-    shares = [f"_share_{place}" for place in range(len(features))]
-    ranked = joined.withColumns({share: terms[name] for share, name in zip(shares, features)}).selectExpr(
-        "*", *(f"{_rank_sql(shares, place)} AS {share}_rank" for place, share in enumerate(shares))
+    names = sorted(terms)
+    # Entries carry a feature's place instead of its name, because numbers sort several times faster.
+    entries = (
+        F.struct(-F.abs(terms[name]), F.lit(place).alias("place"), terms[name].alias("term"))
+        for place, name in enumerate(names)
     )
-
-    def holder_of(rank: int) -> Column:
-        cases = (
-            f"WHEN {share}_rank = {rank} THEN named_struct('feature', {text_literal(name)}, 'attribution', {share})"
-            for share, name in zip(shares, features)
-        )
-        return F.expr(f"CASE {' '.join(cases)} END")
-
-    return ranked.select(
+    ranked = [F.col("_ranked")[rank] for rank in range(len(names))]
+    strongest = (
+        F.struct(F.lit(names)[entry["place"]].alias("feature"), entry["term"].alias("attribution"))
+        for entry in ranked[:top]
+    )
+    return joined.withColumn("_ranked", F.sort_array(F.array(*entries))).select(
         *rows.columns,
         sum(terms.values(), F.lit(model.baseline)).alias(model.formula.prediction),
         F.lit(model.baseline).alias("baseline"),
-        F.array(*map(holder_of, range(min(top, len(features))))).alias("top_features"),
-        F.expr(" + ".join(f"IF({share}_rank < {top}, 0, {share})" for share in shares)).alias("other_attribution"),
+        F.array(*strongest).alias("top_features"),
+        sum((entry["term"] for entry in ranked[top:]), F.lit(0.0)).alias("other_attribution"),
     )
 
 
-def _rank_sql(columns: Sequence[str], place: int) -> str:
-    """How many columns outweigh the one at ``place``, where earlier ones win ties. Cheaper than sorting an array."""
-    own = columns[place]
-    wins = (f"int(abs({other}) {'>=' if before < place else '>'} abs({own}))" for before, other in enumerate(columns))
-    return " + ".join(wins)
-
-
 def _terms(rows: DataFrame, models: Sequence[LinearModel]) -> tuple[DataFrame, list[dict[str, Column]]]:
     """``rows`` joined with the category effects, and for each model the term of every feature."""
     formula = models[0].formula

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.datasets import datasets_in
-from tripyard.functions.names import dataset_label, dataset_month
+from tripyard.datasets import dataset_sizes, datasets_in
+from tripyard.functions.names import dataset_label, dataset_month, dataset_place
 from tripyard.functions.times import month_of
 from tripyard.operators.cleaning import passes_fare_rule, passes_passenger_rule
 from tripyard.operators.conform import union_drifting, without_nan
 from tripyard.operators.lookup import Lookup
+from tripyard.session import local_rows
 
 
 def trip_columns(trips: DataFrame) -> list[str]:
@@ -85,18 +86,30 @@ def misfiled_trips(trips: DataFrame) -> DataFrame:
 def repeated_trips(trips: DataFrame) -> DataFrame:
     """Each dataset's rows split into new trips, trips that an earlier dataset had, and extra copies.
 
-    Trips have no key, so equal rows are the same trip. The trips are shuffled once, each with the set of datasets
-    that hold it: a set that cannot outgrow the calendar, however often a trip is repeated.
+    Trips have no key, so equal rows are the same trip. Each is shuffled once, with one bit for every dataset that
+    holds it, and only the few distinct bit patterns are then spelt out.
     """
-    deliveries = without_nan(trips).groupBy(*trip_columns(trips)).agg(F.collect_set("dataset").alias("datasets"))
-    sightings = deliveries.select(F.posexplode(F.sort_array("datasets")).alias("n_earlier", "dataset"))
-    rows_and_sightings = trips.select("dataset").unionByName(sightings, allowMissingColumns=True)
-    counts = rows_and_sightings.groupBy("dataset").agg(
-        F.count_if(F.isnull("n_earlier")).alias("n_rows"),
-        F.count_if(F.col("n_earlier") == 0).alias("n_new"),
-        F.count_if(F.col("n_earlier") > 0).alias("n_seen_earlier"),
+    sizes = dataset_sizes(trips)
+    words = (f"bit_or(IF(place DIV 64 = {word}, shiftleft(1L, place), 0))" for word in range(len(sizes) // 64 + 1))
+    patterns = (
+        without_nan(trips)
+        .withColumn("place", dataset_place(sizes))
+        .groupBy(*trip_columns(trips))
+        .agg(F.array(*map(F.expr, words)).alias("bits"))
+        .groupBy("bits")
+        .count()
+    )
+    holders = F.expr("filter(sequence(0, 64 * size(bits) - 1), place -> bit_get(bits[place DIV 64], place % 64) = 1)")
+    distinct_trips = (
+        patterns.select("count", F.posexplode(holders).alias("n_earlier", "place"))
+        .groupBy("place")
+        .agg(F.sum("count").alias("n_distinct"), F.expr("sum(IF(n_earlier = 0, count, 0)) AS n_new"))
+    )
+    listing = [(place, *size) for place, size in enumerate(sizes.items())]
+    datasets = local_rows(trips.sparkSession, listing, "place int, dataset string, n_rows bigint")
+    return datasets.join(distinct_trips, "place").selectExpr(
+        "dataset", "n_rows", "n_new", "n_distinct - n_new AS n_seen_earlier", "n_rows - n_distinct AS n_extra_copies"
     )
-    return counts.withColumn("n_extra_copies", F.col("n_rows") - F.col("n_new") - F.col("n_seen_earlier"))
 
 
 def unmatched_locations(trips: DataFrame, zones: Lookup) -> DataFrame:

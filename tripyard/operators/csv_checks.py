@@ -61,11 +61,11 @@ def check_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     value. It is null for a sound line.
     """
     data = lines.where((F.col("line_no") > 0) & F.col("line_text").rlike(r"\S"))
-    cell = {name: f"nullif(get(cells, {position}), '')" for position, name in enumerate(schema)}
+    cell = {name: f"get(cells, {position})" for position, name in enumerate(schema)}
     typed = data.withColumn("cells", split_cells("line_text")).selectExpr(
-        "*", *(f"{convert_sql(cell[name], 'string', kind)} AS {quoted(name)}" for name, kind in schema.items())
+        "*", *(f"{_value_sql(cell[name], kind)} AS {quoted(name)}" for name, kind in schema.items())
     )
-    losses = (f"WHEN {quoted(name)} IS NULL AND {cell[name]} IS NOT NULL THEN {text_literal(name)}" for name in schema)
+    losses = (f"WHEN {quoted(name)} IS NULL AND {cell[name]} != '' THEN {text_literal(name)}" for name in schema)
     complete = F.size("cells") == len(schema)
     times = [name for name, kind in schema.items() if kind == "timestamp_ntz"]
     reason = (
@@ -77,6 +77,10 @@ def check_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     return blamed.withColumn("reason", reason).drop("cells")
 
 
+def _value_sql(cell: str, kind: str) -> str:
+    return f"nullif({cell}, '')" if kind == "string" else convert_sql(cell, "string", kind)
+
+
 def _unquote(cell: Column) -> Column:
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.like('"%"'), inner).otherwise(cell)

@@ -13,8 +13,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.casts import text_literal
+from tripyard.datasets import dataset_sizes
 from tripyard.functions.logic import any_of
+from tripyard.functions.names import dataset_place
 from tripyard.session import core_count
 
 MAX_ROWS_PER_FILE = 25_000_000
@@ -67,7 +68,7 @@ def deal_into_files(trips: DataFrame, files: int, max_rows_per_file: int = MAX_R
     All months share one shuffle. Each is dealt like cards over its own run of tasks, so identical rows are spread
     like any others, and the job is not capped at ``files`` tasks as it would be by a plain ``repartition``.
     """
-    sizes = dict(sorted(trips.groupBy("dataset").count().collect()))
+    sizes = dataset_sizes(trips)
     if not sizes:
         return trips
     hands = [file_count(n_rows, files, max_rows_per_file) for n_rows in sizes.values()]
@@ -75,10 +76,8 @@ def deal_into_files(trips: DataFrame, files: int, max_rows_per_file: int = MAX_R
 
     # The deck is put in an order that depends only on the rows: by month, then by hash. Packing both into one
     # number lets the sort do nearly all its comparisons on that number alone.
-    month = F.expr(f"array_position(array({', '.join(map(text_literal, sizes))}), dataset) - 1")
-    deck = trips.withColumns({"_month": month, "_hash": F.xxhash64("*")}).sortWithinPartitions(
-        F.shiftleft("_month", 44) + F.shiftrightunsigned("_hash", 20), "_hash"
-    )
+    deck = trips.withColumns({"_month": dataset_place(sizes).cast("bigint"), "_hash": F.xxhash64("*")})
+    deck = deck.sortWithinPartitions(F.shiftleft("_month", 44) + F.shiftrightunsigned("_hash", 20), "_hash")
     card = F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()
     task = (_per_month(itertools.accumulate(hands, initial=0)) + card % _per_month(hands)) % tasks
     return deck.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task").drop("_month", "_hash", "_task")

@@ -49,14 +49,20 @@ def tip_model_feature_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_features(tips.labelled_features(load_table(spark, data_dir, "yellow_trips")), TIP_FORMULA)
 
 
+_FEATURE_ROWS = [
+    f"""
+    SELECT '{name}' AS feature, min({name})::DOUBLE AS min_value, max({name})::DOUBLE AS max_value, avg({name}) AS mean,
+           median({name}) AS median, stddev_samp({name}) AS stddev, NULL::BIGINT AS category_count,
+           count(*) - count({name}) AS null_count
+    FROM labelled
+    """
+    for name in TIP_FORMULA.numeric
+] + [
+    f"SELECT '{name}', NULL, NULL, NULL, NULL, NULL, count(DISTINCT {name}), count(*) - count({name}) FROM labelled"
+    for name in TIP_FORMULA.categorical
+]
 TIP_MODEL_FEATURE_INFO_SQL = f"""
-    WITH labelled AS (FROM ({TIP_FEATURE_TABLE_SQL}) WHERE tip_amount IS NOT NULL)
-    SELECT feature, min(x) AS min_value, max(x) AS max_value, avg(x) AS mean, median(x) AS median,
-           stddev_samp(x) AS stddev, NULL::BIGINT AS category_count, count(*) - count(x) AS null_count
-    FROM labelled UNPIVOT INCLUDE NULLS (x FOR feature IN ({", ".join(TIP_FORMULA.numeric)})) GROUP BY feature
-    UNION ALL BY NAME
-    SELECT feature, count(DISTINCT x) AS category_count, count(*) - count(x) AS null_count
-    FROM labelled UNPIVOT INCLUDE NULLS (x FOR feature IN ({", ".join(TIP_FORMULA.categorical)})) GROUP BY feature
+    WITH labelled AS (FROM ({TIP_FEATURE_TABLE_SQL}) WHERE tip_amount IS NOT NULL) {" UNION ALL ".join(_FEATURE_ROWS)}
 """
 
 

@@ -16,7 +16,7 @@ from tripyard.plans.inputs import restore_landing
 from tripyard.services import FHV, YELLOW
 from tripyard.sources.external import define_csv_table, define_parquet_table
 from tripyard.sources.tables import table_path
-from tripyard.sources.warehouse import Layout, Table
+from tripyard.sources.warehouse import Layout, Table, describe_columns
 from tripyard.workspace import Workspace
 
 LAYOUTS = {
@@ -51,6 +51,17 @@ EXTERNAL_CSV_TABLE_SQL = f"""
 """
 
 
+def external_csv_detected_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that an external table detects in the yellow CSV files when none are declared.
+
+    One junk cell is enough to turn a column into text, so this shows which columns need a declared type.
+    """
+    workspace = Workspace(spark)
+    landing = restore_landing(spark, data_dir, workspace, "yellow_tripdata_")
+    table = define_csv_table(workspace.table("yellow_tripdata_detected"), landing, ["yellow_tripdata_*"])
+    return describe_columns(spark, {table.short_name: table.read()})
+
+
 def external_parquet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, distinct bases and trips without any location, from an external table over the for-hire files."""
     return base_profile(_external(Workspace(spark), data_dir, "fhv").read())

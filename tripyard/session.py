@@ -30,7 +30,10 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: st
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings inside a ``with`` block and put the earlier ones back after it."""
+    """Apply session settings inside a ``with`` block and put the earlier ones back after it.
+
+    Other threads of the session see them too, so this is for tuning only, never for settings that change a result.
+    """
     earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

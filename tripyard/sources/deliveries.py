@@ -5,13 +5,16 @@ A delivery is a file such as ``green_tripdata_2019-01.csv.gz``, or a folder of t
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators.conform import union_drifting, without_nan
+from tripyard.datasets import DATASET_PATTERN
+from tripyard.operators.conform import union_drifting
 from tripyard.services import Schema
 from tripyard.session import local_rows, many_folders
 from tripyard.sources.csv_files import read_declared, read_text, with_origin
@@ -34,7 +37,7 @@ def find_deliveries(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def read_deliveries(spark: SparkSession, paths: Sequence[str], csv_schema: Schema) -> DataFrame:
-    """CSV and Parquet deliveries as one table ``with_origin``, under the widest of their schemas."""
+    """CSV and Parquet deliveries as one table ``with_origin``, under their widest schema and with NaN as null."""
     csv_paths = [path for path in paths if format_of(path) == "csv"]
     scans = [read_declared(spark, csv_paths, csv_schema)] if csv_paths else []
     scans += map(with_origin, _parquet_scans(spark, [path for path in paths if format_of(path) == "parquet"]))
@@ -54,7 +57,7 @@ def read_list(spark: SparkSession, path: str) -> DataFrame:
 def delivery_sizes(spark: SparkSession, folder: str, csv_schema: Schema) -> DataFrame:
     """The format, rows and total distance of every delivery in ``folder``, also of those without rows."""
     paths = find_deliveries(spark, f"{folder}/*")
-    trips = without_nan(read_deliveries(spark, paths, csv_schema))
+    trips = read_deliveries(spark, paths, csv_schema)
     sizes = trips.groupBy("file_name").agg(F.count("*").alias("n_rows"), F.sum("trip_distance").alias("total_distance"))
     names = [(base_name(path), format_of(path)) for path in paths]
     listing = local_rows(spark, names, "file_name string, file_format string")
@@ -62,13 +65,24 @@ def delivery_sizes(spark: SparkSession, folder: str, csv_schema: Schema) -> Data
 
 
 def _parquet_scans(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """One scan per distinct schema. A single scan fails where a column is an integer here and a double there."""
-    if len(paths) == 1:
-        return [spark.read.parquet(*paths)]
+    """One scan per distinct schema, because a single scan fails where a column is an integer here and a double there.
+
+    Schemas drift from month to month, so one file of each month is looked at.
+    """
+    months = defaultdict(list)
+    for path in paths:
+        months[_month_of(path)].append(path)
     with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-        schemas = list(pool.map(lambda path: spark.read.parquet(path).schema, paths))
-    groups = {}
-    for schema, path in zip(schemas, paths):
-        groups.setdefault(schema, []).append(path)
+        schemas = pool.map(lambda members: spark.read.parquet(members[0]).schema, months.values())
+    groups = defaultdict(list)
+    for schema, members in zip(schemas, months.values()):
+        groups[schema] += members
     with many_folders(spark):
         return [spark.read.schema(schema).parquet(*members) for schema, members in groups.items()]
+
+
+def _month_of(path: str) -> str:
+    """What the files of one delivery have in common: their folder, and their dataset or their being its parts."""
+    folder, _, name = path.rpartition("/")
+    shared = re.match(f"{DATASET_PATTERN}|part-", name)
+    return f"{folder}/{shared[0] if shared else name}"

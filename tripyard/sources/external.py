@@ -46,6 +46,8 @@ def define_csv_table(table: Table, folder: str, patterns: Sequence[str], schema:
 
 
 def _clear_name(table: Table) -> None:
+    if table.exists() and table.spark.catalog.getTable(table.name).tableType == "MANAGED":
+        raise ValueError(f"{table.name} owns its data, which replacing it with an external table would delete")
     table.create_database()
     table.drop()
 

@@ -12,23 +12,25 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.operators.spread import use_all_cores
-from tripyard.session import many_folders
+from tripyard.operators.spread import LOT, use_all_cores
+from tripyard.session import core_count, many_folders
 from tripyard.sources.storage import ScratchFolder
 
-LINES_PER_PART = 100_000
+MAX_LINES_PER_PART = 5_000_000
 
 _PART = ("file_name", "part")
 
 
-def restore_csv_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_csv_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Turn a line archive (``file_name``, ``line_no``, ``line_text``) back into files, gzipped if named ``.gz``.
 
     A file too long for one task becomes a folder of that name, with ordered parts that each repeat the header.
+    By default parts grow with the archive, so that there are a few for each core.
     """
     spark = lines.sparkSession
+    lines_per_part = lines_per_part or min(max(lines.count() // (4 * core_count(spark)), LOT), MAX_LINES_PER_PART)
     parts = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    later_parts = parts.where(F.col("line_no") >= lines_per_part).select("file_name", "part").distinct()
+    later_parts = parts.where(F.col("line_no") >= lines_per_part).select(*_PART).distinct()
     headed = parts.unionByName(lines.where(F.col("line_no") == 0).join(later_parts, "file_name"))
     is_gzip = F.col("file_name").endswith(".gz")
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.casts import quoted, text_literal
 from tripyard.functions.times import between_instants, month_of, on_dates
 from tripyard.operators.spread import gather_by
-from tripyard.session import local_rows, many_folders, scoped_settings
+from tripyard.session import local_rows, many_folders
 
 Period = date | None
 """A partition: its first day, or ``None`` for the rows without a time."""
@@ -168,9 +168,14 @@ class Table:
     def create(self, rows: DataFrame, layout: Layout | None = None) -> Table:
         """Store ``rows`` as a new table that owns its files. It is an error if the name is taken."""
         self.create_database()
-        writer = (_sorted(_gathered(rows, layout), layout) if layout else rows).writeTo(self.name).using("parquet")
+        writer = _arranged(rows, layout).writeTo(self.name).using("parquet")
         if layout:
-            writer = writer.partitionedBy(F.col(layout.column)).tableProperty(LAYOUT_PROPERTY, layout.to_json())
+            # As an option of the table, the overwrite mode cannot be changed by another thread of the session.
+            writer = (
+                writer.partitionedBy(F.col(layout.column))
+                .tableProperty(LAYOUT_PROPERTY, layout.to_json())
+                .option("partitionOverwriteMode", "dynamic")
+            )
         with many_folders(rows.sparkSession):
             writer.create()
         return self
@@ -191,8 +196,7 @@ class Table:
         """Add ``rows`` by column name. An absent table is created with ``layout``; an existing one keeps its own."""
         if not self.exists():
             return self.create(rows, layout)
-        layout = self.layout()
-        self._insert(_sorted(_gathered(rows, layout), layout) if layout else rows, overwrite=False)
+        self._insert(_arranged(rows, self.layout()), overwrite=False)
         return self
 
     def replace_periods(self, rows: DataFrame, periods: Collection[Period] = ()) -> None:
@@ -202,8 +206,7 @@ class Table:
         """
         layout = self.partitioned_layout()
         written = Observation()
-        seen = F.collect_set(F.struct(layout.column)).alias("periods")
-        self._insert(_sorted(_gathered(rows, layout).observe(written, seen), layout), overwrite=True)
+        self._insert(_arranged(rows, layout, written), overwrite=True)
         if periods and (emptied := set(periods) - {entry[0] for entry in written.get["periods"]}):
             partitions = ", ".join(f"PARTITION ({layout.column} = {_period_literal(period)})" for period in emptied)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
@@ -244,19 +247,22 @@ class Table:
         columns = self.spark.table(self.name).columns
         if surplus := set(map(str.lower, rows.columns)) - set(map(str.lower, columns)):
             raise ValueError(f"{self.name} has no columns {sorted(surplus)}")
-        session = rows.sparkSession
-        with many_folders(session), scoped_settings(session, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        with many_folders(rows.sparkSession):
             rows.select(*map(quoted, columns)).write.insertInto(self.name, overwrite)
 
 
-def _gathered(rows: DataFrame, layout: Layout) -> DataFrame:
-    keyed = rows.withColumn(layout.column, layout.period())
-    return keyed.hint("rebalance", layout.column) if layout.is_summary else gather_by(keyed, layout.column)
-
+def _arranged(rows: DataFrame, layout: Layout | None, written: Observation | None = None) -> DataFrame:
+    """``rows`` with their partition column, gathered by partition and sorted. ``written`` learns their ``periods``.
 
-def _sorted(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Sorted files let Parquet's minimum and maximum statistics skip the row groups of other keys."""
-    return rows.sortWithinPartitions(layout.column, *layout.cluster_by)
+    Sorted files let Parquet's minimum and maximum statistics skip the pages and row groups of other keys.
+    """
+    if layout is None:
+        return rows
+    keyed = rows.withColumn(layout.column, layout.period())
+    gathered = keyed.hint("rebalance", layout.column) if layout.is_summary else gather_by(keyed, layout.column)
+    if written:
+        gathered = gathered.observe(written, F.collect_set(F.struct(layout.column)).alias("periods"))
+    return gathered.sortWithinPartitions(layout.column, *layout.cluster_by)
 
 
 def _period_literal(period: Period) -> str:
