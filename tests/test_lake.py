@@ -70,6 +70,11 @@ def test_counts_are_exact_for_many_months(spark, workspace):
     assert [(month.rows_read, month.rows_published) for month in months] == [(n, n // 2) for n in range(1, 61)]
 
 
+def test_trips_without_a_dataset_are_refused(spark, workspace):
+    with pytest.raises(ValueError, match="no dataset"):
+        lake_loads.publish_trips(local_rows(spark, [(1.0, 5.0, "")], TRIP_SCHEMA), workspace.lake())
+
+
 def test_a_failed_load_changes_nothing(spark, workspace):
     lake, trips = workspace.lake(), local_rows(spark, [(1.0, 5.0, JANUARY), (2.0, 5.0, FEBRUARY)], TRIP_SCHEMA)
     lake_loads.publish_trips(trips, lake)

@@ -1,5 +1,6 @@
 """Streams end with the batch answer, however their input is cut up and however they are interrupted."""
 
+import os
 import random
 import shutil
 from datetime import datetime
@@ -155,6 +156,8 @@ def test_a_running_stream_adds_each_landed_file_to_its_month(spark, workspace, t
     finally:
         query.stop()
     land(f"{dataset}_1.csv", 2)
+    long_ago = datetime(2021, 2, 1).timestamp()
+    os.utime(tmp_path / f"{dataset}_1.csv", (long_ago, long_ago))
     finish(start())
 
     folder = Path(lake.folder(dataset).removeprefix("file:"))

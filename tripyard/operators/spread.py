@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.datasets import dataset_sizes
+from tripyard.functions.casts import quoted
 from tripyard.functions.logic import any_of
 from tripyard.functions.names import dataset_place
 from tripyard.session import core_count
@@ -50,9 +51,13 @@ def gather_by(rows: DataFrame, key: str, lot: int = LOT) -> DataFrame:
     """
     sizes = dict(rows.groupBy(key).count().collect())
     crowd = max(sum(sizes.values()) / CROWD_SPLITS, lot)
-    is_crowded = any_of(F.col(key).eqNullSafe(F.lit(value)) for value, size in sizes.items() if size > crowd)
-    salt = F.when(is_crowded, F.pmod(F.xxhash64(F.spark_partition_id(), "*"), F.lit(CROWD_SPLITS)))
-    return rows.withColumn("_salt", salt).hint("rebalance", key, "_salt").drop("_salt")
+    crowded = [value for value, size in sizes.items() if size > crowd]
+    if not crowded:
+        return rows.hint("rebalance", key)
+    is_crowded = any_of(F.col(key).eqNullSafe(F.lit(value)) for value in crowded)
+    deck = rows.withColumn("_order", F.when(is_crowded, _fingerprint(rows))).sortWithinPartitions("_order")
+    salted = deck.withColumn("_salt", F.when(is_crowded, _card_number() % CROWD_SPLITS)).drop("_order")
+    return salted.hint("rebalance", key, "_salt").drop("_salt")
 
 
 def file_count(n_rows: int, files: int, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> int:
@@ -74,13 +79,11 @@ def deal_into_files(trips: DataFrame, files: int, max_rows_per_file: int = MAX_R
     hands = [file_count(n_rows, files, max_rows_per_file) for n_rows in sizes.values()]
     tasks = max(*hands, file_count(sum(sizes.values()), core_count(trips.sparkSession), max_rows_per_file))
 
-    # The deck is put in an order that depends only on the rows: by month, then by hash. Packing both into one
-    # number lets the sort do nearly all its comparisons on that number alone.
-    deck = trips.withColumns({"_month": dataset_place(sizes).cast("bigint"), "_hash": F.xxhash64("*")})
-    deck = deck.sortWithinPartitions(F.shiftleft("_month", 44) + F.shiftrightunsigned("_hash", 20), "_hash")
-    card = F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()
-    task = (_per_month(itertools.accumulate(hands, initial=0)) + card % _per_month(hands)) % tasks
-    return deck.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task").drop("_month", "_hash", "_task")
+    # Month and fingerprint are packed into one number, so that the sort does nearly all its comparisons on that alone.
+    deck = trips.withColumns({"_month": dataset_place(sizes).cast("bigint"), "_order": _fingerprint(trips)})
+    deck = deck.sortWithinPartitions(F.shiftleft("_month", 44) + F.shiftrightunsigned("_order", 20), "_order")
+    task = (_per_month(itertools.accumulate(hands, initial=0)) + _card_number() % _per_month(hands)) % tasks
+    return deck.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task").drop("_month", "_order", "_task")
 
 
 def repeat_rows(rows: DataFrame, copies: str, lot: int = LOT) -> DataFrame:
@@ -100,5 +103,16 @@ def repeat_rows(rows: DataFrame, copies: str, lot: int = LOT) -> DataFrame:
     return bounded.withColumn(copies, F.explode(F.sequence(F.lit(1), total))).drop(copies)
 
 
+def _fingerprint(rows: DataFrame) -> Column:
+    """A hash that tells different rows apart. Sorted by it, a partition has the same order however it arrived."""
+    columns = [quoted(column) for column in rows.columns]
+    return F.expr(f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})")
+
+
+def _card_number() -> Column:
+    """A row's place in its partition. Each partition starts one further on, so that their remainders do not pile up."""
+    return F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()
+
+
 def _per_month(numbers: Iterable[int]) -> Column:
     return F.expr(f"array({', '.join(map(str, numbers))})[_month]")

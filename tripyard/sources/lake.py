@@ -72,6 +72,8 @@ class Lake:
         """
         if self._is_fed_by_stream():
             raise ValueError(f"{self.root} is written by a stream, whose readers would not see these months")
+        if not all(datasets):
+            raise ValueError("some trips have no dataset: it is neither a column nor the start of their file's name")
         if not datasets:
             return []
         counts, dataset, keep = Observation(), F.col("dataset"), F.lit(True) if keep is None else keep

@@ -28,10 +28,7 @@ def restore_csv_files(lines: DataFrame, folder: str, lines_per_part: int | None
     By default parts grow with the archive, so that there are a few for each core.
     """
     spark = lines.sparkSession
-    lines_per_part = lines_per_part or min(max(lines.count() // (4 * core_count(spark)), LOT), MAX_LINES_PER_PART)
-    parts = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    later_parts = parts.where(F.col("line_no") >= lines_per_part).select(*_PART).distinct()
-    headed = parts.unionByName(lines.where(F.col("line_no") == 0).join(later_parts, "file_name"))
+    headed = _cut_into_parts(lines, lines_per_part)
     is_gzip = F.col("file_name").endswith(".gz")
 
     with ScratchFolder(spark, folder, "_restoring") as scratch, many_folders(spark):
@@ -60,6 +57,17 @@ def restore_parquet_months(trips: DataFrame, folder: str) -> list[str]:
     return list(replay_parquet_months(trips, folder))
 
 
+def _cut_into_parts(lines: DataFrame, lines_per_part: int | None) -> DataFrame:
+    """The lines with their ``part``, and a copy of the header for every part after a file's first."""
+    n_lines, last_line = lines.agg(F.count("*"), F.max("line_no")).first()
+    size = lines_per_part or min(max(n_lines // (4 * core_count(lines.sparkSession)), LOT), MAX_LINES_PER_PART)
+    parts = lines.withColumn("part", F.floor(F.col("line_no") / size))
+    if not n_lines or last_line < size:
+        return parts
+    later_parts = parts.where(F.col("line_no") >= size).select(*_PART).distinct()
+    return parts.unionByName(lines.where(F.col("line_no") == 0).join(later_parts, "file_name"))
+
+
 def _partition_values(path: str) -> list[str]:
     """The values in the two ``column=value`` folders above a written file."""
     return [unquote(segment.partition("=")[2]) for segment in path.split("/")[-3:-1]]

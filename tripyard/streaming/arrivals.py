@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tripyard.functions.casts import ddl
 from tripyard.operators.conform import retype
@@ -26,12 +27,17 @@ def watch_parquet(
         # A stream takes a folder or a pattern, but not a file: so here is a pattern for just that file.
         folder, _, name = pattern.rpartition("/")
         pattern = f"{folder or '.'}/{{{name}}}"
-    scan = spark.readStream.schema(columns).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    scan = _reader(spark, files_per_batch).schema(columns).parquet(pattern)
     return with_origin(scan).drop("file_name")
 
 
 def watch_csv(spark: SparkSession, landing: str, service: Service, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Typed trips from the service's plain and gzipped CSV deliveries in ``landing``, each with its ``dataset``."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, header=True, **DIALECT)
+    reader = _reader(spark, files_per_batch).options(header=True, **DIALECT)
     scan = reader.csv(f"{landing}/{service.name}_tripdata_*.{{csv,csv.gz}}", text_schema(service.csv_schema))
     return retype(with_origin(scan).drop("file_name"), service.csv_schema)
+
+
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """By default Spark would silently skip a file dated a week before the newest, as a copied archive's files are."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -17,6 +17,9 @@ from tripyard.sources.warehouse import Layout, Table
 
 _HASH_BYTES = 8
 
+# A stream keeps its number of state partitions for life, and may start before most executors have joined.
+_FEW_CORES = 16
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -77,7 +80,7 @@ def upsert_groups(
     def upsert_batch(changed: DataFrame, batch_id: int) -> None:
         upsert(changed, keys, table, layout, f"{run.checkpoint}/pending", batch_id)
 
-    state_partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+    state_partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(core_count(spark), _FEW_CORES))
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": state_partitions}):
         return run.writer(totals).outputMode("update").foreachBatch(upsert_batch).start()
 
