@@ -15,10 +15,8 @@ from tripyard.workspace import Workspace
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
-        # Hundreds of tiny jobs finish sooner without the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.driver.memory": "4g",
+        # The second number gives a failed task another attempt, as a cluster does.
+        "spark.master": "local[*, 2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_matches_sql, data_dir, parquet_files
 from tripyard.cli import main
-from tripyard.plans import lake, reissues, reports, staging, streams, zones
+from tripyard.plans import lake, reissues, reports, staging, streams, warehouse, zones
 from tripyard.services import GREEN, YELLOW
 from tripyard.sources.database import Database
 from tripyard.sources.landing import restore_csv_files
@@ -72,6 +72,32 @@ def test_watching(run, workspace, tables, landing):
     assert_matches_sql(target.read(schema=GREEN.csv_schema), streams.STREAM_CLEAN_CSV_TO_LAKE_SQL, tables)
 
 
+@pytest.mark.parametrize(
+    "command, service, sql",
+    [
+        ("watch-new-trips", "green", streams.STREAM_APPEND_NEW_TRIPS_SQL),
+        ("watch-zones --zones {tables}/zone_lookup.parquet", "fhvhv", streams.STREAM_ENRICH_ZONES_SQL),
+        ("watch-daily-counts", "fhv", streams.STREAM_DAILY_TRIP_COUNTS_SQL),
+        ("watch-hourly-counts --set-aside {table}_aside", "fhvhv", streams.STREAM_HOURLY_ZONE_TRIPS_SQL),
+        ("watch-revenue", "yellow", streams.STREAM_MONTHLY_ZONE_REVENUE_SQL),
+    ],
+    ids=["new trips", "zones", "daily counts", "hourly counts", "revenue"],
+)
+def test_keeping_a_table_current(run, workspace, tables, command, service, sql):
+    table = workspace.table("result")
+    places = f"--source {tables}/{service}_trips.parquet --table {table.name} --checkpoint {workspace.path('progress')}"
+    run(f"{command.format(tables=tables, table=table.name)} --service {service} {places}")
+    assert_matches_sql(table.read(), sql, tables)
+
+
+def test_external_tables(run, workspace, tables, landing):
+    table, patterns = workspace.table("external"), "yellow_tripdata_2019-* yellow_tripdata_2020-*"
+    run(f"define-csv --landing {landing} --patterns {patterns} --service yellow --table {table.name}")
+    assert_matches_sql(table.read(), warehouse.EXTERNAL_CSV_TABLE_SQL, tables)
+    run(f"define-parquet --source {tables}/fhv_*.parquet --table {table.name}")
+    assert_matches_sql(table.read(), "FROM fhv_trips", tables)
+
+
 def test_checking_and_staging(run, spark, tables, landing, tmp_path):
     run(f"check-csv --source {landing}/fhvhv_* --service fhvhv --output {tmp_path}/checked")
     run(f"stage-csv --source {landing}/fhvhv_* --service fhvhv --output {tmp_path}/csv")
@@ -114,7 +140,7 @@ def test_training_refuses_a_source_without_labelled_trips(run, spark, tables, tm
         run(f"train-tips --source {tmp_path}/free --service yellow --models {tmp_path}/models")
 
 
-def test_the_tip_model(run, spark, tables, tmp_path, capsys):
+def test_the_tip_model(run, spark, workspace, tables, tmp_path, capsys):
     yellow = f"--source {tables}/yellow_trips.parquet --service yellow --models {tmp_path}/models"
     run(f"train-tips {yellow}")
     run(f"tune-tips {yellow} --model tuned")
@@ -122,3 +148,7 @@ def test_the_tip_model(run, spark, tables, tmp_path, capsys):
     shown = capsys.readouterr().out
     assert "r2_score" in shown and "is_best" in shown
     assert len(spark.read.parquet(f"{tmp_path}/scored").first().top_features) == 2
+
+    table = workspace.table("scored")
+    run(f"watch-tips {yellow} --table {table.name} --checkpoint {tmp_path}/progress")
+    assert table.read().count() == load_table(spark, tables, "yellow_trips").count()

@@ -22,17 +22,19 @@ from tripyard.models.metrics import evaluate
 from tripyard.models.scoring import explain, predict
 from tripyard.models.store import ModelStore
 from tripyard.models.tuning import trial_table
+from tripyard.operators.zones import zone_names
 from tripyard.plans.listing import all_plans
-from tripyard.services import SERVICES
+from tripyard.services import SERVICES, Service
 from tripyard.session import open_session
 from tripyard.sources.csv_files import read_lines
 from tripyard.sources.database import Database
-from tripyard.sources.deliveries import find_deliveries, read_trips
+from tripyard.sources.deliveries import find_deliveries, read_list, read_trips
+from tripyard.sources.external import define_csv_table, define_parquet_table
 from tripyard.sources.lake import Lake
 from tripyard.sources.warehouse import Layout, Table
-from tripyard.streaming.arrivals import watch_csv
+from tripyard.streaming import trip_streams
+from tripyard.streaming.arrivals import watch_csv, watch_parquet
 from tripyard.streaming.sinks import StreamRun, finish
-from tripyard.streaming.trip_streams import clean_into_lake
 from tripyard.workspace import Workspace
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -41,9 +43,11 @@ Command = Callable[[SparkSession, Namespace], None]
 _OPTIONS = {
     "source": {"help": "path or wildcard pattern of the input files"},
     "landing": {"help": "folder of CSV deliveries"},
+    "patterns": {"nargs": "+", "help": "wildcard patterns of file names"},
     "lake": {"help": "address of the lake"},
     "output": {"help": "folder to create"},
     "table": {"help": "table name"},
+    "set-aside": {"help": "table for the trips that come outside their month"},
     "database": {"help": "warehouse database for the tables"},
     "zones": {"help": "zone list, as Parquet or as CSV with a header"},
     "green": {"help": "path or pattern of the green trips"},
@@ -72,6 +76,8 @@ _OPTIONS = {
     "save-to": {"default": None, "help": "folder to write the result to; default: show its first rows"},
 }
 
+_STREAM_OPTIONS = ("source", "service", "table", "checkpoint", "interval")
+
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -110,6 +116,14 @@ def _training_trips(spark: SparkSession, args: Namespace) -> DataFrame:
     return trips
 
 
+def _arrivals(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Service]:
+    return watch_parquet(spark, args.source), SERVICES[args.service]
+
+
+def _stream_run(args: Namespace) -> StreamRun:
+    return StreamRun(args.checkpoint, args.interval)
+
+
 @_command("run", "plan", "data-dir", "save-to")
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made plan over a folder of trip tables."""
@@ -146,13 +160,6 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     Backfill(Lake(spark, args.lake)).run(sources)
 
 
-@_command("watch-csv", "landing", "lake", "service", "checkpoint", "interval")
-def _watch_csv(spark: SparkSession, args: Namespace) -> None:
-    """Clean each CSV file into the lake as it arrives, exactly once."""
-    trips = watch_csv(spark, args.landing, SERVICES[args.service])
-    finish(clean_into_lake(trips, Lake(spark, args.lake), StreamRun(args.checkpoint, args.interval)))
-
-
 @_command("check-csv", "source", "service", "output")
 def _check_csv(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files strictly, with damaged lines in a quarantine."""
@@ -188,6 +195,18 @@ def _append_months(spark: SparkSession, args: Namespace) -> None:
     warehouse_loads.append_lake_months(lake, table, args.service, args.years, args.months)
 
 
+@_command("define-csv", "landing", "patterns", "service", "table")
+def _define_csv(spark: SparkSession, args: Namespace) -> None:
+    """Define an external table over CSV files."""
+    define_csv_table(Table(spark, args.table), args.landing, args.patterns, SERVICES[args.service].csv_schema)
+
+
+@_command("define-parquet", "source", "table")
+def _define_parquet(spark: SparkSession, args: Namespace) -> None:
+    """Define an external table over Parquet files."""
+    define_parquet_table(Table(spark, args.table), args.source)
+
+
 @_command("materialize", "source", "service", "table", "partition-by", "cluster-by")
 def _materialize(spark: SparkSession, args: Namespace) -> None:
     """Create or replace a plain, day-partitioned or clustered warehouse table."""
@@ -263,3 +282,49 @@ def _predict_tips(spark: SparkSession, args: Namespace) -> None:
     features = tips.tip_features(_trips(spark, args), SERVICES[args.service].pickup)
     scored = explain(features, model, args.explain) if args.explain else predict(features, model)
     scored.write.parquet(args.output)
+
+
+@_command("watch-csv", "landing", "lake", "service", "checkpoint", "interval")
+def _watch_csv(spark: SparkSession, args: Namespace) -> None:
+    """Clean each CSV file into the lake as it arrives, exactly once."""
+    trips = watch_csv(spark, args.landing, SERVICES[args.service])
+    finish(trip_streams.clean_into_lake(trips, Lake(spark, args.lake), _stream_run(args)))
+
+
+@_command("watch-new-trips", *_STREAM_OPTIONS)
+def _watch_new_trips(spark: SparkSession, args: Namespace) -> None:
+    """Append arriving trips to a table, skipping those that it has."""
+    finish(trip_streams.append_new_trips(*_arrivals(spark, args), Table(spark, args.table), _stream_run(args)))
+
+
+@_command("watch-zones", *_STREAM_OPTIONS, "zones")
+def _watch_zones(spark: SparkSession, args: Namespace) -> None:
+    """Append arriving trips to a table with their dates and zone names."""
+    zones, table = zone_names(read_list(spark, args.zones)), Table(spark, args.table)
+    finish(trip_streams.append_enriched(*_arrivals(spark, args), zones, table, _stream_run(args)))
+
+
+@_command("watch-tips", *_STREAM_OPTIONS, "models", "model")
+def _watch_tips(spark: SparkSession, args: Namespace) -> None:
+    """Append arriving trips to a table with their predicted tips."""
+    store, table = ModelStore(spark, args.models), Table(spark, args.table)
+    finish(trip_streams.append_predicted_tips(*_arrivals(spark, args), store, args.model, table, _stream_run(args)))
+
+
+@_command("watch-daily-counts", *_STREAM_OPTIONS)
+def _watch_daily_counts(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of trips per pickup day current."""
+    finish(trip_streams.keep_daily_counts(*_arrivals(spark, args), Table(spark, args.table), _stream_run(args)))
+
+
+@_command("watch-hourly-counts", *_STREAM_OPTIONS, "set-aside")
+def _watch_hourly_counts(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of on-time trips per hour and pickup location current."""
+    tables = Table(spark, args.table), Table(spark, args.set_aside)
+    finish(*trip_streams.keep_hourly_counts(*_arrivals(spark, args), *tables, _stream_run(args)))
+
+
+@_command("watch-revenue", *_STREAM_OPTIONS)
+def _watch_revenue(spark: SparkSession, args: Namespace) -> None:
+    """Keep the monthly revenue report current."""
+    finish(trip_streams.keep_monthly_revenue(*_arrivals(spark, args), Table(spark, args.table), _stream_run(args)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.datasets import DATASET_PATTERN
+from tripyard.functions.casts import ddl
 from tripyard.operators.conform import union_drifting
 from tripyard.services import Schema
 from tripyard.session import local_rows, many_folders
@@ -41,7 +42,8 @@ def read_deliveries(spark: SparkSession, paths: Sequence[str], csv_schema: Schem
     csv_paths = [path for path in paths if format_of(path) == "csv"]
     scans = [read_declared(spark, csv_paths, csv_schema)] if csv_paths else []
     scans += map(with_origin, _parquet_scans(spark, [path for path in paths if format_of(path) == "parquet"]))
-    return union_drifting(scans)
+    no_rows = {**csv_schema, "file_name": "string", "dataset": "string"}
+    return union_drifting(scans or [local_rows(spark, [], ddl(no_rows))])
 
 
 def read_trips(spark: SparkSession, pattern: str, csv_schema: Schema) -> DataFrame:
@@ -56,7 +58,7 @@ def read_list(spark: SparkSession, path: str) -> DataFrame:
 
 def delivery_sizes(spark: SparkSession, folder: str, csv_schema: Schema) -> DataFrame:
     """The format, rows and total distance of every delivery in ``folder``, also of those without rows."""
-    paths = find_deliveries(spark, f"{folder}/*")
+    paths = Storage(spark, folder).glob(f"{folder}/*")
     trips = read_deliveries(spark, paths, csv_schema)
     sizes = trips.groupBy("file_name").agg(F.count("*").alias("n_rows"), F.sum("trip_distance").alias("total_distance"))
     names = [(base_name(path), format_of(path)) for path in paths]

@@ -154,7 +154,7 @@ class Table:
         """``table_name``, ``partition_id`` (``yyyyMMdd``, null for undated rows) and ``total_rows``, largest first."""
         column = self.partitioned_layout().column
         return (
-            self._stored(F.lit(True))
+            self._partitions(F.lit(True))
             .groupBy(column)
             .count()
             .select(
@@ -229,13 +229,15 @@ class Table:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
     def _read_partitions(self, layout: Layout | None, chosen: Column) -> DataFrame:
-        if layout:
-            return self._stored(chosen).drop(layout.column)
+        return self._partitions(chosen).drop(layout.column) if layout else self._unpartitioned()
+
+    def _unpartitioned(self) -> DataFrame:
+        """The rows as they are now, whichever session or stream wrote them."""
         self.spark.catalog.refreshTable(self._properties().get(TEXT_TABLE_PROPERTY, self.name))
         return self.spark.table(self.name)
 
-    def _stored(self, chosen: Column) -> DataFrame:
-        """The chosen partitions as they are now, whichever session wrote them."""
+    def _partitions(self, chosen: Column) -> DataFrame:
+        """The chosen partitions as they are now, with their partition column."""
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name).where(chosen)
         with many_folders(self.spark):
