@@ -98,6 +98,13 @@ def test_months_outside_the_patterns_stay_unread(spark, tmp_path):
         lake.read(["fhv_*"])
 
 
+def test_months_published_under_different_schemas_read_as_one(spark, workspace):
+    lake = workspace.lake()
+    lake_loads.publish_trips(local_rows(spark, [(1, JANUARY)], "riders int, dataset string"), lake)
+    lake_loads.publish_trips(local_rows(spark, [(1.5, 2, FEBRUARY)], "riders double, fee int, dataset string"), lake)
+    assert_rows(lake.read(), [(1.0, None, JANUARY), (1.5, 2, FEBRUARY)])
+
+
 def test_a_backfill_resumes_where_it_failed(spark, workspace):
     old, empty, new = "green_tripdata_2019-01", "green_tripdata_2019-02", "green_tripdata_2020-01"
     rows = [(1.0, 5.0, old), (math.nan, math.nan, old), (0.0, 1.0, empty), (1.0, 7.0, new), (1.0, 7.0, new)]

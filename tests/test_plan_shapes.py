@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import plan_of
 from tripyard.plans.listing import all_plans
+from tripyard.session import scoped_settings
 
 PLANS = all_plans()
 
@@ -40,6 +41,12 @@ def test_whole_trips_are_shuffled_only_once(spark, odd_dir, name):
     assert len(re.findall(r"\bExchange .*pickup_datetime", plan_of(PLANS[name](spark, odd_dir)))) == 1
 
 
+@pytest.mark.parametrize("name", ["approx_distinct_bases", "approx_frequent_routes", "tip_data_split"])
+def test_a_result_that_is_used_twice_is_computed_once(spark, odd_dir, name):
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert "ReusedExchange" in plan_of(PLANS[name](spark, odd_dir))
+
+
 @pytest.mark.parametrize(
     "name, columns",
     [

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tripyard.datasets import dataset_sizes
 from tripyard.functions.casts import quoted
-from tripyard.functions.logic import any_of
 from tripyard.functions.names import dataset_place
 from tripyard.session import core_count
 
@@ -25,8 +24,8 @@ MAX_ROWS_PER_FILE = 25_000_000
 LOT = 50_000
 """The fewest rows that are worth a task of their own."""
 
-CROWD_SPLITS = 32
-"""A key with more than one in this many of all rows is crowded, and is split this many ways."""
+CROWDED_SHARE = 1 / 64
+"""A key with more than this share of all rows is crowded, and is split into pieces no larger than that."""
 
 
 def use_all_cores(scan: DataFrame, lot: int = LOT) -> DataFrame:
@@ -50,13 +49,13 @@ def gather_by(rows: DataFrame, key: str, lot: int = LOT) -> DataFrame:
     The counts are collected: there is one per folder that the write will make.
     """
     sizes = dict(rows.groupBy(key).count().collect())
-    crowd = max(sum(sizes.values()) / CROWD_SPLITS, lot)
-    crowded = [value for value, size in sizes.items() if size > crowd]
+    share = max(sum(sizes.values()) * CROWDED_SHARE, lot)
+    crowded = {value: math.ceil(size / share) for value, size in sizes.items() if size > share}
     if not crowded:
         return rows.hint("rebalance", key)
-    is_crowded = any_of(F.col(key).eqNullSafe(F.lit(value)) for value in crowded)
-    deck = rows.withColumn("_order", F.when(is_crowded, _fingerprint(rows))).sortWithinPartitions("_order")
-    salted = deck.withColumn("_salt", F.when(is_crowded, _card_number() % CROWD_SPLITS)).drop("_order")
+    salts = F.coalesce(*(F.when(F.col(key).eqNullSafe(F.lit(value)), n) for value, n in crowded.items()))
+    deck = rows.withColumn("_order", F.when(salts.isNotNull(), _fingerprint(rows))).sortWithinPartitions("_order")
+    salted = deck.withColumn("_salt", _card_number() % salts).drop("_order")
     return salted.hint("rebalance", key, "_salt").drop("_salt")
 
 

@@ -31,6 +31,7 @@ LAYOUTS = {
     },
 }
 
+# The periods, the vendor and the dispatch bases that the layout questions ask about.
 JUNE_2019 = date(2019, 6, 1), date(2019, 6, 30)
 JUNE_2019_TO_END_OF_2020 = date(2019, 6, 1), date(2020, 12, 31)
 WATCHED_VENDOR = 1

@@ -5,24 +5,19 @@ A delivery is a file such as ``green_tripdata_2019-01.csv.gz``, or a folder of t
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.datasets import DATASET_PATTERN
 from tripyard.functions.casts import ddl
 from tripyard.operators.conform import union_drifting
 from tripyard.services import Schema
-from tripyard.session import local_rows, many_folders
+from tripyard.session import local_rows
 from tripyard.sources.csv_files import read_declared, read_text, with_origin
+from tripyard.sources.parquet_files import scans_by_schema
 from tripyard.sources.storage import Storage, base_name
 
-_FOOTER_READERS = 8
-
 
 def format_of(name: str) -> str:
     """``csv`` for names that end in ``.csv`` or ``.csv.gz``, else ``parquet``."""
@@ -41,7 +36,8 @@ def read_deliveries(spark: SparkSession, paths: Sequence[str], csv_schema: Schem
     """CSV and Parquet deliveries as one table ``with_origin``, under their widest schema and with NaN as null."""
     csv_paths = [path for path in paths if format_of(path) == "csv"]
     scans = [read_declared(spark, csv_paths, csv_schema)] if csv_paths else []
-    scans += map(with_origin, _parquet_scans(spark, [path for path in paths if format_of(path) == "parquet"]))
+    parquet_paths = (path for path in paths if format_of(path) == "parquet")
+    scans += map(with_origin, scans_by_schema(spark, parquet_paths, mergeSchema="true"))
     no_rows = {**csv_schema, "file_name": "string", "dataset": "string"}
     return union_drifting(scans or [local_rows(spark, [], ddl(no_rows))])
 
@@ -64,27 +60,3 @@ def delivery_sizes(spark: SparkSession, folder: str, csv_schema: Schema) -> Data
     names = [(base_name(path), format_of(path)) for path in paths]
     listing = local_rows(spark, names, "file_name string, file_format string")
     return listing.join(sizes, "file_name", "left").na.fill(0, ["n_rows"])
-
-
-def _parquet_scans(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """One scan per distinct schema, because a single scan fails where a column is an integer here and a double there.
-
-    Schemas drift from month to month, so one file of each month is looked at.
-    """
-    months = defaultdict(list)
-    for path in paths:
-        months[_month_of(path)].append(path)
-    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-        schemas = pool.map(lambda members: spark.read.parquet(members[0]).schema, months.values())
-    groups = defaultdict(list)
-    for schema, members in zip(schemas, months.values()):
-        groups[schema] += members
-    with many_folders(spark):
-        return [spark.read.schema(schema).parquet(*members) for schema, members in groups.items()]
-
-
-def _month_of(path: str) -> str:
-    """What the files of one delivery have in common: their folder, and their dataset or their being its parts."""
-    folder, _, name = path.rpartition("/")
-    shared = re.match(f"{DATASET_PATTERN}|part-", name)
-    return f"{folder}/{shared[0] if shared else name}"

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.casts import ddl
+from tripyard.operators.conform import union_drifting
 from tripyard.services import Schema
 from tripyard.session import local_rows, many_folders
+from tripyard.sources.parquet_files import scans_by_schema
 from tripyard.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -50,19 +52,22 @@ class Lake:
     def read(self, patterns: Sequence[str] = ("*",), schema: Schema | None = None) -> DataFrame:
         """The matching months as one table with a ``dataset`` column; the other months stay unread.
 
-        A ``schema`` saves looking at a file first, and makes the result empty instead of an error if nothing matches.
+        Months that have drifted apart are read under their widest schema. A known ``schema`` saves looking at each
+        month first, and makes the result empty instead of an error if nothing matches.
         """
         datasets = self.datasets(patterns)
-        columns = schema and ddl({**schema, "dataset": "string"})
-        if not datasets and not columns:
-            raise FileNotFoundError(f"no dataset in {self.root} matches {list(patterns)}")
+        columns = ddl({**schema, "dataset": "string"}) if schema else None
         if not datasets:
+            if not columns:
+                raise FileNotFoundError(f"no dataset in {self.root} matches {list(patterns)}")
             return local_rows(self.spark, [], columns)
-        reader = self.spark.read.schema(columns) if columns else self.spark.read
         if self._is_fed_by_stream():
-            return reader.parquet(self.root).where(F.col("dataset").isin(datasets))
+            return self.spark.read.load(self.root, "parquet", columns).where(F.col("dataset").isin(datasets))
+        folders = list(map(self.folder, datasets))
+        if not columns:
+            return union_drifting(scans_by_schema(self.spark, folders, basePath=self.root))
         with many_folders(self.spark):
-            return reader.option("basePath", self.root).parquet(*map(self.folder, datasets))
+            return self.spark.read.load(folders, "parquet", columns, basePath=self.root)
 
     def publish(self, trips: DataFrame, datasets: Sequence[str], keep: Column | None = None) -> list[PublishedMonth]:
         """Replace each of ``datasets`` with its rows of ``trips`` that pass ``keep``. Other months stay untouched.
