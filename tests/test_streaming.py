@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_rows, parquet_files, write_lines
+from tests.support import assert_matches_sql, assert_rows, parquet_files, rows_of, write_lines
 from tripyard.jobs.lake_loads import publish_trips
 from tripyard.models.linear import Formula, LinearModel
 from tripyard.models.store import ModelStore
@@ -127,13 +127,23 @@ def test_a_crash_in_the_middle_of_an_upsert_loses_no_group(spark, workspace, tmp
     assert parquet_files(january.with_name("partition_month=2019-02-01")) == february
 
 
+def test_files_that_a_crash_kept_from_the_catalog_are_not_doubled(spark, workspace, tmp_path):
+    trips = local_rows(spark, [(datetime(2019, 1, day),) for day in (1, 2)], "pickup_datetime timestamp_ntz")
+    table = workspace.table("trips").create(trips.limit(0), Layout(FHV.pickup, "month"))
+    trips.limit(1).write.parquet(workspace.path("warehouse/trips/partition_month=2019-01-01"))
+    trips.write.parquet(str(tmp_path), "append")
+
+    arrivals, run = watch_parquet(spark, str(tmp_path)), StreamRun(workspace.path("checkpoint"))
+    finish(trip_streams.append_new_trips(arrivals, FHV, table, run))
+    assert_rows(table.read(), rows_of(trips))
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 1_000])
 def test_twins_are_found_with_and_without_the_hash_sieve(spark, workspace, max_broadcast_bytes):
-    table, old = workspace.table("trips"), datetime(2001, 1, 1)
-    batches = [[(old, 0.0), (None, None)], [(old, -0.0), (None, None), (old, None), (old, None)], []]
-    for rows in batches:
-        batch = local_rows(spark, rows, "time timestamp_ntz, fare double")
-        append_unseen(batch, table, Layout("time", "month"), max_broadcast_bytes)
+    old, schema = datetime(2001, 1, 1), "time timestamp_ntz, fare double"
+    table = workspace.table("trips").create(local_rows(spark, [], schema), Layout("time", "month"))
+    for rows in ([(old, 0.0), (None, None)], [(old, -0.0), (None, None), (old, None), (old, None)], []):
+        append_unseen(local_rows(spark, rows, schema), table, max_broadcast_bytes)
     assert_rows(table.read(), [(old, 0.0), (None, None), (old, None)])
 
 

@@ -94,7 +94,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tripyard").setLevel(logging.INFO)
     run, _ = _COMMANDS[args.command]
-    run(open_session(f"tripyard {args.command}"), args)
+    # Spark's default catalog would forget a table as soon as the command ends.
+    uses_warehouse = ("table" in args and "url" not in args) or "database" in args
+    settings = {"spark.sql.catalogImplementation": "hive"} if uses_warehouse else {}
+    run(open_session(f"tripyard {args.command}", settings), args)
 
 
 def _command(name: str, *options: str) -> Callable[[Command], Command]:

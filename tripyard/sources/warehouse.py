@@ -150,6 +150,10 @@ class Table:
             tests.append(f"{layout.column} IN ({', '.join(days)})")
         return self._read_partitions(layout, F.expr(" OR ".join(tests) or "FALSE"))
 
+    def read_alongside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong to."""
+        return self.read_periods(self.partitioned_layout().periods_in(rows))
+
     def partition_sizes(self) -> DataFrame:
         """``table_name``, ``partition_id`` (``yyyyMMdd``, null for undated rows) and ``total_rows``, largest first."""
         column = self.partitioned_layout().column
@@ -189,7 +193,7 @@ class Table:
         self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {self.name}")
         if layout:
             # Spark's built-in catalog moves the files but keeps the partitions' old addresses.
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+            self.sync_partitions()
         return self
 
     def append(self, rows: DataFrame, layout: Layout | None = None) -> Table:
@@ -211,6 +215,10 @@ class Table:
             partitions = ", ".join(f"PARTITION ({layout.column} = {_period_literal(period)})" for period in emptied)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
 
+    def sync_partitions(self) -> None:
+        """Make the catalog list exactly the partitions that the table's folder holds."""
+        self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+
     def drop(self) -> None:
         """Remove the table from the catalog, if it is there. An external table leaves its files behind."""
         if not self.exists():

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tripyard.functions.casts import ddl
 from tripyard.operators.lookup import BROADCAST_BYTES
-from tripyard.session import core_count, scoped_settings
+from tripyard.session import core_count, local_rows, scoped_settings
 from tripyard.sources.storage import Storage
 from tripyard.sources.warehouse import Layout, Table
 
@@ -64,7 +65,8 @@ def append_unseen_rows(rows: DataFrame, table: Table, layout: Layout, run: Strea
     The table itself is the memory: ``dropDuplicates`` would keep a second copy of all history in the state store,
     and a watermark would drop late trips. A replayed batch finds its own rows there and adds only what is missing.
     """
-    return run.writer(rows).foreachBatch(lambda batch, _: append_unseen(batch, table, layout)).start()
+    _prepare(table, rows, layout)
+    return run.writer(rows).foreachBatch(lambda batch, _: append_unseen(batch, table)).start()
 
 
 def upsert_groups(
@@ -76,22 +78,23 @@ def upsert_groups(
     not grow with the rows, and for the same reason one state partition per core is plenty.
     """
     spark = totals.sparkSession
+    _prepare(table, totals, layout)
 
     def upsert_batch(changed: DataFrame, batch_id: int) -> None:
-        upsert(changed, keys, table, layout, f"{run.checkpoint}/pending", batch_id)
+        upsert(changed, keys, table, f"{run.checkpoint}/pending", batch_id)
 
     state_partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(core_count(spark), _FEW_CORES))
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": state_partitions}):
         return run.writer(totals).outputMode("update").foreachBatch(upsert_batch).start()
 
 
-def append_unseen(batch: DataFrame, table: Table, layout: Layout, max_broadcast_bytes: int = BROADCAST_BYTES) -> None:
+def append_unseen(batch: DataFrame, table: Table, max_broadcast_bytes: int = BROADCAST_BYTES) -> None:
     """One batch of ``append_unseen_rows``. Only the partitions that the batch touches are searched."""
     with _cached(batch.distinct()) as arrivals:
-        if not table.exists():
-            table.create(arrivals, layout)
+        stored = table.read_alongside(arrivals).select(*arrivals.columns)
+        if stored.isEmpty():
+            table.append(arrivals)
             return
-        stored = table.read_periods(layout.periods_in(arrivals)).select(*arrivals.columns)
         if arrivals.count() * _HASH_BYTES <= max_broadcast_bytes:
             # Sifting by hash leaves only likely twins to be shuffled for the exact comparison.
             row_hash = F.xxhash64(*arrivals.columns)
@@ -101,7 +104,7 @@ def append_unseen(batch: DataFrame, table: Table, layout: Layout, max_broadcast_
             table.append(unseen)
 
 
-def upsert(changed: DataFrame, keys: Sequence[str], table: Table, layout: Layout, pending: str, batch_id: int) -> None:
+def upsert(changed: DataFrame, keys: Sequence[str], table: Table, pending: str, batch_id: int) -> None:
     """One batch of ``upsert_groups``. Only the partitions with a changed group are rewritten.
 
     Swapping partitions is not atomic, and a crash in the middle would lose their unchanged groups. So the new
@@ -114,16 +117,25 @@ def upsert(changed: DataFrame, keys: Sequence[str], table: Table, layout: Layout
         if storage.exists(f"{pending}/_SUCCESS") and storage.exists(saved):
             table.replace_periods(spark.read.schema(changed.schema).parquet(saved))
 
-    if not table.exists():
-        table.create(changed, layout)
-        return
     publish_saved()
     with _cached(changed):
-        unchanged = _without(table.read_periods(layout.periods_in(changed)), changed, keys)
-        changed.unionByName(unchanged).withColumn("batch", F.lit(batch_id)).write.parquet(pending, "overwrite", "batch")
+        stored = table.read_alongside(changed)
+        if stored.isEmpty():
+            table.replace_periods(changed)
+            return
+        merged = changed.unionByName(_without(stored, changed, keys))
+        merged.withColumn("batch", F.lit(batch_id)).write.parquet(pending, "overwrite", partitionBy="batch")
     publish_saved()
 
 
+def _prepare(table: Table, rows: DataFrame, layout: Layout) -> None:
+    """Create the table empty. If it exists, a crash may have left it files that the catalog has not heard of."""
+    if table.exists():
+        table.sync_partitions()
+    else:
+        table.create(local_rows(table.spark, [], ddl(dict(rows.dtypes))), layout)
+
+
 def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``keys`` do not occur in ``others``, where null equals null."""
     renamed = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
