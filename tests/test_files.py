@@ -78,6 +78,12 @@ def test_a_line_archive_survives_being_restored_and_read(spark, tmp_path, worksp
         assert_rows(csv_files.read_lines(spark, find_deliveries(spark, f"{tmp_path}/*"), workspace), lines)
 
 
+def test_an_archive_cannot_write_outside_the_landing_folder(spark, tmp_path):
+    with pytest.raises(ValueError, match="is a path"):
+        restore_csv_files(local_rows(spark, [("../a.csv", 0, "n")], LINE_SCHEMA), str(tmp_path / "landing"))
+    assert list(tmp_path.rglob("*")) == [tmp_path / "landing"]
+
+
 @pytest.mark.parametrize("name", ["long.csv", "long.csv.gz"])
 def test_a_long_file_is_restored_in_parts_that_read_as_one(spark, tmp_path, workspace, name):
     lines = [(name, 0, "n"), *((name, n + 1, str(n)) for n in range(115))]

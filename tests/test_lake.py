@@ -16,6 +16,7 @@ from tripyard.jobs.enrichment import enrich_to_parquet, enrich_to_table
 from tripyard.jobs.staging import stage
 from tripyard.jobs.warehouse_loads import AppendReport
 from tripyard.session import local_rows
+from tripyard.sources.deliveries import read_trips
 from tripyard.sources.lake import Lake
 from tripyard.sources.tables import table_path
 
@@ -103,6 +104,7 @@ def test_months_published_under_different_schemas_read_as_one(spark, workspace):
     lake_loads.publish_trips(local_rows(spark, [(1, JANUARY)], "riders int, dataset string"), lake)
     lake_loads.publish_trips(local_rows(spark, [(1.5, 2, FEBRUARY)], "riders double, fee int, dataset string"), lake)
     assert_rows(lake.read(), [(1.0, None, JANUARY), (1.5, 2, FEBRUARY)])
+    assert_rows(read_trips(spark, lake.folder("yellow_*"), {}), rows_of(lake.read()))
 
 
 def test_a_backfill_resumes_where_it_failed(spark, workspace):

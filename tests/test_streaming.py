@@ -14,6 +14,7 @@ from tests.support import assert_matches_sql, assert_rows, parquet_files, rows_o
 from tripyard.jobs.lake_loads import publish_trips
 from tripyard.models.linear import Formula, LinearModel
 from tripyard.models.store import ModelStore
+from tripyard.operators.zones import zone_names
 from tripyard.plans import streams
 from tripyard.plans.inputs import load_zones
 from tripyard.services import FHV, FHVHV, GREEN, YELLOW
@@ -79,6 +80,13 @@ def test_enriched_trips_are_appended_once_and_leftover_files_are_ignored(spark,
     assert_matches_sql(table.read(), streams.STREAM_ENRICH_ZONES_SQL, odd_dir)
 
 
+def test_a_stream_joins_a_zone_list_that_is_too_large_to_broadcast(spark, workspace, odd_dir):
+    zones = zone_names(load_table(spark, odd_dir, "zone_lookup"), max_broadcast_bytes=0)
+    table, trips = workspace.table("result"), watch_parquet(spark, table_path(odd_dir, "fhvhv_trips"))
+    finish(trip_streams.append_enriched(trips, FHVHV, zones, table, StreamRun(workspace.path("checkpoint"))))
+    assert_matches_sql(table.read(), streams.STREAM_ENRICH_ZONES_SQL, odd_dir)
+
+
 def test_counted_and_set_aside_trips_add_up(spark, workspace, odd_dir, tmp_path):
     counts, set_aside = workspace.table("counts"), workspace.table("set_aside")
 
@@ -175,3 +183,10 @@ def test_a_running_stream_adds_each_landed_file_to_its_month(spark, workspace, t
     assert_rows(lake.read().select("dataset", "passenger_count"), [(dataset, 1), (dataset, 2)])
     with pytest.raises(ValueError, match="written by a stream"):
         publish_trips(lake.read(), lake)
+
+
+def test_a_stream_refuses_a_lake_with_batch_months(spark, workspace, tmp_path):
+    lake, run = workspace.lake(), StreamRun(workspace.path("checkpoint"))
+    publish_trips(local_rows(spark, [(1, "yellow_tripdata_2021-01")], "vendorid int, dataset string"), lake)
+    with pytest.raises(ValueError, match="batch loads"):
+        trip_streams.clean_into_lake(watch_csv(spark, str(tmp_path), YELLOW), lake, run)

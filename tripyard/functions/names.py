@@ -15,7 +15,8 @@ def delivery_name() -> Column:
     """The delivery that a scanned row comes from: its file's name, or the folder's if that holds ``part-*`` files."""
     file = F.col("_metadata.file_name")
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    encoded = F.when(file.startswith("part-"), folder).otherwise(file)
+    # A lake's folders are called dataset=<name>.
+    encoded = F.when(file.startswith("part-"), F.substring_index(folder, "dataset=", -1)).otherwise(file)
     # Paths are URI-encoded, where a plus sign stands for itself.
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)

@@ -61,7 +61,7 @@ class Lake:
             if not columns:
                 raise FileNotFoundError(f"no dataset in {self.root} matches {list(patterns)}")
             return local_rows(self.spark, [], columns)
-        if self._is_fed_by_stream():
+        if self.is_fed_by_stream():
             return self.spark.read.load(self.root, "parquet", columns).where(F.col("dataset").isin(datasets))
         folders = list(map(self.folder, datasets))
         if not columns:
@@ -75,13 +75,14 @@ class Lake:
         Folders are swapped only once every task has succeeded. Rows are counted on their way to the files, which
         takes no second pass.
         """
-        if self._is_fed_by_stream():
+        if self.is_fed_by_stream():
             raise ValueError(f"{self.root} is written by a stream, whose readers would not see these months")
         if not all(datasets):
             raise ValueError("some trips have no dataset: it is neither a column nor the start of their file's name")
         if not datasets:
             return []
-        counts, dataset, keep = Observation(), F.col("dataset"), F.lit(True) if keep is None else keep
+        counts, dataset = Observation(), F.col("dataset")
+        keep = F.lit(True) if keep is None else keep
         counted = trips.where(dataset.isin(*datasets)).observe(
             counts,
             _tally(dataset, len(datasets)).alias("read"),
@@ -100,8 +101,8 @@ class Lake:
             log.info("%s", month)
         return months
 
-    def _is_fed_by_stream(self) -> bool:
-        """A stream logs the files that it has committed; any others are leftovers of failed tasks."""
+    def is_fed_by_stream(self) -> bool:
+        """Whether a stream writes this lake. It logs the files that it commits, and readers see no others."""
         return self._storage.exists(f"{self.root}/_spark_metadata")
 
 

@@ -37,6 +37,8 @@ def restore_csv_files(lines: DataFrame, folder: str, lines_per_part: int | None
             ordered.drop("line_no").write.partitionBy(*_PART).text(f"{scratch.root}/{codec}", codec)
         written = sorted((*_partition_values(path), path) for path in scratch.glob(f"{scratch.root}/*/*/*/*"))
         for name, group in itertools.groupby(written, key=lambda entry: entry[0]):
+            if "/" in name:
+                raise ValueError(f"{name!r} is a path, and would land outside {folder}")
             _move_into_place(scratch, {int(part): path for _, part, path in group}, f"{folder}/{name}")
 
 

@@ -24,6 +24,8 @@ from tripyard.streaming.sinks import StreamRun, append_rows, append_unseen_rows,
 
 def clean_into_lake(trips: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
     """Add cleaned trips to their months. The stream must have ``lake`` to itself."""
+    if lake.datasets() and not lake.is_fed_by_stream():
+        raise ValueError(f"{lake.root} holds months from batch loads, which a stream's file log would hide")
     kept = trips.where(cleaning_rule(trips))
     return run.writer(kept).start(lake.root, "parquet", partitionBy="dataset", compression=COMPRESSION)
 
