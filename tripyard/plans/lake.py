@@ -113,10 +113,11 @@ def lake_to_warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all yellow lake months to a warehouse table, then January 2021 again: appending does not deduplicate."""
     workspace = Workspace(spark)
     lake, table = workspace.lake(), workspace.table("yellow_tripdata")
-    lake_loads.publish_trips(load_table(spark, data_dir, "yellow_trips"), lake)
+    trips = load_table(spark, data_dir, "yellow_trips")
+    lake_loads.publish_trips(trips, lake)
     warehouse_loads.append_lake_months(lake, table, "yellow")
     warehouse_loads.append_lake_months(lake, table, "yellow", [2021], [1])
-    return table.read()
+    return table.read() if table.exists() else trips.where(F.lit(False))
 
 
 LAKE_TO_WAREHOUSE_APPEND_SQL = f"""

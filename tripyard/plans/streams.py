@@ -77,9 +77,16 @@ def stream_hourly_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     table, set_aside = workspace.table("fhvhv_hourly_counts"), workspace.table("fhvhv_set_aside")
     history, landing = load_table(spark, data_dir, "fhvhv_trips"), workspace.path("landing")
-    for _ in replay_parquet_months(history, landing):
-        trips = watch_parquet(spark, f"{landing}/*.parquet", dict(history.drop("dataset").dtypes))
+    trips = watch_parquet(spark, f"{landing}/*.parquet", dict(history.drop("dataset").dtypes))
+
+    def resume() -> None:
         finish(*trip_streams.keep_hourly_counts(trips, FHVHV, table, set_aside, _run(workspace)))
+
+    for _ in replay_parquet_months(history, landing):
+        resume()
+    if not table.exists():
+        # Without a single delivery, one run is still needed to create the tables.
+        resume()
     return table.read()
 
 

@@ -37,6 +37,11 @@ class Database:
     max_connections: int = 8
     batch_size: int = 10_000
 
+    def __post_init__(self) -> None:
+        zone = self.spark._jvm.java.util.TimeZone
+        if self._is_derby() and not zone.getDefault().hasSameRules(zone.getTimeZone("UTC")):
+            log.warning("Derby stores times shifted by the JVM's time zone; start Spark with TZ=UTC to keep them exact")
+
     def replace_table(self, rows: DataFrame, table: str) -> int:
         """Replace ``table`` with ``rows``, all or nothing and with NaN as null, and return their number.
 
