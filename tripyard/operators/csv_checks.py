@@ -87,7 +87,9 @@ def _unquote(cell: Column) -> Column:
 
 
 def _cells(lines: DataFrame) -> DataFrame:
-    return lines.select("file_name", F.posexplode(split_cells("line_text")).alias("position", "cell"))
+    """Every line has a cell; the outer explode only keeps Spark from splitting lines again to check that."""
+    split = lines.select("file_name", split_cells("line_text").alias("cells"))
+    return split.select("file_name", F.posexplode_outer("cells").alias("position", "cell"))
 
 
 def _kind_of_cell() -> Column:

@@ -35,7 +35,8 @@ def restore_csv_files(lines: DataFrame, folder: str, lines_per_part: int | None
         for codec, chosen in (("gzip", is_gzip), ("none", ~is_gzip)):
             ordered = headed.where(chosen).repartition(*_PART).sortWithinPartitions(*_PART, "line_no")
             ordered.drop("line_no").write.partitionBy(*_PART).text(f"{scratch.root}/{codec}", codec)
-        written = sorted((*_partition_values(path), path) for path in scratch.glob(f"{scratch.root}/*/*/*/*"))
+        paths = scratch.glob(f"{scratch.root}/*/file_name=*/part=*/*")
+        written = sorted((*_partition_values(path), path) for path in paths)
         for name, group in itertools.groupby(written, key=lambda entry: entry[0]):
             if "/" in name:
                 raise ValueError(f"{name!r} is a path, and would land outside {folder}")
@@ -48,7 +49,7 @@ def replay_parquet_months(trips: DataFrame, folder: str) -> Iterator[str]:
     with ScratchFolder(spark, folder, "_restoring") as scratch:
         with many_folders(spark):
             use_all_cores(trips).write.partitionBy("dataset").parquet(f"{scratch.root}/months")
-        for month in scratch.glob(f"{scratch.root}/months/*"):
+        for month in scratch.glob(f"{scratch.root}/months/dataset=*"):
             path = f"{folder}/{unquote(month.rpartition('=')[2])}.parquet"
             scratch.move(month, path)
             yield path
