@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Per session and setting: the values of the open scopes, newest first, and then the value from before them.
+_open_scopes: dict[tuple[SparkSession, str], list[str | None]] = {}
+_scopes_lock = threading.Lock()
+
 
 def open_session(app_name: str = "tripyard", settings: Mapping[str, object] | None = None) -> SparkSession:
     """Get or create the session. Master, memory and catalog are left to ``spark-submit`` or to ``settings``."""
@@ -34,17 +39,10 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
 
     Other threads of the session see them too, so this is for tuning only, never for settings that change a result.
     """
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    with ExitStack() as scopes:
         for key, value in settings.items():
-            spark.conf.set(key, str(value))
+            scopes.enter_context(_scoped_setting(spark, key, str(value)))
         yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
 
 def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
@@ -60,3 +58,23 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         },
     )
+
+
+@contextmanager
+def _scoped_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Where the scopes of several threads overlap, the last one to end puts back what the first one found."""
+    with _scopes_lock:
+        values = _open_scopes.setdefault((spark, key), [spark.conf.get(key, None)])
+        spark.conf.set(key, value)
+        values.insert(0, value)
+    try:
+        yield
+    finally:
+        with _scopes_lock:
+            values.remove(value)
+            if values[0] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, values[0])
+            if len(values) == 1:
+                del _open_scopes[spark, key]
