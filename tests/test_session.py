@@ -1,8 +1,10 @@
-"""Scoped settings leave the session as they found it."""
+"""Scoped settings, and jobs that run side by side."""
+
+import threading
 
 import pytest
 
-from tripyard.session import scoped_settings
+from tripyard.session import scoped_settings, side_by_side
 
 KEY = "spark.sql.files.maxPartitionBytes"
 
@@ -23,3 +25,16 @@ def test_scopes_may_overlap_as_those_of_two_threads_do(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(KEY) == "1"
     assert KEY not in spark.conf.getAll
+
+
+def test_jobs_side_by_side_keep_their_order_their_limit_and_the_callers_properties(spark):
+    context, both_running = spark.sparkContext, threading.Barrier(2, timeout=60)
+
+    def job(n):
+        both_running.wait()
+        return spark.range(n).count(), context.getLocalProperty("owner"), threading.get_ident()
+
+    context.setLocalProperty("owner", "caller")
+    counts, owners, threads = zip(*side_by_side(spark, job, [4, 3, 2, 1], at_once=2))
+    context.setLocalProperty("owner", None)
+    assert (counts, set(owners), len(set(threads))) == ((4, 3, 2, 1), {"caller"}, 2)

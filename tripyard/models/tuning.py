@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +14,7 @@ from tripyard.models.fitting import LeastSquares
 from tripyard.models.linear import Formula, LinearModel, Penalty
 from tripyard.models.scoring import predict_all
 from tripyard.models.split import copies_in
-from tripyard.session import local_rows
+from tripyard.session import local_rows, side_by_side
 
 
 @dataclass(frozen=True)
@@ -41,8 +40,7 @@ def run_trials(split: DataFrame, formula: Formula, penalties: Sequence[Penalty],
     The trials share the passes over the training rows and one pass over the held-out rows.
     """
     problem = LeastSquares(split, formula, copies_in("train"))
-    with ThreadPoolExecutor(max_parallel) as pool:
-        models = list(pool.map(problem.fit, penalties))
+    models = side_by_side(split.sparkSession, problem.fit, penalties, max_parallel)
 
     names = [f"trial_{place}" for place in range(len(models))]
     scored = predict_all(split.where(F.col("split") == "eval"), models, names)

@@ -11,6 +11,7 @@ from tripyard.operators.csv_checks import infer_column_types
 from tripyard.plans import sql_parts as sql
 from tripyard.plans.inputs import restore_landing
 from tripyard.services import GREEN, YELLOW
+from tripyard.session import side_by_side
 from tripyard.sources.csv_files import export_csv, read_export, text_to_parquet
 from tripyard.sources.deliveries import delivery_sizes
 from tripyard.sources.landing import restore_parquet_months
@@ -33,12 +34,13 @@ def export_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """For-hire trips exported as CSV with and without a header and read back, to show that neither loses anything."""
     workspace = Workspace(spark)
     trips = load_table(spark, data_dir, "fhv_trips")
-    copies = []
-    for header, folder in ((True, "with_header"), (False, "without_header")):
-        export_csv(trips, workspace.path(folder), header)
-        restored = read_export(spark, workspace.path(folder), dict(trips.dtypes), header)
-        copies.append(restored.select(F.lit(header).alias("with_header"), "*"))
-    return union_all(copies)
+
+    def export_and_read(header: bool) -> DataFrame:
+        path = workspace.path("with_header" if header else "without_header")
+        export_csv(trips, path, header)
+        return read_export(spark, path, dict(trips.dtypes), header).select(F.lit(header).alias("with_header"), "*")
+
+    return union_all(side_by_side(spark, export_and_read, [True, False]))
 
 
 EXPORT_CSV_ROUND_TRIP_SQL = """

@@ -14,6 +14,7 @@ from tripyard.operators.counts import base_profile
 from tripyard.plans import sql_parts as sql
 from tripyard.plans.inputs import restore_landing
 from tripyard.services import FHV, YELLOW
+from tripyard.session import side_by_side
 from tripyard.sources.external import define_csv_table, define_parquet_table
 from tripyard.sources.tables import table_path
 from tripyard.sources.warehouse import Layout, Table, describe_columns
@@ -175,9 +176,9 @@ def _build(spark: SparkSession, data_dir: str, service: str, *layouts: str) -> d
     """All of a service's trips, stored once under each of the named ``LAYOUTS``."""
     workspace = Workspace(spark)
     trips = without_nan(_external(workspace, data_dir, service).read())
-    return {
-        name: workspace.table(f"{service}_tripdata_{name}").replace(trips, LAYOUTS[service][name]) for name in layouts
-    }
+    tables = {name: workspace.table(f"{service}_tripdata_{name}") for name in layouts}
+    side_by_side(spark, lambda name: tables[name].replace(trips, LAYOUTS[service][name]), layouts)
+    return tables
 
 
 def _labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:

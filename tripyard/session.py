@@ -1,16 +1,22 @@
-"""Opening a Spark session, changing its settings for the length of one step, and handing it a few rows."""
+"""Working with the Spark session: opening it, scoping its settings, and running independent jobs at once."""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, ExitStack, contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 # Per session and setting: the values of the open scopes, newest first, and then the value from before them.
 _open_scopes: dict[tuple[SparkSession, str], list[str | None]] = {}
 _scopes_lock = threading.Lock()
@@ -33,6 +39,16 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: st
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def side_by_side(spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int = 8) -> list[R]:
+    """``job`` of each item, with up to ``at_once`` running, so that executors do not idle between independent jobs.
+
+    The jobs keep the caller's job group and scheduler pool, and are cancelled with it.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in running]
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and put the earlier ones back after it.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.operators.spread import LOT, use_all_cores
-from tripyard.session import core_count, many_folders
+from tripyard.session import core_count, many_folders, side_by_side
 from tripyard.sources.storage import ScratchFolder
 
 MAX_LINES_PER_PART = 5_000_000
@@ -29,12 +29,8 @@ def restore_csv_files(lines: DataFrame, folder: str, lines_per_part: int | None
     """
     spark = lines.sparkSession
     headed = _cut_into_parts(lines, lines_per_part)
-    is_gzip = F.col("file_name").endswith(".gz")
-
     with ScratchFolder(spark, folder, "_restoring") as scratch, many_folders(spark):
-        for codec, chosen in (("gzip", is_gzip), ("none", ~is_gzip)):
-            ordered = headed.where(chosen).repartition(*_PART).sortWithinPartitions(*_PART, "line_no")
-            ordered.drop("line_no").write.partitionBy(*_PART).text(f"{scratch.root}/{codec}", codec)
+        side_by_side(spark, lambda codec: _write_parts(headed, codec, f"{scratch.root}/{codec}"), ["gzip", "none"])
         paths = scratch.glob(f"{scratch.root}/*/file_name=*/part=*/*")
         written = sorted((*_partition_values(path), path) for path in paths)
         for name, group in itertools.groupby(written, key=lambda entry: entry[0]):
@@ -71,6 +67,13 @@ def _cut_into_parts(lines: DataFrame, lines_per_part: int | None) -> DataFrame:
     return parts.unionByName(lines.where(F.col("line_no") == 0).join(later_parts, "file_name"))
 
 
+def _write_parts(lines: DataFrame, codec: str, path: str) -> None:
+    """One text file for each part of the files that are stored with ``codec``."""
+    chosen = lines.where(F.col("file_name").endswith(".gz") == (codec == "gzip"))
+    ordered = chosen.repartition(*_PART).sortWithinPartitions(*_PART, "line_no")
+    ordered.drop("line_no").write.partitionBy(*_PART).text(path, compression=codec)
+
+
 def _partition_values(path: str) -> list[str]:
     """The values in the two ``column=value`` folders above a written file."""
     return [unquote(segment.partition("=")[2]) for segment in path.split("/")[-3:-1]]

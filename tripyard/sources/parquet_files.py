@@ -5,14 +5,11 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.datasets import DATASET_PATTERN
-from tripyard.session import many_folders
-
-_FOOTER_READERS = 8
+from tripyard.session import many_folders, side_by_side
 
 
 def scans_by_schema(spark: SparkSession, paths: Iterable[str], **options: str) -> list[DataFrame]:
@@ -24,8 +21,8 @@ def scans_by_schema(spark: SparkSession, paths: Iterable[str], **options: str) -
     months = defaultdict(list)
     for path in paths:
         months[_month_of(path)].append(path)
-    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-        schemas = pool.map(lambda members: spark.read.options(**options).parquet(members[0]).schema, months.values())
+    samples = (members[0] for members in months.values())
+    schemas = side_by_side(spark, lambda path: spark.read.options(**options).parquet(path).schema, samples)
     groups = defaultdict(list)
     for schema, members in zip(schemas, months.values()):
         groups[schema] += members

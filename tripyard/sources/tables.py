@@ -6,13 +6,14 @@ The tables are ``<service>_trips`` for each service, ``green_reissues``, ``zone_
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.logic import any_of
 from tripyard.services import SERVICES
+from tripyard.session import side_by_side
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,9 +26,10 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def load_trips(spark: SparkSession, data_dir: str, services: Iterable[str] = tuple(SERVICES)) -> dict[str, DataFrame]:
+def load_trips(spark: SparkSession, data_dir: str, services: Sequence[str] = tuple(SERVICES)) -> dict[str, DataFrame]:
     """The trip table of each service, by service name."""
-    return {service: load_table(spark, data_dir, f"{service}_trips") for service in services}
+    tables = side_by_side(spark, lambda service: load_table(spark, data_dir, f"{service}_trips"), services)
+    return dict(zip(services, tables))
 
 
 def load_lines(spark: SparkSession, data_dir: str, *prefixes: str) -> DataFrame:
