@@ -53,12 +53,14 @@ def test_a_large_lookup_splits_a_hot_key(spark):
         assert max(task_sizes(zones.attach(trips, "location", "zone")).values()) <= 16_000 / 3
 
 
-def test_gathering_splits_only_the_crowded_key_even_if_its_rows_are_copies(spark):
-    key = F.when(F.col("id") % 3 != 0, F.col("id") % 100)
+@pytest.mark.parametrize("crowded", [None, date.min])
+def test_gathering_splits_only_the_crowded_key_even_if_its_rows_are_copies(spark, crowded):
+    others = F.date_from_unix_date((F.col("id") % 100).cast("int"))
+    key = F.when(F.col("id") % 3 != 0, others).otherwise(F.lit(str(crowded)).try_cast("date"))
     with many_folders(spark):
         gathered = gather_by(spark.range(0, 30_000, 1, 1).select(key.alias("key")), "key", lot=100)
         tasks_per_key = Counter(key for key, _ in set(rows_of(gathered.select("key", F.spark_partition_id()))))
-    assert tasks_per_key.pop(None) > 1
+    assert tasks_per_key.pop(crowded) > 1
     assert set(tasks_per_key.values()) == {1}
 
 

@@ -48,12 +48,14 @@ def gather_by(rows: DataFrame, key: str, lot: int = LOT) -> DataFrame:
     rows compresses well; so crowded keys are found first, by a count over the key column alone, and salted.
     The counts are collected: there is one per folder that the write will make.
     """
-    sizes = dict(rows.groupBy(key).count().collect())
+    # Keys travel as text: PySpark cannot make a literal of the year 1, which is a common stand-in for no date.
+    sizes = dict(rows.groupBy(key).count().select(F.col(key).cast("string"), "count").collect())
     share = max(sum(sizes.values()) * CROWDED_SHARE, lot)
     crowded = {value: math.ceil(size / share) for value, size in sizes.items() if size > share}
     if not crowded:
         return rows.hint("rebalance", key)
-    salts = F.coalesce(*(F.when(F.col(key).eqNullSafe(F.lit(value)), n) for value, n in crowded.items()))
+    kind = rows.schema[key].dataType
+    salts = F.coalesce(*(F.when(F.col(key).eqNullSafe(F.lit(value).cast(kind)), n) for value, n in crowded.items()))
     deck = rows.withColumn("_order", F.when(salts.isNotNull(), _fingerprint(rows))).sortWithinPartitions("_order")
     salted = deck.withColumn("_salt", _card_number() % salts).drop("_order")
     return salted.hint("rebalance", key, "_salt").drop("_salt")

@@ -211,7 +211,8 @@ class Table:
         layout = self.partitioned_layout()
         written = Observation()
         self._insert(_arranged(rows, layout, written), overwrite=True)
-        if periods and (emptied := set(periods) - {entry[0] for entry in written.get["periods"]}):
+        filled = {date.fromisoformat(text) if text else None for text in written.get["periods"]}
+        if emptied := set(periods) - filled:
             partitions = ", ".join(f"PARTITION ({layout.column} = {_period_literal(period)})" for period in emptied)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
 
@@ -271,7 +272,9 @@ def _arranged(rows: DataFrame, layout: Layout | None, written: Observation | Non
     keyed = rows.withColumn(layout.column, layout.period())
     gathered = keyed.hint("rebalance", layout.column) if layout.is_summary else gather_by(keyed, layout.column)
     if written:
-        gathered = gathered.observe(written, F.collect_set(F.struct(layout.column)).alias("periods"))
+        # As text, because observed dates pass through Java's old calendar, which moves those before 1583.
+        period = F.coalesce(F.col(layout.column).cast("string"), F.lit(""))
+        gathered = gathered.observe(written, F.collect_set(period).alias("periods"))
     return gathered.sortWithinPartitions(layout.column, *layout.cluster_by)
 
 
