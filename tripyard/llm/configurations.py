@@ -19,7 +19,7 @@ Configuration = tuple[tuple[int, int], ...]
 
 # Ever finer passes: the price change for covering a length once, how far below the dearest configuration another may
 # be and still be used, and how many times over the histogram is covered.
-_PASSES = ((0.1, 0.02, 1), (0.03, 0.008, 2), (0.01, 0.003, 4))
+_PASSES = ((0.3, 0.04, 2), (0.1, 0.02, 3), (0.03, 0.008, 4), (0.01, 0.003, 4))
 _STEP = 0.25
 # How much of each solution is kept before the program is solved again for the pieces that are left.
 _ROUNDING_SHARES = (0.8, 1.0)
@@ -46,23 +46,21 @@ def solve_relaxation(demand: np.ndarray) -> dict[Configuration, float]:
     """Fractional numbers of sequences that nearly cover ``demand`` with nearly the least total."""
     if not demand.any():
         return {}
-    prices = np.where(demand > 0, np.arange(len(demand), dtype=float), 0)
+    prices, bound = np.where(demand > 0, np.arange(len(demand), dtype=float), 0), 0.0
     for rate, tolerance, covers in _PASSES:
-        uses = Counter()
-        while True:
-            worth, last_length = _knapsack(prices)
-            # Scaled so that no configuration costs more than 1, the prices are a dual solution and so a lower bound.
-            prices, worth = prices / worth[-1], worth / worth[-1]
-            bound = prices @ demand
-            if uses.total() >= covers * bound:
-                break
-            leads = np.flatnonzero((prices > 0) & (prices + worth[::-1] >= 1 - tolerance))
-            for lead in leads[::-1].tolist():
-                configuration = _completed(lead, last_length, demand)
-                if sum(prices[length] * copies for length, copies in configuration) >= 1 - tolerance:
+        uses, covered = Counter(), np.where(demand > 0, 0, math.inf)
+        # A length that is amply covered drops out, or a rare one would hold up every configuration it fits beside.
+        while uses.total() <= covers * bound and (offered := prices * (covered < 2 * covers)).any():
+            worth, last_length = _knapsack(offered)
+            # Scaled so that no configuration costs more than 1, prices are a dual solution and so give a lower bound.
+            bound, dear = max(bound, offered @ demand / worth[-1]), (1 - tolerance) * worth[-1]
+            for lead in np.flatnonzero((offered > 0) & (offered + worth[::-1] >= dear))[::-1].tolist():
+                configuration = _completed(lead, last_length, offered)
+                if sum(prices[length] * copies for length, copies in configuration) >= dear:
                     step = _STEP * min(demand[length] / copies for length, copies in configuration)
                     uses[configuration] += step
                     for length, copies in configuration:
+                        covered[length] += step * copies / demand[length]
                         prices[length] *= math.exp(-rate * step * copies / demand[length])
     scale = bound / uses.total()
     return {configuration: count * scale for configuration, count in uses.items()}
@@ -99,10 +97,10 @@ def _knapsack(prices: np.ndarray) -> tuple[np.ndarray, list[int]]:
     return worth, last_length
 
 
-def _completed(lead: int, last_length: list[int], demand: np.ndarray) -> Configuration:
-    """The dearest configuration with a piece of length ``lead``. Lengths that nobody needs stand for empty room."""
+def _completed(lead: int, last_length: list[int], prices: np.ndarray) -> Configuration:
+    """The dearest configuration with a piece of length ``lead``. Lengths without a price stand for empty room."""
     lengths, room = [lead], len(last_length) - 1 - lead
     while room:
         lengths.append(last_length[room])
         room -= lengths[-1]
-    return tuple(sorted((pair for pair in Counter(lengths).items() if demand[pair[0]]), reverse=True))
+    return tuple(sorted((pair for pair in Counter(lengths).items() if prices[pair[0]]), reverse=True))
