@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 import string
 import struct
 from collections.abc import Iterator
@@ -15,16 +16,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import pre_tokenizers
 
 from tripyard.llm.batches import binary_array, buffers, slices
 from tripyard.llm.fragments import byte_set, encoded_text, once_per_worker
 
-# The pre-tokenizer of byte-level vocabularies: merges happen only inside one match of this pattern.
+# The endings that the byte-level pre-tokenizer keeps together.
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-_PIECE_PATTERN = "|".join(_CONTRACTIONS) + r"| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The bytes that a vocabulary file spells as themselves. The others take the code points from 256 on, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -70,14 +70,15 @@ class ByteBpe:
         self._byte_ids = {token[0]: number for number, token in enumerate(tokens) if len(token) == 1}
         self._special_ids = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._pieces = regex.compile(_PIECE_PATTERN)
+        self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        # Merges stay inside the pre-tokenizer's pieces. It is the library's own, so that both know the same Unicode.
+        self._splitter = pre_tokenizers.ByteLevel(add_prefix_space=False)
 
         self._joinable = {pair for token in (*tokens, *map(str.encode, _CONTRACTIONS)) for pair in pairwise(token)}
         forced = np.ones((256, 256), bool)
         forced[tuple(zip(*self._joinable))] = False
-        # The pattern reads a text alike with and without a cut after a letter or before white space. Those forced
-        # boundaries are cut for a whole batch at once, and the others after the pattern has been applied.
+        # A cut after a letter or before white space does not mislead the pre-tokenizer. Those forced boundaries are
+        # cut for a whole batch at once, and the others after it has been applied.
         letters, spaces = byte_set(string.ascii_letters.encode()), byte_set(string.whitespace.encode())
         self.cuts = forced & (letters[:, None] | spaces[None, :])
 
@@ -91,7 +92,7 @@ class ByteBpe:
             if part in self._special_ids:
                 ids.append(self._special_ids[part])
                 continue
-            for piece in map(str.encode, self._pieces.findall(part)):
+            for piece in (part[slice(*span)].encode() for _, span in self._splitter.pre_tokenize_str(part)):
                 cuts = (place for place, pair in enumerate(pairwise(piece), 1) if pair not in self._joinable)
                 for start, stop in pairwise((0, *cuts, len(piece))):
                     ids += self._merge(piece[start:stop])
