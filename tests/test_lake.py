@@ -15,6 +15,7 @@ from tripyard.jobs.backfill import Backfill
 from tripyard.jobs.enrichment import enrich_to_parquet, enrich_to_table
 from tripyard.jobs.staging import stage
 from tripyard.jobs.warehouse_loads import AppendReport
+from tripyard.operators import spread
 from tripyard.session import local_rows
 from tripyard.sources.deliveries import read_trips
 from tripyard.sources.lake import Lake
@@ -151,13 +152,13 @@ def test_staging_deals_every_month_evenly_even_if_its_rows_are_copies(spark, wor
         assert len(sizes) == 12 and max(sizes) - min(sizes) <= 3
 
 
-def test_staging_gives_an_outsize_month_more_files(spark, workspace):
+@pytest.mark.parametrize("rows_per_file, large_files", [(None, 2), (100, 10)])
+def test_a_large_month_gets_more_files_only_on_request(spark, workspace, monkeypatch, rows_per_file, large_files):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 50)
     trips = spark.range(1_100).selectExpr("id AS n", "IF(id < 100, 'small', 'large') AS dataset")
-    stage(trips, {"n": "int"}, workspace.path("staged"), files=2, max_rows_per_file=100)
-    assert {month: len(sizes) for month, sizes in file_sizes_by_month(workspace.path("staged")).items()} == {
-        "small": 2,
-        "large": 10,
-    }
+    stage(trips, {"n": "int"}, workspace.path("staged"), files=2, rows_per_file=rows_per_file)
+    counts = {month: len(sizes) for month, sizes in file_sizes_by_month(workspace.path("staged")).items()}
+    assert counts == {"small": 2, "large": large_files}
 
 
 def test_enrichment_takes_a_csv_zone_list_and_never_overwrites(spark, odd_dir, tmp_path, workspace):

@@ -57,6 +57,7 @@ _OPTIONS = {
     "years": {"type": int, "nargs": "+", "default": None, "help": "default: all"},
     "months": {"type": int, "nargs": "+", "default": None, "help": "default: all"},
     "files": {"type": int, "default": None, "help": "number of even files"},
+    "rows-per-file": {"type": int, "default": None, "help": "add files to keep each to this many rows"},
     "partition-by": {"default": None, "help": "time column whose day partitions the table"},
     "cluster-by": {"nargs": "+", "default": (), "help": "columns to sort each partition by"},
     "url": {"help": "JDBC URL"},
@@ -172,16 +173,16 @@ def _check_csv(spark: SparkSession, args: Namespace) -> None:
     load.quarantined.groupBy("reason").count().show()
 
 
-@_command("stage", "source", "service", "output", "files")
+@_command("stage", "source", "service", "output", "files", "rows-per-file")
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Stage Parquet months under the declared schema as even files."""
-    stage_trips(_trips(spark, args), SERVICES[args.service], args.output, args.files)
+    stage_trips(_trips(spark, args), SERVICES[args.service], args.output, args.files, args.rows_per_file)
 
 
-@_command("stage-csv", "source", "service", "output", "files")
+@_command("stage-csv", "source", "service", "output", "files", "rows-per-file")
 def _stage_csv(spark: SparkSession, args: Namespace) -> None:
     """Stage CSV months under the declared CSV layout as even files."""
-    stage_csv(spark, args.source, SERVICES[args.service], args.output, args.files)
+    stage_csv(spark, args.source, SERVICES[args.service], args.output, args.files, args.rows_per_file)
 
 
 @_command("register-csv", "landing", "lake", "database", "services", "years", "months")
@@ -234,11 +235,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ingest(database, args.table, args.source, args.clean, args.positions)
 
 
-@_command("enrich-to-parquet", "source", "service", "zones", "output", "files")
+@_command("enrich-to-parquet", "source", "service", "zones", "output", "files", "rows-per-file")
 def _enrich_to_parquet(spark: SparkSession, args: Namespace) -> None:
     """Write trips with both zones named as even Parquet files."""
-    files = args.files or enrichment.DEFAULT_FILES
-    enrichment.enrich_to_parquet(spark, args.source, args.zones, args.output, SERVICES[args.service], files)
+    sizes = args.files or enrichment.DEFAULT_FILES, args.rows_per_file
+    enrichment.enrich_to_parquet(spark, args.source, args.zones, args.output, SERVICES[args.service], *sizes)
 
 
 @_command("enrich-to-table", "source", "service", "zones", "table")

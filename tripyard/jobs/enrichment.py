@@ -20,11 +20,16 @@ def enrich_to_parquet(
     output: str,
     service: Service = GREEN,
     files: int = DEFAULT_FILES,
+    rows_per_file: int | None = None,
 ) -> DataFrame:
-    """Write each trip's zone names and distance as even files, and return them. It is an error if ``output`` exists."""
+    """Write each trip's zone names and distance as even files, and return them. It is an error if ``output`` exists.
+
+    One task writes each file, so large runs should give ``rows_per_file``, which adds files as needed.
+    """
     trips = read_trips(spark, pattern, service.csv_schema)
     named = enrich_trips(trips, zone_names(read_list(spark, zones_path)), service).drop("pickup_date", "dropoff_date")
-    named.repartition(file_count(trips.count(), files)).write.parquet(output)
+    n_rows = trips.count() if rows_per_file else 0
+    named.repartition(file_count(n_rows, files, rows_per_file)).write.parquet(output)
     return spark.read.schema(named.schema).parquet(output)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.functions.casts import ddl
 from tripyard.operators.conform import conform
-from tripyard.operators.spread import MAX_ROWS_PER_FILE, deal_into_files
+from tripyard.operators.spread import deal_into_files
 from tripyard.services import Schema, Service
 from tripyard.session import many_folders
 from tripyard.sources.csv_files import read_declared
@@ -16,23 +16,33 @@ from tripyard.sources.deliveries import find_deliveries
 DEFAULT_FILES = {"green": 4, "yellow": 8, "fhv": 12, "fhvhv": 12}
 
 
-def stage_trips(trips: DataFrame, service: Service, output: str, files: int | None = None) -> DataFrame:
+def stage_trips(
+    trips: DataFrame, service: Service, output: str, files: int | None = None, rows_per_file: int | None = None
+) -> DataFrame:
     """Stage ``trips`` under the service's declared schema, and return them as staged."""
-    return stage(trips, service.schema, output, files or DEFAULT_FILES[service.name])
+    return stage(trips, service.schema, output, files or DEFAULT_FILES[service.name], rows_per_file)
 
 
-def stage_csv(spark: SparkSession, pattern: str, service: Service, output: str, files: int | None = None) -> DataFrame:
+def stage_csv(
+    spark: SparkSession,
+    pattern: str,
+    service: Service,
+    output: str,
+    files: int | None = None,
+    rows_per_file: int | None = None,
+) -> DataFrame:
     """Stage the CSV deliveries that match ``pattern`` under the service's CSV layout, and return them as staged."""
     trips = read_declared(spark, find_deliveries(spark, pattern), service.csv_schema)
-    return stage(trips, service.csv_schema, output, files or DEFAULT_FILES[service.name])
+    return stage(trips, service.csv_schema, output, files or DEFAULT_FILES[service.name], rows_per_file)
 
 
-def stage(
-    trips: DataFrame, schema: Schema, output: str, files: int, max_rows_per_file: int = MAX_ROWS_PER_FILE
-) -> DataFrame:
-    """Write each dataset to its own folder of ``files`` even files. It is an error if ``output`` exists."""
+def stage(trips: DataFrame, schema: Schema, output: str, files: int, rows_per_file: int | None = None) -> DataFrame:
+    """Write each dataset to its own folder of ``files`` even files. It is an error if ``output`` exists.
+
+    One task writes each file, so large runs should give ``rows_per_file``, which adds files where a month needs them.
+    """
     spark = trips.sparkSession
     staged = {**schema, "dataset": "string"}
-    deal_into_files(conform(trips, staged), files, max_rows_per_file).write.partitionBy("dataset").parquet(output)
+    deal_into_files(conform(trips, staged), files, rows_per_file).write.partitionBy("dataset").parquet(output)
     with many_folders(spark):
         return spark.read.schema(ddl(staged)).parquet(output)

@@ -18,8 +18,8 @@ from tripyard.functions.casts import quoted
 from tripyard.functions.names import dataset_place
 from tripyard.session import core_count
 
-MAX_ROWS_PER_FILE = 25_000_000
-"""Beyond this a requested number of files is raised, since one task writes each file."""
+ROWS_PER_TASK = 25_000_000
+"""Files share a writing task up to about this many rows."""
 
 LOT = 50_000
 """The fewest rows that are worth a task of their own."""
@@ -61,14 +61,14 @@ def gather_by(rows: DataFrame, key: str, lot: int = LOT) -> DataFrame:
     return salted.hint("rebalance", key, "_salt").drop("_salt")
 
 
-def file_count(n_rows: int, files: int, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> int:
-    """``files``, or as many more as keep each under ``max_rows_per_file``."""
+def file_count(n_rows: int, files: int, rows_per_file: int | None = None) -> int:
+    """``files``; only if ``rows_per_file`` is given, as many more as keep each to about that size."""
     if files < 1:
         raise ValueError(f"need at least one file, got {files}")
-    return max(files, math.ceil(n_rows / max_rows_per_file))
+    return max(files, math.ceil(n_rows / rows_per_file)) if rows_per_file else files
 
 
-def deal_into_files(trips: DataFrame, files: int, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
+def deal_into_files(trips: DataFrame, files: int, rows_per_file: int | None = None) -> DataFrame:
     """Partition trips so that a write by dataset gives each month ``file_count`` evenly filled files.
 
     All months share one shuffle. Each is dealt like cards over its own run of tasks, so identical rows are spread
@@ -77,8 +77,8 @@ def deal_into_files(trips: DataFrame, files: int, max_rows_per_file: int = MAX_R
     sizes = dataset_sizes(trips)
     if not sizes:
         return trips
-    hands = [file_count(n_rows, files, max_rows_per_file) for n_rows in sizes.values()]
-    tasks = max(*hands, file_count(sum(sizes.values()), core_count(trips.sparkSession), max_rows_per_file))
+    hands = [file_count(n_rows, files, rows_per_file) for n_rows in sizes.values()]
+    tasks = max(*hands, file_count(sum(sizes.values()), core_count(trips.sparkSession), ROWS_PER_TASK))
 
     # Month and fingerprint are packed into one number, so that the sort does nearly all its comparisons on that alone.
     deck = trips.withColumns({"_month": dataset_place(sizes).cast("bigint"), "_order": _fingerprint(trips)})
