@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -55,7 +54,8 @@ class IMatch:
         self.n_terms = band.count()
         if self.n_terms > MAX_LEXICON_TERMS:
             raise ValueError(f"the band holds {self.n_terms} terms; lower its upper end")
-        self._lexicon = docs.sparkSession.sparkContext.broadcast(np.sort(band.toArrow()["term"].to_numpy()))
+        terms = np.sort(band.toArrow()["term"].to_numpy()).view(np.uint64)
+        self._lexicon = docs.sparkSession.sparkContext.broadcast((terms, _subset_bits(terms)))
 
     def fingerprint(self, text: Column | str) -> Column:
         """The signatures of a text, 16 hex digits each. The first is the classic one over the whole lexicon.
@@ -65,12 +65,8 @@ class IMatch:
         """
         shared = self._lexicon
 
-        def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            lexicon = shared.value.view(np.uint64)
-            subsets = _subset_bits(lexicon)
-            for texts in batches:
-                for part in slices(texts):
-                    yield _fingerprints(texts[part], lexicon, subsets)
+        def sign(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([_fingerprints(texts[part], *shared.value) for part in slices(texts)])
 
         return F.arrow_udf(sign, "string")(utf8(text))
 

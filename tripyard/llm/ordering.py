@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,12 +26,14 @@ class IdRanges:
 
     def number_of(self, doc_id: str) -> Column:
         """The range of an id, from 0. A null id belongs to the first."""
-        last_ids = np.array(self.last_ids, np.int64)
+        # One array constant, however many ranges there are, and a binary search in it.
+        last_ids = F.from_json(F.lit(str(self.last_ids)), "array<long>")
+        strides = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
 
-        def locate(ids: pa.Array) -> pa.Array:
-            return pa.array(np.searchsorted(last_ids, ids.fill_null(-(2**63)).to_numpy()), pa.int32())
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(last_ids, passed + stride - 1) < F.col(doc_id), passed + stride).otherwise(passed)
 
-        return F.arrow_udf(locate, "int")(F.col(doc_id).cast("long"))
+        return F.aggregate(strides, F.lit(0), advance)
 
 
 def with_sums_before(rows: DataFrame, block: str, order: Sequence[Column | str], sums: Mapping[str, str]) -> DataFrame:
