@@ -41,13 +41,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     located = pages.drop("rule", "verdict").withColumns({"host": _ascii_lower(host), "path": path})
     addresses = located.select("host", "path").distinct()
 
-    index = Lookup.measured(Steps(pages.sparkSession).keep(index_rules(rules, addresses)))
+    steps = Steps(pages.sparkSession)
+    index = Lookup.measured(steps.keep(index_rules(rules, addresses)))
     candidates = index.attach(_with_tokens(addresses), "token", "entry", "inner").select("host", "path", "entry.*")
     fitting = candidates.where(F.regexp_like(F.concat("host", "path"), F.col("pattern")))
     precedence = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
     winners = fitting.groupBy("host", "path").agg(F.max(precedence).alias("best"))
 
-    judged = located.join(winners.select("host", "path", "best.rule", "best.verdict"), ["host", "path"], "left")
+    # Stored first, so that both sides of the join are plain shuffles and Spark can split a very frequent address.
+    decided = steps.keep(winners.select("host", "path", "best.rule", "best.verdict"))
+    judged = located.join(decided, ["host", "path"], "left")
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
