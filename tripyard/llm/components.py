@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.steps import Steps
+from tripyard.llm.steps import Steps, per_key
 
 
 def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to its own smallest neighbour."""
-    smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lower")
+    smallest = per_key(edges, "high", F.min("low")).toDF("low", "lower")
     return edges.join(smallest, "low", "left").select(
         "high", F.coalesce("lower", "low").alias("low"), F.col("lower").isNotNull().alias("moved")
     )
@@ -33,7 +33,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all of its smaller neighbours, to the smallest of them."""
-    tied = edges.join(edges.groupBy("high").agg(F.min("low").alias("lowest")), "high")
+    tied = edges.join(per_key(edges, "high", F.min("low").alias("lowest")), "high")
     stays = F.col("low") == F.col("lowest")
     ends = F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"), F.col("lowest").alias("low")
     return tied.groupBy(*ends).agg(F.max(F.col("moved") | ~stays).alias("moved"))

@@ -19,7 +19,7 @@ from tripyard.llm.batches import utf8
 from tripyard.llm.buckets import Batches
 from tripyard.llm.components import connected_components
 from tripyard.llm.shingles import set_summaries, shared_shingles
-from tripyard.llm.steps import Steps, shuffle_tasks
+from tripyard.llm.steps import Steps, per_key, shuffle_tasks
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -48,6 +48,7 @@ class JaccardJoin:
         takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         summaries = self._steps.keep(set_summaries(texts, shingle_words))
         classes = summaries.where(takes_part).groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("class_id"))
+        classes = self._steps.keep(classes)
         self._members = summaries.join(classes, ["digest", "n_shingles"], "left").select(
             "doc_id", "n_shingles", F.when(takes_part, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id")
         )
@@ -120,7 +121,7 @@ class JaccardJoin:
         """Pair each posting with two of its shingle: the one with the fewest rarer shingles, and an arbitrary one."""
         posting = F.struct("id", "size", "rest", "previous")
         central = F.max_by(posting, F.struct(F.col("rest") / F.col("size"), F.bitwise_not("id")))
-        hubs = postings.groupBy("shingle").agg(F.array(central, F.min_by(posting, F.xxhash64("id"))).alias("hubs"))
+        hubs = per_key(postings, "shingle", F.array(central, F.min_by(posting, F.xxhash64("id"))).alias("hubs"))
         met = postings.select("shingle", posting.alias("b")).join(hubs, "shingle").withColumn("a", F.explode("hubs"))
         return _distinct_pairs(met.where((F.col("a.id") != F.col("b.id")) & self._may_link()))
 
@@ -130,7 +131,9 @@ class JaccardJoin:
         A long list is cut into tiles, and each posting of another label meets every tile.
         """
         per_label = postings.groupBy("shingle", "label").count()
-        lists = per_label.groupBy("shingle").agg(
+        lists = per_key(
+            per_label,
+            "shingle",
             F.max_by("label", F.struct("count", "label")).alias("main_label"),
             F.ceil(F.sum("count") / _POSTINGS_PER_TILE).alias("tiles"),
             F.count("*").alias("n_labels"),

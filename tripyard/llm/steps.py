@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripyard.session import scoped_settings
 from tripyard.workspace import Workspace
@@ -13,6 +14,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def per_key(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """``totals`` for each ``key``, to be joined back to rows among which one key may be very frequent.
+
+    Spark splits a skewed join only if both sides come straight out of a shuffle. A plain aggregate would lend the join
+    its own partitioning instead, so the key is passed on as an aggregate too.
+    """
+    return rows.groupBy(F.col(key).alias("_grouped")).agg(F.first(key).alias(key), *totals).drop("_grouped")
+
+
 class Steps:
     """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
