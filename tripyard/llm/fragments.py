@@ -86,13 +86,12 @@ def encode_texts(texts: pa.Array, encoder: FragmentEncoder, cache: dict[bytes, b
 
 
 def _encode_cached(fragments: list[bytes], encoder: FragmentEncoder, cache: dict[bytes, bytes]) -> list[bytes]:
-    ids = list(map(cache.get, fragments))
-    unseen = [number for number, known in enumerate(ids) if known is None]
+    known = list(map(cache.get, fragments))
+    unseen = [fragment for fragment, ids in zip(fragments, known) if ids is None]
     # The newest entries make room: a frequent fragment will have been among the first to arrive.
     for _ in range(min(len(cache), len(cache) + len(unseen) - CACHED_FRAGMENTS)):
         cache.popitem()
-    for number, encoded in zip(unseen, encoder.encode([fragments[number] for number in unseen])):
-        ids[number] = encoded
-        if len(fragments[number]) <= CACHED_FRAGMENT_BYTES:
-            cache[fragments[number]] = encoded
-    return ids
+    encoded = encoder.encode(unseen)
+    cache.update(entry for entry in zip(unseen, encoded) if len(entry[0]) <= CACHED_FRAGMENT_BYTES)
+    fresh = iter(encoded)
+    return [next(fresh) if ids is None else ids for ids in known]

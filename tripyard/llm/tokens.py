@@ -16,8 +16,9 @@ from tripyard.llm.fragments import byte_set, encode_texts, encoded_text
 
 ID_BYTES = 4
 
-_FRAGMENTS_PER_CALL = 400
-_PROBE = "It's one,two.Three  four \n\n five.\nsix... été 12 345, 6.7 (x) 'll a  b\t.c, , d\n"
+_FRAGMENTS_PER_CALL = 100
+_DIVIDER = "\uffff".encode()
+_PROBE = "It's one,two.Three  four \n\n five.\nsix... été 12 345, 6.7 (x) 'll a  b\t.c, , d\n".encode()
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int | None = None) -> DataFrame:
@@ -52,24 +53,41 @@ class LibraryEncoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
+        self._definition, self._plain = definition, None
+        self._joining = _untrimmed(definition)
+        expected = _encode_each(self._joining, [_PROBE])
         visible, letters = np.arange(256) > ord(" "), byte_set(string.ascii_letters.encode())
         self.cuts = np.outer(visible, byte_set(b" ")) | np.outer(letters, byte_set(b",.\n"))
-        for token in self._tokenizer.get_added_tokens_decoder().values():
+        for token in self._joining.get_added_tokens_decoder().values():
             spelling = np.frombuffer(token.content.encode() + b" " * token.rstrip, np.uint8)
             self.cuts[spelling[:-1], spelling[1:]] = False
-        probe = [_PROBE.encode()]
-        if encode_texts(pa.array(probe), self, {}).to_pylist() != self.encode(probe):
+        self._joining.add_special_tokens([_DIVIDER.decode()])
+        if encode_texts(pa.array([_PROBE]), self, {}).to_pylist() != expected:
             self.cuts[:] = False
 
     def encode(self, fragments: list[bytes]) -> list[bytes]:
         """The packed ids of each fragment."""
-        packed = []
+        if not self.cuts.any() or _DIVIDER in b"".join(fragments):
+            self._plain = self._plain or _untrimmed(self._definition)
+            return _encode_each(self._plain, fragments)
+        # A call costs more than a word does, so words go in together, kept apart by a special token.
+        ids = []
         for first in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-            words = [fragment.decode(errors="replace") for fragment in fragments[first : first + _FRAGMENTS_PER_CALL]]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-            packed += binary_array(np.array(encoding.ids, "<u4"), offsets * ID_BYTES).to_numpy(False).tolist()
-        return packed
+            line = _DIVIDER.join([*fragments[first : first + _FRAGMENTS_PER_CALL], b""]).decode(errors="replace")
+            ids += self._joining.encode_batch_fast([line], add_special_tokens=False)[0].ids
+        ids = np.array(ids, "<u4")
+        ends = np.flatnonzero(ids == self._joining.token_to_id(_DIVIDER.decode()))
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return binary_array(np.delete(ids, ends), offsets * ID_BYTES).to_numpy(False).tolist()
+
+
+def _untrimmed(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
+    encodings = (tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
+    return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
