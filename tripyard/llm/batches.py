@@ -25,7 +25,10 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of ``texts`` that hold about ``max_bytes`` each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
     cuts = [*run_starts(ends // max_bytes).tolist(), len(texts)]
-    return (slice(start, stop) for start, stop in pairwise(cuts))
+    yield from (slice(start, stop) for start, stop in pairwise(cuts))
+    # A Python worker outlives its task, and would otherwise hold on to the most memory that it has ever used.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,7 @@ from tripyard.llm.batches import sliced, slices, utf8
 from tripyard.llm.buckets import Batches
 from tripyard.llm.chains import Chains
 from tripyard.llm.language_features import FEATURE_BITS, Spellings
+from tripyard.llm.steps import evaluated_once
 
 UNDETERMINED = "und"
 
@@ -122,7 +123,7 @@ def _main_language(spark: SparkSession, model: LanguageModel) -> Column:
             for part in slices(texts, _slice_bytes(known)):
                 yield _main_languages(known, texts[part].to_pylist())
 
-    return F.arrow_udf(identify, "language string, share double")(utf8("text"))
+    return evaluated_once(identify, "language string, share double")(utf8("text"))
 
 
 def _sample_passages(labelled: DataFrame, max_rows: int, seed: int) -> dict[str, list[bytes]]:
@@ -214,4 +215,4 @@ def _main_languages(model: LanguageModel, texts: list[bytes]) -> pa.Array:
 
 def _slice_bytes(model: LanguageModel) -> int:
     """A task holds several numbers per word and language, so more languages mean less text at a time."""
-    return 16 * 1024 * 1024 // max(4, len(model.languages))
+    return 6 * 1024 * 1024 // max(4, len(model.languages))

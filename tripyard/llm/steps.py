@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def per_key(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     return rows.groupBy(F.col(key).alias("_grouped")).agg(F.first(key).alias(key), *totals).drop("_grouped")
 
 
+def evaluated_once(function: Callable, result_type: str) -> Callable[..., Column]:
+    """An Arrow UDF that the optimiser does not copy into a later filter on its result, where it would run again."""
+    return F.arrow_udf(function, result_type).asNondeterministic()
+
+
 class Steps:
     """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 

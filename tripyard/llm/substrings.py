@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.batches import Words, hash_each, hash_runs, mix, occurrences, places, run_starts, sliced, utf8
 from tripyard.llm.buckets import Batches, bucket_of, plan_buckets, rebatched, through_buckets
-from tripyard.llm.steps import Steps
+from tripyard.llm.steps import Steps, evaluated_once
 
 WINDOW_WORDS = 13
 WINDOWS_PER_BUCKET = 1_000_000
@@ -45,7 +45,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         kind = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "text": pa.binary()})
         return pa.array(map(_cut_text, texts.to_pylist(), spans), kind)
 
-    outcome = F.arrow_udf(cut, "n_words long, n_removed long, text binary")(utf8("text"), "n_words")
+    outcome = evaluated_once(cut, "n_words long, n_removed long, text binary")(utf8("text"), "n_words")
     return joined.withColumn("n_words", outcome).withColumns(
         {
             "text": F.coalesce(F.col("n_words.text").cast("string"), "text"),
