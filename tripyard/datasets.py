@@ -48,5 +48,17 @@ def dataset_sizes(trips: DataFrame) -> dict[str, int]:
 
 
 def datasets_in(trips: DataFrame) -> list[str]:
-    """The datasets that have rows in ``trips``, in name order."""
-    return list(dataset_sizes(trips))
+    """The datasets that have rows in ``trips``, in name order.
+
+    Jobs replace and choose rows by dataset, so trips without one are refused: unrelated files would pass for one
+    delivery.
+    """
+    names = [name for (name,) in trips.select("dataset").distinct().collect()]
+    require_named(names)
+    return sorted(names)
+
+
+def require_named(datasets: Iterable[str | None]) -> None:
+    """Raise an error if one of ``datasets`` is null or empty."""
+    if not all(datasets):
+        raise ValueError("some trips have no dataset: it is neither a column nor the start of their file's name")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -17,8 +17,10 @@ from tripyard.operators.lookup import Lookup
 from tripyard.operators.trips import combine_services
 from tripyard.operators.zones import with_zone_names
 from tripyard.services import SERVICES
+from tripyard.sources.deliveries import read_deliveries
 from tripyard.sources.external import define_parquet_table
 from tripyard.sources.lake import Lake, PublishedMonth
+from tripyard.sources.storage import Storage, base_name
 from tripyard.sources.warehouse import Table
 
 log = logging.getLogger(__name__)
@@ -46,11 +48,14 @@ class AppendReport:
 
 
 def append_filled(trips: DataFrame, table: Table) -> AppendReport:
-    """Append ``trips`` with missing passenger counts as 0. Nothing is deduplicated: a rerun doubles its rows."""
+    """Append ``trips`` with missing passenger counts as 0, widening the table if they need it.
+
+    Nothing is deduplicated: a rerun doubles its rows.
+    """
     before, after = Observation(), Observation()
     missing = F.count_if(F.isnull("passenger_count"))
     read = without_nan(trips).observe(before, F.count("*").alias("rows"), missing.alias("missing_before"))
-    table.append(fill_passenger_count(read).observe(after, missing.alias("missing_after")))
+    table.append_widening(fill_passenger_count(read).observe(after, missing.alias("missing_after")))
     report = AppendReport(**before.get, **after.get)
     log.info("%s: %s", table.name, report)
     return report
@@ -67,6 +72,15 @@ def append_lake_months(
     return append_filled(lake.read(datasets), table)
 
 
+def append_parquet_months(landing: str, datasets: Collection[str], table: Table) -> Table:
+    """Append the Parquet deliveries of ``datasets`` as they are, widening and extending the table to lose nothing."""
+    spark = table.spark
+    deliveries = Storage(spark, landing).glob(f"{landing}/*.parquet")
+    if paths := [path for path in deliveries if base_name(path).startswith(tuple(datasets))]:
+        table.append_widening(read_deliveries(spark, paths, {}).drop("file_name"))
+    return table
+
+
 def load_csv_through_lake(
     landing: str, lake: Lake, table: Table, service: str, years: Choice = None, months: Choice = None
 ) -> tuple[list[PublishedMonth], AppendReport]:

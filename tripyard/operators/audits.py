@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.datasets import dataset_sizes, datasets_in
+from tripyard.functions.casts import FLOAT_TYPES, INTEGER_TYPES
 from tripyard.functions.names import dataset_label, dataset_month, dataset_place
 from tripyard.functions.times import month_of
 from tripyard.operators.cleaning import passes_fare_rule, passes_passenger_rule
@@ -27,6 +28,23 @@ def control_totals(trips: DataFrame, by: Sequence[Column | str], count_name: str
     return without_nan(trips).groupBy(*by).agg(*totals)
 
 
+def column_totals(trips: DataFrame) -> DataFrame:
+    """Per dataset and numeric column: its type, the rows, the known values and their sum, to prove a load whole."""
+    numeric = {name: kind for name, kind in trips.dtypes if kind in INTEGER_TYPES | FLOAT_TYPES}
+    totals = (
+        F.struct(
+            F.lit(name.lower()).alias("column_name"),
+            F.lit(kind).alias("data_type"),
+            F.count("*").alias("n_rows"),
+            F.count(name).alias("n_values"),
+            F.sum(F.col(name).cast("double")).alias("total"),
+        )
+        for name, kind in numeric.items()
+    )
+    per_dataset = without_nan(trips).groupBy("dataset").agg(F.array(*totals).alias("columns"))
+    return per_dataset.select("dataset", F.inline("columns"))
+
+
 def delivery_spans(trips: DataFrame, pickup: str) -> DataFrame:
     """Rows and the first and last pickup per dataset."""
     return trips.groupBy("dataset").agg(

@@ -10,12 +10,13 @@ import itertools
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.datasets import dataset_sizes
 from tripyard.functions.casts import quoted
 from tripyard.functions.names import dataset_place
+from tripyard.operators.lookup import Lookup
 from tripyard.session import core_count
 
 ROWS_PER_TASK = 25_000_000
@@ -27,9 +28,29 @@ LOT = 50_000
 CROWDED_SHARE = 1 / 64
 """A key with more than this share of all rows is crowded, and is split into pieces no larger than that."""
 
+LARGE_GZIP_BYTES = 64 * 1024
+TASKS_PER_GZIP_FILE = 32
+"""One task cannot unpack and split lines faster than this many convert and write them."""
+
+_FEW_CORES = 8
+
+
+def spread_gzip_files(scan: DataFrame) -> DataFrame:
+    """Deal the rows of each large gzip file over several tasks, so that only unpacking it is left to one.
+
+    Other files are split or packed evenly by the scan itself, and are not shuffled. Neighbouring files of a dataset
+    use the same tasks, which keeps the written files large. Works on streams too.
+    """
+    is_large = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > LARGE_GZIP_BYTES)
+    tasks = max(core_count(scan.sparkSession), _FEW_CORES)
+    first_task = F.pmod(F.xxhash64("dataset", F.floor(F.spark_partition_id() / TASKS_PER_GZIP_FILE)), F.lit(tasks))
+    task = (first_task + F.floor(F.rand(0) * min(tasks, TASKS_PER_GZIP_FILE))) % tasks
+    dealt = scan.where(is_large).withColumn("_task", task.cast("int")).repartitionById(tasks, "_task")
+    return scan.where(~is_large).unionByName(dealt.drop("_task"))
+
 
 def use_all_cores(scan: DataFrame, lot: int = LOT) -> DataFrame:
-    """Shuffle a file scan if it has fewer splits than there are cores, as a few gzip files have.
+    """Shuffle a file scan if it has fewer splits than there are cores, as a few compact files have.
 
     Rows move in lots, so a small dataset stays together and a large one is shared out. A scan with enough splits is
     left alone: it is parallel already, and deliveries arrive grouped by month. Filter before this step, not after.
@@ -87,6 +108,21 @@ def deal_into_files(trips: DataFrame, files: int, rows_per_file: int | None = No
     return deck.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task").drop("_month", "_order", "_task")
 
 
+def cut_into_files(scan: DataFrame, key: str, rows_per_file: int) -> DataFrame:
+    """Partition a Parquet scan so that each key's rows lie in lots of exactly ``rows_per_file`` and one rest.
+
+    A row's number within its key comes from its place in its file, so no key has to pass through one task.
+    """
+    placed = scan.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")})
+    placed = placed.withColumn("_run", F.struct(key, "_file", F.floor(F.col("_place") / LOT).alias("lot")))
+    sizes = placed.groupBy("_run").count()
+    before = F.sum("count").over(Window.partitionBy(f"_run.{key}").orderBy("_run")) - F.col("count")
+    starts = Lookup.measured(sizes.select("_run", before))
+    number = F.col("_before") + F.row_number().over(Window.partitionBy("_run").orderBy("_place")) - 1
+    numbered = starts.attach(placed, "_run", "_before").withColumn("_lot", F.floor(number / rows_per_file))
+    return numbered.repartition(key, "_lot").select(*map(quoted, scan.columns))
+
+
 def repeat_rows(rows: DataFrame, copies: str, lot: int = LOT) -> DataFrame:
     """Undo a count: give each row as often as its column ``copies`` says, which is at least once, and drop that column.
 

@@ -37,7 +37,7 @@ def read_deliveries(spark: SparkSession, paths: Sequence[str], csv_schema: Schem
     csv_paths = [path for path in paths if format_of(path) == "csv"]
     scans = [read_declared(spark, csv_paths, csv_schema)] if csv_paths else []
     parquet_paths = (path for path in paths if format_of(path) == "parquet")
-    scans += map(with_origin, scans_by_schema(spark, parquet_paths, mergeSchema="true"))
+    scans += map(with_origin, scans_by_schema(spark, parquet_paths))
     no_rows = {**csv_schema, "file_name": "string", "dataset": "string"}
     return union_drifting(scans or [local_rows(spark, [], ddl(no_rows))])
 

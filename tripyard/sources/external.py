@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from os.path import commonprefix
 
 from tripyard.functions.casts import text_literal
-from tripyard.operators.conform import conform_sql
+from tripyard.operators.conform import conform_sql, widest_schema
 from tripyard.services import Schema
 from tripyard.session import many_folders
 from tripyard.sources.csv_files import DIALECT, read_inferred, text_schema
+from tripyard.sources.deliveries import find_deliveries
+from tripyard.sources.parquet_files import group_by_schema
 from tripyard.sources.storage import Storage
-from tripyard.sources.warehouse import TEXT_TABLE_PROPERTY, Table
+from tripyard.sources.warehouse import BASE_TABLES_PROPERTY, Table
 
 
 def define_parquet_table(table: Table, pattern: str) -> Table:
-    """Define or replace a table over a Parquet file, folder or wildcard pattern, with the files' own schema."""
+    """Define or replace a table over a Parquet file, folder or wildcard pattern, with the columns of all its files.
+
+    Where files disagree on a type, the name is a view that unites one table per schema, ``<name>_<n>``, under the
+    widest. Such a view covers the files that are there now; define it again when more have come.
+    """
+    spark = table.spark
+    groups = group_by_schema(spark, find_deliveries(spark, pattern))
     _clear_name(table)
-    with many_folders(table.spark):
-        table.spark.sql(f"CREATE TABLE {table.name} USING parquet LOCATION {_location(table, pattern)}")
-    return table
+    if len(groups) == 1:
+        _create(table, table.name, groups[0].schema.toDDL(), "parquet", pattern)
+        return table
+    bases = {f"{table.name}_{number}": group for number, group in enumerate(groups, 1)}
+    for name, group in bases.items():
+        _create(table, name, group.schema.toDDL(), "parquet", _any_of(group.paths))
+    columns = {name: group.columns for name, group in bases.items()}
+    return _create_view(table, columns, widest_schema(columns.values()))
 
 
 def define_csv_table(table: Table, folder: str, patterns: Sequence[str], schema: Schema | None = None) -> Table:
@@ -32,15 +46,25 @@ def define_csv_table(table: Table, folder: str, patterns: Sequence[str], schema:
         schema = {column.lower(): kind for column, kind in read_inferred(spark, [location], parse_times=True).dtypes}
     _clear_name(table)
     options = ", ".join(f"{key} {text_literal(value)}" for key, value in {"header": "true", **DIALECT}.items())
-    typed = conform_sql(dict.fromkeys(schema, "string"), schema)
-    with many_folders(spark):
-        spark.sql(
-            f"CREATE TABLE {table.name}_text ({text_schema(schema)}) USING csv "
-            f"OPTIONS ({options}) LOCATION {_location(table, location)}"
-        )
-        spark.sql(
-            f"CREATE VIEW {table.name} TBLPROPERTIES ('{TEXT_TABLE_PROPERTY}' = '{table.name}_text') "
-            f"AS SELECT {', '.join(typed)} FROM {table.name}_text"
+    text_table = f"{table.name}_text"
+    _create(table, text_table, text_schema(schema), f"csv OPTIONS ({options})", location)
+    return _create_view(table, {text_table: dict.fromkeys(schema, "string")}, schema)
+
+
+def _create(table: Table, name: str, columns: str, source: str, pattern: str) -> None:
+    # The catalog would take a relative path to lie in the database's folder.
+    location = text_literal(Storage(table.spark, pattern).qualified(pattern))
+    with many_folders(table.spark):
+        table.spark.sql(f"CREATE TABLE {name} ({columns}) USING {source} LOCATION {location}")
+
+
+def _create_view(table: Table, bases: Mapping[str, Schema], schema: Schema) -> Table:
+    """Make ``table`` the rows of all ``bases``, converted to ``schema``."""
+    parts = (f"SELECT {', '.join(conform_sql(columns, schema))} FROM {name}" for name, columns in bases.items())
+    with many_folders(table.spark):
+        table.spark.sql(
+            f"CREATE VIEW {table.name} TBLPROPERTIES ('{BASE_TABLES_PROPERTY}' = '{' '.join(bases)}') "
+            f"AS {' UNION ALL '.join(parts)}"
         )
     return table
 
@@ -52,6 +76,7 @@ def _clear_name(table: Table) -> None:
     table.drop()
 
 
-def _location(table: Table, pattern: str) -> str:
-    """The catalog would take a relative path to lie in the database's folder."""
-    return text_literal(Storage(table.spark, pattern).qualified(pattern))
+def _any_of(paths: Sequence[str]) -> str:
+    """A wildcard pattern for exactly ``paths``."""
+    folder = commonprefix(paths).rpartition("/")[0]
+    return f"{folder}/{{{','.join(path[len(folder) + 1 :] for path in paths)}}}"

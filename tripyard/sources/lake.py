@@ -10,6 +10,7 @@ from fnmatch import fnmatchcase
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.datasets import require_named
 from tripyard.functions.casts import ddl
 from tripyard.operators.conform import union_drifting
 from tripyard.services import Schema
@@ -65,7 +66,7 @@ class Lake:
             return self.spark.read.load(self.root, "parquet", columns).where(F.col("dataset").isin(datasets))
         folders = list(map(self.folder, datasets))
         if not columns:
-            return union_drifting(scans_by_schema(self.spark, folders, basePath=self.root))
+            return union_drifting(scans_by_schema(self.spark, folders, self.root))
         with many_folders(self.spark):
             return self.spark.read.load(folders, "parquet", columns, basePath=self.root)
 
@@ -77,8 +78,7 @@ class Lake:
         """
         if self.is_fed_by_stream():
             raise ValueError(f"{self.root} is written by a stream, whose readers would not see these months")
-        if not all(datasets):
-            raise ValueError("some trips have no dataset: it is neither a column nor the start of their file's name")
+        require_named(datasets)
         if not datasets:
             return []
         counts, dataset = Observation(), F.col("dataset")

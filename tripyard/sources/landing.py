@@ -39,21 +39,21 @@ def restore_csv_files(lines: DataFrame, folder: str, lines_per_part: int | None
             _move_into_place(scratch, {int(part): path for _, part, path in group}, f"{folder}/{name}")
 
 
-def replay_parquet_months(trips: DataFrame, folder: str) -> Iterator[str]:
-    """Deliver each dataset as ``<dataset>.parquet`` in name order, one per step of the iterator, yielding its path."""
+def replay_parquet_months(trips: DataFrame, folder: str, suffix: str = "") -> Iterator[str]:
+    """Deliver each dataset as ``<dataset><suffix>.parquet`` in name order, one per step, and yield its path."""
     spark = trips.sparkSession
     with ScratchFolder(spark, folder, "_restoring") as scratch:
         with many_folders(spark):
             use_all_cores(trips).write.partitionBy("dataset").parquet(f"{scratch.root}/months")
         for month in scratch.glob(f"{scratch.root}/months/dataset=*"):
-            path = f"{folder}/{unquote(month.rpartition('=')[2])}.parquet"
+            path = f"{folder}/{unquote(month.rpartition('=')[2])}{suffix}.parquet"
             scratch.move(month, path)
             yield path
 
 
-def restore_parquet_months(trips: DataFrame, folder: str) -> list[str]:
+def restore_parquet_months(trips: DataFrame, folder: str, suffix: str = "") -> list[str]:
     """``replay_parquet_months`` all at once."""
-    return list(replay_parquet_months(trips, folder))
+    return list(replay_parquet_months(trips, folder, suffix))
 
 
 def _cut_into_parts(lines: DataFrame, lines_per_part: int | None) -> DataFrame:

@@ -1,37 +1,77 @@
-"""Parquet files whose schemas drift from month to month."""
+"""Parquet files whose schemas drift from one to the next.
+
+A single scan would drop the columns that its first file lacks, and fail where a column is an integer here and a double
+there. So every file's footer is read, by the executors, and files are scanned in groups that agree.
+"""
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tripyard.datasets import DATASET_PATTERN
+from tripyard.services import Schema
 from tripyard.session import many_folders, side_by_side
+from tripyard.sources.storage import Storage, base_name
+
+
+@dataclass(frozen=True)
+class FileGroup:
+    """Files or folders that one scan can read under ``schema``. Folder names below ``base`` give further columns."""
+
+    schema: StructType
+    paths: tuple[str, ...]
+    base: str | None = None
+
+    @property
+    def columns(self) -> Schema:
+        """The schema, with names in lower case."""
+        return {field.name.lower(): field.dataType.simpleString() for field in self.schema}
 
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """The rows of this group."""
+        with many_folders(spark):
+            return spark.read.options(**_base_option(self.base)).schema(self.schema).parquet(*self.paths)
 
-def scans_by_schema(spark: SparkSession, paths: Iterable[str], **options: str) -> list[DataFrame]:
-    """One scan for each distinct schema among ``paths``, ready for ``union_drifting``.
-
-    A single scan would drop the columns that its first file lacks, and fail where a column is an integer here and a
-    double there. Within a month the schema is taken to hold, so one path of each is looked at.
-    """
-    months = defaultdict(list)
-    for path in paths:
-        months[_month_of(path)].append(path)
-    samples = (members[0] for members in months.values())
-    schemas = side_by_side(spark, lambda path: spark.read.options(**options).parquet(path).schema, samples)
-    groups = defaultdict(list)
-    for schema, members in zip(schemas, months.values()):
-        groups[schema] += members
+
+def group_by_schema(spark: SparkSession, paths: Iterable[str], base: str | None = None) -> list[FileGroup]:
+    """Divide ``paths`` into groups in which no column has two types. Without such a conflict this takes one job."""
+    members = defaultdict(list)
     with many_folders(spark):
-        return [spark.read.options(**options).schema(schema).parquet(*members) for schema, members in groups.items()]
+        for group in _agreeing(spark, sorted(paths), base):
+            members[group.schema, group.base] += group.paths
+    return [FileGroup(schema, tuple(own), own_base) for (schema, own_base), own in members.items()]
+
+
+def scans_by_schema(spark: SparkSession, paths: Iterable[str], base: str | None = None) -> list[DataFrame]:
+    """One scan for each group of ``group_by_schema``, ready for ``union_drifting``."""
+    return [group.scan(spark) for group in group_by_schema(spark, paths, base)]
+
+
+def _agreeing(spark: SparkSession, paths: Sequence[str], base: str | None) -> list[FileGroup]:
+    """Let Spark merge the footers, and halve the paths, or open a single folder, wherever it finds a conflict."""
+    if not paths:
+        return []
+    try:
+        merged = spark.read.options(**_base_option(base)).parquet(*paths, mergeSchema=True)
+        return [FileGroup(merged.schema, tuple(paths), base)]
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    if len(paths) == 1:
+        (folder,) = paths
+        paths = Storage(spark, folder).glob(f"{folder}/*")
+        if all("=" in base_name(path) for path in paths):
+            base = base or folder
+    halves = paths[: len(paths) // 2], paths[len(paths) // 2 :]
+    first, second = side_by_side(spark, lambda half: _agreeing(spark, half, base), halves)
+    return first + second
 
 
-def _month_of(path: str) -> str:
-    """What the files of one delivery have in common: their folder, and their dataset or their being its parts."""
-    folder, _, name = path.rpartition("/")
-    shared = re.match(f"{DATASET_PATTERN}|part-", name)
-    return f"{folder}/{shared[0] if shared else name}"
+def _base_option(base: str | None) -> dict[str, str]:
+    return {"basePath": base} if base else {}

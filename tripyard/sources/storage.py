@@ -31,6 +31,10 @@ class Storage:
         """Whether ``path`` is a single file, as opposed to a folder, a pattern or nothing."""
         return self._files.isFile(self._path(path))
 
+    def is_empty_folder(self, path: str) -> bool:
+        """Whether ``path`` is a folder with nothing in it that Spark would read."""
+        return not self.is_file(path) and not self.glob(f"{path}/*")
+
     def glob(self, pattern: str) -> list[str]:
         """The matching paths in name order, without the ``_`` and ``.`` entries that Spark treats as hidden."""
         paths = (status.getPath().toString() for status in self._files.globStatus(self._path(pattern)) or ())
@@ -51,15 +55,17 @@ class Storage:
 class ScratchFolder(Storage):
     """A new, uniquely named folder in ``parent``. It is the only kind of path that this package ever deletes.
 
-    It goes away at the end of a ``with`` block, or else when the application ends.
+    It goes away at the end of a ``with`` block, or else when the application ends. One that ``outlives_failure`` stays
+    until it is discarded.
     """
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, outlives_failure: bool = False) -> None:
         super().__init__(spark, parent)
         self.name = f"{prefix}_{uuid.uuid4().hex}"
         self.root = self.qualified(f"{parent}/{self.name}")
         self.make_folder(self.root)
-        self._files.deleteOnExit(self._path(self.root))
+        if not outlives_failure:
+            self._files.deleteOnExit(self._path(self.root))
 
     def __enter__(self) -> ScratchFolder:
         return self

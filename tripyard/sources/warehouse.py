@@ -18,18 +18,24 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions.casts import quoted, text_literal
+from tripyard.functions.casts import ddl, quoted, text_literal
+from tripyard.functions.hashes import row_hash
 from tripyard.functions.times import between_instants, month_of, on_dates
-from tripyard.operators.spread import gather_by
-from tripyard.session import local_rows, many_folders
+from tripyard.operators.conform import conform, union_drifting, widest_schema
+from tripyard.operators.spread import cut_into_files, gather_by
+from tripyard.services import Schema
+from tripyard.session import local_rows, many_folders, scoped_settings
 
 Period = date | None
 """A partition: its first day, or ``None`` for the rows without a time."""
 
 LAYOUT_PROPERTY = "tripyard.layout"
 
-TEXT_TABLE_PROPERTY = "tripyard.text_table"
-"""On the typed view over external CSV files: the name of the text table beneath it."""
+BASE_TABLES_PROPERTY = "tripyard.base_tables"
+"""On a typed view over external files: the names of the tables beneath it, divided by spaces."""
+
+ROW_HASH = "row_hash"
+BATCH_COLUMN = "stream_batch"
 
 
 @dataclass(frozen=True)
@@ -37,12 +43,14 @@ class Layout:
     """One partition per day or month of ``time_column``, with its rows sorted by ``cluster_by``.
 
     ``is_summary`` marks a table of aggregates. None of its partitions can be crowded, so writes skip that check.
+    A table that ``is_hashed`` stores each row's ``row_hash`` in a hidden column, by which rows can be looked up.
     """
 
     time_column: str
     grain: Literal["day", "month"] = "day"
     cluster_by: tuple[str, ...] = ()
     is_summary: bool = False
+    is_hashed: bool = False
 
     @classmethod
     def monthly_summary(cls, time_column: str) -> Layout:
@@ -54,6 +62,11 @@ class Layout:
         """The name of the stored partition column."""
         return f"partition_{self.grain}"
 
+    @property
+    def hidden(self) -> tuple[str, ...]:
+        """The stored columns that readers do not see."""
+        return (self.column, ROW_HASH) if self.is_hashed else (self.column,)
+
     def period(self) -> Column:
         """The partition that a row belongs to."""
         return F.to_date(self.time_column) if self.grain == "day" else month_of(self.time_column)
@@ -62,6 +75,13 @@ class Layout:
         """The partitions that ``rows`` belong to: at most one entry per calendar day, however many rows there are."""
         return [row[0] for row in rows.select(self.period()).distinct().collect()]
 
+    def among(self, periods: Collection[Period]) -> Column:
+        """A filter on the partition column for ``periods``."""
+        tests = [f"{self.column} IS NULL"] if None in periods else []
+        if days := [_period_literal(period) for period in periods if period]:
+            tests.append(f"{self.column} IN ({', '.join(days)})")
+        return F.expr(" OR ".join(tests) or "FALSE")
+
     def to_json(self) -> str:
         """This layout as the value of a table property."""
         return json.dumps(asdict(self))
@@ -122,6 +142,15 @@ class Table:
             raise ValueError(f"{self.name} is not partitioned by time")
         return layout
 
+    def columns(self) -> Schema:
+        """The columns that readers see, with their types. No file is listed."""
+        layout = self.layout()
+        return dict(self.spark.table(self.name).drop(*(layout.hidden if layout else ())).dtypes)
+
+    def location(self) -> str:
+        """The address of the table's folder."""
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])["location"]
+
     def read(self) -> DataFrame:
         """All rows, with the columns that they were stored with."""
         return self._read_partitions(self.layout(), F.lit(True))
@@ -145,15 +174,39 @@ class Table:
     def read_periods(self, periods: Collection[Period]) -> DataFrame:
         """The rows of the given partitions."""
         layout = self.partitioned_layout()
-        tests = [f"{layout.column} IS NULL"] if None in periods else []
-        if days := [_period_literal(period) for period in periods if period]:
-            tests.append(f"{layout.column} IN ({', '.join(days)})")
-        return self._read_partitions(layout, F.expr(" OR ".join(tests) or "FALSE"))
+        return self._read_partitions(layout, layout.among(periods))
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong to."""
         return self.read_periods(self.partitioned_layout().periods_in(rows))
 
+    def hashes_alongside(self, rows: DataFrame) -> DataFrame:
+        """The ``row_hash`` of each row of ``read_alongside``. From a hashed table, only that column is read."""
+        layout = self.partitioned_layout()
+        stored = self._partitions(layout.among(layout.periods_in(rows)))
+        return stored.select(ROW_HASH if layout.is_hashed else row_hash(self.columns()).alias(ROW_HASH))
+
+    def define_range_function(self) -> str:
+        """Offer ``read_dates`` to this session's SQL as ``<short_name>_between(first, last)``, and return that name.
+
+        A plain ``WHERE`` on the time opens every partition, since Spark cannot tell how the two are linked.
+        """
+        layout, name = self.partitioned_layout(), f"{self.short_name}_between"
+        earliest = "first_day" if layout.grain == "day" else "trunc(first_day, 'month')"
+        self.spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(first_day DATE, last_day DATE) RETURNS TABLE "
+            f"RETURN SELECT {', '.join(map(quoted, self.columns()))} FROM {self.name} "
+            f"WHERE {layout.column} BETWEEN {earliest} AND last_day "
+            f"AND to_date({quoted(layout.time_column)}) BETWEEN first_day AND last_day"
+        )
+        return name
+
+    def file_sizes(self) -> DataFrame:
+        """``period``, ``file_path`` and ``n_rows`` of every data file."""
+        period = F.col(self.partitioned_layout().column).alias("period")
+        files = self._partitions(F.lit(True)).select(period, "_metadata.file_path")
+        return files.groupBy("period", "file_path").agg(F.count("*").alias("n_rows"))
+
     def partition_sizes(self) -> DataFrame:
         """``table_name``, ``partition_id`` (``yyyyMMdd``, null for undated rows) and ``total_rows``, largest first."""
         column = self.partitioned_layout().column
@@ -197,12 +250,48 @@ class Table:
         return self
 
     def append(self, rows: DataFrame, layout: Layout | None = None) -> Table:
-        """Add ``rows`` by column name. An absent table is created with ``layout``; an existing one keeps its own."""
+        """Add ``rows`` by column name. An absent table is created with ``layout``; an existing one keeps its own.
+
+        Columns that the table lacks, or could not hold without cutting values, are refused.
+        """
         if not self.exists():
             return self.create(rows, layout)
         self._insert(_arranged(rows, self.layout()), overwrite=False)
         return self
 
+    def append_widening(self, rows: DataFrame, layout: Layout | None = None) -> Table:
+        """``append`` rows whose schema has drifted. Columns that either side lacks are null there.
+
+        A new column changes only the catalog. A wider type rewrites the table, since one scan cannot read a column
+        that is stored as integers in some files and as doubles in others.
+        """
+        if not self.exists():
+            return self.create(rows, layout)
+        stored = widest_schema([self.columns()])
+        widest = widest_schema([stored, dict(rows.dtypes)])
+        if any(widest[name] != kind for name, kind in stored.items()):
+            return self.replace(union_drifting([self.read(), rows]), self.layout())
+        if added := {name: kind for name, kind in widest.items() if name not in stored}:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(added)})")
+        return self.append(conform(rows, widest))
+
+    def replace_batch(self, rows: DataFrame, batch: str) -> None:
+        """Store ``rows`` as the partition of one stream batch, so that a replay of the batch changes nothing."""
+        labelled = rows.withColumn(BATCH_COLUMN, F.lit(batch))
+        if not self.exists():
+            self.create_database()
+            writer = local_rows(self.spark, [], ddl(dict(labelled.dtypes))).writeTo(self.name).using("parquet")
+            writer.partitionedBy(F.col(BATCH_COLUMN)).option("partitionOverwriteMode", "dynamic").create()
+        self._insert(labelled, overwrite=True)
+
+    def repack_periods(self, scan: DataFrame, rows_per_file: int) -> None:
+        """Overwrite the partitions that the rows of a Parquet ``scan`` belong to, each with full files and one rest."""
+        layout = self.partitioned_layout()
+        packed = cut_into_files(_with_hidden(scan, layout), layout.column, rows_per_file)
+        ordered = packed.sortWithinPartitions(layout.column, *layout.cluster_by)
+        with scoped_settings(scan.sparkSession, {"spark.sql.files.maxRecordsPerFile": rows_per_file}):
+            self._insert(ordered, overwrite=True)
+
     def replace_periods(self, rows: DataFrame, periods: Collection[Period] = ()) -> None:
         """Overwrite the partitions that ``rows`` belong to, and drop those of ``periods`` that get no rows.
 
@@ -224,10 +313,11 @@ class Table:
         """Remove the table from the catalog, if it is there. An external table leaves its files behind."""
         if not self.exists():
             return
-        text_table = self._properties().get(TEXT_TABLE_PROPERTY)
-        if text_table:
+        tables = self._base_tables()
+        if self.name not in tables:
             self.spark.sql(f"DROP VIEW {self.name}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {text_table or self.name}")
+        for table in tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
 
     def create_database(self) -> None:
         """Create the database that the name is qualified with, if absent."""
@@ -237,12 +327,16 @@ class Table:
     def _properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
+    def _base_tables(self) -> list[str]:
+        return self._properties().get(BASE_TABLES_PROPERTY, self.name).split()
+
     def _read_partitions(self, layout: Layout | None, chosen: Column) -> DataFrame:
-        return self._partitions(chosen).drop(layout.column) if layout else self._unpartitioned()
+        return self._partitions(chosen).drop(*layout.hidden) if layout else self._unpartitioned()
 
     def _unpartitioned(self) -> DataFrame:
         """The rows as they are now, whichever session or stream wrote them."""
-        self.spark.catalog.refreshTable(self._properties().get(TEXT_TABLE_PROPERTY, self.name))
+        for table in self._base_tables():
+            self.spark.catalog.refreshTable(table)
         return self.spark.table(self.name)
 
     def _partitions(self, chosen: Column) -> DataFrame:
@@ -255,9 +349,12 @@ class Table:
         return rows
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        columns = self.spark.table(self.name).columns
-        if surplus := set(map(str.lower, rows.columns)) - set(map(str.lower, columns)):
+        columns = {name.lower(): kind for name, kind in self.spark.table(self.name).dtypes}
+        needed = widest_schema([columns, dict(rows.dtypes)])
+        if surplus := needed.keys() - columns.keys():
             raise ValueError(f"{self.name} has no columns {sorted(surplus)}")
+        if wider := {name: kind for name, kind in needed.items() if kind != columns[name]}:
+            raise ValueError(f"{self.name} would cut values; it needs the wider types {wider}")
         with many_folders(rows.sparkSession):
             rows.select(*map(quoted, columns)).write.insertInto(self.name, overwrite)
 
@@ -269,7 +366,7 @@ def _arranged(rows: DataFrame, layout: Layout | None, written: Observation | Non
     """
     if layout is None:
         return rows
-    keyed = rows.withColumn(layout.column, layout.period())
+    keyed = _with_hidden(rows, layout)
     gathered = keyed.hint("rebalance", layout.column) if layout.is_summary else gather_by(keyed, layout.column)
     if written:
         # As text, because observed dates pass through Java's old calendar, which moves those before 1583.
@@ -278,5 +375,10 @@ def _arranged(rows: DataFrame, layout: Layout | None, written: Observation | Non
     return gathered.sortWithinPartitions(layout.column, *layout.cluster_by)
 
 
+def _with_hidden(rows: DataFrame, layout: Layout) -> DataFrame:
+    hashed = rows.withColumn(ROW_HASH, row_hash(dict(rows.dtypes))) if layout.is_hashed else rows
+    return hashed.withColumn(layout.column, layout.period())
+
+
 def _period_literal(period: Period) -> str:
     return f"DATE '{period.isoformat()}'" if period else "NULL"
