@@ -10,17 +10,24 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_matches_sql, assert_rows, rows_of, write_lines
+from tests.support import assert_matches_sql, assert_rows, parquet_files, rows_of, write_lines
+from tripyard.jobs.lake_loads import clean_csv_months
 from tripyard.jobs.quarantine import load_or_quarantine
+from tripyard.jobs.staging import stage_csv
+from tripyard.operators.spread import TASKS_PER_GZIP_FILE
+from tripyard.operators.time_parsing import TimeParser
 from tripyard.plans import sql_parts
 from tripyard.plans.files import CSV_VALIDATE_QUARANTINE_SQL
-from tripyard.services import YELLOW
-from tripyard.session import local_rows, scoped_settings
+from tripyard.services import FHV, YELLOW
+from tripyard.session import core_count, local_rows, scoped_settings
 from tripyard.sources import csv_files
 from tripyard.sources.deliveries import find_deliveries, format_of, read_trips
 from tripyard.sources.landing import restore_csv_files
 from tripyard.sources.positions import with_positions
 from tripyard.sources.tables import load_lines
+from tripyard.streaming.arrivals import watch_csv
+from tripyard.streaming.sinks import StreamRun, finish
+from tripyard.streaming.trip_streams import clean_into_lake
 from tripyard.workspace import Workspace
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
@@ -126,3 +133,48 @@ def test_a_strict_load_accepts_exactly_the_lines_that_it_does_not_quarantine(spa
     assert_matches_sql(load.accepted, others, odd_dir)
     assert not load.accepted.isEmpty()
     assert_rows(load.quarantined.select("reason").distinct(), [("bad_number",), ("bad_time",), ("cell_count",)])
+
+
+def test_times_are_read_in_any_common_format_or_counted_as_lost(spark):
+    # The broken times are made up for the test.
+    cases = {
+        "2019-03-10T02:30:21.25Z": datetime(2019, 3, 10, 2, 30, 21, 250_000),
+        " 2019-03-07 16:05+02:00": datetime(2019, 3, 7, 16, 5),
+        "2019-03-07": datetime(2019, 3, 7),
+        "03/07/2019 12:05:23 AM": datetime(2019, 3, 7, 0, 5, 23),
+        "03/07/2019 12:05:23 PM": datetime(2019, 3, 7, 12, 5, 23),
+        "3/7/2019 23:05": datetime(2019, 3, 7, 23, 5),
+        "12/31/2019": datetime(2019, 12, 31),
+        None: None,
+        **dict.fromkeys(["2019-02-30 10:15:00", "13/01/2019", "03/07/2019 13:05:23 PM", "2019", "N/A", "0000-01-01"]),
+    }
+    texts = local_rows(spark, zip(cases, cases), f"text string, {FHV.pickup} string, {FHV.dropoff} string")
+    parser = TimeParser(FHV, any_format=True)
+    assert {text: time for text, time, _ in parser.apply(texts).collect()} == cases
+    assert parser.report() == {FHV.pickup: 6, FHV.dropoff: 0}
+
+
+def test_staging_keeps_exported_times_on_request_and_otherwise_reports_their_loss(spark, workspace, caplog):
+    time, path = datetime(2019, 3, 10, 2, 30, 0, 1), workspace.path("fhv_tripdata_2019-03.csv")
+    csv_files.export_csv(local_rows(spark, [("B1", time)], "base string, time timestamp_ntz"), path)
+
+    assert_rows(stage_csv(spark, path, FHV, workspace.path("any"), any_time_format=True).select(FHV.pickup), [(time,)])
+    assert "became null" not in caplog.text
+    assert_rows(stage_csv(spark, path, FHV, workspace.path("strict")).select(FHV.pickup), [(None,)])
+    assert "became null: {'pickup_datetime': 1" in caplog.text
+
+
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_no_task_converts_much_more_than_its_share_of_one_large_gzip_file(spark, workspace, tmp_path, as_stream):
+    write_lines(tmp_path / "fhv_tripdata_2019-01_big.csv.gz", "header", *(f"B{n},,,{n % 263}" for n in range(400_000)))
+    for number in range(12):
+        write_lines(tmp_path / f"fhv_tripdata_2019-01_{number}.csv.gz", "header", *["B1"] * 1_000)
+    lake = workspace.lake()
+    if as_stream:
+        finish(clean_into_lake(watch_csv(spark, str(tmp_path), FHV), lake, StreamRun(workspace.path("checkpoint"))))
+    else:
+        clean_csv_months(str(tmp_path), lake, ["fhv"])
+
+    rows_per_task = parquet_files(lake.root).values()
+    assert sum(rows_per_task) == 412_000
+    assert max(rows_per_task) <= 2 * 412_000 / min(core_count(spark), TASKS_PER_GZIP_FILE)

@@ -14,7 +14,8 @@ from tripyard.datasets import dataset_names, datasets_in, select_datasets
 from tripyard.operators.audits import delivery_spans
 from tripyard.operators.cleaning import cleaning_rule
 from tripyard.operators.conform import conform, retype, union_all, without_nan
-from tripyard.operators.spread import use_all_cores
+from tripyard.operators.spread import spread_gzip_files, use_all_cores
+from tripyard.operators.time_parsing import TimeParser
 from tripyard.services import SERVICES, Schema, Service
 from tripyard.session import local_rows
 from tripyard.sources.csv_files import read_cells
@@ -26,13 +27,20 @@ Choice = Collection[int] | None
 
 
 def clean_csv_months(
-    landing: str, lake: Lake, services: Iterable[str], years: Choice = None, months: Choice = None
+    landing: str,
+    lake: Lake,
+    services: Iterable[str],
+    years: Choice = None,
+    months: Choice = None,
+    any_time_format: bool = False,
 ) -> list[PublishedMonth]:
     """Publish CSV deliveries under their declared types, without the trips that carried no passenger."""
     published = []
     for service, datasets, cells in _delivered_cells(landing, lake, services, years, months):
-        trips = retype(cells, service.csv_schema)
+        times = TimeParser(service, any_time_format)
+        trips = retype(times.apply(cells), service.csv_schema)
         published += lake.publish(trips, datasets, keep=cleaning_rule(trips))
+        times.report()
     return published
 
 
@@ -66,6 +74,15 @@ def publish_trips(
     return lake.publish(chosen, datasets, keep=cleaning_rule(trips) if clean else None)
 
 
+def publish_with_any_times(trips: DataFrame, service: Service, lake: Lake) -> dict[str, int]:
+    """Publish trips whose times are text in any common format, and return how many of each could not be read."""
+    datasets, times = datasets_in(trips), TimeParser(service, any_format=True)
+    if not datasets:
+        return dict.fromkeys((service.pickup, service.dropoff), 0)
+    lake.publish(times.apply(without_nan(use_all_cores(trips))), datasets)
+    return times.report()
+
+
 def publish_reissues(reissued: DataFrame, lake: Lake, schema: Schema) -> list[PublishedMonth]:
     """Replace or add the reissued months whole, under the ``schema`` that the lake's other months have."""
     return publish_trips(conform(reissued, {**schema, "dataset": "string"}), lake)
@@ -97,4 +114,5 @@ def _delivered_cells(
     for service in (SERVICES[name] for name in services):
         if datasets := select_datasets(names, service.name, years, months):
             paths = [deliveries[name] for name in names if name.startswith(tuple(datasets))]
-            yield service, datasets, use_all_cores(read_cells(lake.spark, paths, service.csv_schema).drop("file_name"))
+            cells = read_cells(lake.spark, paths, service.csv_schema).drop("file_name")
+            yield service, datasets, spread_gzip_files(cells)

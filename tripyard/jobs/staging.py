@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard.functions.casts import ddl
 from tripyard.operators.conform import conform
 from tripyard.operators.spread import deal_into_files
+from tripyard.operators.time_parsing import TimeParser
 from tripyard.services import Schema, Service
 from tripyard.session import many_folders
-from tripyard.sources.csv_files import read_declared
+from tripyard.sources.csv_files import read_cells
 from tripyard.sources.deliveries import find_deliveries
 
 # Files per staged month, by service.
@@ -30,10 +31,14 @@ def stage_csv(
     output: str,
     files: int | None = None,
     rows_per_file: int | None = None,
+    any_time_format: bool = False,
 ) -> DataFrame:
     """Stage the CSV deliveries that match ``pattern`` under the service's CSV layout, and return them as staged."""
-    trips = read_declared(spark, find_deliveries(spark, pattern), service.csv_schema)
-    return stage(trips, service.csv_schema, output, files or DEFAULT_FILES[service.name], rows_per_file)
+    times = TimeParser(service, any_time_format)
+    trips = times.apply(read_cells(spark, find_deliveries(spark, pattern), service.csv_schema))
+    staged = stage(trips, service.csv_schema, output, files or DEFAULT_FILES[service.name], rows_per_file)
+    times.report()
+    return staged
 
 
 def stage(trips: DataFrame, schema: Schema, output: str, files: int, rows_per_file: int | None = None) -> DataFrame:

@@ -11,7 +11,9 @@ from tripyard.jobs.staging import stage_csv, stage_trips
 from tripyard.operators.counts import delivery_highlights
 from tripyard.plans import sql_parts as sql
 from tripyard.plans.inputs import load_zones, restore_landing
-from tripyard.services import FHVHV, GREEN, YELLOW
+from tripyard.services import FHVHV, GREEN, YELLOW, Service
+from tripyard.session import side_by_side
+from tripyard.sources.csv_files import export_months, read_exported_months
 from tripyard.sources.tables import load_table, table_path
 from tripyard.workspace import Workspace
 
@@ -40,6 +42,31 @@ def stage_fhvhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 STAGE_FHVHV_TRIPS_SQL = f"SELECT * FROM {sql.FHVHV_ROWS}"
 
 
+def export_then_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green months exported as CSV with headers and yellow ones without, then staged from those files and read back."""
+    workspace = Workspace(spark)
+
+    def round_trip(service: Service) -> DataFrame:
+        folder, header = workspace.path(f"{service.name}_export"), service is GREEN
+        export_months(load_table(spark, data_dir, f"{service.name}_trips"), service.schema, folder, header)
+        exported = read_exported_months(spark, folder, service.schema, header)
+        staged = stage_trips(exported, service, workspace.path(f"{service.name}_staged"))
+        return staged.withColumnsRenamed({service.pickup: "pickup_datetime", service.dropoff: "dropoff_datetime"})
+
+    green, yellow = side_by_side(spark, round_trip, [GREEN, YELLOW])
+    return green.unionByName(yellow, allowMissingColumns=True)
+
+
+EXPORT_THEN_STAGE_SQL = " UNION ALL BY NAME ".join(
+    f"""
+    SELECT * REPLACE (nullif(store_and_fwd_flag, '') AS store_and_fwd_flag)
+             RENAME ({service.pickup} AS pickup_datetime, {service.dropoff} AS dropoff_datetime)
+    FROM ({staged})
+    """
+    for service, staged in ((GREEN, STAGE_GREEN_TYPED_SQL), (YELLOW, STAGE_YELLOW_TYPED_SQL))
+)
+
+
 def fhvhv_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the high-volume CSV, then give the trips of 15 June 2021, the longest trip and the busiest zone."""
     workspace = Workspace(spark)

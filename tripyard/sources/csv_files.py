@@ -101,3 +101,18 @@ def read_export(spark: SparkSession, path: str, schema: Schema, header: bool = T
     Text may hold line breaks, so files are not split; each was written by one task and is read by one.
     """
     return spark.read.options(**_LOSSLESS).csv(path, ddl(schema), header=header, multiLine=True)
+
+
+def export_months(trips: DataFrame, columns: Iterable[str], folder: str, header: bool = True) -> None:
+    """Export ``columns``, in that order, to one ``dataset=<name>`` folder per dataset. ``folder`` must not exist."""
+    with many_folders(trips.sparkSession):
+        writer = trips.select(*columns, "dataset").write.partitionBy("dataset")
+        writer.options(**_LOSSLESS).csv(folder, header=header)
+
+
+def read_exported_months(spark: SparkSession, folder: str, schema: Schema, header: bool = True) -> DataFrame:
+    """What ``export_months`` wrote, under the declared ``schema``. A whole number written as ``1.0`` is kept."""
+    carriers = {"int": "double", "bigint": "string"}
+    written = {name: carriers.get(kind, kind) for name, kind in schema.items()}
+    with many_folders(spark):
+        return retype(read_export(spark, folder, {**written, "dataset": "string"}, header), schema)

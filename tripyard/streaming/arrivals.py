@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tripyard.functions.casts import ddl
-from tripyard.operators.conform import retype
+from tripyard.operators.conform import retype, widest_schema
+from tripyard.operators.spread import spread_gzip_files
 from tripyard.services import Schema, Service
 from tripyard.sources.csv_files import DIALECT, text_schema, with_origin
+from tripyard.sources.parquet_files import group_by_schema
 from tripyard.sources.storage import Storage
 
 FILES_PER_BATCH = 10_000
@@ -20,24 +28,51 @@ def watch_parquet(
 ) -> DataFrame:
     """Trips from the Parquet files that appear at a path or pattern, each with its ``dataset``.
 
-    Without a ``schema``, that of the files already there is taken.
+    Without a ``schema``, the widest one of all files already there is taken. A file that changes a type later on
+    stops the stream before its batch is committed; started again, the stream goes on from that batch.
     """
-    columns = ddl(schema) if schema else spark.read.parquet(pattern).schema
-    if Storage(spark, pattern).is_file(pattern):
+    storage = Storage(spark, pattern)
+    present = [path for path in storage.glob(pattern) if not storage.is_empty_folder(path)]
+    found = [group.columns for group in group_by_schema(spark, present)]
+    if not (schema := schema or widest_schema(found)):
+        raise FileNotFoundError(f"{pattern} has no file yet to take the schema from")
+    if storage.is_file(pattern):
         # A stream takes a folder or a pattern, but not a file: so here is a pattern for just that file.
         folder, _, name = pattern.rpartition("/")
         pattern = f"{folder or '.'}/{{{name}}}"
-    scan = _reader(spark, files_per_batch).schema(columns).parquet(pattern)
-    return with_origin(scan).drop("file_name")
+    reader = _reader(spark, files_per_batch)
+    if any(columns.get(name.lower(), kind) != kind for columns in found for name, kind in schema.items()):
+        return _converted_one_by_one(reader, pattern, schema)
+    return with_origin(reader.schema(ddl(schema)).parquet(pattern)).drop("file_name")
 
 
 def watch_csv(spark: SparkSession, landing: str, service: Service, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Typed trips from the service's plain and gzipped CSV deliveries in ``landing``, each with its ``dataset``."""
     reader = _reader(spark, files_per_batch).options(header=True, **DIALECT)
     scan = reader.csv(f"{landing}/{service.name}_tripdata_*.{{csv,csv.gz}}", text_schema(service.csv_schema))
-    return retype(with_origin(scan).drop("file_name"), service.csv_schema)
+    return retype(spread_gzip_files(with_origin(scan).drop("file_name")), service.csv_schema)
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """By default Spark would silently skip a file dated a week before the newest, as a copied archive's files are."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def _converted_one_by_one(reader: DataStreamReader, pattern: str, schema: Schema) -> DataFrame:
+    """A stream has one scan, and so one type per column. Where files disagree, tasks decode each with Arrow instead.
+
+    That is slower, and takes files of up to 2 GB. It keeps the same log of files, so a checkpoint suits both ways.
+    """
+    columns = StructType.fromDDL(ddl({**schema, "dataset": "string"}))
+    target = to_arrow_schema(columns)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content, dataset in (file for batch in batches for file in zip(*batch.columns)):
+            for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches():
+                stored = {"dataset": pa.repeat(dataset, len(rows))}
+                stored.update(zip(map(str.lower, rows.schema.names), rows.columns))
+                values = [stored.get(field.name.lower(), pa.nulls(len(rows))).cast(field.type) for field in target]
+                yield pa.record_batch(values, target)
+
+    files = reader.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    return with_origin(files.load(pattern)).select("content", "dataset").mapInArrow(decode, columns)
