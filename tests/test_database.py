@@ -12,6 +12,7 @@ from tests.support import assert_rows, write_lines
 from tripyard.jobs.database_loads import IngestReport, ingest
 from tripyard.session import local_rows, scoped_settings
 from tripyard.sources.database import even_cuts, workspace_database
+from tripyard.workspace import Workspace
 
 
 @pytest.fixture
@@ -66,11 +67,12 @@ def test_rows_that_a_repeated_task_doubled_never_reach_the_table(spark, database
     assert len(calls) == 2
 
 
-def test_a_divided_read_is_whole_even_and_within_the_connection_limit(spark, database):
+def test_a_read_divided_by_time_is_whole_even_and_within_the_connection_limit(spark, database):
     times = [datetime(2019, 1, 1) + timedelta(hours=3 * n) for n in range(600)]
     times += [datetime(2019, 6, 1) + timedelta(minutes=4 * n) for n in range(360)]
     times += [None, None, datetime(2001, 1, 1), datetime(2036, 2, 7)]
-    database.replace_table(local_rows(spark, [(time,) for time in times], "time timestamp_ntz"), "trips")
+    database.replace_table(spark.range(0), "other")
+    local_rows(spark, zip(times), "time timestamp_ntz").write.jdbc(database.url, f'"{database.schema}"."trips"')
 
     rows = replace(database, max_connections=5).read_table("trips", split_on="time")
     assert_rows(rows, [(time,) for time in times])
@@ -78,6 +80,47 @@ def test_a_divided_read_is_whole_even_and_within_the_connection_limit(spark, dat
     assert len(sizes) == 5 and max(sizes.values()) < 1.1 * len(times) / 5
 
 
+def test_slices_of_a_loaded_table_are_even_whatever_its_times(spark, database):
+    times = [None] * 300 + [datetime(2019, 1, 1)] * 300 + [datetime(2019, 1, 2) + timedelta(n) for n in range(300)]
+    database.replace_table(local_rows(spark, zip(times), "time timestamp_ntz").coalesce(1), "trips")
+
+    rows = replace(database, max_connections=5).read_table("trips")
+    assert_rows(rows, zip(times))
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id()).collect())
+    assert len(sizes) == 5 and max(sizes.values()) < 1.1 * len(times) / 5
+
+
+def test_a_cleaning_load_reads_its_source_once(spark, database):
+    passes = spark.sparkContext.accumulator(0)
+
+    def count_pass(batches):
+        passes.add(1)
+        yield from batches
+
+    rows = spark.range(0, 10, 1, 1).mapInArrow(count_pass, "id long")
+    assert database.replace_filtered(rows, "trips", F.col("id") < 4) == (10, 4)
+    assert passes.value == 1
+
+
+def test_a_workspace_takes_its_schema_with_it(spark, database):
+    database.replace_table(spark.range(1), "trips")
+    with scoped_settings(spark, {"spark.tripyard.jdbc.url": database.url}), Workspace(spark) as other:
+        workspace_database(spark, other).replace_table(spark.range(1), "trips")
+    schemas = {row[0] for row in database.query("SELECT schemaname FROM sys.sysschemas").collect()}
+    assert database.schema in schemas and other.name not in schemas
+
+
+def test_times_are_refused_where_derby_would_shift_them(spark, database):
+    zone = spark._jvm.java.util.TimeZone
+    before = zone.getDefault()
+    zone.setDefault(zone.getTimeZone("America/New_York"))
+    try:
+        with pytest.raises(RuntimeError, match="TZ=UTC"):
+            database.replace_table(local_rows(spark, [], "time timestamp_ntz"), "trips")
+    finally:
+        zone.setDefault(before)
+
+
 def test_cuts():
     assert even_cuts({}, 4) == even_cuts({None: 9}, 4) == []
     assert even_cuts({date(2019, 1, 1): 10}, 2) == [datetime(2019, 1, 1, 12)]

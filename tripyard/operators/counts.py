@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.logic import any_of
 from tripyard.functions.times import day_start, duration_hours, hour_start, month_of, on_dates
-from tripyard.operators.conform import without_nan
 from tripyard.operators.lookup import Lookup
 from tripyard.operators.zones import busiest_pickup_zones
 from tripyard.services import Service
@@ -26,19 +25,6 @@ def hourly_location_counts(trips: DataFrame, pickup: str) -> DataFrame:
     return trips.groupBy(hour_start(pickup).alias("pickup_hour"), "pulocationid").agg(F.count("*").alias("n_trips"))
 
 
-def daily_extremes(trips: DataFrame, pickup: str) -> DataFrame:
-    """Trips, the longest distance and the largest tip per ``pickup_date``."""
-    return (
-        without_nan(trips)
-        .groupBy(F.to_date(pickup).alias("pickup_date"))
-        .agg(
-            F.count("*").alias("n_trips"),
-            F.max("trip_distance").alias("longest_distance"),
-            F.max("tip_amount").alias("largest_tip"),
-        )
-    )
-
-
 def counts_on_days(trips: DataFrame, pickup: str, days: Sequence[date]) -> DataFrame:
     """Trips picked up on each of ``days``, 0 included."""
     wanted = trips.where(any_of(on_dates(pickup, day) for day in days))

@@ -11,19 +11,23 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime, time, timedelta
+from itertools import pairwise
 from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators.conform import without_nan
+from tripyard.operators.conform import union_all, without_nan
 from tripyard.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 LOAD_ATTEMPTS = 3
 SETTING_PREFIX = "spark.tripyard.jdbc."
+ROW_NUMBER = "tripyard_row"
+
+_EVERY_ROW = "1 = 1"
 
 
 @dataclass(frozen=True)
@@ -37,42 +41,49 @@ class Database:
     max_connections: int = 8
     batch_size: int = 10_000
 
-    def __post_init__(self) -> None:
-        zone = self.spark._jvm.java.util.TimeZone
-        if self._is_derby() and not zone.getDefault().hasSameRules(zone.getTimeZone("UTC")):
-            log.warning("Derby stores times shifted by the JVM's time zone; start Spark with TZ=UTC to keep them exact")
-
     def replace_table(self, rows: DataFrame, table: str) -> int:
-        """Replace ``table`` with ``rows``, all or nothing and with NaN as null, and return their number.
+        """Replace ``table`` with ``rows``, all or nothing and with NaN as null, and return their number."""
+        return self.replace_filtered(rows, table, F.lit(True))[1]
+
+    def replace_filtered(self, rows: DataFrame, table: str, keep: Column) -> tuple[int, int]:
+        """Replace ``table`` with the ``rows`` that pass ``keep``, and return how many were read and how many stored.
 
         Each task commits on its own, so the rows go to a staging table, which then takes the place of the earlier
-        one in a single transaction. Column types follow the rows' schema.
+        one in a single transaction. Column types follow the rows' schema. The table also gets the indexed column
+        ``ROW_NUMBER``, by which reads are divided and which they leave out.
         """
+        self._require_exact_times(rows)
         staging = f"loading_{uuid.uuid4().hex}"
         self._create_schema()
         try:
-            n_rows = self._stage(without_nan(rows), staging)
+            counts = self._stage(without_nan(rows), keep, staging)
             with self._transaction() as connection:
+                index = f"{_identifier(f'{staging}_index')} ON {self._qualified(staging)} ({_identifier(ROW_NUMBER)})"
+                _execute(connection, f"CREATE INDEX {index}")
                 self._drop_table(connection, table)
                 _execute(connection, self._rename_sql(staging, table))
-            return n_rows
+            return counts
         finally:
             with self._transaction() as connection:
                 self._drop_table(connection, staging)
 
     def read_table(self, table: str, split_on: str | None = None) -> DataFrame:
-        """Read ``table``: over one connection, or over up to ``max_connections`` if ``split_on`` names a time column.
+        """Read ``table`` over up to ``max_connections``, in even slices of its row numbers.
 
-        Spark would cut the range of times into equal lengths, and a few stray dates would leave nearly all rows in
-        one slice. So the database counts its rows per day first, and the cuts give slices of about equal size.
+        A table that another tool has loaded has none. It is read over one connection, unless ``split_on`` names a time
+        column to cut it by.
         """
-        if split_on is None or self.max_connections == 1:
-            return self._read(self._qualified(table))
-        column = _identifier(split_on)
-        day = f"CAST({column} AS DATE)"
-        per_day = f'SELECT {day} AS "day", COUNT(*) AS "n" FROM {self._qualified(table)} GROUP BY {day}'
-        cuts = even_cuts(dict(self.query(per_day).collect()), self.max_connections)
-        return self._read(self._qualified(table), _slices(column, cuts))
+        return self._read(self._qualified(table), self._slices(table, split_on)).drop(ROW_NUMBER)
+
+    def aggregate_slices(self, table: str, totals: str, group_by: str, split_on: str | None = None) -> DataFrame:
+        """The SQL select list ``totals`` per ``group_by``, worked out by the database for each slice of ``table``.
+
+        A group has one row for every slice that it occurs in. Only those rows travel, for the caller to merge.
+        """
+        return union_all(
+            self.query(f"SELECT {totals} FROM {self._qualified(table)} WHERE {part} GROUP BY {group_by}")
+            for part in self._slices(table, split_on)
+        )
 
     def query(self, sql: str) -> DataFrame:
         """The answer to a query that the database runs itself. It arrives over one connection."""
@@ -83,19 +94,52 @@ class Database:
         if self._is_derby():
             # Derby keeps text as CLOB, which it cannot compare.
             options["pushDownPredicate"] = "false"
-        return self.spark.read.jdbc(self.url, source, predicates=slices, properties=options)
+        rows = self.spark.read.jdbc(self.url, source, predicates=slices, properties=options)
+        self._require_exact_times(rows)
+        return rows
 
-    def _stage(self, rows: DataFrame, staging: str) -> int:
+    def _slices(self, table: str, split_on: str | None) -> list[str]:
+        """Conditions of which every row meets exactly one, and about as many rows each.
+
+        Spark would cut a range of times into equal lengths, and a few stray dates would leave nearly all rows in one
+        slice. So for a cut by time the database counts its rows per day first.
+        """
+        source = self._qualified(table)
+        if ROW_NUMBER in self._read(source).columns:
+            number = _identifier(ROW_NUMBER)
+            size = 1 + (self.query(f'SELECT MAX({number}) AS "last" FROM {source}').first()[0] or 0)
+            cuts = sorted({size * step // self.max_connections for step in range(1, self.max_connections)})
+            return _ranges(number, list(map(str, cuts)))
+        if split_on is None:
+            return [_EVERY_ROW]
+        column = _identifier(split_on)
+        day = f"CAST({column} AS DATE)"
+        per_day = self.query(f'SELECT {day} AS "day", COUNT(*) AS "n" FROM {source} GROUP BY {day}')
+        instants = even_cuts(dict(per_day.collect()), self.max_connections)
+        first, *others = _ranges(column, [f"CAST('{instant}' AS TIMESTAMP)" for instant in instants])
+        return [f"({column} IS NULL OR {first})", *others]
+
+    def _require_exact_times(self, rows: DataFrame) -> None:
+        zone = self.spark._jvm.java.util.TimeZone
+        has_times = any(kind == "timestamp_ntz" for _, kind in rows.dtypes)
+        if self._is_derby() and has_times and not zone.getDefault().hasSameRules(zone.getTimeZone("UTC")):
+            raise RuntimeError("Derby would shift times by the JVM's time zone; start Spark with TZ=UTC")
+
+    def _stage(self, rows: DataFrame, keep: Column, staging: str) -> tuple[int, int]:
         """A task that is lost just after its commit runs again and inserts its rows twice. Counting reveals that."""
         options = {**self.properties, "batchsize": str(self.batch_size)}
+        # Tasks take turns in the numbering as they do in inserting, so a range of numbers lies close together on disk.
+        number = F.monotonically_increasing_id() % (1 << 33) * self.max_connections + F.spark_partition_id()
         for _ in range(LOAD_ATTEMPTS):
-            sent = Observation()
-            spread = rows.repartition(self.max_connections).observe(sent, F.count("*").alias("n"))
-            spread.write.jdbc(self.url, self._qualified(staging), "overwrite", options)
+            counts = Observation()
+            spread = rows.repartition(self.max_connections)
+            counted = spread.observe(counts, F.count("*").alias("read"), F.count_if(keep).alias("sent"))
+            numbered = counted.where(keep).withColumn(ROW_NUMBER, number)
+            numbered.write.jdbc(self.url, self._qualified(staging), "overwrite", options)
             stored = self._count(staging)
-            if stored == sent.get["n"]:
-                return stored
-            log.warning("%d rows were sent but %d were stored; loading again", sent.get["n"], stored)
+            if stored == counts.get["sent"]:
+                return counts.get["read"], stored
+            log.warning("%d rows were sent but %d were stored; loading again", counts.get["sent"], stored)
         raise RuntimeError(f"no load in {LOAD_ATTEMPTS} attempts stored each row exactly once")
 
     def _count(self, table: str) -> int:
@@ -120,6 +164,17 @@ class Database:
             if self.schema not in _column_values(connection.getMetaData().getSchemas(), "TABLE_SCHEM"):
                 _execute(connection, f"CREATE SCHEMA {_identifier(self.schema)}")
 
+    def _drop_schema(self) -> None:
+        """Only for a schema that was made for a workspace."""
+        with self._transaction() as connection:
+            catalog = connection.getMetaData()
+            if self.schema in _column_values(catalog.getSchemas(), "TABLE_SCHEM"):
+                kinds = self.spark.sparkContext._gateway.new_array(self.spark._jvm.java.lang.String, 1)
+                kinds[0] = "TABLE"
+                for table in _column_values(catalog.getTables(None, self.schema, "%", kinds), "TABLE_NAME"):
+                    _execute(connection, f"DROP TABLE {self._qualified(table)}")
+                _execute(connection, f"DROP SCHEMA {_identifier(self.schema)} RESTRICT")
+
     def _drop_table(self, connection: Any, table: str) -> None:
         if table in _column_values(connection.getMetaData().getTables(None, self.schema, table, None), "TABLE_NAME"):
             _execute(connection, f"DROP TABLE {self._qualified(table)}")
@@ -139,12 +194,15 @@ class Database:
 def workspace_database(spark: SparkSession, workspace: Workspace) -> Database:
     """A schema of the workspace's own, in the database named by ``spark.tripyard.jdbc.url``, ``.user``, ``.password``.
 
-    A single-process session may leave them unset and gets an embedded Derby database, which no other process sees.
+    The schema is dropped when the workspace ends. A single-process session may leave the settings unset and gets an
+    embedded Derby database, which no other process sees.
     """
     settings = {key: spark.conf.get(SETTING_PREFIX + key, None) for key in ("url", "user", "password")}
     properties = {key: value for key, value in settings.items() if value}
     if "url" in properties:
-        return Database(spark, properties.pop("url"), workspace.name, properties)
+        database = Database(spark, properties.pop("url"), workspace.name, properties)
+        workspace.at_end(database._drop_schema)
+        return database
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
     folder = urlparse(workspace.path("database"))
@@ -169,13 +227,12 @@ def even_cuts(rows_per_day: Mapping[date | None, int], slices: int) -> list[date
     return sorted({cut.replace(microsecond=0) for cut in cuts})
 
 
-def _slices(column: str, cuts: Sequence[datetime]) -> list[str] | None:
-    """Conditions of which every row meets exactly one."""
-    if not cuts:
-        return None
-    bounds = [f"CAST('{cut}' AS TIMESTAMP)" for cut in cuts]
-    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(bounds, bounds[1:])]
-    return [f"({column} IS NULL OR {column} < {bounds[0]})", *inner, f"{column} >= {bounds[-1]}"]
+def _ranges(column: str, bounds: Sequence[str]) -> list[str]:
+    """Conditions of which every value but null meets exactly one."""
+    if not bounds:
+        return [_EVERY_ROW]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
+    return [f"{column} < {bounds[0]}", *inner, f"{column} >= {bounds[-1]}"]
 
 
 def _identifier(name: str) -> str:

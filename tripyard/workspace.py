@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
 import itertools
 import tempfile
+from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +38,7 @@ class Workspace:
         self._spark = spark
         self._folder = ScratchFolder(spark, shared_folder(spark), "tripyard")
         self._steps = itertools.count()
+        self._cleanups = ExitStack()
         self.name = self._folder.name
 
     def __enter__(self) -> Workspace:
@@ -43,6 +47,12 @@ class Workspace:
     def __exit__(self, *error: object) -> None:
         self._spark.sql(f"DROP DATABASE IF EXISTS {self.name} CASCADE")
         self._folder.discard()
+        self._cleanups.close()
+
+    def at_end(self, cleanup: Callable[[], None]) -> None:
+        """Run ``cleanup`` once: when the block ends, or else with the application."""
+        self._cleanups.callback(cleanup)
+        atexit.register(self._cleanups.close)
 
     def path(self, name: str) -> str:
         """The address of a file or folder in this workspace."""
