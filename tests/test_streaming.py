@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_rows, parquet_files, rows_of, write_lines
+from tests.support import assert_matches_sql, assert_rows, parquet_files, plan_of, rows_of, write_lines
 from tripyard.jobs.lake_loads import publish_trips
 from tripyard.models.linear import Formula, LinearModel
 from tripyard.models.store import ModelStore
@@ -42,8 +42,7 @@ def feed_with_interruptions(spark, folder: Path, source: str, start) -> None:
 
     def resume():
         trips = watch_parquet(spark, str(folder / "in"), files_per_batch=1)
-        started = start(trips, StreamRun(str(folder / "checkpoint")))
-        finish(*started if isinstance(started, tuple) else [started])
+        finish(start(trips, StreamRun(str(folder / "checkpoint"))))
 
     for arrival in ([0, 1], [2]):
         for part in arrival:
@@ -97,6 +96,7 @@ def test_counted_and_set_aside_trips_add_up(spark, workspace, odd_dir, tmp_path)
     assert_matches_sql(counts.read(), streams.STREAM_HOURLY_ZONE_TRIPS_SQL, odd_dir)
     counted = sum(row.n_trips for row in counts.read().collect())
     assert counted + set_aside.read().count() == load_table(spark, odd_dir, "fhvhv_trips").count()
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
 
 def test_scored_trips_are_appended_once(spark, workspace, odd_dir, tmp_path):
@@ -146,13 +146,29 @@ def test_files_that_a_crash_kept_from_the_catalog_are_not_doubled(spark, workspa
     assert_rows(table.read(), rows_of(trips))
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 1_000])
-def test_twins_are_found_with_and_without_the_hash_sieve(spark, workspace, max_broadcast_bytes):
-    old, schema = datetime(2001, 1, 1), "time timestamp_ntz, fare double"
-    table = workspace.table("trips").create(local_rows(spark, [], schema), Layout("time", "month"))
-    for rows in ([(old, 0.0), (None, None)], [(old, -0.0), (None, None), (old, None), (old, None)], []):
-        append_unseen(local_rows(spark, rows, schema), table, max_broadcast_bytes)
-    assert_rows(table.read(), [(old, 0.0), (None, None), (old, None)])
+@pytest.mark.parametrize("is_hashed", [False, True])
+def test_twins_are_found_with_and_without_stored_hashes(spark, workspace, is_hashed):
+    old, schema = datetime(2001, 1, 1), "time timestamp_ntz, fare double, tip double"
+    table = workspace.table("trips").create(local_rows(spark, [], schema), Layout("time", is_hashed=is_hashed))
+    first, second = [(old, 0.0), (None, None)], [(old, -0.0), (None, None), (old, None), (old, None)]
+    for rows in (first, second, [(old, None, 0.0)], []):
+        append_unseen(local_rows(spark, rows, schema), table)
+    assert_rows(table.read(), [(old, 0.0, None), (None, None, None), (old, None, None), (old, None, 0.0)])
+
+
+def test_a_late_trip_opens_only_the_hashes_of_its_own_day(spark, workspace, tmp_path):
+    table, run = workspace.table("trips"), StreamRun(workspace.path("checkpoint"))
+    trips = local_rows(spark, [(datetime(2019, 1, day),) for day in (1, 2)], "pickup_datetime timestamp_ntz")
+    trips.write.parquet(str(tmp_path), "append")
+    finish(trip_streams.append_new_trips(watch_parquet(spark, str(tmp_path)), FHV, table, run))
+    # Damage made up for the test, to another day of the month: opening its files would fail.
+    for file in Path(table.location().removeprefix("file:"), "partition_day=2019-01-02").glob("*.parquet"):
+        file.write_text("not Parquet")
+
+    late = local_rows(spark, [(datetime(2019, 1, 1, hour),) for hour in (0, 5)], "pickup_datetime timestamp_ntz")
+    append_unseen(late, table)
+    assert_rows(table.read_alongside(late), rows_of(late))
+    assert "ReadSchema: struct<row_hash:" in plan_of(table.hashes_alongside(late))
 
 
 def test_a_running_stream_adds_each_landed_file_to_its_month(spark, workspace, tmp_path):

@@ -1,7 +1,12 @@
-"""Plans that run a streaming job until it has taken all there is, and return what it has built."""
+"""Plans that run a streaming job until it has taken all there is, and return what it has built.
+
+The trips are replayed as monthly deliveries and taken in several batches, so that later ones meet what is stored.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.models.store import ModelStore
@@ -10,19 +15,23 @@ from tripyard.plans import sql_parts as sql
 from tripyard.plans.inputs import load_zones, restore_landing
 from tripyard.plans.tips import MODEL_NAME
 from tripyard.services import FHV, FHVHV, GREEN, YELLOW
-from tripyard.sources.landing import replay_parquet_months
-from tripyard.sources.tables import load_table, table_path
+from tripyard.sources.landing import replay_parquet_months, restore_parquet_months
+from tripyard.sources.storage import Storage
+from tripyard.sources.tables import load_table
 from tripyard.streaming import trip_streams
 from tripyard.streaming.arrivals import watch_csv, watch_parquet
 from tripyard.streaming.sinks import StreamRun, finish
 from tripyard.workspace import Workspace
 
+BATCHES = 3
+
 
 def stream_clean_csv_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake that a stream builds by cleaning each green CSV file as it lands."""
     workspace = Workspace(spark)
     lake = workspace.lake()
-    trips = watch_csv(spark, restore_landing(spark, data_dir, workspace, "green_tripdata_"), GREEN)
+    landing = restore_landing(spark, data_dir, workspace, "green_tripdata_")
+    trips = watch_csv(spark, landing, GREEN, _files_per_batch(spark, f"{landing}/*"))
     finish(trip_streams.clean_into_lake(trips, lake, _run(workspace)))
     return lake.read(schema=GREEN.csv_schema)
 
@@ -36,7 +45,7 @@ STREAM_CLEAN_CSV_TO_LAKE_SQL = f"""
 def stream_enrich_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that a stream builds by giving each high-volume trip its dates and zone names."""
     workspace = Workspace(spark)
-    table, trips = workspace.table("fhvhv_enriched"), watch_parquet(spark, table_path(data_dir, "fhvhv_trips"))
+    table, trips = workspace.table("fhvhv_enriched"), _arrivals(spark, data_dir, workspace, "fhvhv_trips")
     finish(trip_streams.append_enriched(trips, FHVHV, load_zones(spark, data_dir), table, _run(workspace)))
     return table.read()
 
@@ -51,7 +60,7 @@ STREAM_ENRICH_ZONES_SQL = f"""
 def stream_daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running for-hire trip counts per pickup day, once every trip has arrived."""
     workspace = Workspace(spark)
-    table, trips = workspace.table("fhv_daily_counts"), watch_parquet(spark, table_path(data_dir, "fhv_trips"))
+    table, trips = workspace.table("fhv_daily_counts"), _arrivals(spark, data_dir, workspace, "fhv_trips")
     finish(trip_streams.keep_daily_counts(trips, FHV, table, _run(workspace)))
     return table.read()
 
@@ -64,7 +73,7 @@ STREAM_DAILY_TRIP_COUNTS_SQL = """
 def stream_monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow revenue report that a stream keeps current, once every trip has arrived."""
     workspace = Workspace(spark)
-    table, trips = workspace.table("yellow_revenue"), watch_parquet(spark, table_path(data_dir, "yellow_trips"))
+    table, trips = workspace.table("yellow_revenue"), _arrivals(spark, data_dir, workspace, "yellow_trips")
     finish(trip_streams.keep_monthly_revenue(trips, YELLOW, table, _run(workspace)))
     return table.read()
 
@@ -80,7 +89,7 @@ def stream_hourly_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = watch_parquet(spark, f"{landing}/*.parquet", dict(history.drop("dataset").dtypes))
 
     def resume() -> None:
-        finish(*trip_streams.keep_hourly_counts(trips, FHVHV, table, set_aside, _run(workspace)))
+        finish(trip_streams.keep_hourly_counts(trips, FHVHV, table, set_aside, _run(workspace)))
 
     for _ in replay_parquet_months(history, landing):
         resume()
@@ -99,7 +108,7 @@ STREAM_HOURLY_ZONE_TRIPS_SQL = """
 def stream_append_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that a stream builds by appending each green trip once, however often it is sent."""
     workspace = Workspace(spark)
-    table, trips = workspace.table("green_distinct"), watch_parquet(spark, table_path(data_dir, "green_trips"))
+    table, trips = workspace.table("green_distinct"), _arrivals(spark, data_dir, workspace, "green_trips")
     finish(trip_streams.append_new_trips(trips, GREEN, table, _run(workspace)))
     return table.read()
 
@@ -112,10 +121,21 @@ def stream_tip_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     store = ModelStore(spark, workspace.path("models"))
     store.save(MODEL_NAME, fit_on_all_trips(load_table(spark, data_dir, "yellow_trips")))
-    table, trips = workspace.table("green_scored"), watch_parquet(spark, table_path(data_dir, "green_trips"))
+    table, trips = workspace.table("green_scored"), _arrivals(spark, data_dir, workspace, "green_trips")
     finish(trip_streams.append_predicted_tips(trips, GREEN, store, MODEL_NAME, table, _run(workspace)))
     return table.read()
 
 
+def _arrivals(spark: SparkSession, data_dir: str, workspace: Workspace, name: str) -> DataFrame:
+    history, landing = load_table(spark, data_dir, name), workspace.path("landing")
+    restore_parquet_months(history, landing)
+    schema = dict(history.drop("dataset").dtypes)
+    return watch_parquet(spark, f"{landing}/*.parquet", schema, _files_per_batch(spark, f"{landing}/*.parquet/*"))
+
+
+def _files_per_batch(spark: SparkSession, pattern: str) -> int:
+    return max(1, math.ceil(len(Storage(spark, pattern).glob(pattern)) / BATCHES))
+
+
 def _run(workspace: Workspace) -> StreamRun:
     return StreamRun(workspace.path("checkpoint"))

@@ -1,8 +1,8 @@
-"""Three ways to keep a warehouse table current. Each takes every row exactly once, across stops and restarts."""
+"""Four ways to keep a warehouse table current. Each takes every row exactly once, across stops and restarts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripyard.functions.casts import ddl
-from tripyard.operators.lookup import BROADCAST_BYTES
+from tripyard.functions.hashes import row_hash
+from tripyard.operators.conform import conform, widest_schema
 from tripyard.session import core_count, local_rows, scoped_settings
 from tripyard.sources.storage import Storage
-from tripyard.sources.warehouse import Layout, Table
-
-_HASH_BYTES = 8
+from tripyard.sources.warehouse import ROW_HASH, Layout, Table
 
 # A stream keeps its number of state partitions for life, and may start before most executors have joined.
 _FEW_CORES = 16
@@ -66,6 +65,8 @@ def append_unseen_rows(rows: DataFrame, table: Table, layout: Layout, run: Strea
     and a watermark would drop late trips. A replayed batch finds its own rows there and adds only what is missing.
     """
     _prepare(table, rows, layout)
+    if table.columns() != dict(rows.dtypes):
+        table.append_widening(local_rows(table.spark, [], ddl(dict(rows.dtypes))))
     return run.writer(rows).foreachBatch(lambda batch, _: append_unseen(batch, table)).start()
 
 
@@ -88,19 +89,47 @@ def upsert_groups(
         return run.writer(totals).outputMode("update").foreachBatch(upsert_batch).start()
 
 
-def append_unseen(batch: DataFrame, table: Table, max_broadcast_bytes: int = BROADCAST_BYTES) -> None:
-    """One batch of ``append_unseen_rows``. Only the partitions that the batch touches are searched."""
-    with _cached(batch.distinct()) as arrivals:
-        stored = table.read_alongside(arrivals).select(*arrivals.columns)
-        if stored.isEmpty():
-            table.append(arrivals)
-            return
-        if arrivals.count() * _HASH_BYTES <= max_broadcast_bytes:
-            # Sifting by hash leaves only likely twins to be shuffled for the exact comparison.
-            row_hash = F.xxhash64(*arrivals.columns)
-            sieve = F.broadcast(arrivals.select(row_hash.alias("_hash")))
-            stored = stored.join(sieve, row_hash == F.col("_hash"), "semi")
-        with _cached(_without(arrivals, stored, arrivals.columns)) as unseen:
+def add_up_batches(
+    rows: DataFrame,
+    divide: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    keys: Sequence[str],
+    tables: tuple[Table, Table],
+    layout: Layout,
+    run: StreamRun,
+) -> StreamingQuery:
+    """Keep sums without a state store. ``divide`` gives a batch's sums per ``keys``, and its rows to set aside.
+
+    Each batch's sums are filed by partition beside the checkpoint, and the partitions that it touches are added up
+    afresh into the first of ``tables``; the rows set aside go to the second. A partition that no more rows come for
+    costs nothing. Every write replaces what the same batch wrote before, so a replay changes nothing.
+    """
+    table, set_aside = tables
+    subtotals = f"{run.checkpoint}/subtotals"
+    no_sums, no_rows = divide(local_rows(table.spark, [], ddl(dict(rows.dtypes))))
+    _prepare(table, no_sums, layout)
+    set_aside.replace_batch(no_rows, "none")
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        sums, others = divide(batch)
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        set_aside.replace_batch(others, f"{stream_id}-{batch_id}")
+        with _cached(sums.withColumns({layout.column: layout.period(), "batch": F.lit(batch_id)})) as filed:
+            writer = filed.hint("rebalance", layout.column).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(subtotals, "overwrite", [layout.column, "batch"])
+            is_touched = layout.among(layout.periods_in(filed))
+        touched = table.spark.read.schema(filed.schema).parquet(subtotals).where(is_touched)
+        totals = (F.sum(name).alias(name) for name in sums.columns if name not in keys)
+        table.replace_periods(touched.groupBy(*keys).agg(*totals))
+
+    return run.writer(rows).foreachBatch(add_batch).start()
+
+
+def append_unseen(batch: DataFrame, table: Table) -> None:
+    """One batch of ``append_unseen_rows``. Of the partitions that the batch touches, only the row hashes are read."""
+    schema = widest_schema([table.columns(), dict(batch.dtypes)])
+    with _cached(conform(batch, schema).distinct()) as arrivals:
+        hashed = arrivals.withColumn(ROW_HASH, row_hash(schema))
+        with _cached(hashed.join(table.hashes_alongside(arrivals), ROW_HASH, "anti").drop(ROW_HASH)) as unseen:
             table.append(unseen)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.functions.names import dataset_month
@@ -19,7 +20,7 @@ from tripyard.operators.zones import enrich_trips
 from tripyard.services import Service
 from tripyard.sources.lake import COMPRESSION, Lake
 from tripyard.sources.warehouse import Layout, Table
-from tripyard.streaming.sinks import StreamRun, append_rows, append_unseen_rows, upsert_groups
+from tripyard.streaming.sinks import StreamRun, add_up_batches, append_rows, append_unseen_rows, upsert_groups
 
 
 def clean_into_lake(trips: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
@@ -37,7 +38,7 @@ def append_enriched(trips: DataFrame, service: Service, zones: Lookup, table: Ta
 
 def append_new_trips(trips: DataFrame, service: Service, table: Table, run: StreamRun) -> StreamingQuery:
     """Append each distinct trip once, whichever deliveries it comes in."""
-    return append_unseen_rows(without_nan(trips.drop("dataset")), table, Layout(service.pickup, "month"), run)
+    return append_unseen_rows(without_nan(trips.drop("dataset")), table, Layout(service.pickup, is_hashed=True), run)
 
 
 def append_predicted_tips(
@@ -62,16 +63,16 @@ def keep_monthly_revenue(trips: DataFrame, service: Service, table: Table, run:
 
 def keep_hourly_counts(
     trips: DataFrame, service: Service, table: Table, set_aside: Table, run: StreamRun
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Count on-time trips per hour and pickup location, and append all others to ``set_aside``.
 
     A trip is on time if it was picked up in the month that its delivery is named for. No delivery can therefore touch
     another month's hours, and a month's counts are final as soon as its delivery is through.
     """
-    on_time = month_of(service.pickup).eqNullSafe(dataset_month("dataset")) & trips[service.pickup].isNotNull()
-    counts = hourly_location_counts(trips.where(on_time), service.pickup)
+    on_time = F.coalesce(month_of(service.pickup) == dataset_month("dataset"), F.lit(False))
+
+    def divide(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return hourly_location_counts(batch.where(on_time), service.pickup), batch.where(~on_time)
+
     keys, layout = ["pickup_hour", "pulocationid"], Layout.monthly_summary("pickup_hour")
-    return (
-        upsert_groups(counts, keys, table, layout, run.branch("counts")),
-        append_rows(trips.where(~on_time), set_aside, run.branch("set_aside")),
-    )
+    return add_up_batches(trips, divide, keys, (table, set_aside), layout, run)
