@@ -8,16 +8,19 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, data_dir, duckdb_over, rows_of, write_lines
+from tests.support import assert_matches_sql, assert_rows, data_dir, duckdb_over, plan_of, rows_of, write_lines
+from tripyard.models import fitting
+from tripyard.models.drift import feature_drift, feature_statistics
 from tripyard.models.fitting import LeastSquares
 from tripyard.models.linear import Formula, LinearModel, Penalty
-from tripyard.models.metrics import describe_features, evaluate
+from tripyard.models.metrics import describe_features, evaluate, evaluate_on_new_rows
 from tripyard.models.scoring import explain, predict
-from tripyard.models.split import split_rows
+from tripyard.models.split import mark_training, split_rows
 from tripyard.models.store import ModelStore
 from tripyard.models.tips import TIP_FORMULA, split_tips, tune_tip_model
 from tripyard.models.tuning import best_trial
-from tripyard.plans import sql_parts, streams, tips
+from tripyard.models.wide import fit_iteratively
+from tripyard.plans import sql_parts, streams, tips, warehouse
 from tripyard.session import local_rows
 from tripyard.sources.tables import load_table
 
@@ -73,11 +76,65 @@ def test_collinear_constant_and_null_features_still_give_the_least_squares_fit(t
 @pytest.mark.parametrize("penalty", [Penalty(), Penalty(l1=40, l2=10)])
 def test_the_fit_for_wide_models_agrees_with_the_direct_one(toy, penalty):
     weight = F.when(F.col("x") > 10, 3).when(F.col("colour") == "red", 0).otherwise(1)
-    direct, wide = (LeastSquares(toy.coalesce(2), TOY, weight, limit).fit(penalty) for limit in (100, 0))
+    direct, wide = LeastSquares(toy, TOY, weight).fit(penalty), fit_iteratively(toy.coalesce(2), TOY, penalty, weight)
     expected, found = (predict(toy, model).toPandas().predicted_y.to_numpy() for model in (direct, wide))
     assert found == pytest.approx(expected, abs=1e-3)
 
 
+def test_too_many_weights_are_refused_instead_of_being_fitted_another_way(toy):
+    LeastSquares(toy, TOY, max_width=13)
+    for max_width in (12, 2):
+        with pytest.raises(ValueError, match="fit_iteratively"):
+            LeastSquares(toy, TOY, max_width=max_width)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(toy, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError):
+        LeastSquares(toy, TOY).fit(Penalty(l1=40))
+    with pytest.raises(ArithmeticError):
+        fit_iteratively(toy.coalesce(2), TOY, max_iterations=2)
+
+
+def test_training_reads_the_rows_twice_and_describing_them_once(spark, toy, workspace):
+    passes = spark.sparkContext.accumulator(0)
+
+    def count_pass(batches):
+        passes.add(1)
+        yield from batches
+
+    counted = toy.coalesce(1).mapInArrow(count_pass, toy.schema)
+    LeastSquares(counted, TOY).fit()
+    assert passes.value == 2
+    describe_features(counted, TOY, workspace).collect()
+    assert passes.value == 3
+
+
+def test_marking_shares_out_copies_without_a_shuffle(spark, workspace):
+    marked = mark_training(workspace.materialize(spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id) AS value")))
+    held_out = Counter(value == -1 for value, in_training in rows_of(marked) if not in_training)
+    assert (held_out[True], held_out[False]) == pytest.approx((2_000, 4_000), rel=0.02)
+    assert "Exchange" not in plan_of(marked)
+
+
+def test_a_stored_model_knows_what_it_was_trained_on(spark, workspace):
+    formula, schema = Formula("y", ("x", "blank"), ("kind",)), "x double, blank double, kind string, y double"
+    training = local_rows(spark, [(1, None, "a", 1), (3, None, "a", 3), (None, None, None, 9), (50, 1, "b", 0)], schema)
+    store = ModelStore(spark, workspace.path("models"))
+    store.save("small", LeastSquares(training, formula, F.expr("int(y > 0)")).fit())
+    model = store.load("small")
+    new = local_rows(spark, [(3, 0, "a", 4), (4, None, "b", 0), (None, None, None, 7)], schema)
+
+    statistics = [("x", 1.0, 3.0, 2.0, 2**0.5, 1, None), ("blank", *[None] * 4, 3, None), ("kind", *[None] * 4, 1, 1)]
+    assert_rows(feature_statistics(spark, model), statistics)
+    drift = feature_drift(new.withColumn("month", F.lit(1)), model, "month")
+    expected = [("x", 3, 1, 3.5, 1), ("blank", 3, 2, 0.0, 1), ("kind", 3, 1, None, 1)]
+    assert_rows(drift.select("feature", "n_rows", "null_count", "mean", "n_outside"), expected)
+    scopes = {row.scope: row for row in evaluate_on_new_rows(new, model, workspace).collect()}
+    assert (scopes["all"].n_rows, scopes["seen"].n_rows) == (3, 2)
+    assert (scopes["seen"].mean_absolute_error, scopes["seen"].mean_squared_error) == pytest.approx((1.5, 2.5))
+
+
 def test_a_weight_counts_like_copies(toy):
     copied = LeastSquares(toy.union(toy.where("x > 10")), TOY).fit(Penalty(5, 1))
     weighted = LeastSquares(toy, TOY, F.when(F.col("x") > 10, 2).otherwise(1)).fit(Penalty(5, 1))
@@ -125,8 +182,9 @@ def test_undefined_statistics_are_null(spark, workspace):
     formula = Formula("y", ("x",), ("kind",))
     rows = local_rows(spark, [(1.0, None, 2.0)], "x double, kind string, y double")
     assert_rows(evaluate(rows, LeastSquares(rows, formula).fit(), workspace), [(1, 0.0, 0.0, 0.0, 0.0, None, None)])
-    assert_rows(describe_features(rows, formula), [("x", *[1.0] * 4, None, None, 0), ("kind", *[None] * 5, 0, 1)])
-    assert_rows(describe_features(rows.limit(0), formula), [("x", *[None] * 6, 0), ("kind", *[None] * 5, 0, 0)])
+    one, none = (describe_features(some, formula, workspace) for some in (rows, rows.limit(0)))
+    assert_rows(one, [("x", *[1.0] * 4, None, None, 0), ("kind", *[None] * 5, 0, 1)])
+    assert_rows(none, [("x", *[None] * 6, 0), ("kind", *[None] * 5, 0, 0)])
 
 
 def test_the_split_shares_out_copies_and_ignores_row_order(spark):
@@ -221,15 +279,15 @@ def test_penalised_weights_meet_the_conditions_for_a_minimum(spark, folder):
 
 def test_tuning_beats_the_mean_repeats_itself_and_stores_the_best_model(spark, workspace):
     store, folder = ModelStore(spark, workspace.path("models")), data_dir("sf0.01")
-    split = split_tips(load_table(spark, folder, "yellow_trips"), workspace)
+    split = split_tips(load_table(spark, folder, "yellow_trips"))
     trials = tune_tip_model(split, store, "tuned")
     best = best_trial(trials)
 
     assert len({trial.penalty for trial in trials}) == 5
     assert all(best.eval_mse <= trial.eval_mse < trial.baseline_mse for trial in trials)
-    held_out = predict(split.where("split = 'eval'"), store.load("tuned")).toPandas()
+    held_out = predict(split.where("NOT in_training"), store.load("tuned")).toPandas()
     squared_errors = (held_out.tip_amount - held_out.predicted_tip_amount) ** 2
-    assert np.average(squared_errors, weights=held_out.copies) == pytest.approx(best.eval_mse)
+    assert squared_errors.mean() == pytest.approx(best.eval_mse)
     again = [(t.trial_id, t.penalty.l1, t.penalty.l2, t.eval_mse, t.baseline_mse, t is best) for t in trials]
     assert_rows(tips.tip_model_tune(spark, folder), again)
 
@@ -250,3 +308,29 @@ def test_streamed_trips_get_the_least_squares_prediction(spark, folder):
     seen = rows[np.logical_and.reduce(known)]
     assert np.isfinite(rows.predicted_tip_amount).all()
     assert seen.predicted_tip_amount.to_numpy() == pytest.approx(dense_predictions(seen, training), abs=1e-6)
+
+
+def test_the_chain_from_csv_ends_in_a_least_squares_model(spark, odd_dir):
+    predicted = tips.csv_to_tip_model(spark, odd_dir)
+    labelled = LABELLED_SQL.replace(sql_parts.YELLOW_ROWS, f"({warehouse.EXTERNAL_CSV_TABLE_SQL})")
+    assert_matches_sql(predicted.drop("in_training", "predicted_tip_amount"), labelled, odd_dir)
+    rows = predicted.toPandas()
+    training = rows[rows.in_training]
+    least = ((training.tip_amount - dense_predictions(training, training)) ** 2).sum()
+    assert 0.7 <= len(training) / len(rows) <= 0.9
+    assert ((training.tip_amount - training.predicted_tip_amount) ** 2).sum() <= 1.001 * least
+
+
+def test_the_yellow_model_is_evaluated_on_green_trips(spark):
+    folder = data_dir("sf0.01")
+    with_whole_codes = LABELLED_SQL.replace("::VARCHAR", "::BIGINT::VARCHAR")
+    green_sql = with_whole_codes.replace(sql_parts.YELLOW_ROWS, sql_parts.GREEN_ROWS)
+    training, green = (duckdb_over(folder).sql(text).df() for text in (LABELLED_SQL, green_sql))
+    known = [green[name].fillna("<null>").isin(training[name].fillna("<null>")) for name in TIP_FORMULA.categorical]
+    seen = green[np.logical_and.reduce(known)]
+    error = seen.tip_amount - dense_predictions(seen, training)
+
+    scopes = {row.scope: row for row in tips.stored_model_evaluate_new_trips(spark, folder).collect()}
+    assert (scopes["all"].n_rows, scopes["seen"].n_rows) == (len(green), len(seen))
+    assert scopes["seen"].mean_squared_error == pytest.approx((error**2).mean())
+    assert scopes["seen"].median_absolute_error == pytest.approx(error.abs().median())

@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.jobs import enrichment, lake_loads, warehouse_loads
+from tripyard.jobs import compaction, enrichment, lake_loads, warehouse_loads
 from tripyard.jobs.backfill import Backfill
 from tripyard.jobs.database_loads import ingest
 from tripyard.jobs.quarantine import load_or_quarantine
@@ -18,15 +18,18 @@ from tripyard.jobs.reissues import merge_reissues
 from tripyard.jobs.revenue_reports import StoredRevenueReport, write_service_revenue
 from tripyard.jobs.staging import stage_csv, stage_trips
 from tripyard.models import tips
-from tripyard.models.metrics import evaluate
+from tripyard.models.drift import feature_drift, feature_statistics
+from tripyard.models.linear import LinearModel
+from tripyard.models.metrics import evaluate, evaluate_on_new_rows
 from tripyard.models.scoring import explain, predict
 from tripyard.models.store import ModelStore
 from tripyard.models.tuning import trial_table
+from tripyard.operators.conform import conform
 from tripyard.operators.zones import zone_names
 from tripyard.plans.listing import all_plans
 from tripyard.services import SERVICES, Service
 from tripyard.session import open_session
-from tripyard.sources.csv_files import read_lines
+from tripyard.sources.csv_files import export_months, read_exported_months, read_lines
 from tripyard.sources.database import Database
 from tripyard.sources.deliveries import find_deliveries, read_list, read_trips
 from tripyard.sources.external import define_csv_table, define_parquet_table
@@ -47,6 +50,7 @@ _OPTIONS = {
     "lake": {"help": "address of the lake"},
     "output": {"help": "folder to create"},
     "table": {"help": "table name"},
+    "text": {"help": "SQL query"},
     "set-aside": {"help": "table for the trips that come outside their month"},
     "database": {"help": "warehouse database for the tables"},
     "zones": {"help": "zone list, as Parquet or as CSV with a header"},
@@ -57,7 +61,9 @@ _OPTIONS = {
     "years": {"type": int, "nargs": "+", "default": None, "help": "default: all"},
     "months": {"type": int, "nargs": "+", "default": None, "help": "default: all"},
     "files": {"type": int, "default": None, "help": "number of even files"},
-    "rows-per-file": {"type": int, "default": None, "help": "add files to keep each to this many rows"},
+    "rows-per-file": {"type": int, "default": None, "help": "the most rows that a file should hold"},
+    "any-time-format": {"action": "store_true", "default": False, "help": "also read ISO and month-first times"},
+    "no-header": {"action": "store_true", "default": False, "help": "the files have no header line"},
     "partition-by": {"default": None, "help": "time column whose day partitions the table"},
     "cluster-by": {"nargs": "+", "default": (), "help": "columns to sort each partition by"},
     "url": {"help": "JDBC URL"},
@@ -113,11 +119,23 @@ def _trips(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_trips(spark, args.source, SERVICES[args.service].csv_schema)
 
 
-def _training_trips(spark: SparkSession, args: Namespace) -> DataFrame:
-    trips = _trips(spark, args)
-    if tips.labelled_features(trips).isEmpty():
+def _training_split(spark: SparkSession, args: Namespace, workspace: Workspace) -> DataFrame:
+    """The features are stored first: the source may be CSV, and training reads them more than once."""
+    features = workspace.materialize(tips.labelled_features(_trips(spark, args)))
+    if features.isEmpty():
         raise SystemExit(f"{args.source} has no trip with a fare and a tip; the stored model stays as it is")
-    return trips
+    return tips.split_tips(features)
+
+
+def _stored_model(spark: SparkSession, args: Namespace) -> LinearModel:
+    return ModelStore(spark, args.models).load(args.model)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.save_to:
+        result.write.parquet(args.save_to)
+    else:
+        result.show(truncate=False)
 
 
 def _arrivals(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Service]:
@@ -131,17 +149,14 @@ def _stream_run(args: Namespace) -> StreamRun:
 @_command("run", "plan", "data-dir", "save-to")
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made plan over a folder of trip tables."""
-    result = all_plans()[args.plan](spark, args.data_dir)
-    if args.save_to:
-        result.write.parquet(args.save_to)
-    else:
-        result.show(truncate=False)
+    _deliver(all_plans()[args.plan](spark, args.data_dir), args)
 
 
-@_command("clean-csv", "landing", "lake", "services", "years", "months")
+@_command("clean-csv", "landing", "lake", "services", "years", "months", "any-time-format")
 def _clean_csv(spark: SparkSession, args: Namespace) -> None:
     """Publish CSV months to the lake, typed and without passengerless trips."""
-    lake_loads.clean_csv_months(args.landing, Lake(spark, args.lake), args.services, args.years, args.months)
+    lake = Lake(spark, args.lake)
+    lake_loads.clean_csv_months(args.landing, lake, args.services, args.years, args.months, args.any_time_format)
 
 
 @_command("land-csv", "landing", "lake", "services", "years", "months")
@@ -179,10 +194,27 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
     stage_trips(_trips(spark, args), SERVICES[args.service], args.output, args.files, args.rows_per_file)
 
 
-@_command("stage-csv", "source", "service", "output", "files", "rows-per-file")
+@_command("stage-csv", "source", "service", "output", "files", "rows-per-file", "any-time-format")
 def _stage_csv(spark: SparkSession, args: Namespace) -> None:
     """Stage CSV months under the declared CSV layout as even files."""
-    stage_csv(spark, args.source, SERVICES[args.service], args.output, args.files, args.rows_per_file)
+    service = SERVICES[args.service]
+    stage_csv(spark, args.source, service, args.output, args.files, args.rows_per_file, args.any_time_format)
+
+
+@_command("export-csv", "source", "service", "output", "no-header")
+def _export_csv(spark: SparkSession, args: Namespace) -> None:
+    """Export each month as CSV that reads back without loss."""
+    schema = SERVICES[args.service].schema
+    trips = _trips(spark, args)
+    export_months(conform(trips, {**schema, **dict(trips.dtypes)}), schema, args.output, not args.no_header)
+
+
+@_command("stage-export", "source", "service", "output", "files", "rows-per-file", "no-header")
+def _stage_export(spark: SparkSession, args: Namespace) -> None:
+    """Stage exported months under the declared schema as even files."""
+    service = SERVICES[args.service]
+    trips = read_exported_months(spark, args.source, service.schema, not args.no_header)
+    stage_trips(trips, service, args.output, args.files, args.rows_per_file)
 
 
 @_command("register-csv", "landing", "lake", "database", "services", "years", "months")
@@ -199,6 +231,12 @@ def _append_months(spark: SparkSession, args: Namespace) -> None:
     warehouse_loads.append_lake_months(lake, table, args.service, args.years, args.months)
 
 
+@_command("append-files", "source", "service", "table")
+def _append_files(spark: SparkSession, args: Namespace) -> None:
+    """Append deliveries to a warehouse table, adding columns and widening types as they need."""
+    Table(spark, args.table).append_widening(_trips(spark, args))
+
+
 @_command("define-csv", "landing", "patterns", "service", "table")
 def _define_csv(spark: SparkSession, args: Namespace) -> None:
     """Define an external table over CSV files."""
@@ -220,6 +258,19 @@ def _materialize(spark: SparkSession, args: Namespace) -> None:
     Table(spark, args.table).replace(_trips(spark, args), layout)
 
 
+@_command("sql", "table", "text", "save-to")
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Answer SQL text in which TABLE_between(first, last) opens only those days of a partitioned table."""
+    Table(spark, args.table).define_range_function()
+    _deliver(spark.sql(args.text), args)
+
+
+@_command("compact", "table", "rows-per-file", "save-to")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a partitioned table."""
+    _deliver(compaction.compact(Table(spark, args.table), args.rows_per_file or compaction.ROWS_PER_FILE), args)
+
+
 @_command("merge-reissues", "source", "service", "table")
 def _merge_reissues(spark: SparkSession, args: Namespace) -> None:
     """Replace re-delivered months in a partitioned table."""
@@ -265,17 +316,39 @@ def _refresh_revenue(spark: SparkSession, args: Namespace) -> None:
 @_command("train-tips", "source", "service", "models", "model")
 def _train_tips(spark: SparkSession, args: Namespace) -> None:
     """Train the tip model, store it by name and show its metrics."""
-    trips, store = _training_trips(spark, args), ModelStore(spark, args.models)
+    store = ModelStore(spark, args.models)
+    with Workspace(spark) as workspace:
+        split = _training_split(spark, args, workspace)
+        tips.train_tip_model(split, store, args.model)
+        evaluate(split, store.load(args.model), workspace).show(vertical=True)
+
+
+@_command("evaluate-tips", "source", "service", "models", "model")
+def _evaluate_tips(spark: SparkSession, args: Namespace) -> None:
+    """Show a stored model's metrics on any labelled trips."""
     with Workspace(spark) as workspace:
-        tips.train_tip_model(tips.split_tips(trips, workspace), store, args.model)
-        evaluate(tips.labelled_features(trips), store.load(args.model), workspace).show(vertical=True)
+        rows = tips.labelled_features(_trips(spark, args))
+        evaluate_on_new_rows(rows, _stored_model(spark, args), workspace).show(vertical=True)
+
+
+@_command("describe-model", "models", "model")
+def _describe_model(spark: SparkSession, args: Namespace) -> None:
+    """Show the statistics of the features that a stored model was trained on."""
+    feature_statistics(spark, _stored_model(spark, args)).show()
+
+
+@_command("check-drift", "source", "service", "models", "model", "save-to")
+def _check_drift(spark: SparkSession, args: Namespace) -> None:
+    """Show how far each delivery departs from what a stored model was trained on."""
+    features = tips.tip_features(_trips(spark, args), "dataset")
+    _deliver(feature_drift(features, _stored_model(spark, args), "dataset"), args)
 
 
 @_command("tune-tips", "source", "service", "models", "model")
 def _tune_tips(spark: SparkSession, args: Namespace) -> None:
     """Try penalties for the tip model, store the best model by name and show the trials."""
     with Workspace(spark) as workspace:
-        split = tips.split_tips(_training_trips(spark, args), workspace)
+        split = _training_split(spark, args, workspace)
         trial_table(spark, tips.tune_tip_model(split, ModelStore(spark, args.models), args.model)).show()
 
 
@@ -325,7 +398,7 @@ def _watch_daily_counts(spark: SparkSession, args: Namespace) -> None:
 def _watch_hourly_counts(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of on-time trips per hour and pickup location current."""
     tables = Table(spark, args.table), Table(spark, args.set_aside)
-    finish(*trip_streams.keep_hourly_counts(*_arrivals(spark, args), *tables, _stream_run(args)))
+    finish(trip_streams.keep_hourly_counts(*_arrivals(spark, args), *tables, _stream_run(args)))
 
 
 @_command("watch-revenue", *_STREAM_OPTIONS)

@@ -1,39 +1,34 @@
-"""Measuring what a query has to read under different table layouts."""
+"""Measuring what a query reads under different table layouts."""
 
 from __future__ import annotations
 
-from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tripyard.functions.times import on_dates
-from tripyard.sources.warehouse import Table
 
+class ScanCost(NamedTuple):
+    """What Spark counted while it ran a query.
 
-def scan_cost(table: Table, time_column: str, first: date, last: date, condition: Column | None = None) -> DataFrame:
-    """One row on the files behind a query for the dates ``first`` to ``last`` and a further ``condition``.
-
-    ``files_opened``, ``bytes_in_files`` and ``rows_in_files`` are what is left after partition pruning.
-    ``rows_in_span`` adds up, per file, the stretch from its first to its last matching row: clustering shrinks it
-    towards ``rows_matched``, and the row groups outside it are the ones that Parquet's statistics let a reader skip.
+    ``files_opened`` and their whole size, ``bytes_in_files``, are what partition pruning left. ``rows_scanned`` came
+    out of the scan after Parquet's statistics had skipped row groups and pages, which is where clustering shows.
     """
-    matches = on_dates(time_column, first, last) & (F.lit(True) if condition is None else condition)
-    position = F.when(matches, F.col("_metadata.row_index"))
-    per_file = (
-        table.read_around(time_column, first, last)
-        .select("_metadata.file_path", "_metadata.file_size", position.alias("position"))
-        .groupBy("file_path", "file_size")
-        .agg(
-            F.count("*").alias("n_rows"),
-            (F.max("position") - F.min("position") + 1).alias("span"),
-            F.count("position").alias("matched"),
-        )
-    )
-    return per_file.agg(
-        F.count("*").alias("files_opened"),
-        F.sum("file_size").alias("bytes_in_files"),
-        F.sum("n_rows").alias("rows_in_files"),
-        F.sum("span").alias("rows_in_span"),
-        F.sum("matched").alias("rows_matched"),
-    ).na.fill(0)
+
+    files_opened: int
+    bytes_in_files: int
+    rows_scanned: int
+    result_rows: int
+
+
+def measure_scan(query: DataFrame) -> ScanCost:
+    """Run ``query``, which must not have run before, and read the metrics of its file scans."""
+    execution = query._jdf.queryExecution()
+    result_rows = execution.toRdd().count()
+    plan = execution.executedPlan()
+    leaves = (plan.inputPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).collectLeaves()
+    metrics = [leaves.apply(place).metrics() for place in range(leaves.size())]
+
+    def total(name: str) -> int:
+        return sum(scan.apply(name).value() for scan in metrics if scan.contains("numFiles"))
+
+    return ScanCost(total("numFiles"), total("filesSize"), total("numOutputRows"), result_rows)

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import logging
 import math
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.models.linear import NO_PENALTY, Formula, LinearModel, Penalty
-from tripyard.models.moments import gather_moments, profile_rows
-from tripyard.models.wide import fit_iteratively
+from tripyard.models.moments import gather_moments, profile_rows, summarise
 
 log = logging.getLogger(__name__)
 
-MAX_DIRECT_WIDTH = 2048
+MAX_WIDTH = 2048
 """The most weights that are solved from their covariance matrix, which then takes 32 MiB."""
 
 MAX_STEPS = 50_000
@@ -27,34 +27,30 @@ class LeastSquares:
     """A regression problem that has been read, and can be fitted under any number of penalties.
 
     ``rows`` must all have a label and be free of NaN. ``weight`` is how many times a row counts; a row of weight 0
-    only makes its categories known. Up to ``max_direct_width`` weights, Spark reduces the rows to their moments once
-    and every fit is exact. A wider model is fitted by MLlib, which reads the rows once per step.
+    only makes its categories known. Spark reduces the rows to their moments once, and every fit is exact. A model of
+    more than ``max_width`` weights is refused.
     """
 
     def __init__(
-        self, rows: DataFrame, formula: Formula, weight: Column | None = None, max_direct_width: int = MAX_DIRECT_WIDTH
+        self, rows: DataFrame, formula: Formula, weight: Column | None = None, max_width: int = MAX_WIDTH
     ) -> None:
-        self._rows, self._formula = rows, formula
-        self._weight = F.lit(1) if weight is None else weight
-        self._profile = profile_rows(rows, formula, self._weight)
+        weight = F.lit(1) if weight is None else weight
+        self._formula = formula
+        self._profile = profile_rows(rows, formula, weight)
         if not self._profile.n_rows:
             log.warning("there are no rows to train on, so every weight will be 0")
-        is_narrow = self._profile.width <= max_direct_width
-        self._moments = gather_moments(rows, formula, self._weight, self._profile) if is_narrow else None
+        self._moments = gather_moments(rows, formula, weight, self._profile, max_width)
 
     def fit(self, penalty: Penalty = NO_PENALTY) -> LinearModel:
-        """The model with the least penalised error."""
-        moments = self._moments
-        if moments is None:
-            return fit_iteratively(self._rows, self._formula, self._weight, self._profile, penalty)
+        """The model with the least penalised error, and the statistics of what it was trained on."""
+        formula, profile, moments = self._formula, self._profile, self._moments
         standardised, scales = self._solve(penalty)
         weights = np.divide(standardised, scales, out=np.zeros_like(scales), where=scales > 0)
-        return LinearModel.from_weights(self._formula, self._profile.means, moments.categories, weights, moments.means)
+        model = LinearModel.from_weights(formula, profile.means, moments.categories, weights, moments.means)
+        return replace(model, training=summarise(formula, profile, moments))
 
     def standardised_slopes(self, penalty: Penalty) -> dict[str, float]:
         """Each numeric feature's weight per standard deviation: the scale on which a penalty acts."""
-        if self._moments is None:
-            raise ValueError("standardised slopes need a model that is narrow enough to be solved directly")
         return dict(zip(self._formula.numeric, self._solve(penalty)[0].tolist()))
 
     def _solve(self, penalty: Penalty) -> tuple[np.ndarray, np.ndarray]:
@@ -94,5 +90,4 @@ def minimise(curvature: np.ndarray, target: np.ndarray, l1: float) -> np.ndarray
             pace = 1.0
         next_pace = (1 + math.sqrt(1 + 4 * pace**2)) / 2
         ahead, weights, pace = shrunk + (pace - 1) / next_pace * (shrunk - weights), shrunk, next_pace
-    log.warning("the weights had not settled after %d steps", MAX_STEPS)
-    return weights
+    raise ArithmeticError(f"the weights had not settled after {MAX_STEPS} steps")

@@ -41,6 +41,25 @@ class Penalty:
 NO_PENALTY = Penalty()
 
 
+@dataclass(frozen=True)
+class NumberSummary:
+    """A numeric feature's known training values, before any filling. What is undefined is ``None``."""
+
+    low: float | None
+    high: float | None
+    mean: float | None
+    stddev: float | None
+    null_count: int
+
+
+@dataclass(frozen=True)
+class TrainingSummary:
+    """What a model was trained on: its numbers, and the rows of each category that occurred."""
+
+    numbers: Mapping[str, NumberSummary]
+    category_rows: Mapping[str, Mapping[str | None, int]]
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """A prediction is ``baseline``, plus ``slope * (value - mean)`` per number, plus the effect of each category.
@@ -54,6 +73,7 @@ class LinearModel:
     slopes: Mapping[str, float]
     means: Mapping[str, float | None]
     effects: Mapping[str, Mapping[str | None, float]]
+    training: TrainingSummary | None = None
 
     @classmethod
     def from_weights(

@@ -5,34 +5,55 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.models.drift import has_seen_categories
 from tripyard.models.linear import Formula, LinearModel
 from tripyard.models.scoring import predict
-from tripyard.operators.conform import conform, union_all
+from tripyard.operators.conform import union_all
 from tripyard.operators.medians import exact_medians
+from tripyard.session import side_by_side
 from tripyard.workspace import Workspace
 
-_FEATURE_SUMMARY = {
-    "feature": "string",
+_STATISTICS = {
     "min_value": "double",
     "max_value": "double",
     "mean": "double",
     "median": "double",
     "stddev": "double",
     "category_count": "bigint",
-    "null_count": "bigint",
 }
 
 
-def describe_features(rows: DataFrame, formula: Formula) -> DataFrame:
-    """One row per feature: the range, centre and spread of a number, or the count of categories, and the nulls."""
-    medians = exact_medians(rows, formula.numeric)
-    numbers = [_number_summary(name, medians[name]) for name in formula.numeric]
-    summaries = [rows.agg(F.array(*numbers).alias("all")).select(F.inline("all"))] if numbers else []
-    # Several distinct counts in one aggregation would multiply the rows, so each reads just its own column.
-    summaries += [
-        rows.agg(*_name_and_nulls(name), F.count_distinct(name).alias("category_count")) for name in formula.categorical
+def describe_features(rows: DataFrame, formula: Formula, workspace: Workspace) -> DataFrame:
+    """One row per feature: the range, centre and spread of a number, or the count of categories, and the nulls.
+
+    The rows are read once, to count every feature's values. All else comes from those counts, kept in ``workspace``.
+    """
+    names, n = formula.features, F.col("_copies")
+    feature = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names))
+    grouped = rows.groupingSets([[name] for name in names], *names)
+    counts = workspace.materialize(grouped.agg(feature.alias("_feature"), F.count("*").alias("_copies")))
+    medians = exact_medians(counts, formula.numeric, "_copies")
+    known = {name: F.sum(F.when(F.isnotnull(name), n)) for name in formula.numeric}
+    means = counts.agg(F.array(*(F.sum(n * F.col(name).cast("double")) / known[name] for name in known))).first()[0]
+
+    def summary(name: str, **statistics: Column) -> Column:
+        nulls = F.coalesce(F.sum(F.when((F.col("_feature") == name) & F.isnull(name), n)), F.lit(0))
+        values = (statistics.get(field, F.lit(None)).cast(kind).alias(field) for field, kind in _STATISTICS.items())
+        return F.struct(F.lit(name).alias("feature"), *values, nulls.alias("null_count"))
+
+    summaries = [
+        summary(
+            name,
+            min_value=F.min(name),
+            max_value=F.max(name),
+            mean=F.lit(mean),
+            median=F.lit(medians[name]),
+            stddev=F.sqrt(F.try_divide(F.sum(n * (F.col(name) - mean) ** 2), known[name] - 1)),
+        )
+        for name, mean in zip(formula.numeric, means)
     ]
-    return union_all(conform(summary, _FEATURE_SUMMARY) for summary in summaries)
+    summaries += [summary(name, category_count=F.count(name)) for name in formula.categorical]
+    return counts.agg(F.array(*summaries).alias("features")).select(F.inline("features"))
 
 
 def evaluate(rows: DataFrame, model: LinearModel, workspace: Workspace) -> DataFrame:
@@ -41,19 +62,19 @@ def evaluate(rows: DataFrame, model: LinearModel, workspace: Workspace) -> DataF
     Labels and predictions are stored in ``workspace``, because the exact median reads them several times.
     """
     formula = model.formula
-    scored = workspace.materialize(predict(rows, model).select(formula.label, formula.prediction))
-    label, prediction = F.col(formula.label), F.col(formula.prediction)
-    error = label - prediction
-    median = exact_medians(scored.select(F.abs(error).alias("miss")), ["miss"])["miss"]
-    return scored.agg(
-        F.count("*").alias("n_rows"),
-        F.avg(F.abs(error)).alias("mean_absolute_error"),
-        F.avg(error**2).alias("mean_squared_error"),
-        F.avg((_log_size(label) - _log_size(prediction)) ** 2).alias("mean_squared_log_error"),
-        F.lit(median).cast("double").alias("median_absolute_error"),
-        (1 - F.try_divide(F.avg(error**2), F.var_pop(label))).alias("r2_score"),
-        (1 - F.try_divide(F.avg(error**2) - F.avg(error) ** 2, F.var_pop(label))).alias("explained_variance"),
-    )
+    return _metrics(workspace.materialize(predict(rows, model).select(formula.label, formula.prediction)), formula)
+
+
+def evaluate_on_new_rows(rows: DataFrame, model: LinearModel, workspace: Workspace) -> DataFrame:
+    """``evaluate`` for the ``scope`` of ``all`` rows, and of those whose categories were all ``seen`` in training."""
+    formula, is_seen = model.formula, has_seen_categories(model).alias("is_seen")
+    scored = workspace.materialize(predict(rows, model).select(formula.label, formula.prediction, is_seen))
+    scopes = {"all": scored, "seen": scored.where("is_seen")}
+
+    def of_scope(scope: str) -> DataFrame:
+        return _metrics(scopes[scope], formula).select(F.lit(scope).alias("scope"), "*")
+
+    return union_all(side_by_side(rows.sparkSession, of_scope, scopes))
 
 
 def error_by(rows: DataFrame, model: LinearModel, group: str) -> DataFrame:
@@ -71,19 +92,18 @@ def error_by(rows: DataFrame, model: LinearModel, group: str) -> DataFrame:
     )
 
 
-def _name_and_nulls(name: str) -> tuple[Column, Column]:
-    return F.lit(name).alias("feature"), F.count_if(F.isnull(name)).alias("null_count")
-
-
-def _number_summary(name: str, median: float | None) -> Column:
-    value = F.col(name).cast("double")
-    return F.struct(
-        *_name_and_nulls(name),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        F.avg(value).alias("mean"),
-        F.lit(median).cast("double").alias("median"),
-        F.stddev_samp(value).alias("stddev"),
+def _metrics(scored: DataFrame, formula: Formula) -> DataFrame:
+    label, prediction = F.col(formula.label), F.col(formula.prediction)
+    error = label - prediction
+    median = exact_medians(scored.select(F.abs(error).alias("miss")), ["miss"])["miss"]
+    return scored.agg(
+        F.count("*").alias("n_rows"),
+        F.avg(F.abs(error)).alias("mean_absolute_error"),
+        F.avg(error**2).alias("mean_squared_error"),
+        F.avg((_log_size(label) - _log_size(prediction)) ** 2).alias("mean_squared_log_error"),
+        F.lit(median).cast("double").alias("median_absolute_error"),
+        (1 - F.try_divide(F.avg(error**2), F.var_pop(label))).alias("r2_score"),
+        (1 - F.try_divide(F.avg(error**2) - F.avg(error) ** 2, F.var_pop(label))).alias("explained_variance"),
     )
 
 

@@ -8,6 +8,7 @@ of penalties can then be tried without reading the rows again.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -17,16 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.models.linear import Formula
+from tripyard.models.linear import Formula, NumberSummary, TrainingSummary
 
 
 @dataclass(frozen=True)
 class Profile:
-    """The training rows' total weight, the mean of the label and of each number, and about how many weights to fit."""
+    """The training rows' total weight; and of the label and each number the mean, the range and the known values."""
 
     n_rows: float
     means: Mapping[str, float | None]
-    width: int
+    ranges: Mapping[str, tuple[float | None, float | None]]
+    n_known: Mapping[str, float]
 
 
 @dataclass(frozen=True)
@@ -40,13 +42,15 @@ class Moments:
 
 def profile_rows(rows: DataFrame, formula: Formula, weight: Column) -> Profile:
     """The first pass."""
-    measured = (*formula.numeric, formula.label)
-    found = rows.agg(
-        F.sum(weight),
-        sum((F.approx_count_distinct(name) + 1 for name in formula.categorical), F.lit(len(formula.numeric))),
-        *(_mean(F.when(weight > 0, F.col(name).cast("double")), weight) for name in measured),
-    ).first()
-    return Profile(found[0] or 0, dict(zip(measured, found[2:])), found[1])
+    values = {name: F.when(weight > 0, F.col(name).cast("double")) for name in (*formula.numeric, formula.label)}
+    n_rows, *found = rows.agg(F.sum(weight), *(_outline(value, weight) for value in values.values())).first()
+    outlines = dict(zip(values, found))
+    return Profile(
+        n_rows or 0,
+        {name: outline.mean for name, outline in outlines.items()},
+        {name: (outline.low, outline.high) for name, outline in outlines.items()},
+        {name: outline.n_known or 0 for name, outline in outlines.items()},
+    )
 
 
 def centred(name: str, mean: float | None) -> Column:
@@ -54,9 +58,9 @@ def centred(name: str, mean: float | None) -> Column:
     return F.coalesce(F.col(name).cast("double") - F.lit(mean), F.lit(0.0))
 
 
-def gather_moments(rows: DataFrame, formula: Formula, weight: Column, profile: Profile) -> Moments:
-    """The second pass. It collects at most one row per pair of weights, so check ``profile.width`` first."""
-    margins = _margins(rows, formula, weight, profile)
+def gather_moments(rows: DataFrame, formula: Formula, weight: Column, profile: Profile, max_width: int) -> Moments:
+    """The second pass. It collects at most one row per pair of weights, and refuses more than ``max_width`` weights."""
+    margins = _margins(rows, formula, weight, profile, max_width)
     size = len(formula.numeric) + 1
     categories = {name: margins[(name,)][name].combine_chunks() for name in formula.categorical}
     *starts, width = itertools.accumulate(map(len, categories.values()), initial=size)
@@ -83,13 +87,31 @@ def gather_moments(rows: DataFrame, formula: Formula, weight: Column, profile: P
     return Moments({name: values.to_pylist() for name, values in categories.items()}, means, covariance)
 
 
-def _mean(value: Column, weight: Column) -> Column:
+def summarise(formula: Formula, profile: Profile, moments: Moments) -> TrainingSummary:
+    """The features' statistics, which both passes have gathered along the way."""
+    numbers = {}
+    for place, name in enumerate(formula.numeric):
+        known, squares = profile.n_known[name], max(0.0, moments.covariance[place, place]) * profile.n_rows
+        stddev = math.sqrt(squares / (known - 1)) if known > 1 else None
+        numbers[name] = NumberSummary(*profile.ranges[name], profile.means[name], stddev, round(profile.n_rows - known))
+    counts = (round(share * profile.n_rows) for share in moments.means[len(formula.numeric) + 1 :])
+    category_rows = {
+        name: {value: n_rows for value, n_rows in zip(values, counts) if n_rows}
+        for name, values in moments.categories.items()
+    }
+    return TrainingSummary(numbers, category_rows)
+
+
+def _outline(value: Column, weight: Column) -> Column:
     """A constant's mean is taken as it is, so that it centres to exactly 0 and not to arithmetic noise."""
-    weighted = F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
-    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(weighted)
+    low, high, n_known = F.min(value), F.max(value), F.sum(F.when(value.isNotNull(), weight))
+    mean = F.when(low == high, low).otherwise(F.try_divide(F.sum(value * weight), n_known))
+    return F.struct(mean.alias("mean"), low.alias("low"), high.alias("high"), n_known.alias("n_known"))
 
 
-def _margins(rows: DataFrame, formula: Formula, weight: Column, profile: Profile) -> dict[tuple[str, ...], pa.Table]:
+def _margins(
+    rows: DataFrame, formula: Formula, weight: Column, profile: Profile, max_width: int
+) -> dict[tuple[str, ...], pa.Table]:
     """Weighted totals by no, one and two categorical features: the count ``n``, and as far as needed the ``sums``
     and pairwise ``products`` of the centred numbers and label.
 
@@ -118,7 +140,11 @@ def _margins(rows: DataFrame, formula: Formula, weight: Column, profile: Profile
         F.when(depth <= 1, F.array(*map(F.sum, values))).alias("sums"),
         F.when(depth == 0, F.array(*map(F.sum, products))).alias("products"),
     )
-    table = totals.toArrow().sort_by([(key, "ascending") for key in ("grouping_id", *keys)])
+    most_rows = 1 + max_width + math.comb(max_width, 2)
+    table = totals.limit(most_rows + 1).toArrow().sort_by([(key, "ascending") for key in ("grouping_id", *keys)])
+    n_categories = table["products"].null_count - table["sums"].null_count
+    if len(table) > most_rows or len(formula.numeric) + n_categories > max_width:
+        raise ValueError(f"the model has more than {max_width} weights; fit it with wide.fit_iteratively")
     return {grouping: table.filter(pc.field("grouping_id") == _grouping_id(keys, grouping)) for grouping in groupings}
 
 

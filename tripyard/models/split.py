@@ -1,34 +1,34 @@
-"""A repeatable training and evaluation split for rows without a key."""
+"""Repeatable training and evaluation splits for rows without a key."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.operators.spread import repeat_rows
 
 EVAL_SHARE = 0.2
 _DRAWS = 1 << 32
+_GOLDEN_RATIO = (5**0.5 - 1) / 2
 
 
-def count_split(rows: DataFrame, eval_share: float = EVAL_SHARE) -> DataFrame:
-    """Each distinct row with a ``split``, ``train`` or ``eval``, and the number of its ``copies`` on that side.
+def mark_training(scan: DataFrame, eval_share: float = EVAL_SHARE) -> DataFrame:
+    """Add ``in_training`` to the rows of a Parquet scan, by their places in their files and without a shuffle.
 
-    ``randomSplit`` depends on how rows lie in files, and a plain hash would send all copies of a much-repeated row
-    to one side. Here copies are shared out in proportion, and a hash of the row only decides about the last one.
+    Steps of the golden ratio share out any run of rows evenly, copies included. The same files always split alike.
     """
-    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) / _DRAWS
-    held_out = F.floor(F.col("count") * eval_share + draw)
-    sides = F.stack(F.lit(2), F.lit("train"), F.col("count") - held_out, F.lit("eval"), held_out)
-    shared = rows.groupBy(*rows.columns).count().select(*rows.columns, sides.alias("split", "copies"))
-    return shared.where(F.col("copies") > 0)
+    draw = (F.col("_metadata.row_index") + F.col("_metadata.file_size")) * _GOLDEN_RATIO % 1
+    return scan.withColumn("in_training", draw >= eval_share)
 
 
 def split_rows(rows: DataFrame, eval_share: float = EVAL_SHARE) -> DataFrame:
-    """Every row, copies included, with its ``split``."""
-    return repeat_rows(count_split(rows, eval_share), "copies")
-
+    """Every row with a ``split``, ``train`` or ``eval``, that depends on neither the order of rows nor their files.
 
-def copies_in(split: str) -> Column:
-    """The weight of a ``count_split`` row on one side: its copies, or 0 if it lies on the other."""
-    return F.when(F.col("split") == split, F.col("copies")).otherwise(0)
+    A plain hash would send all copies of a much-repeated row to one side. Here copies are counted, which takes a
+    shuffle, and shared out in proportion; a hash of the row only decides about the last one.
+    """
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) / _DRAWS
+    held_out = F.floor(F.col("count") * eval_share + draw)
+    sides = F.stack(F.lit(2), F.lit("train"), F.col("count") - held_out, F.lit("eval"), held_out)
+    shared = rows.groupBy(*rows.columns).count().select(*rows.columns, sides.alias("split", "copies"))
+    return repeat_rows(shared.where(F.col("copies") > 0), "copies")

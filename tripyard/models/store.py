@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tripyard.models.linear import Formula, LinearModel
+from tripyard.models.linear import Formula, LinearModel, NumberSummary, TrainingSummary
 from tripyard.session import local_rows
 from tripyard.sources.storage import Storage
 
-_SCHEMA = "position bigint, role string, name string, category string, weight double, mean double"
+# For a category, n_rows counts its training rows; for a number, those in which it was null.
+_SCHEMA = (
+    "position bigint, role string, name string, category string, weight double, mean double, "
+    "n_rows bigint, low double, high double, stddev double"
+)
 
 
 class ModelStore:
@@ -24,10 +28,18 @@ class ModelStore:
 
     def save(self, name: str, model: LinearModel) -> None:
         """Make ``model`` the one that ``name`` stands for."""
+        summary = model.training
         terms = [("label", model.formula.label, None, None, model.baseline)]
-        terms += [("numeric", feature, None, slope, model.means[feature]) for feature, slope in model.slopes.items()]
+        for feature, slope in model.slopes.items():
+            seen = summary and summary.numbers[feature]
+            details = (seen.null_count, seen.low, seen.high, seen.stddev) if seen else ()
+            terms.append(("numeric", feature, None, slope, model.means[feature], *details))
         for feature, effects in model.effects.items():
-            terms += [("categorical", feature, category, effect, None) for category, effect in effects.items()]
+            for category, effect in effects.items():
+                n_rows = summary and summary.category_rows[feature].get(category, 0)
+                terms.append(("categorical", feature, category, effect, None, n_rows))
+            if not effects:
+                terms.append(("unseen", feature))
         rows = local_rows(self._spark, ((position, *term) for position, term in enumerate(terms)), _SCHEMA)
         rows.coalesce(1).write.parquet(self._folder(name, max(self._versions(name), default=0) + 1))
 
@@ -37,13 +49,20 @@ class ModelStore:
         if not complete:
             raise FileNotFoundError(f"no model {name!r} in {self._root}")
         label, *terms = sorted(self._spark.read.schema(_SCHEMA).parquet(self._folder(name, max(complete))).collect())
-        slopes, means, effects = {}, {}, {}
+        slopes, numbers, effects, category_rows = {}, {}, {}, {}
         for term in terms:
             if term.role == "numeric":
-                slopes[term.name], means[term.name] = term.weight, term.mean
-            else:
-                effects.setdefault(term.name, {})[term.category] = term.weight
-        return LinearModel(Formula(label.name, tuple(slopes), tuple(effects)), label.mean, slopes, means, effects)
+                slopes[term.name] = term.weight
+                numbers[term.name] = NumberSummary(term.low, term.high, term.mean, term.stddev, term.n_rows)
+                continue
+            own_effects, own_rows = effects.setdefault(term.name, {}), category_rows.setdefault(term.name, {})
+            if term.role == "categorical":
+                own_effects[term.category] = term.weight
+            if term.n_rows:
+                own_rows[term.category] = term.n_rows
+        summary = TrainingSummary(numbers, category_rows) if any(term.n_rows is not None for term in terms) else None
+        formula, means = Formula(label.name, tuple(slopes), tuple(effects)), {n: s.mean for n, s in numbers.items()}
+        return LinearModel(formula, label.mean, slopes, means, effects, summary)
 
     def _versions(self, name: str) -> list[int]:
         return [int(path.rpartition("=")[2]) for path in self._storage.glob(self._folder(name, "*"))]

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tripyard.models.fitting import LeastSquares
 from tripyard.models.linear import Formula, LinearModel
-from tripyard.models.split import copies_in, count_split
+from tripyard.models.split import mark_training
 from tripyard.models.store import ModelStore
 from tripyard.models.tuning import Trial, best_trial, run_trials, spread_penalties
 from tripyard.operators.cleaning import passes_fare_rule
 from tripyard.operators.conform import retype
 from tripyard.services import Schema
-from tripyard.workspace import Workspace
 
 TIP_FORMULA = Formula(
     label="tip_amount",
@@ -56,9 +55,9 @@ def labelled_features(trips: DataFrame, *keep: str) -> DataFrame:
     return fared_features(trips, *keep).where(F.col(TIP_FORMULA.label).isNotNull())
 
 
-def split_tips(trips: DataFrame, workspace: Workspace) -> DataFrame:
-    """The ``count_split`` of the labelled rows, stored because training reads it more than once."""
-    return workspace.materialize(count_split(labelled_features(trips)))
+def split_tips(trips: DataFrame) -> DataFrame:
+    """The labelled rows of a Parquet scan of trips or of the feature table, marked ``in_training`` or not."""
+    return mark_training(labelled_features(trips))
 
 
 def fit_on_all_trips(trips: DataFrame) -> LinearModel:
@@ -68,7 +67,7 @@ def fit_on_all_trips(trips: DataFrame) -> LinearModel:
 
 def train_tip_model(split: DataFrame, store: ModelStore, name: str) -> None:
     """Fit the model on the training side of ``split_tips`` and store it as ``name``."""
-    store.save(name, LeastSquares(split, TIP_FORMULA, copies_in("train")).fit())
+    store.save(name, LeastSquares(split, TIP_FORMULA, F.col("in_training").cast("int")).fit())
 
 
 def tune_tip_model(split: DataFrame, store: ModelStore, name: str) -> list[Trial]:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tripyard.models.fitting import LeastSquares
 from tripyard.models.linear import Formula, LinearModel, Penalty
 from tripyard.models.scoring import predict_all
-from tripyard.models.split import copies_in
 from tripyard.session import local_rows, side_by_side
 
 
@@ -35,21 +34,17 @@ def spread_penalties(trials: int, l1_range: tuple[float, float], l2_candidates:
 
 
 def run_trials(split: DataFrame, formula: Formula, penalties: Sequence[Penalty], max_parallel: int = 2) -> list[Trial]:
-    """Fit each penalty on the training side of a ``count_split``, ``max_parallel`` at a time, and score the other side.
+    """Fit each penalty on the rows ``in_training``, ``max_parallel`` at a time, and score it on the others.
 
     The trials share the passes over the training rows and one pass over the held-out rows.
     """
-    problem = LeastSquares(split, formula, copies_in("train"))
+    problem = LeastSquares(split, formula, F.col("in_training").cast("int"))
     models = side_by_side(split.sparkSession, problem.fit, penalties, max_parallel)
 
     names = [f"trial_{place}" for place in range(len(models))]
-    scored = predict_all(split.where(F.col("split") == "eval"), models, names)
-    baseline_mse, *errors = scored.agg(
-        *(
-            F.sum(F.col("copies") * (F.col(formula.label) - prediction) ** 2) / F.sum("copies")
-            for prediction in (F.lit(models[0].baseline), *map(F.col, names))
-        )
-    ).first()
+    scored = predict_all(split.where(~F.col("in_training")), models, names)
+    predictions = F.lit(models[0].baseline), *map(F.col, names)
+    baseline_mse, *errors = scored.agg(*(F.avg((F.col(formula.label) - guess) ** 2) for guess in predictions)).first()
     results = enumerate(zip(penalties, models, errors), start=1)
     return [Trial(trial_id, penalty, model, error, baseline_mse) for trial_id, (penalty, model, error) in results]
 

@@ -1,4 +1,4 @@
-"""Fitting with MLlib, for models with too many categories to hold their covariance matrix."""
+"""Fitting with MLlib, which a caller can choose when there are too many categories for a covariance matrix."""
 
 from __future__ import annotations
 
@@ -9,20 +9,31 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.models.linear import Formula, LinearModel, Penalty
-from tripyard.models.moments import Profile, centred
+from tripyard.models.linear import NO_PENALTY, Formula, LinearModel, Penalty
+from tripyard.models.moments import centred, profile_rows
 
-MAX_ITERATIONS = 300
+MAX_ITERATIONS = 1_000
+MAX_CATEGORIES = 1_000_000
 
 # MLlib's encoders take neither null nor empty text, so categories get a mark in front and null is a word without one.
 _MARK, _NULL = "=", "null"
 
 
 def fit_iteratively(
-    rows: DataFrame, formula: Formula, weight: Column, profile: Profile, penalty: Penalty
+    rows: DataFrame,
+    formula: Formula,
+    penalty: Penalty = NO_PENALTY,
+    weight: Column | None = None,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> LinearModel:
-    """The model of ``LeastSquares.fit``, found by L-BFGS over sparse vectors."""
-    names = formula.categorical
+    """The model of ``LeastSquares.fit``, without feature statistics, found by L-BFGS over sparse vectors.
+
+    Each iteration reads the rows. It is an error if the fit has not converged after ``max_iterations``.
+    """
+    names, weight = formula.categorical, F.lit(1) if weight is None else weight
+    if sum(rows.select(name).distinct().count() for name in names) > MAX_CATEGORIES:
+        raise ValueError(f"a model can hold {MAX_CATEGORIES} categories at most")
+    profile = profile_rows(rows, formula, weight)
     prepared = rows.select(
         *(centred(name, mean).alias(name) for name, mean in profile.means.items()),
         *(F.coalesce(F.concat(F.lit(_MARK), name), F.lit(_NULL)).alias(name) for name in names),
@@ -50,10 +61,13 @@ def fit_iteratively(
         solver="l-bfgs",
         regParam=lasso + ridge,
         elasticNetParam=lasso / (lasso + ridge) if lasso else 0.0,
-        maxIter=MAX_ITERATIONS,
+        maxIter=max_iterations,
         tol=1e-12,
     )
-    weights = regression.fit(design).coefficients.toArray()
+    fitted = regression.fit(design)
+    if fitted.summary.totalIterations >= max_iterations:
+        raise ArithmeticError(f"the weights had not settled after {max_iterations} iterations")
+    weights = fitted.coefficients.toArray()
     categories = {
         name: [None if value == _NULL else value.removeprefix(_MARK) for value in marked]
         for name, marked in zip(names, encoder.stages[0].labelsArray)

@@ -24,24 +24,24 @@ class _Range:
     ranks: tuple[int, int]
 
 
-def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+def exact_medians(rows: DataFrame, columns: Sequence[str], copies: str | None = None) -> dict[str, float | None]:
     """The median of each column's known values: the mean of the middle two for an even count, ``None`` for none.
 
     Each pass builds a histogram, finds the bucket with the middle rows and zooms in on it. Only histograms are
     shuffled or collected, and ties cost nothing. Two passes usually settle a million rows and four a trillion, so
-    ``rows`` should be cheap to read again.
+    ``rows`` should be cheap to read again. The column ``copies`` may say how many rows each one stands for.
     """
     medians: dict[str, float | None] = dict.fromkeys(columns)
     searching: dict[str, _Range | None] = dict.fromkeys(columns)
     while searching:
-        histograms = _histograms(rows, searching)
+        histograms = _histograms(rows, searching, F.col(copies) if copies else F.lit(1))
         findings = {column: _zoom(buckets, searching[column]) for column, buckets in histograms.items()}
         searching = {column: found for column, found in findings.items() if isinstance(found, _Range)}
         medians.update({column: found for column, found in findings.items() if column not in searching})
     return medians
 
 
-def _histograms(rows: DataFrame, ranges: dict[str, _Range | None]) -> dict[str, list[Row]]:
+def _histograms(rows: DataFrame, ranges: dict[str, _Range | None], copies: Column) -> dict[str, list[Row]]:
     """For each column with values in its range: the non-empty buckets in order, with size, least and greatest value."""
     cells = []
     for column, within in ranges.items():
@@ -49,10 +49,10 @@ def _histograms(rows: DataFrame, ranges: dict[str, _Range | None]) -> dict[str,
         bucket = _bucket(value, within)
         cells.append(F.struct(F.lit(column).alias("column"), bucket.alias("bucket"), value.alias("value")))
     buckets = (
-        rows.select(F.inline(F.array(*cells)))
+        rows.select(F.inline(F.array(*cells)), copies.alias("copies"))
         .where(F.col("bucket").isNotNull())
         .groupBy("column", "bucket")
-        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(F.sum("copies").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
     )
     return {column: list(group) for column, group in itertools.groupby(sorted(buckets.collect()), lambda row: row[0])}
 

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripyard.jobs.tip_pipeline import partition_csv_files
 from tripyard.operators.lookup import Lookup
 from tripyard.operators.trips import combine_services
 from tripyard.operators.zones import zone_names
+from tripyard.services import YELLOW
 from tripyard.sources.landing import restore_csv_files
 from tripyard.sources.tables import load_lines, load_table, load_trips
+from tripyard.sources.warehouse import Table
 from tripyard.workspace import Workspace
 
+TWO_YELLOW_YEARS = ("yellow_tripdata_2019-*", "yellow_tripdata_2020-*")
+
 
 def load_zones(spark: SparkSession, data_dir: str) -> Lookup:
     """The lookup from location id to zone name."""
@@ -27,3 +32,9 @@ def restore_landing(spark: SparkSession, data_dir: str, workspace: Workspace, *p
     landing = workspace.path("landing")
     restore_csv_files(load_lines(spark, data_dir, *prefixes), landing)
     return landing
+
+
+def partition_yellow_csv(spark: SparkSession, data_dir: str, workspace: Workspace) -> Table:
+    """The yellow CSV files of 2019 and 2020 as a table by pickup day, built from an external table over them."""
+    landing = restore_landing(spark, data_dir, workspace, "yellow_tripdata_")
+    return partition_csv_files(landing, TWO_YELLOW_YEARS, YELLOW, workspace.table("yellow_tripdata"))

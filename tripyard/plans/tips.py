@@ -5,19 +5,20 @@ from __future__ import annotations
 import itertools
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tripyard.jobs.tip_pipeline import model_from_table
 from tripyard.models import tips
+from tripyard.models.drift import feature_drift
 from tripyard.models.fitting import LeastSquares
 from tripyard.models.linear import Formula, LinearModel, Penalty
-from tripyard.models.metrics import describe_features, error_by, evaluate
+from tripyard.models.metrics import describe_features, error_by, evaluate, evaluate_on_new_rows
 from tripyard.models.scoring import explain, predict
 from tripyard.models.split import split_rows
 from tripyard.models.store import ModelStore
 from tripyard.models.tips import TIP_FORMULA
 from tripyard.models.tuning import trial_table
-from tripyard.operators.spread import repeat_rows
 from tripyard.plans import sql_parts as sql
+from tripyard.plans.inputs import partition_yellow_csv
 from tripyard.session import local_rows
 from tripyard.sources.tables import load_table
 from tripyard.workspace import Workspace
@@ -46,7 +47,8 @@ def tip_data_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_model_feature_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range, centre, spread, categories and nulls of each feature over the labelled rows."""
-    return describe_features(tips.labelled_features(load_table(spark, data_dir, "yellow_trips")), TIP_FORMULA)
+    rows = tips.labelled_features(load_table(spark, data_dir, "yellow_trips"))
+    return describe_features(rows, TIP_FORMULA, Workspace(spark))
 
 
 _FEATURE_ROWS = [
@@ -82,20 +84,19 @@ def tip_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def tip_model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled row with the stored model's prediction, and whether the row helped to train it."""
     split, model = _train_and_load(spark, data_dir, Workspace(spark))
-    return predict(_with_in_training(split), model)
+    return predict(split, model)
 
 
 def tip_model_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     """``tip_model_predict`` with the three features that move each prediction most."""
     split, model = _train_and_load(spark, data_dir, Workspace(spark))
-    return explain(_with_in_training(split), model, top=3)
+    return explain(split, model, top=3)
 
 
 def tip_model_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five penalty settings with their held-out errors. The best one's model is stored."""
-    workspace = Workspace(spark)
-    split = tips.split_tips(load_table(spark, data_dir, "yellow_trips"), workspace)
-    store = ModelStore(spark, workspace.path("models"))
+    split = tips.split_tips(load_table(spark, data_dir, "yellow_trips"))
+    store = ModelStore(spark, Workspace(spark).path("models"))
     return trial_table(spark, tips.tune_tip_model(split, store, "tuned_tip_model"))
 
 
@@ -118,12 +119,66 @@ def tip_model_monthly_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.toDF("dataset", "n_trips", "mean_tip", "mean_predicted_tip", "rmse")
 
 
+def csv_to_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two years of yellow CSV carried through external, day-partitioned and feature tables to a model's predictions."""
+    workspace = Workspace(spark)
+    trips = partition_yellow_csv(spark, data_dir, workspace)
+    return model_from_table(trips, ModelStore(spark, workspace.path("models")), MODEL_NAME)
+
+
+def stored_model_evaluate_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored yellow model does on green trips: on all, and on those whose categories it has seen."""
+    workspace = Workspace(spark)
+    model = _stored_from_feature_table(spark, data_dir, workspace)
+    return evaluate_on_new_rows(tips.labelled_features(load_table(spark, data_dir, "green_trips")), model, workspace)
+
+
+def stored_model_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each green delivery's features depart from those that the stored yellow model was trained on."""
+    model = _stored_from_feature_table(spark, data_dir, Workspace(spark))
+    return feature_drift(tips.tip_features(load_table(spark, data_dir, "green_trips"), "dataset"), model, "dataset")
+
+
+_DRIFT_ROWS = [
+    f"""
+    SELECT dataset, '{name}' AS feature, count(*) AS n_rows, count(*) - count({name}) AS null_count,
+           avg({name}) AS mean, count({name}) - count(*) FILTER ({name} BETWEEN train_min AND train_max) AS n_outside,
+           train_min, train_max, train_mean, train_stddev, NULL::BIGINT AS train_categories
+    FROM checked, (
+        SELECT min({name})::DOUBLE AS train_min, max({name})::DOUBLE AS train_max, avg({name}) AS train_mean,
+               stddev_samp({name}) AS train_stddev
+        FROM labelled
+    ) GROUP BY ALL
+    """
+    for name in TIP_FORMULA.numeric
+] + [
+    f"""
+    SELECT dataset, '{name}', count(*), count(*) - count({name}), NULL,
+           count({name}) - count(*) FILTER ({name}::VARCHAR IN (SELECT {name} FROM labelled)),
+           NULL, NULL, NULL, NULL, (SELECT count(DISTINCT {name}) FROM labelled)
+    FROM checked GROUP BY dataset
+    """
+    for name in TIP_FORMULA.categorical
+]
+STORED_MODEL_FEATURE_DRIFT_SQL = f"""
+    WITH labelled AS (FROM ({TIP_FEATURE_TABLE_SQL}) WHERE tip_amount IS NOT NULL), checked AS (
+        SELECT * REPLACE ({sql.whole("passenger_count", "bigint")} AS passenger_count,
+                          {sql.whole("payment_type", "bigint")} AS payment_type)
+        FROM {sql.GREEN_ROWS}
+    ) {" UNION ALL ".join(_DRIFT_ROWS)}
+"""
+
+
+def _stored_from_feature_table(spark: SparkSession, data_dir: str, workspace: Workspace) -> LinearModel:
+    """The model of all labelled rows of the stored yellow feature table, as it is loaded by name."""
+    features = workspace.table("tip_features").replace(tips.fared_features(load_table(spark, data_dir, "yellow_trips")))
+    store = ModelStore(spark, workspace.path("models"))
+    store.save(MODEL_NAME, tips.fit_on_all_trips(features.read()))
+    return store.load(MODEL_NAME)
+
+
 def _train_and_load(spark: SparkSession, data_dir: str, workspace: Workspace) -> tuple[DataFrame, LinearModel]:
     store = ModelStore(spark, workspace.path("models"))
-    split = tips.split_tips(load_table(spark, data_dir, "yellow_trips"), workspace)
+    split = tips.split_tips(load_table(spark, data_dir, "yellow_trips"))
     tips.train_tip_model(split, store, MODEL_NAME)
     return split, store.load(MODEL_NAME)
-
-
-def _with_in_training(split: DataFrame) -> DataFrame:
-    return repeat_rows(split, "copies").withColumn("in_training", F.col("split") == "train").drop("split")

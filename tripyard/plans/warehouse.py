@@ -8,15 +8,20 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.jobs.layout_study import scan_cost
+from tripyard.datasets import select_datasets
+from tripyard.jobs.layout_study import ScanCost, measure_scan
+from tripyard.jobs.warehouse_loads import append_parquet_months
+from tripyard.operators.audits import column_totals
 from tripyard.operators.conform import union_all, without_nan
 from tripyard.operators.counts import base_profile
 from tripyard.plans import sql_parts as sql
-from tripyard.plans.inputs import restore_landing
+from tripyard.plans.inputs import TWO_YELLOW_YEARS, partition_yellow_csv, restore_landing
 from tripyard.services import FHV, YELLOW
-from tripyard.session import side_by_side
+from tripyard.session import local_rows, side_by_side
 from tripyard.sources.external import define_csv_table, define_parquet_table
-from tripyard.sources.tables import table_path
+from tripyard.sources.landing import restore_parquet_months
+from tripyard.sources.storage import base_name
+from tripyard.sources.tables import load_table, table_path
 from tripyard.sources.warehouse import Layout, Table, describe_columns
 from tripyard.workspace import Workspace
 
@@ -38,13 +43,15 @@ JUNE_2019_TO_END_OF_2020 = date(2019, 6, 1), date(2020, 12, 31)
 WATCHED_VENDOR = 1
 WATCHED_BASES = ("B00987", "B02279", "B02060")
 
+JUNE_TRIPS_TEXT = "SELECT * FROM yellow_tripdata_between(DATE '2019-06-01', DATE '2019-06-30')"
+
 
 def external_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow CSV files of 2019 and 2020, queried in place through one table name."""
     workspace = Workspace(spark)
     landing = restore_landing(spark, data_dir, workspace, "yellow_tripdata_")
-    patterns = ["yellow_tripdata_2019-*", "yellow_tripdata_2020-*"]
-    return define_csv_table(workspace.table("yellow_tripdata_external"), landing, patterns, YELLOW.csv_schema).read()
+    table = workspace.table("yellow_tripdata_external")
+    return define_csv_table(table, landing, TWO_YELLOW_YEARS, YELLOW.csv_schema).read()
 
 
 EXTERNAL_CSV_TABLE_SQL = f"""
@@ -53,6 +60,44 @@ EXTERNAL_CSV_TABLE_SQL = f"""
 """
 
 
+def csv_to_partitioned_sql(spark: SparkSession, data_dir: str, text: str = JUNE_TRIPS_TEXT) -> DataFrame:
+    """Store the external yellow table by day, and answer SQL ``text`` over it; by default, the trips of June 2019.
+
+    In the text, ``yellow_tripdata_between(first, last)`` gives the trips of those dates and opens no other day.
+    """
+    partition_yellow_csv(spark, data_dir, Workspace(spark)).define_range_function()
+    return spark.sql(text)
+
+
+CSV_TO_PARTITIONED_SQL_SQL = f"""
+    FROM ({EXTERNAL_CSV_TABLE_SQL}) WHERE tpep_pickup_datetime >= '2019-06-01' AND tpep_pickup_datetime < '2019-07-01'
+"""
+
+
+def append_drifted_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per month and column of a table that starts as the latest green month and takes in all earlier files."""
+    workspace = Workspace(spark)
+    landing, table = workspace.path("landing"), workspace.table("green_tripdata")
+    first, reissued = (load_table(spark, data_dir, name) for name in ("green_trips", "green_reissues"))
+    paths = restore_parquet_months(first, landing) + restore_parquet_months(reissued, landing, "_reissued")
+    datasets = select_datasets(map(base_name, paths), "green")
+    for load in (datasets[-1:], datasets[:-1]):
+        append_parquet_months(landing, load, table)
+    return column_totals(table.read() if datasets else first)
+
+
+APPEND_DRIFTED_MONTHS_SQL = f"""
+    SELECT dataset, column_name,
+           CASE WHEN column_name IN ('vendorid', 'pulocationid', 'dolocationid') THEN 'bigint' ELSE 'double' END
+               AS data_type,
+           count(*) AS n_rows, count(value) AS n_values, sum(value) AS total
+    FROM (
+        SELECT * EXCLUDE (lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag)
+        FROM (FROM {sql.GREEN_ROWS} UNION ALL BY NAME FROM {sql.REISSUED_ROWS})
+    ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (dataset)))) GROUP BY ALL
+"""
+
+
 def external_csv_detected_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that an external table detects in the yellow CSV files when none are declared.
 
@@ -114,8 +159,7 @@ PARTITION_ROW_COUNTS_SQL = """
 def vendors_in_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendors of June 2019, from the plain table and from just those 30 days of the partitioned one."""
     tables = _build(spark, data_dir, "yellow", "plain", "partitioned")
-    june = {layout: table.read_dates(YELLOW.pickup, *JUNE_2019).select("vendorid") for layout, table in tables.items()}
-    return _labelled("layout", june).distinct()
+    return _labelled("layout", {layout: _june_vendors(table) for layout, table in tables.items()})
 
 
 VENDORS_IN_DATE_RANGE_SQL = """
@@ -126,9 +170,7 @@ VENDORS_IN_DATE_RANGE_SQL = """
 
 def clustered_vendor_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vendor's trips from June 2019 to the end of 2020, from a table partitioned by day and clustered by vendor."""
-    table = _build(spark, data_dir, "yellow", "clustered")["clustered"]
-    trips = table.read_dates(YELLOW.pickup, *JUNE_2019_TO_END_OF_2020)
-    return trips.where(F.col("vendorid") == WATCHED_VENDOR).agg(F.count("*").alias("trips"))
+    return _watched_vendor_trips(_build(spark, data_dir, "yellow", "clustered")["clustered"])
 
 
 CLUSTERED_VENDOR_TRIP_COUNT_SQL = """
@@ -154,17 +196,23 @@ CLUSTERED_BASE_TRIP_COUNT_SQL = f"""
 
 
 def layout_scan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the date-range query and the vendor query must read under each layout. See ``scan_cost`` for the columns."""
+    """What Spark reads when it runs the date-range query and the vendor query under each layout. See ``ScanCost``."""
     tables = _build(spark, data_dir, "yellow", *LAYOUTS["yellow"])
-    questions = {
-        "vendors_in_date_range": JUNE_2019,
-        "vendor_trip_count": (*JUNE_2019_TO_END_OF_2020, F.col("vendorid") == WATCHED_VENDOR),
-    }
-    costs = {
-        name: _labelled("layout", {layout: scan_cost(table, YELLOW.pickup, *terms) for layout, table in tables.items()})
-        for name, terms in questions.items()
-    }
-    return _labelled("query", costs)
+    questions = {"vendors_in_date_range": _june_vendors, "vendor_trip_count": _watched_vendor_trips}
+    costs = [
+        (name, layout, *measure_scan(ask(table))) for name, ask in questions.items() for layout, table in tables.items()
+    ]
+    measures = ", ".join(f"{name} bigint" for name in ScanCost._fields)
+    return local_rows(spark, costs, f"query string, layout string, {measures}")
+
+
+def _june_vendors(table: Table) -> DataFrame:
+    return table.read_dates(YELLOW.pickup, *JUNE_2019).select("vendorid").distinct()
+
+
+def _watched_vendor_trips(table: Table) -> DataFrame:
+    trips = table.read_dates(YELLOW.pickup, *JUNE_2019_TO_END_OF_2020)
+    return trips.where(F.col("vendorid") == WATCHED_VENDOR).agg(F.count("*").alias("trips"))
 
 
 def _external(workspace: Workspace, data_dir: str, service: str) -> Table:
