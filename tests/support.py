@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 TABLES = ("yellow_trips", "green_trips", "green_reissues", "fhv_trips", "fhvhv_trips", "csv_lines", "zone_lookup")
@@ -19,6 +20,8 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_n
 
 def data_dir(name: str) -> str:
     """One of the shared data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
