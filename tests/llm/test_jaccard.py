@@ -42,8 +42,9 @@ def drifting_corpus():
     return dice.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize("length, threshold, sample", [(5, 0.75, 100), (2, 0.6, 1), (1, 0.9, 1)])
-def test_no_link_is_lost_or_invented(spark, monkeypatch, length, threshold, sample):
+@pytest.mark.parametrize("length, threshold, sample, few", [(5, 0.75, 100, 200), (2, 0.6, 1, 0), (1, 0.9, 1, 0)])
+def test_no_link_is_lost_or_invented(spark, monkeypatch, length, threshold, sample, few):
+    monkeypatch.setattr(jaccard, "_OPEN_PAIRS_PER_POSTING", few)
     monkeypatch.setattr(buckets, "_ONE_DOCUMENT_IN", sample)
     monkeypatch.setattr(jaccard, "_POSTINGS_PER_TILE", 4)
     texts = [text for text in drifting_corpus() if sample > 1 or len(text or "") < 5000]

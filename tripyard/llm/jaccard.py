@@ -7,6 +7,7 @@ filter and is verified, once.
 
 from __future__ import annotations
 
+import itertools
 import math
 from fractions import Fraction
 
@@ -26,6 +27,7 @@ THRESHOLD = 0.75
 
 _SHINGLES_PER_BLOCK = 4_000_000
 _POSTINGS_PER_TILE = 256
+_OPEN_PAIRS_PER_POSTING = 200
 _SUFFIX_PARTS = 16
 
 
@@ -67,24 +69,35 @@ class JaccardJoin:
 
         A group of n different texts that are all alike has n²/2 of these. ``components`` does without most of them.
         """
-        postings = self._postings().withColumn("label", F.col("id"))
-        return self._verified(self._pairs_across_labels(postings))
+        return self._verified(self._pairs_across_labels(self._mixed_lists(self._postings())))
 
     def components(self) -> DataFrame:
         """``members`` with ``component_id``, the smallest id that can be reached over links.
 
         A pair whose ends are already connected cannot change that. So the documents under a prefix shingle are first
-        tried against its hubs, which connects a large group at linear cost; then all pairs that are still apart are.
+        tried against two hubs, which connects a large group at linear cost. New hubs are drawn as long as many pairs
+        are open and each draw halves their number. Then all pairs that are still apart are tried.
         """
         postings = self._postings()
-        tried = self._steps.keep(self._pairs_with_hubs(postings))
+        tried = self._steps.keep(self._pairs_with_hubs(postings, postings, draw=0))
         roots = connected_components(self._verified(tried).select("left", "right"), self._steps)
-
-        labelled = postings.join(roots.toDF("id", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-        untried = self._pairs_across_labels(labelled).join(tried, ["left", "right"], "left_anti")
-        bridges = self._verified(untried).select("left", "right")
-        if not bridges.isEmpty():
-            roots = connected_components(roots.union(bridges), self._steps)
+        open_before = math.inf
+        for draw in itertools.count(1):
+            labelled = postings.join(roots.toDF("id", "root"), "id", "left")
+            mixed = self._mixed_lists(labelled.withColumn("label", F.coalesce("root", "id")).drop("root"))
+            n_postings, n_open = mixed.agg(F.count("*"), F.sum(F.col("n_listed") * F.col("minor").cast("int"))).first()
+            if not n_open:
+                break
+            is_last = not _OPEN_PAIRS_PER_POSTING * n_postings < n_open < open_before / 2
+            minority = mixed.where("minor")
+            pairs = self._pairs_across_labels(mixed) if is_last else self._pairs_with_hubs(mixed, minority, draw)
+            untried = self._steps.keep(pairs.join(tried, ["left", "right"], "left_anti"))
+            bridges = self._verified(untried).select("left", "right")
+            if not bridges.isEmpty():
+                roots = connected_components(roots.union(bridges), self._steps)
+            if is_last:
+                break
+            tried, open_before = tried.union(untried), n_open
         rooted = self._members.join(roots.toDF("class_id", "root"), "class_id", "left")
         return rooted.select("doc_id", "n_shingles", F.coalesce("root", "class_id").alias("component_id"), "class_id")
 
@@ -92,7 +105,10 @@ class JaccardJoin:
         return part.cast("long") * self._threshold.denominator >= whole * self._threshold.numerator
 
     def _postings(self) -> DataFrame:
-        """One row per prefix shingle of each set, with the shingle before it and the ``rest`` from it on."""
+        """One row per prefix shingle of each set, with the shingle before it and the ``rest`` from it on.
+
+        Documents with one ``label`` are known to be connected. At first each has its own.
+        """
         numerator, denominator = self._threshold.as_integer_ratio()
         least_overlap = F.expr(f"(size * {numerator} + {denominator - 1}) div {denominator}")
         prefix = F.slice("shared", 1, (F.size("shared") - least_overlap + 1).cast("int"))
@@ -100,6 +116,7 @@ class JaccardJoin:
         return prefixes.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
             "shingle",
             "id",
+            F.col("id").alias("label"),
             "size",
             (F.col("n_shared") - F.col("place")).alias("rest"),
             F.get("prefix", F.col("place") - 1).alias("previous"),
@@ -117,32 +134,33 @@ class JaccardJoin:
             & F.coalesce(F.col("a.previous") != F.col("b.previous"), F.lit(True))
         )
 
-    def _pairs_with_hubs(self, postings: DataFrame) -> DataFrame:
-        """Pair each posting with two of its shingle: the one with the fewest rarer shingles, and an arbitrary one."""
-        posting = F.struct("id", "size", "rest", "previous")
+    def _pairs_with_hubs(self, postings: DataFrame, eligible: DataFrame, draw: int) -> DataFrame:
+        """Pair postings with two ``eligible`` ones of their shingle: that with the fewest rarer shingles, and any."""
+        posting = F.struct("id", "label", "size", "rest", "previous")
         central = F.max_by(posting, F.struct(F.col("rest") / F.col("size"), F.bitwise_not("id")))
-        hubs = per_key(postings, "shingle", F.array(central, F.min_by(posting, F.xxhash64("id"))).alias("hubs"))
+        drawn = F.min_by(posting, F.xxhash64("id", F.lit(draw)))
+        hubs = per_key(eligible, "shingle", F.array(central, drawn).alias("hubs"))
         met = postings.select("shingle", posting.alias("b")).join(hubs, "shingle").withColumn("a", F.explode("hubs"))
-        return _distinct_pairs(met.where((F.col("a.id") != F.col("b.id")) & self._may_link()))
+        return _distinct_pairs(met.where((F.col("a.label") != F.col("b.label")) & self._may_link()))
 
-    def _pairs_across_labels(self, postings: DataFrame) -> DataFrame:
-        """All pairs under a shingle whose labels differ. Its most common label is never paired with itself.
-
-        A long list is cut into tiles, and each posting of another label meets every tile.
-        """
-        per_label = postings.groupBy("shingle", "label").count()
+    def _mixed_lists(self, postings: DataFrame) -> DataFrame:
+        """The postings of shingles with several labels. All but those of the most common label are ``minor``."""
         lists = per_key(
-            per_label,
+            postings.groupBy("shingle", "label").count(),
             "shingle",
             F.max_by("label", F.struct("count", "label")).alias("main_label"),
-            F.ceil(F.sum("count") / _POSTINGS_PER_TILE).alias("tiles"),
+            F.sum("count").alias("n_listed"),
             F.count("*").alias("n_labels"),
         )
-        mixed = self._steps.keep(postings.join(lists.where(F.col("n_labels") > 1), "shingle"))
-        minority = mixed.where(F.col("label") != F.col("main_label"))
-        a = minority.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("a")
-        b = mixed.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles")).alias("b")
-        apart = (F.col("b.label") == F.col("b.main_label")) | (F.col("a.label") < F.col("b.label"))
+        mixed = postings.join(lists.where(F.col("n_labels") > 1), "shingle")
+        return self._steps.keep(mixed.withColumn("minor", F.col("label") != F.col("main_label")))
+
+    def _pairs_across_labels(self, mixed: DataFrame) -> DataFrame:
+        """All pairs under a shingle whose labels differ. A long list is cut into tiles; minor postings meet each."""
+        tiles = F.ceil(F.col("n_listed") / _POSTINGS_PER_TILE)
+        a = mixed.where("minor").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).alias("a")
+        b = mixed.withColumn("tile", F.pmod(F.xxhash64("id"), tiles)).alias("b")
+        apart = ~F.col("b.minor") | (F.col("a.label") < F.col("b.label"))
         return _distinct_pairs(a.join(b, ["shingle", "tile"]).where(apart & self._may_link()))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
