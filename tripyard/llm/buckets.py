@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.batches import mix, run_starts, sliced
-from tripyard.llm.steps import shuffle_tasks
+from tripyard.llm.steps import Steps, shuffle_tasks
 
 Batches = Iterator[pa.RecordBatch]
 Stage = Callable[[Batches], Batches]
@@ -46,18 +46,20 @@ def plan_buckets(
             distinct, inverse = np.unique(keys.view(np.int64), return_inverse=True)
             counts = np.bincount(inverse, docs["weight"].to_numpy()[text]).astype(np.int64)
             yield pa.record_batch({"key": distinct, "n": counts})
+            # The total goes under the null key.
             yield pa.record_batch({"key": pa.nulls(1, pa.int64()), "n": [counts.sum()]})
 
     weight = F.least(F.lit(_ONE_DOCUMENT_IN), F.ceil(_ALWAYS_SAMPLED_BYTES / (F.length("text") + 1)))
     sample = texts.withColumn("weight", weight).where(F.pmod(F.xxhash64("doc_id"), "weight") == 0)
     counted = sample.mapInArrow(count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    frequent = counted.where(F.col("n") >= 8 * _ONE_DOCUMENT_IN).orderBy(F.desc("n")).limit(_MAX_CROWDED_KEYS)
-    estimates = dict(frequent.collect())
-    total = estimates.pop(None, 0)
+    frequent = Steps(texts.sparkSession).keep(counted.where(F.col("n") >= 8 * _ONE_DOCUMENT_IN))
+    total = sum(row.n for row in frequent.where(F.isnull("key")).collect())
 
     tasks = shuffle_tasks(texts.sparkSession)
     n_buckets = tasks * max(1, math.ceil(total / keys_per_bucket / tasks))
-    keys = np.array([key for key, n in estimates.items() if n > total / n_buckets / 8], np.int64)
+    # No more than eight keys per bucket can be this frequent.
+    heavy = frequent.dropna().where(F.col("n") > total / n_buckets / 8)
+    keys = heavy.orderBy(F.desc("n")).limit(_MAX_CROWDED_KEYS).toArrow()["key"].to_numpy()
     crowded = texts.sparkSession.sparkContext.broadcast(np.sort(keys.view(np.uint64)))
 
     def is_crowded(keys: np.ndarray) -> np.ndarray:

@@ -49,13 +49,15 @@ class LanguageModel(NamedTuple):
     lexicons: tuple[np.ndarray, ...]
 
 
-def fit_language_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS, seed: int = 0) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``max_rows`` documents, which a hash of ``doc_id`` chooses.
+def fit_language_model(
+    labelled: DataFrame, max_rows: int = TRAINING_ROWS, passage_chars: int = PASSAGE_CHARS, seed: int = 0
+) -> LanguageModel:
+    """Learn from ``lang`` and ``passage_chars`` of the ``text`` of at most ``max_rows`` documents, chosen by id.
 
     Labels are per document, so the chains to learn from are spliced together from short runs of their words, with
     known switches. Rows with a null label or no letter teach nothing; without any other, the model knows no language.
     """
-    passages = _sample_passages(labelled, max_rows, seed)
+    passages = _sample_passages(labelled, max_rows, passage_chars, seed)
     languages = tuple(sorted(passages))
     lexicons = tuple(_common_words(passages[language]) for language in languages)
     weights = np.zeros((len(languages), 2**FEATURE_BITS), np.float32)
@@ -126,7 +128,7 @@ def _main_language(spark: SparkSession, model: LanguageModel) -> Column:
     return evaluated_once(identify, "language string, share double")(utf8("text"))
 
 
-def _sample_passages(labelled: DataFrame, max_rows: int, seed: int) -> dict[str, list[bytes]]:
+def _sample_passages(labelled: DataFrame, max_rows: int, passage_chars: int, seed: int) -> dict[str, list[bytes]]:
     """Passages by language. Each language's share of the sample follows the square root of its size."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("doc_id", "text", F.col("lang").cast("string"))
@@ -138,8 +140,8 @@ def _sample_passages(labelled: DataFrame, max_rows: int, seed: int) -> dict[str,
     scale = max_rows / sum(map(math.sqrt, sizes.values()))
     chances = F.map_from_arrays(F.lit(list(sizes)), F.lit([scale / math.sqrt(size) for size in sizes.values()]))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), 2**40) / 2**40 / chances[F.col("lang")]
-    offset = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1))) + 1
-    passage = utf8(F.substr("text", offset.cast("int"), F.lit(PASSAGE_CHARS)))
+    offset = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - passage_chars, F.lit(1))) + 1
+    passage = utf8(F.substr("text", offset.cast("int"), F.lit(passage_chars)))
     drawn = usable.where(draw < 2).select(draw.alias("draw"), "lang", passage.alias("passage"))
     passages = {}
     for row in drawn.orderBy("draw", "lang", "passage").limit(max_rows).collect():
