@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+
 SLICE_BYTES = 4 * 1024 * 1024
-"""How much text a task works on at a time. A longer document is a slice of its own."""
+"""How much text a task works on at a time. A longer document is never divided."""
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(text: Column | str) -> Column:
@@ -21,19 +26,35 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of ``texts`` that hold about ``max_bytes`` each."""
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send a slice at a time to Python, unless the session has a limit of its own.
+
+    A batch is held several times over on its way, all outside the JVM's heap, and by default may take 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+    """Consecutive, even runs of ``texts`` that hold about ``slice_bytes`` each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
-    cuts = [*run_starts(ends // max_bytes).tolist(), len(texts)]
-    yield from (slice(start, stop) for start, stop in pairwise(cuts))
-    # A Python worker outlives its task, and would otherwise hold on to the most memory that it has ever used.
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    total = ends.max(initial=0)
+    cuts = [*run_starts(ends * round(total / slice_bytes) // (total + 1)).tolist(), len(texts)]
+    return [slice(start, stop) for start, stop in pairwise(cuts)]
+
+
+def sliced(batches: Iterable[Rows], slice_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
+    """A task's arrays of texts, or its batches with a column ``text``, in ``slices``."""
+    for batch in batches:
+        texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
+        yield from (batch[part] for part in slices(texts, slice_bytes))
+    release_memory()
 
 
-def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in batches of bounded ``text``."""
-    return (batch[part] for batch in batches for part in slices(batch["text"], max_bytes))
+def release_memory() -> None:
+    """A Python worker outlives its task, and would otherwise hold on to the most memory that it has ever used."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from tripyard.llm.batches import binary_array, buffers, slices
+from tripyard.llm.batches import binary_array, buffers, sliced
 from tripyard.llm.fragments import byte_set, encoded_text, once_per_worker
 
 # The endings that the byte-level pre-tokenizer keeps together.
@@ -48,12 +48,11 @@ def decode_bpe(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array([*spellings(), b""], pa.binary())
-        for packed in batches:
-            for part in slices(packed):
-                data, offsets = buffers(packed[part])
-                spelt, ends = buffers(tokens.take(np.minimum(data.view("<u4"), len(tokens) - 1)))
-                texts = binary_array(spelt, ends[offsets // 4]).to_pylist()
-                yield pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        for packed in sliced(batches):
+            data, offsets = buffers(packed)
+            spelt, ends = buffers(tokens.take(np.minimum(data.view("<u4"), len(tokens) - 1)))
+            texts = binary_array(spelt, ends[offsets // 4]).to_pylist()
+            yield pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")(F.coalesce("ids", F.lit(b""))))
 

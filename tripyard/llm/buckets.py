@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.batches import mix, run_starts, sliced
+from tripyard.llm.batches import mix, release_memory, run_starts, sliced
 from tripyard.llm.steps import Steps, shuffle_tasks
 
 Batches = Iterator[pa.RecordBatch]
@@ -88,6 +88,7 @@ def through_buckets(rows: DataFrame, deal: Stage, n_buckets: int, gather: Stage,
     def delivered(parcels: DataFrame, stride: int, receive: Stage, result: str) -> DataFrame:
         def unpack(_: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from receive(part for b in batches for p in b["parcel"] for part in pa.ipc.open_stream(p.as_buffer()))
+            release_memory()
 
         # A parcel for several buckets stops at one of them, chosen by its sender, which a retry does not change.
         stop = F.col("first_bucket") + F.spark_partition_id() % stride

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.batches import binary_array, buffers, slices, utf8
+from tripyard.llm.batches import binary_array, buffers, sliced, use_small_batches, utf8
 
 T = TypeVar("T")
 
@@ -46,6 +46,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def once_per_worker(spark: SparkSession, path: str, build: Callable[[str], T]) -> Callable[[], T]:
     """For use in tasks: a getter of what ``build`` makes of a tokenizer file, which only the caller need have."""
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
     def get() -> T:
@@ -62,9 +63,8 @@ def encoded_text(spark: SparkSession, path: str, build: Callable[[str], Fragment
     state = once_per_worker(spark, path, lambda definition: (build(definition), {}))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices(texts):
-                yield encode_texts(texts[part], *state())
+        for texts in sliced(batches):
+            yield encode_texts(texts, *state())
 
     return F.arrow_udf(encode, "binary")(utf8("text"))
 

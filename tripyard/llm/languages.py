@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.batches import sliced, slices, utf8
+from tripyard.llm.batches import sliced, use_small_batches, utf8
 from tripyard.llm.buckets import Batches
 from tripyard.llm.chains import Chains
 from tripyard.llm.language_features import FEATURE_BITS, Spellings
@@ -117,13 +117,13 @@ def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _main_language(spark: SparkSession, model: LanguageModel) -> Column:
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(tuple(model))
 
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = LanguageModel(*shared.value)
-        for texts in batches:
-            for part in slices(texts, _slice_bytes(known)):
-                yield _main_languages(known, texts[part].to_pylist())
+        for texts in sliced(batches, _slice_bytes(known)):
+            yield _main_languages(known, texts.to_pylist())
 
     return evaluated_once(identify, "language string, share double")(utf8("text"))
 

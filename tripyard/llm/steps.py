@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.llm.batches import use_small_batches
 from tripyard.session import scoped_settings
 from tripyard.workspace import Workspace
 
@@ -34,6 +35,7 @@ class Steps:
     """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
     def __init__(self, spark: SparkSession) -> None:
+        use_small_batches(spark)
         self._spark = spark
         self._workspace = Workspace(spark)
 
