@@ -152,3 +152,38 @@ def test_the_tip_model(run, spark, workspace, tables, tmp_path, capsys):
     table = workspace.table("scored")
     run(f"watch-tips {yellow} --table {table.name} --checkpoint {tmp_path}/progress")
     assert table.read().count() == load_table(spark, tables, "yellow_trips").count()
+
+
+def test_a_stored_model_is_used_by_name(run, spark, tables, tmp_path, capsys):
+    models = f"--models {tmp_path}/models"
+    green = f"--source {tables}/green_trips.parquet --service green {models}"
+    run(f"train-tips --source {tables}/yellow_trips.parquet --service yellow {models}")
+    capsys.readouterr()
+    run(f"evaluate-tips {green}")
+    run(f"describe-model {models}")
+    run(f"check-drift {green} --save-to {tmp_path}/drift")
+
+    shown = capsys.readouterr().out
+    assert "seen" in shown and "train_stddev" in shown
+    assert spark.read.parquet(f"{tmp_path}/drift").select("feature").distinct().count() == 7
+
+
+def test_exporting_and_staging_again(run, spark, tables, tmp_path):
+    run(f"export-csv --source {tables}/fhvhv_trips.parquet --service fhvhv --output {tmp_path}/csv --no-header")
+    run(f"stage-export --source {tmp_path}/csv --service fhvhv --output {tmp_path}/staged --no-header")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/staged"), staging.STAGE_FHVHV_TRIPS_SQL, tables)
+
+
+def test_appending_compacting_and_asking(run, spark, workspace, odd_dir, tmp_path):
+    table = workspace.table("trips")
+    first, again = (f"--service green --source '{odd_dir}/green_{name}.parquet'" for name in ("trips", "reissues"))
+    run(f"materialize {first} --table {table.name} --partition-by {GREEN.pickup}")
+    run(f"append-files {again} --table {table.name}")
+    run(f"compact --table {table.name}")
+    text = "SELECT count(*) AS n FROM trips_between(DATE '2019-01-01', DATE '2019-01-01')"
+    run(f'sql --table {table.name} --text "{text}" --save-to {tmp_path}/answer')
+
+    assert table.file_sizes().count() == table.partition_sizes().count()
+    both = "(FROM green_trips UNION ALL BY NAME FROM green_reissues)"
+    expected = f"SELECT count(*) AS n FROM {both} WHERE {GREEN.pickup}::DATE = '2019-01-01'"
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/answer"), expected, odd_dir)
