@@ -45,7 +45,7 @@ def test_copies_common_passages_and_odd_texts(spark, window):
 def test_crowded_minimisers_relays_and_folding_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(buckets, "_ONE_DOCUMENT_IN", 1)
     monkeypatch.setattr(buckets, "FAN_OUT", 2)
-    monkeypatch.setattr(substrings, "_STRETCHES_PER_FOLD", 50)
+    monkeypatch.setattr(substrings, "_BYTES_PER_FOLD", 4000)
     assert_like_brute_force(spark, [text for text in crowded_corpus() if len(text or "") < 5000], 13)
 
 

@@ -91,6 +91,14 @@ def occurrences(values: np.ndarray) -> np.ndarray:
     return counts[inverse]
 
 
+def positions_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each of ``values`` stands in the sorted array ``ordered``; -1 if it is absent."""
+    if not len(ordered):
+        return np.full(len(values), -1)
+    positions = ordered.searchsorted(values)
+    return np.where(ordered.take(positions, mode="clip") == values, positions, -1)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit values. The shifts and multipliers are those of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.batches import mix, release_memory, run_starts, sliced
+from tripyard.llm.batches import mix, positions_in, release_memory, run_starts, sliced
 from tripyard.llm.steps import Steps, shuffle_tasks
 
 Batches = Iterator[pa.RecordBatch]
@@ -28,7 +28,7 @@ _BUCKETS_PER_TASK = 32
 _MAX_CROWDED_KEYS = 500_000
 _ONE_DOCUMENT_IN = 100
 _ALWAYS_SAMPLED_BYTES = 2_000_000
-_RELAYED_RECORDS = 1_000_000
+_RELAYED_BYTES = 16 * 1024 * 1024
 
 
 def plan_buckets(
@@ -61,13 +61,7 @@ def plan_buckets(
     heavy = frequent.dropna().where(F.col("n") > total / n_buckets / 8)
     keys = heavy.orderBy(F.desc("n")).limit(_MAX_CROWDED_KEYS).toArrow()["key"].to_numpy()
     crowded = texts.sparkSession.sparkContext.broadcast(np.sort(keys.view(np.uint64)))
-
-    def is_crowded(keys: np.ndarray) -> np.ndarray:
-        if not len(crowded.value):
-            return np.zeros(len(keys), bool)
-        return crowded.value.take(np.searchsorted(crowded.value, keys), mode="clip") == keys
-
-    return n_buckets, is_crowded
+    return n_buckets, lambda asked: positions_in(crowded.value, asked) >= 0
 
 
 def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -81,9 +75,8 @@ def through_buckets(rows: DataFrame, deal: Stage, n_buckets: int, gather: Stage,
     ``gather`` gets the records as a stream, so it can fold them as they come.
     """
     tasks = max(shuffle_tasks(rows.sparkSession), n_buckets // _BUCKETS_PER_TASK)
-    strides = [1]
-    while strides[0] * FAN_OUT < n_buckets:
-        strides.insert(0, strides[0] * FAN_OUT)
+    hops = next(hops for hops in count(1) if FAN_OUT**hops >= n_buckets)
+    strides = [math.ceil(n_buckets ** (1 / hops)) ** hop for hop in reversed(range(hops))]
 
     def delivered(parcels: DataFrame, stride: int, receive: Stage, result: str) -> DataFrame:
         def unpack(_: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +89,7 @@ def through_buckets(rows: DataFrame, deal: Stage, n_buckets: int, gather: Stage,
         return addressed.groupBy("stop").applyInArrow(unpack, result)
 
     def relay(stride: int) -> Stage:
-        return lambda records: _parcels(rebatched(records, _RELAYED_RECORDS), stride)
+        return lambda records: _parcels(rebatched(records, _RELAYED_BYTES), stride)
 
     parcel_schema = "first_bucket int, parcel binary"
     parcels = rows.mapInArrow(lambda batches: _parcels(deal(batches), strides[0]), parcel_schema)
@@ -105,15 +98,15 @@ def through_buckets(rows: DataFrame, deal: Stage, n_buckets: int, gather: Stage,
     return delivered(parcels, 1, gather, schema)
 
 
-def rebatched(batches: Iterable[pa.RecordBatch], rows: int) -> Batches:
-    """Small batches joined into ones of about ``rows`` rows."""
-    waiting, count = [], 0
+def rebatched(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Batches:
+    """Small batches joined into ones of about ``batch_bytes``."""
+    waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)
-        count += len(batch)
-        if count >= rows:
+        size += batch.nbytes
+        if size >= batch_bytes:
             yield pa.concat_batches(waiting)
-            waiting, count = [], 0
+            waiting, size = [], 0
     if waiting:
         yield pa.concat_batches(waiting)
 

@@ -13,11 +13,10 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.batches import hash_each, mix, places, run_starts, sliced, slices, utf8
+from tripyard.llm.batches import hash_each, mix, places, positions_in, run_starts, sliced, slices, utf8
 from tripyard.llm.buckets import Batches
 from tripyard.llm.steps import Steps
 
@@ -54,7 +53,7 @@ class IMatch:
         self.n_terms = band.count()
         if self.n_terms > MAX_LEXICON_TERMS:
             raise ValueError(f"the band holds {self.n_terms} terms; lower its upper end")
-        terms = np.sort(band.toArrow()["term"].to_numpy()).view(np.uint64)
+        terms = np.sort(band.toArrow()["term"].to_numpy().view(np.uint64))
         self._lexicon = docs.sparkSession.sparkContext.broadcast((terms, _subset_bits(terms)))
 
     def fingerprint(self, text: Column | str) -> Column:
@@ -101,7 +100,7 @@ def _subset_bits(lexicon: np.ndarray) -> np.ndarray:
 
 def _fingerprints(texts: pa.Array, lexicon: np.ndarray, subsets: np.ndarray) -> pa.Array:
     hashes, text = _distinct_terms(texts)
-    entry = pc.index_in(hashes, pa.array(lexicon)).fill_null(-1).to_numpy()
+    entry = positions_in(lexicon, hashes)
     in_order = np.sort((text << 32 | entry)[entry >= 0])
     text, entry = in_order >> 32, in_order & 0xFFFFFFFF
     terms, bits = lexicon[entry], subsets[entry]

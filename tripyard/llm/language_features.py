@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-from tripyard.llm.batches import Words, mix, places
+from tripyard.llm.batches import Words, mix, places, positions_in
 
 FEATURE_BITS = 18
 
@@ -58,7 +58,7 @@ class Spellings:
                 words = np.flatnonzero(self.n_letters >= length - 1)
                 groups += [(words, grams[starts[words]]), (words, grams[ends[words] - length + 1])]
         for lexicon in lexicons:
-            words = np.flatnonzero(lexicon.searchsorted(self.hashes, "right") > lexicon.searchsorted(self.hashes))
+            words = np.flatnonzero(positions_in(lexicon, self.hashes) >= 0)
             groups.append((words, np.zeros(len(words), np.uint64)))
         salts = mix(np.arange(1, len(groups) + 1, dtype=np.uint64))
         numbers = [_feature_number(values + salt) for (_, values), salt in zip(groups, salts)]

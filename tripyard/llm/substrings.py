@@ -26,7 +26,7 @@ WINDOW_WORDS = 13
 WINDOWS_PER_BUCKET = 1_000_000
 
 _MINIMISER_WORDS = 4
-_STRETCHES_PER_FOLD = 250_000
+_BYTES_PER_FOLD = 32 * 1024 * 1024
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -82,7 +82,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, bucket_size: int
 
     def gather(parcels: Batches) -> Batches:
         firsts = []
-        for batch in rebatched(parcels, _STRETCHES_PER_FOLD):
+        for batch in rebatched(parcels, _BYTES_PER_FOLD):
             settled = batch["packed"].is_null()
             *firsts, copies = _split_off_copies(pa.concat_batches([*firsts, batch.filter(pc.invert(settled))]))
             yield pa.concat_batches([batch.filter(settled), copies]).select(["doc_id", "start", "stop"])
