@@ -189,8 +189,11 @@ def drop_near_duplicates(
     components = JaccardJoin(docs, shingle_words, threshold).components()
     per_id = components.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n_rows"))
     firsts = Steps(docs.sparkSession).keep(per_id.where(F.col("doc_id") == F.col("component_id")))
-    single, repeated = (docs.join(firsts.where(rows), "doc_id", "left_semi") for rows in ("n_rows = 1", "n_rows > 1"))
-    return docs.where(F.col("doc_id").isNull()).unionByName(single).unionByName(repeated.dropDuplicates(["doc_id"]))
+    single, repeated = firsts.where(F.col("n_rows") == 1), firsts.where(F.col("n_rows") > 1)
+    kept = docs.where(F.col("doc_id").isNull()).unionByName(docs.join(single, "doc_id", "left_semi"))
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def _distinct_pairs(met: DataFrame) -> DataFrame:

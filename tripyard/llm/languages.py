@@ -130,8 +130,7 @@ def _main_language(spark: SparkSession, model: LanguageModel) -> Column:
 
 def _sample_passages(labelled: DataFrame, max_rows: int, passage_chars: int, seed: int) -> dict[str, list[bytes]]:
     """Passages by language. Each language's share of the sample follows the square root of its size."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.select("doc_id", "text", F.col("lang").cast("string"))
+    usable = labelled.select("doc_id", "text", F.col("lang").cast("string")).where(F.col("lang").isNotNull())
     sizes = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
@@ -142,7 +141,8 @@ def _sample_passages(labelled: DataFrame, max_rows: int, passage_chars: int, see
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), 2**40) / 2**40 / chances[F.col("lang")]
     offset = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - passage_chars, F.lit(1))) + 1
     passage = utf8(F.substr("text", offset.cast("int"), F.lit(passage_chars)))
-    drawn = usable.where(draw < 2).select(draw.alias("draw"), "lang", passage.alias("passage"))
+    has_letter = F.col("text").rlike(r"\p{L}")
+    drawn = usable.where((draw < 2) & has_letter).select(draw.alias("draw"), "lang", passage.alias("passage"))
     passages = {}
     for row in drawn.orderBy("draw", "lang", "passage").limit(max_rows).collect():
         passages.setdefault(row.lang, []).append(bytes(row.passage))

@@ -39,9 +39,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     """
     host, path = (F.coalesce(F.regexp_extract("url", _ADDRESS, part), F.lit("")) for part in (1, 2))
     located = pages.drop("rule", "verdict").withColumns({"host": _ascii_lower(host), "path": path})
-    addresses = located.select("host", "path").distinct()
-
     steps = Steps(pages.sparkSession)
+    addresses = steps.keep(located.select("host", "path").distinct())
+
     index = Lookup.measured(steps.keep(index_rules(rules, addresses)))
     candidates = index.attach(_with_tokens(addresses), "token", "entry", "inner").select("host", "path", "entry.*")
     fitting = candidates.where(F.regexp_like(F.concat("host", "path"), F.col("pattern")))
@@ -67,7 +67,9 @@ def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
         .select(F.struct("*", pattern.alias("pattern")).alias("entry"), F.explode_outer(whole_tokens).alias("token"))
         .fillna({"token": _ANY_URL})
     )
-    frequencies = _with_tokens(addresses).groupBy("token").agg(F.count("*").alias("n_urls"))
+    in_rules = Lookup.measured(choices.groupBy("token").count())
+    met = in_rules.attach(_with_tokens(addresses), "token", "n_rules", "inner")
+    frequencies = met.groupBy("token").agg(F.count("*").alias("n_urls"))
     rarity = F.struct(F.coalesce("n_urls", F.lit(0)), -F.length("token"), "token")
     chosen = choices.join(frequencies, "token", "left").groupBy("entry").agg(F.min_by("token", rarity).alias("token"))
     return chosen.select("token", "entry")
