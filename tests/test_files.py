@@ -178,3 +178,9 @@ def test_no_task_converts_much_more_than_its_share_of_one_large_gzip_file(spark,
     rows_per_task = parquet_files(lake.root).values()
     assert sum(rows_per_task) == 412_000
     assert max(rows_per_task) <= 2 * 412_000 / min(core_count(spark), TASKS_PER_GZIP_FILE)
+
+
+def test_a_file_of_only_a_header_loads_and_stages_as_no_rows(spark, workspace, tmp_path):
+    write_lines(tmp_path / "fhv_tripdata_2019-01.csv.gz", "header")
+    assert stage_csv(spark, f"{tmp_path}/*", FHV, workspace.path("staged")).isEmpty()
+    assert [month.rows_read for month in clean_csv_months(str(tmp_path), workspace.lake(), ["fhv"])] == [0]

@@ -33,7 +33,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     if untidy:
         copy = ScratchFolder(table.spark, table.location(), _COPY_PREFIX, outlives_failure=True)
         rows = table.read_periods(untidy)
-        rows.write.parquet(f"{copy.root}/rows")
+        rows.sortWithinPartitions(table.partitioned_layout().period()).write.parquet(f"{copy.root}/rows")
         table.repack_periods(table.spark.read.schema(rows.schema).parquet(f"{copy.root}/rows"), rows_per_file)
         copy.discard()
         after = _file_counts(table, rows_per_file)

@@ -37,7 +37,9 @@ def stage_csv(
     times = TimeParser(service, any_time_format)
     trips = times.apply(read_cells(spark, find_deliveries(spark, pattern), service.csv_schema))
     staged = stage(trips, service.csv_schema, output, files or DEFAULT_FILES[service.name], rows_per_file)
-    times.report()
+    # Spark drops the counting along with the rest of the plan when it finds that there are no rows.
+    if not staged.isEmpty():
+        times.report()
     return staged
 
 

@@ -1,23 +1,13 @@
-"""From delivered CSV files to a stored tip model, through warehouse tables that each read the one before."""
+"""From a warehouse table of trips to a stored tip model, with each step reading what the one before has stored."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from tripyard.models import tips
 from tripyard.models.scoring import predict
 from tripyard.models.store import ModelStore
-from tripyard.services import Service
-from tripyard.sources.external import define_csv_table
-from tripyard.sources.warehouse import Layout, Table
-
-
-def partition_csv_files(landing: str, patterns: Sequence[str], service: Service, table: Table) -> Table:
-    """Define ``<table>_external`` over the matching CSV files, and store all its rows in ``table`` by pickup day."""
-    external = define_csv_table(Table(table.spark, f"{table.name}_external"), landing, patterns, service.csv_schema)
-    return table.replace(external.read(), Layout(service.pickup))
+from tripyard.sources.warehouse import Table
 
 
 def model_from_table(trips: Table, store: ModelStore, name: str) -> DataFrame:

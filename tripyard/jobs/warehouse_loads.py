@@ -1,9 +1,9 @@
-"""Loads from the lake into the warehouse."""
+"""Loads from the lake and from delivered files into the warehouse."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -16,12 +16,13 @@ from tripyard.operators.conform import without_nan
 from tripyard.operators.lookup import Lookup
 from tripyard.operators.trips import combine_services
 from tripyard.operators.zones import with_zone_names
-from tripyard.services import SERVICES
+from tripyard.services import SERVICES, Service
 from tripyard.sources.deliveries import read_deliveries
-from tripyard.sources.external import define_parquet_table
+from tripyard.sources.external import define_csv_table, define_parquet_table, read_csv_table_for_load
 from tripyard.sources.lake import Lake, PublishedMonth
 from tripyard.sources.storage import Storage, base_name
-from tripyard.sources.warehouse import Table
+from tripyard.sources.warehouse import Layout, Table
+from tripyard.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -101,6 +102,14 @@ def register_csv_months(
     }
 
 
+def partition_csv_files(landing: str, patterns: Sequence[str], service: Service, table: Table) -> Table:
+    """Define ``<table>_external`` over the matching CSV files, and store all its rows in ``table`` by pickup day."""
+    external = define_csv_table(Table(table.spark, f"{table.name}_external"), landing, patterns, service.csv_schema)
+    with Workspace(table.spark) as workspace:
+        # A partitioned write counts the days first, which would mean parsing all the text twice.
+        return table.replace(workspace.materialize(read_csv_table_for_load(external)), Layout(service.pickup))
+
+
 def build_all_services_table(trips: Mapping[str, DataFrame], zones: Lookup, table: Table) -> Table:
     """Create or replace one table with the times, locations, zone names and distance of every service's trips."""
     return table.replace(with_zone_names(combine_services(trips), zones).select(*ALL_SERVICES_COLUMNS))

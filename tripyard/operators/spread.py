@@ -109,18 +109,16 @@ def deal_into_files(trips: DataFrame, files: int, rows_per_file: int | None = No
 
 
 def cut_into_files(scan: DataFrame, key: str, rows_per_file: int) -> DataFrame:
-    """Partition a Parquet scan so that each key's rows lie in lots of exactly ``rows_per_file`` and one rest.
+    """Partition a scan of Parquet files, each sorted by ``key``, into lots of ``rows_per_file`` and a rest per key.
 
     A row's number within its key comes from its place in its file, so no key has to pass through one task.
     """
-    placed = scan.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")})
-    placed = placed.withColumn("_run", F.struct(key, "_file", F.floor(F.col("_place") / LOT).alias("lot")))
-    sizes = placed.groupBy("_run").count()
-    before = F.sum("count").over(Window.partitionBy(f"_run.{key}").orderBy("_run")) - F.col("count")
-    starts = Lookup.measured(sizes.select("_run", before))
-    number = F.col("_before") + F.row_number().over(Window.partitionBy("_run").orderBy("_place")) - 1
-    numbered = starts.attach(placed, "_run", "_before").withColumn("_lot", F.floor(number / rows_per_file))
-    return numbered.repartition(key, "_lot").select(*map(quoted, scan.columns))
+    placed = scan.withColumns({"_run": F.struct(key, "_metadata.file_path"), "_place": F.col("_metadata.row_index")})
+    runs = placed.groupBy("_run").agg(F.count("*").alias("size"), F.min("_place").alias("first"))
+    before = F.sum("size").over(Window.partitionBy(f"_run.{key}").orderBy("_run")) - F.col("size")
+    shifted = Lookup.measured(runs.select("_run", before - F.col("first"))).attach(placed, "_run", "_shift")
+    lot = F.floor((F.col("_place") + F.col("_shift")) / rows_per_file)
+    return shifted.repartition(key, lot).select(*map(quoted, scan.columns))
 
 
 def repeat_rows(rows: DataFrame, copies: str, lot: int = LOT) -> DataFrame:

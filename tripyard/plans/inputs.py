@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.jobs.tip_pipeline import partition_csv_files
+from tripyard.jobs.warehouse_loads import partition_csv_files
 from tripyard.operators.lookup import Lookup
 from tripyard.operators.trips import combine_services
 from tripyard.operators.zones import zone_names

@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 from os.path import commonprefix
 
 from tripyard.functions.casts import text_literal
-from tripyard.operators.conform import conform_sql, widest_schema
+from tripyard.operators.conform import conform, conform_sql, widest_schema
+from tripyard.operators.spread import spread_gzip_files
 from tripyard.services import Schema
 from tripyard.session import many_folders
-from tripyard.sources.csv_files import DIALECT, read_inferred, text_schema
+from tripyard.sources.csv_files import DIALECT, read_inferred, text_schema, with_origin
 from tripyard.sources.deliveries import find_deliveries
 from tripyard.sources.parquet_files import group_by_schema
 from tripyard.sources.storage import Storage
@@ -51,6 +52,11 @@ def define_csv_table(table: Table, folder: str, patterns: Sequence[str], schema:
     return _create_view(table, {text_table: dict.fromkeys(schema, "string")}, schema)
 
 
+def read_csv_table_for_load(table: Table) -> DataFrame:
+    """All rows of a table from ``define_csv_table``, with large gzip files spread out before they are converted."""
+    return conform(spread_gzip_files(with_origin(table.spark.table(f"{table.name}_text"))), table.columns())
+
+
 def _create(table: Table, name: str, columns: str, source: str, pattern: str) -> None:
     # The catalog would take a relative path to lie in the database's folder.
     location = text_literal(Storage(table.spark, pattern).qualified(pattern))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -33,12 +34,11 @@ class Storage:
 
     def is_empty_folder(self, path: str) -> bool:
         """Whether ``path`` is a folder with nothing in it that Spark would read."""
-        return not self.is_file(path) and not self.glob(f"{path}/*")
+        return not self.is_file(path) and not any(self._visible(f"{path}/*"))
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths in name order, without the ``_`` and ``.`` entries that Spark treats as hidden."""
-        paths = (status.getPath().toString() for status in self._files.globStatus(self._path(pattern)) or ())
-        return sorted(path for path in paths if not base_name(path).startswith(("_", ".")))
+        return sorted(self._visible(pattern))
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, if absent."""
@@ -51,6 +51,10 @@ class Storage:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def _visible(self, pattern: str) -> Iterator[str]:
+        paths = (status.getPath().toString() for status in self._files.globStatus(self._path(pattern)) or ())
+        return (path for path in paths if not base_name(path).startswith(("_", ".")))
+
 
 class ScratchFolder(Storage):
     """A new, uniquely named folder in ``parent``. It is the only kind of path that this package ever deletes.

@@ -285,7 +285,7 @@ class Table:
         self._insert(labelled, overwrite=True)
 
     def repack_periods(self, scan: DataFrame, rows_per_file: int) -> None:
-        """Overwrite the partitions that the rows of a Parquet ``scan`` belong to, each with full files and one rest."""
+        """Overwrite partitions with full files and one rest, from a ``scan`` of Parquet files sorted by partition."""
         layout = self.partitioned_layout()
         packed = cut_into_files(_with_hidden(scan, layout), layout.column, rows_per_file)
         ordered = packed.sortWithinPartitions(layout.column, *layout.cluster_by)
