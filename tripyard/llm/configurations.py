@@ -21,25 +21,21 @@ Configuration = tuple[tuple[int, int], ...]
 # be and still be used, and how many times over the histogram is covered.
 _PASSES = ((0.3, 0.04, 2), (0.1, 0.02, 3), (0.03, 0.008, 4), (0.01, 0.003, 4))
 _STEP = 0.25
-# How much of each solution is kept before the program is solved again for the pieces that are left.
-_ROUNDING_SHARES = (0.8, 1.0)
+# How much of the solution is kept before the program is solved again for the pieces that are left.
+_FIRST_SHARE = 0.8
 
 
 def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
     """How many sequences of each configuration hold exactly ``demand[length]`` pieces of each length.
 
-    The capacity is the last length of ``demand``. The few pieces that rounding leaves go in by best fit.
+    The capacity is the last length of ``demand``. The solution is rounded in two ways, and the better one wins: down,
+    which suits a few pieces, and to the nearest in two steps. The pieces that rounding leaves go in by best fit.
     """
-    left, plan = demand.tolist(), Counter()
-    for share in _ROUNDING_SHARES:
-        owed = 0.5
-        for configuration, uses in sorted(solve_relaxation(np.array(left)).items(), reverse=True):
-            whole, owed = divmod(owed + share * uses, 1)
-            whole = min(int(whole), *(left[length] // copies for length, copies in configuration))
-            plan[configuration] += whole
-            for length, copies in configuration:
-                left[length] -= whole * copies
-    return best_fit(+plan, left)
+    solution = solve_relaxation(demand)
+    down, left_by_down = _rounded({held: math.floor(uses) for held, uses in solution.items()}, demand.tolist())
+    most, left = _rounded({held: _FIRST_SHARE * uses for held, uses in solution.items()}, demand.tolist())
+    rest, left = _rounded(solve_relaxation(np.array(left)), left)
+    return min(best_fit(most + rest, left), best_fit(down, left_by_down), key=Counter.total)
 
 
 def solve_relaxation(demand: np.ndarray) -> dict[Configuration, float]:
@@ -87,6 +83,17 @@ def best_fit(plan: Counter[Configuration], left: list[int]) -> Counter[Configura
     return filled_plan
 
 
+def _rounded(solution: dict[Configuration, float], demand: list[int]) -> tuple[Counter[Configuration], list[int]]:
+    """Whole numbers of uses within ``demand``, and the pieces that they leave. Fractions carry over to the next."""
+    plan, left, owed = Counter(), demand.copy(), 0.5
+    for configuration, uses in sorted(solution.items(), reverse=True):
+        whole, owed = divmod(owed + uses, 1)
+        plan[configuration] = min(int(whole), *(left[length] // copies for length, copies in configuration))
+        for length, copies in configuration:
+            left[length] -= plan[configuration] * copies
+    return +plan, left
+
+
 def _knapsack(prices: np.ndarray) -> tuple[np.ndarray, list[int]]:
     """For every amount of room, the highest price of lengths that fill it, and the last of those lengths."""
     worth, last_length = np.zeros(len(prices)), [0] * len(prices)
