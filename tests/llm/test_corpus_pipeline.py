@@ -3,9 +3,10 @@
 import random
 
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import library_ids, prose
+from tests.llm.support import CLASHING, ODD_TEXTS, library_ids, numbered, prose
 from tests.support import assert_rows
 from tripyard.llm.queries import BYTE_TOKENIZER
 from tripyard.session import local_rows
@@ -42,6 +43,19 @@ def test_every_stage_takes_effect(spark, workspace):
     assert_rows(pieces.groupBy("doc_id").sum("length"), lengths)
 
 
+def test_odd_rows_pass_through_every_stage(spark, workspace):
+    long_text = " ".join(prose(random.Random(2), 60_000))
+    rows = [*enumerate([*ODD_TEXTS, long_text]), (4, "one"), (None, "no id"), (None, None)]
+    nulls = {"source": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}
+    docs = numbered(spark, rows).withColumns({"lang": F.when(F.col("doc_id") > 5, "en"), **nulls})
+    for _, stage in corpus_pipeline.STAGES:
+        docs = workspace.materialize(stage(spark, docs.withColumns(dict.fromkeys(CLASHING, F.lit(0))), "unused"))
+
+    with_letters = {doc_id: text for doc_id, text in rows if any(map(str.isalpha, text or ""))}
+    lengths = [(doc_id, len(library_ids(BYTE_TOKENIZER, text)) + 1) for doc_id, text in with_letters.items()]
+    assert_rows(docs.groupBy("doc_id").sum("length"), lengths)
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     local_rows(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -24,7 +24,7 @@ def by_sorting(queries, candidates, k):
         yield from ((query_id, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1))
 
 
-@pytest.mark.parametrize("size, k, bins", [(2, 5, 4), (100, 1, 1024), (100, 500, 1024), (400_000_000, 3, 2**15)])
+@pytest.mark.parametrize("size, k, bins", [(2, 5, 4), (100, 1, 1024), (100, 500, 1024), (800_000_000, 3, 2**16)])
 def test_ties_copies_and_uneven_vectors(spark, size, k, bins):
     dice = random.Random(size)
     vectors = [[dice.randint(-size, size) for _ in range(dice.randint(3, 4))] for _ in range(100)]

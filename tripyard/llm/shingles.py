@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripyard.llm.batches import Words, hash_each, hash_runs, occurrences, run_starts, sliced
 from tripyard.llm.buckets import Batches, bucket_of, plan_buckets, through_buckets

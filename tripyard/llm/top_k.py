@@ -27,7 +27,7 @@ BLOCK_VALUES = 2_000_000
 """How many vector components a block of queries or of candidates holds."""
 
 _SCORES_AT_ONCE = 2_000_000
-_MAX_SCORE = 2**60
+_MAX_SCORE = 2**62 - 1
 _EXACT_IN_DOUBLES = 2**52
 _OWN_ROW = np.iinfo(np.int64).min
 
@@ -47,7 +47,7 @@ def top_k(
     Both tables have ``vec_id`` and an integer array ``vector``; other columns are ignored. A query does not find its
     own id, and ties go to the smaller id. Rows with a null id, vector or component take no part, a shorter vector is
     padded with zeros, and of rows with the same id the one with the greatest vector counts. Vectors so long that a
-    score might not fit in 60 bits are refused.
+    score might not fit in 62 bits are refused.
     """
     if k < 1 or bins < 2:
         raise ValueError("k must be at least 1, and bins at least 2")
@@ -78,7 +78,7 @@ class _Tiles:
         )
         self.score_bound = math.ceil(longest_query * self.longest_candidate * (1 + 1e-9))
         if self.score_bound > _MAX_SCORE:
-            raise OverflowError("scores might not fit in 60 bits; quantize with a smaller scale")
+            raise OverflowError("scores might not fit in 62 bits; quantize with a smaller scale")
         self._candidates = candidates.select("vec_id", "vector")
         self._rows = max(1, math.ceil(query_values / block_values))
         self._columns = math.ceil(max(values / block_values, shuffle_tasks(queries.sparkSession) / self._rows))
