@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, in four stages that each read what the one before has stored."""
+"""From raw documents to packed training sequences, in four stages that each read what the one before has stored.
+
+Columns beyond ``COLUMNS`` are left out, and no documents give no rows. Null and empty texts go in the first stage and
+repeated rows in the second. A document without an id is compared with no other, but is packed. Other nulls pass.
+"""
 
 from __future__ import annotations
 
