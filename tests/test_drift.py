@@ -6,13 +6,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, parquet_files
+from tests.support import assert_matches_sql, assert_rows, data_dir, parquet_files
 from tripyard.jobs.database_loads import IngestReport, ingest
-from tripyard.services import FHV
+from tripyard.operators.conform import without_nan
+from tripyard.plans.files import UNION_DRIFTING_SCHEMAS_SQL
+from tripyard.services import FHV, GREEN
 from tripyard.session import local_rows
 from tripyard.sources.database import workspace_database
 from tripyard.sources.deliveries import read_trips
 from tripyard.sources.external import define_parquet_table
+from tripyard.sources.landing import restore_parquet_months
+from tripyard.sources.tables import load_table
 from tripyard.sources.warehouse import Layout
 from tripyard.streaming.arrivals import watch_parquet
 from tripyard.streaming.sinks import StreamRun, append_rows, finish
@@ -67,6 +71,22 @@ def test_a_stream(spark, workspace, landing):
     assert_rows(table.read(), DATED_ROWS)
 
 
+def test_real_deliveries_and_their_reissues_side_by_side(spark, workspace):
+    folder, landing = data_dir("sf0.001"), workspace.path("landing")
+    months = "right(dataset, 7) IN ('2019-03', '2019-04', '2021-04')"
+    for name in ("trips", "reissues"):
+        chosen = load_table(spark, folder, f"green_{name}").where(months)
+        restore_parquet_months(chosen, landing, f"_{name}")
+    pattern, database, streamed = f"{landing}/*.parquet", workspace_database(spark, workspace), workspace.table("fed")
+    ingest(database, "green", pattern)
+    finish(append_rows(watch_parquet(spark, pattern), streamed, StreamRun(workspace.path("progress"))))
+    external = define_parquet_table(workspace.table("external"), pattern)
+
+    expected = f"SELECT * EXCLUDE (dataset) FROM ({UNION_DRIFTING_SCHEMAS_SQL}) WHERE {months}"
+    for rows in (read_trips(spark, pattern, {}), database.read_table("green"), streamed.read(), external.read()):
+        assert_matches_sql(without_nan(rows.select(*GREEN.schema, "airport_fee")), expected, folder)
+
+
 def test_a_restarted_stream_takes_a_drifted_file_and_still_knows_its_trips(spark, workspace, tmp_path):
     table, time = workspace.table("trips"), datetime(2019, 3, 10, 2, 30)
     for number, columns in enumerate([{"riders": [1, 2]}, {"riders": [2.0, 2.5], "fee": [None, 1.0]}]):

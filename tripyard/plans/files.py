@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.jobs.quarantine import load_or_quarantine
-from tripyard.operators.conform import union_all, union_drifting
+from tripyard.operators.conform import union_all
 from tripyard.operators.csv_checks import infer_column_types
 from tripyard.plans import sql_parts as sql
 from tripyard.plans.inputs import restore_landing
 from tripyard.services import GREEN, YELLOW
 from tripyard.session import side_by_side
 from tripyard.sources.csv_files import export_csv, read_export, text_to_parquet
-from tripyard.sources.deliveries import delivery_sizes
+from tripyard.sources.deliveries import delivery_sizes, read_trips
 from tripyard.sources.landing import restore_parquet_months
-from tripyard.sources.tables import load_lines, load_table
+from tripyard.sources.tables import load_lines, load_table, table_path
 from tripyard.workspace import Workspace
 
 
@@ -68,7 +68,8 @@ READ_MIXED_FORMATS_SQL = f"""
 
 def union_drifting_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and reissued green deliveries as one table, although their columns and number types differ."""
-    return union_drifting([load_table(spark, data_dir, "green_trips"), load_table(spark, data_dir, "green_reissues")])
+    trips = read_trips(spark, table_path(data_dir, "green_{trips,reissues}"), GREEN.csv_schema)
+    return trips.select(*GREEN.schema, "airport_fee", "dataset")
 
 
 UNION_DRIFTING_SCHEMAS_SQL = f"""
