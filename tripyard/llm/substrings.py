@@ -139,13 +139,18 @@ def _split_off_copies(stretches: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.Rec
 
 
 def _as_settled(copies: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
-    """Known repeats need neither their words nor their minimiser's bucket."""
+    """Known repeats need neither their words nor their minimiser's bucket, and overlapping ones travel as one span."""
+    doc_ids, starts, stops = (copies[name].to_numpy() for name in ("doc_id", "start", "stop"))
+    breaks_off = (starts > np.roll(stops, 1)) | (starts < np.roll(starts, 1))
+    heads = run_starts(doc_ids, np.cumsum(breaks_off))
     return pa.record_batch(
-        {name: copies[name] for name in ("doc_id", "start", "stop")}
-        | {
-            "bucket": bucket_of(copies["doc_id"].to_numpy(), n_buckets),
-            "tag": np.zeros(len(copies), np.uint32),
-            "packed": pa.nulls(len(copies), pa.large_binary()),
+        {
+            "doc_id": doc_ids[heads],
+            "start": starts[heads],
+            "stop": np.maximum.reduceat(stops, heads),
+            "bucket": bucket_of(doc_ids[heads], n_buckets),
+            "tag": np.zeros(len(heads), np.uint32),
+            "packed": pa.nulls(len(heads), pa.large_binary()),
         }
     )
 
