@@ -50,7 +50,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     # Stored first, so that both sides of the join are plain shuffles and Spark can split a very frequent address.
     decided = steps.keep(winners.select("host", "path", "best.rule", "best.verdict"))
-    judged = located.join(decided, ["host", "path"], "left")
+    # It grows with the pages and compresses thirtyfold, so its file size must not tempt Spark to broadcast it.
+    judged = located.join(decided.hint("merge"), ["host", "path"], "left")
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
