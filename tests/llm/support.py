@@ -27,7 +27,7 @@ ODD_TEXTS = [
     "x\u00a0 y \u00a0\u00a0  z\u2003 w\u3000\u3000v\u0085 u\x1c t\x1f  s\u200b r",
     "<|endoftext|>",
     "a<|endoftext|> b <|endoftext|><|startoftext|>\n<|endoftext| <|ENDOFTEXT|>.",
-    "Ünï Straße ÉTÉ e\u0301te\u0301 İstanbul ΟΔΟΣ, ΟΔΟΣ.",
+    "Ünï Straße ÉTÉ e\u0301te\u0301 İstanbul W\u030a J\u030c ΟΔΟΣ, ΟΔΟΣ.",
     "你好，世界。 こんにちは 👩‍👩‍👧 🙂, مرحبا",
     "12345 3.14, 1,000 ½ ²",
     "... ,,, end.,. \x00 nul \uffff",

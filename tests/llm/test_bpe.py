@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -31,6 +31,8 @@ def encoder(kind, name):
 @pytest.mark.parametrize("kind, name", ENCODERS)
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.sampled_from(JUNCTIONS), max_size=30).map("".join) | st.text(max_size=20), max_size=8))
+@example([text for text in ODD_TEXTS[1:] if "<|" not in text])
+@example(ODD_TEXTS[1:])
 def test_no_cut_changes_the_ids(kind, name, texts):
     found = encode_texts(pa.array([text.encode() for text in texts], pa.binary()), encoder(kind, name), {})
     assert found.to_pylist() == [packed(library_ids(name, text)) for text in texts]

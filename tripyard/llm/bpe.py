@@ -81,6 +81,10 @@ class ByteBpe:
         letters, spaces = byte_set(string.ascii_letters.encode()), byte_set(string.whitespace.encode())
         self.cuts = forced & (letters[:, None] | spaces[None, :])
 
+    def fold(self, data: np.ndarray) -> np.ndarray:
+        """A byte-level vocabulary tells all bytes apart."""
+        return data
+
     def encode(self, fragments: list[bytes]) -> list[bytes]:
         """The packed ids of each fragment."""
         return [self._encode(fragment.decode(errors="replace")) for fragment in fragments]

@@ -30,6 +30,9 @@ class FragmentEncoder(Protocol):
     cuts: np.ndarray
     """``cuts[a, b]`` says whether a text may be cut between the bytes ``a`` and ``b``."""
 
+    def fold(self, data: np.ndarray) -> np.ndarray:
+        """The bytes of some texts, with one spelling for those that the tokenizer does not tell apart."""
+
     def encode(self, fragments: list[bytes]) -> list[bytes]:
         """The packed ids of each fragment."""
 
@@ -72,6 +75,7 @@ def encoded_text(spark: SparkSession, path: str, build: Callable[[str], Fragment
 def encode_texts(texts: pa.Array, encoder: FragmentEncoder, cache: dict[bytes, bytes]) -> pa.Array:
     """Cut the texts, encode each distinct fragment once, and put every text's ids together again."""
     data, offsets = buffers(texts)
+    data = encoder.fold(data)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = encoder.cuts.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
     proposed = np.flatnonzero(is_cut[2:])

@@ -105,27 +105,35 @@ def _replace_pairs(grammar: Grammar) -> Grammar:
     sequence, next_symbol = grammar.sequence, grammar.first_rule + len(grammar.left)
     positions, starts = _positions_by_pair(sequence, next_symbol)
     counts = np.diff(starts, append=len(positions))
-    # Frequency first and the pair's number second, so that only the overlapping pairs of a run like 7 7 7 can tie.
-    priority = np.full(len(positions) + 2, -1)
-    priority[positions + 1] = np.repeat(counts << 32 | np.arange(len(counts)), counts)
-    own = priority[1:-1]
-    chosen = np.flatnonzero((own >= MIN_USES << 32) & (own >= priority[:-2]) & (own >= priority[2:]))
-    adjacent = np.diff(run_starts(chosen - np.arange(len(chosen))), append=len(chosen))
-    chosen = chosen[places(adjacent) & 1 == 0]
-
-    pairs = own[chosen] & 0xFFFFFFFF
-    pays = np.bincount(pairs, minlength=len(counts)) >= MIN_USES
-    chosen, pairs = chosen[pays[pairs]], pairs[pays[pairs]]
-    examples = positions[starts[pays]]
+    # Frequent pairs are ranked from 1, rarest first, so that only the overlapping pairs of a run like 7 7 7 can tie.
+    frequent = np.flatnonzero(counts >= MIN_USES)
+    ranked = frequent[np.argsort(counts[frequent], kind="stable")]
+    ranks = np.zeros(len(counts), np.int32)
+    ranks[ranked] = np.arange(1, len(ranked) + 1)
+    padded = np.zeros(len(positions) + 2, np.int32)
+    own = padded[1:-1]
+    own[positions] = np.repeat(ranks, counts)
+    chosen = np.flatnonzero((own > 0) & (own >= padded[:-2]) & (own >= padded[2:]))
+    overlapping = np.flatnonzero(np.diff(chosen) == 1) + 1
+    run_lengths = np.diff(run_starts(overlapping - np.arange(len(overlapping))), append=len(overlapping))
+    pairs = own[chosen]
+    pairs[overlapping[places(run_lengths) % 2 == 0]] = 0
+
+    pays = np.bincount(pairs, minlength=len(ranked) + 1) >= MIN_USES
+    pays[0] = False
+    chosen = chosen[pays[pairs]]
+    examples = positions[starts[ranked[pays[1:]]]]
     left, right = sequence[examples], sequence[examples + 1]
-    replaced = sequence.copy()
-    replaced[chosen] = next_symbol - 1 + np.cumsum(pays)[pairs]
+    stays = np.ones(len(sequence), bool)
+    stays[chosen + 1] = False
+    replaced = sequence[np.flatnonzero(stays)]
+    replaced[chosen - np.arange(len(chosen))] = (next_symbol - 1 + np.cumsum(pays))[own[chosen]]
     return Grammar(
         grammar.first_rule,
         np.append(grammar.left, left),
         np.append(grammar.right, right),
         np.append(grammar.lengths, _lengths_of(grammar, left) + _lengths_of(grammar, right)),
-        np.delete(replaced, chosen + 1),
+        replaced,
     )
 
 
@@ -136,5 +144,11 @@ def _positions_by_pair(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray
         positions = np.lexsort((sequence[1:], sequence[:-1]))
         return positions, run_starts(sequence[positions], sequence[positions + 1])
     # The same order, several times faster, when a pair and its position fit in one integer.
-    keys = np.sort((sequence[:-1] * n_symbols + sequence[1:]) << position_bits | np.arange(len(sequence) - 1))
-    return keys & ((1 << position_bits) - 1), run_starts(keys >> position_bits)
+    keys, positions = sequence[:-1] * n_symbols, np.arange(len(sequence) - 1)
+    keys += sequence[1:]
+    keys <<= position_bits
+    keys |= positions
+    keys.sort()
+    np.bitwise_and(keys, (1 << position_bits) - 1, out=positions)
+    keys >>= position_bits
+    return positions, run_starts(keys)

@@ -61,10 +61,26 @@ class LibraryEncoder:
         for token in self._joining.get_added_tokens_decoder().values():
             spelling = np.frombuffer(token.content.encode() + b" " * token.rstrip, np.uint8)
             self.cuts[spelling[:-1], spelling[1:]] = False
+        self._added = [token.content.encode() for token in self._joining.get_added_tokens_decoder().values()]
+        self._folding = _ascii_folding(self._joining)
         self._joining.add_special_tokens([_DIVIDER.decode()])
         if encode_texts(pa.array([_PROBE]), self, {}).to_pylist() != expected:
             self.cuts[:] = False
 
+    def fold(self, data: np.ndarray) -> np.ndarray:
+        """Anticipate the normalizer where it swaps one ASCII byte for another, so that ``Word`` is known from ``word``.
+
+        A byte before a non-ASCII one, which may be an accent, stays. So do texts that spell out an added token.
+        """
+        if self._folding == bytes(range(256)) or not self.cuts.any():
+            return data
+        spelt = data.tobytes().translate(self._folding)
+        if any(token.translate(self._folding) in spelt for token in self._added):
+            return data
+        folded = np.frombuffer(spelt, np.uint8).copy()
+        np.copyto(folded[:-1], data[:-1], where=data[1:] >= 0x80)
+        return folded
+
     def encode(self, fragments: list[bytes]) -> list[bytes]:
         """The packed ids of each fragment."""
         if not self.cuts.any() or _DIVIDER in b"".join(fragments):
@@ -88,6 +104,14 @@ def _untrimmed(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _ascii_folding(tokenizer: Tokenizer) -> bytes:
+    table = bytearray(range(256))
+    for byte in range(0x80 if tokenizer.normalizer else 0):
+        normal = tokenizer.normalizer.normalize_str(f"a{chr(byte)}a").encode()
+        table[byte] = normal[1] if len(normal) == 3 else byte
+    return bytes(table)
+
+
 def _encode_each(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
     encodings = (tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
     return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
