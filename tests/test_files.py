@@ -9,6 +9,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, parquet_files, rows_of, write_lines
 from tripyard.jobs.lake_loads import clean_csv_months
@@ -180,6 +181,24 @@ def test_no_task_converts_much_more_than_its_share_of_one_large_gzip_file(spark,
     assert max(rows_per_task) <= 2 * 412_000 / min(core_count(spark), TASKS_PER_GZIP_FILE)
 
 
+def test_staging_shares_out_the_conversion_of_one_large_gzip_file(spark, workspace, tmp_path, monkeypatch):
+    write_lines(tmp_path / "fhv_tripdata_2019-01_big.csv.gz", "header", *(f"B{n},,,{n % 263}" for n in range(400_000)))
+    for number in range(12):
+        write_lines(tmp_path / f"fhv_tripdata_2019-01_{number}.csv.gz", "header", *["B1"] * 1_000)
+    rows_per_task, parse = {}, TimeParser.apply
+
+    def count_and_parse(parser, cells):
+        rows_per_task.update(cells.groupBy(F.spark_partition_id()).count().collect())
+        return parse(parser, cells)
+
+    monkeypatch.setattr(TimeParser, "apply", count_and_parse)
+    stage_csv(spark, f"{tmp_path}/*", FHV, workspace.path("staged"), files=4)
+
+    rows_per_file = parquet_files(workspace.path("staged")).values()
+    assert sum(rows_per_file) == 412_000 and len(rows_per_file) == 4 and max(rows_per_file) < 103_100
+    assert max(rows_per_task.values()) <= 2 * 412_000 / min(core_count(spark), TASKS_PER_GZIP_FILE)
+
+
 def test_a_file_of_only_a_header_loads_and_stages_as_no_rows(spark, workspace, tmp_path):
     write_lines(tmp_path / "fhv_tripdata_2019-01.csv.gz", "header")
     assert stage_csv(spark, f"{tmp_path}/*", FHV, workspace.path("staged")).isEmpty()

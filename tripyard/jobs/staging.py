@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tripyard.datasets import dataset_sizes
 from tripyard.functions.casts import ddl
 from tripyard.operators.conform import conform
-from tripyard.operators.spread import deal_into_files
+from tripyard.operators.spread import deal_into_files, spread_gzip_files
 from tripyard.operators.time_parsing import TimeParser
 from tripyard.services import Schema, Service
 from tripyard.session import many_folders
@@ -33,23 +36,34 @@ def stage_csv(
     rows_per_file: int | None = None,
     any_time_format: bool = False,
 ) -> DataFrame:
-    """Stage the CSV deliveries that match ``pattern`` under the service's CSV layout, and return them as staged."""
+    """Stage the CSV deliveries that match ``pattern`` under the service's CSV layout, and return them as staged.
+
+    Lines are counted unconverted. Those of a large gzip file are then spread, so that no one task converts them all.
+    """
     times = TimeParser(service, any_time_format)
-    trips = times.apply(read_cells(spark, find_deliveries(spark, pattern), service.csv_schema))
-    staged = stage(trips, service.csv_schema, output, files or DEFAULT_FILES[service.name], rows_per_file)
+    cells = read_cells(spark, find_deliveries(spark, pattern), service.csv_schema).drop("file_name")
+    trips, sizes = times.apply(spread_gzip_files(cells)), dataset_sizes(cells)
+    staged = stage(trips, service.csv_schema, output, files or DEFAULT_FILES[service.name], rows_per_file, sizes)
     # Spark drops the counting along with the rest of the plan when it finds that there are no rows.
     if not staged.isEmpty():
         times.report()
     return staged
 
 
-def stage(trips: DataFrame, schema: Schema, output: str, files: int, rows_per_file: int | None = None) -> DataFrame:
+def stage(
+    trips: DataFrame,
+    schema: Schema,
+    output: str,
+    files: int,
+    rows_per_file: int | None = None,
+    sizes: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Write each dataset to its own folder of ``files`` even files. It is an error if ``output`` exists.
 
     One task writes each file, so large runs should give ``rows_per_file``, which adds files where a month needs them.
     """
     spark = trips.sparkSession
     staged = {**schema, "dataset": "string"}
-    deal_into_files(conform(trips, staged), files, rows_per_file).write.partitionBy("dataset").parquet(output)
+    deal_into_files(conform(trips, staged), files, rows_per_file, sizes).write.partitionBy("dataset").parquet(output)
     with many_folders(spark):
         return spark.read.schema(ddl(staged)).parquet(output)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,13 +89,16 @@ def file_count(n_rows: int, files: int, rows_per_file: int | None = None) -> int
     return max(files, math.ceil(n_rows / rows_per_file)) if rows_per_file else files
 
 
-def deal_into_files(trips: DataFrame, files: int, rows_per_file: int | None = None) -> DataFrame:
+def deal_into_files(
+    trips: DataFrame, files: int, rows_per_file: int | None = None, sizes: Mapping[str, int] | None = None
+) -> DataFrame:
     """Partition trips so that a write by dataset gives each month ``file_count`` evenly filled files.
 
     All months share one shuffle. Each is dealt like cards over its own run of tasks, so identical rows are spread
     like any others, and the job is not capped at ``files`` tasks as it would be by a plain ``repartition``.
+    The trips are counted first, unless the caller has their ``dataset_sizes`` from a cheaper source.
     """
-    sizes = dataset_sizes(trips)
+    sizes = dataset_sizes(trips) if sizes is None else sizes
     if not sizes:
         return trips
     hands = [file_count(n_rows, files, rows_per_file) for n_rows in sizes.values()]
