@@ -74,6 +74,24 @@ def test_a_large_group_of_near_copies_costs_a_few_comparisons_each(spark, monkey
     assert len({(pair.left, pair.right) for pair in compared}) == len(compared) < 10 * len(texts)
 
 
+@pytest.mark.parametrize("known, senders", [(2, [0, 50, 51]), (1, [0, *range(40, 52)]), (0, range(52))])
+def test_copies_in_a_large_class_send_no_shingles_and_lose_no_link(spark, monkeypatch, known, senders):
+    dice, sent, share = random.Random(4), set(), jaccard.shared_shingles
+    common, rarer = (" ".join(prose(dice, 60)) for _ in range(2))
+    texts = [*[common, common.upper()] * 20, *[rarer] * 10, f"{common} more", f"other {common}"]
+
+    def share_and_record(*arguments):
+        shared = share(*arguments)
+        sent.update(row.doc_id for row in shared.collect())
+        return shared
+
+    monkeypatch.setattr(jaccard, "_MAX_LARGE_CLASSES", known)
+    monkeypatch.setattr(jaccard, "shared_shingles", share_and_record)
+    found = JaccardJoin(documents(spark, texts)).components().select("doc_id", "component_id")
+    assert_rows(found, enumerate([*[0] * 40, *[40] * 10, 0, 0]))
+    assert sent == set(senders)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     three, four = "a b c d e f g", "a b c d e f g h"
     docs = numbered(spark, [(7, three), (3, four), (3, four), (None, three), (8, None), (9, "")])

@@ -25,6 +25,8 @@ from tripyard.llm.steps import Steps, per_key, shuffle_tasks
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
+_LARGE_CLASS_ROWS = 8
+_MAX_LARGE_CLASSES = 50_000
 _SHINGLES_PER_BLOCK = 4_000_000
 _POSTINGS_PER_TILE = 256
 _OPEN_PAIRS_PER_POSTING = 200
@@ -49,13 +51,14 @@ class JaccardJoin:
         texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
         takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         summaries = self._steps.keep(set_summaries(texts, shingle_words))
-        classes = summaries.where(takes_part).groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("class_id"))
-        classes = self._steps.keep(classes)
+        equal_sets = summaries.where(takes_part).groupBy("digest", "n_shingles")
+        classes = self._steps.keep(equal_sets.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n_rows")))
         self._members = summaries.join(classes, ["digest", "n_shingles"], "left").select(
             "doc_id", "n_shingles", F.when(takes_part, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id")
         )
 
-        shared = shared_shingles(texts.where(F.col("doc_id").isNotNull()), shingle_words).toDF("id", "shingle")
+        numbered = texts.where(F.col("doc_id").isNotNull())
+        shared = shared_shingles(numbered, shingle_words, _large_classes(classes)).toDF("id", "shingle")
         lists = shared.repartition("id").groupBy("id").agg(F.sort_array(F.collect_set("shingle")).alias("shared"))
         sizes = classes.groupBy(F.col("class_id").alias("id")).agg(F.max("n_shingles").alias("size"))
         self._sets = self._steps.keep(sizes.join(lists, "id").where(self._reaches(F.size("shared"), F.col("size"))))
@@ -196,6 +199,16 @@ def drop_near_duplicates(
     return kept.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
+def _large_classes(classes: DataFrame) -> dict[bytes, int]:
+    """The ``class_id`` by digest of the heaviest classes, few enough for every task to know.
+
+    Their copies need not send a shingle. Those of other classes do and are dropped afterwards, with the same result.
+    """
+    large = classes.where(F.col("n_rows") >= _LARGE_CLASS_ROWS)
+    heaviest = large.orderBy(F.desc(F.col("n_rows") * F.col("n_shingles")), "class_id").limit(_MAX_LARGE_CLASSES)
+    return {bytes(row.digest): row.class_id for row in heaviest.collect()}
+
+
 def _distinct_pairs(met: DataFrame) -> DataFrame:
     """Each pair once. Its ``visitor`` is the end ``a``, which tends to have many partners."""
     ends = F.least("a.id", "b.id").alias("left"), F.greatest("a.id", "b.id").alias("right")

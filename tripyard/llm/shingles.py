@@ -6,6 +6,8 @@ about once in 10^11 comparisons.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -26,29 +28,34 @@ def set_summaries(texts: DataFrame, length: int) -> DataFrame:
     def summarise(batches: Batches) -> Batches:
         for docs in sliced(batches):
             sets = _shingle_sets(docs["text"].to_pylist(), length)
-            digests = [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]
+            digests = list(map(_digest, sets))
             yield pa.record_batch({"doc_id": docs["doc_id"], "n_shingles": list(map(len, sets)), "digest": digests})
 
     return texts.mapInArrow(summarise, "doc_id long, n_shingles long, digest binary")
 
 
-def shared_shingles(texts: DataFrame, length: int, bucket_size: int = SHINGLES_PER_BUCKET) -> DataFrame:
+def shared_shingles(
+    texts: DataFrame, length: int, stand_ins: Mapping[bytes, int], bucket_size: int = SHINGLES_PER_BUCKET
+) -> DataFrame:
     """``doc_id`` and ``shingle`` for every shingle that more than one document has.
 
     The number of documents, on a log scale, is put in front of the hash, so ascending ``shingle`` is rare first. Those
     of one document only, the great majority, would come before all others and match nothing, so they are left out.
     A shingle that is too frequent for one bucket is spread by document, and sorts last.
-    """
 
-    def postings(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        sets = _shingle_sets(values, length)
-        return np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    ``stand_ins`` names, by the digest of a set, one document that stands for all with that set. The others are left out
+    before the shuffle.
+    """
+    n_buckets, is_crowded = plan_buckets(texts, lambda values: _postings(_shingle_sets(values, length)), bucket_size)
+    known = texts.sparkSession.sparkContext.broadcast(stand_ins)
 
-    n_buckets, is_crowded = plan_buckets(texts, postings, bucket_size)
+    def to_send(doc_id: int, shingles: np.ndarray) -> np.ndarray:
+        return shingles if known.value.get(_digest(shingles), doc_id) == doc_id else shingles[:0]
 
     def deal(batches: Batches) -> Batches:
         for docs in sliced(batches):
-            hashes, text = postings(docs["text"].to_pylist())
+            sets = _shingle_sets(docs["text"].to_pylist(), length)
+            hashes, text = _postings(list(map(to_send, docs["doc_id"].to_pylist(), sets)))
             doc_ids = docs["doc_id"].to_numpy()[text]
             buckets = bucket_of(np.where(is_crowded(hashes), doc_ids.view(np.uint64), hashes), n_buckets)
             yield pa.record_batch({"bucket": buckets, "doc_id": doc_ids, "hash": hashes})
@@ -64,6 +71,15 @@ def shared_shingles(texts: DataFrame, length: int, bucket_size: int = SHINGLES_P
     return through_buckets(texts, deal, n_buckets, gather, "doc_id long, shingle long")
 
 
+def _digest(shingles: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(shingles.tobytes())
+
+
+def _postings(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles of ``sets``, and the set of each."""
+    return np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
+
+
 def _shingle_sets(texts: list[bytes], length: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text. Fewer words than ``length`` are one shingle, and none none."""
     words = Words(map(bytes.lower, texts))
