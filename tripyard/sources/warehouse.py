stream_append_new_trips: list partitions without scanning them

Symptom: Each lookup of stored hashes, like every other read of a partitioned table, scanned the chosen partitions once more than it needed.
Evidence: Table reads called isEmpty() only to have Spark list the folders, and the event log shows that call opening a file in every split. On 800,000 trips the query read 3,080,035 rows, with 9 scans of its table in the plans.
Fix: Plan the scan instead of running it. The folders are still listed up front with one task per core, and no data file is opened.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 906 -> 762 s, shuffle 1.83 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.84 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2048 -> 1883 s, shuffle 10.65 -> 10.74 GB, spill 0.00 -> 0.00 GB, read 28.65 -> 16.36 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 879 -> 789 s, shuffle 1.82 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.86 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -344,8 +344,8 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name).where(chosen)
         with many_folders(self.spark):
-            # Spark lists the folders at the first action and remembers them, so have that action here.
-            rows.isEmpty()
+            # Spark lists the folders when it first plans a scan and remembers them, so plan one here. No file is read.
+            rows.rdd.getNumPartitions()
         return rows
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
