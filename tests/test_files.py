@@ -1,6 +1,7 @@
 """Reading, restoring, checking and exporting delivered files."""
 
 import gzip
+from collections import Counter
 from datetime import datetime
 
 import pyarrow as pa
@@ -11,13 +12,14 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, parquet_files, rows_of, write_lines
+from tests.support import assert_matches_sql, assert_rows, jobs_run_by, parquet_files, rows_of, write_lines
+from tripyard.datasets import dataset_sizes
 from tripyard.jobs.lake_loads import clean_csv_months
 from tripyard.jobs.quarantine import load_or_quarantine
-from tripyard.jobs.staging import stage_csv
+from tripyard.jobs.staging import stage, stage_csv
 from tripyard.operators.spread import TASKS_PER_GZIP_FILE
 from tripyard.operators.time_parsing import TimeParser
-from tripyard.plans import sql_parts
+from tripyard.plans import sql_parts, staging
 from tripyard.plans.files import CSV_VALIDATE_QUARANTINE_SQL
 from tripyard.services import FHV, YELLOW
 from tripyard.session import core_count, local_rows, scoped_settings
@@ -32,6 +34,7 @@ from tripyard.streaming.trip_streams import clean_into_lake
 from tripyard.workspace import Workspace
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
+EXPORT_SCHEMA = {"text": "string", "riders": "int"}
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 400, "spark.sql.files.openCostInBytes": 0}
 
 
@@ -117,6 +120,58 @@ def test_exported_csv_reads_back_whole(spark, texts, header):
         assert_rows(restored, [(text or None, time) for text, time in rows_of(rows)])
 
 
+def test_an_export_is_parsed_once_on_its_way_to_staged_files(spark, odd_dir, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    def read_and_count(*export):
+        trips = csv_files.read_exported_months(*export)
+        return trips.mapInArrow(count, trips.schema)
+
+    monkeypatch.setattr(staging, "read_exported_months", read_and_count)
+    staged = staging.export_then_stage(spark, odd_dir)
+
+    assert_matches_sql(staged, staging.EXPORT_THEN_STAGE_SQL, odd_dir)
+    assert parsed.value == staged.count()
+    files = Counter(path.split("/")[-2] for path in staged.inputFiles())
+    assert files and files == {month: 4 if "green" in month else 8 for month in files}
+
+
+def export_and_read(spark, workspace, rows, header=True):
+    trips = workspace.materialize(local_rows(spark, rows, "text string, riders double, dataset string"))
+    counts = csv_files.export_months(trips, EXPORT_SCHEMA, workspace.path("export"), header)
+    return csv_files.read_exported_months(spark, workspace.path("export"), EXPORT_SCHEMA, header), counts
+
+
+@pytest.mark.parametrize("header", [False, True])
+@pytest.mark.parametrize("names", [["may", "may", "May", "007", " a/b=%20é "], []], ids=["odd", "empty"])
+def test_an_export_knows_its_sizes_without_being_read(spark, workspace, names, header):
+    rows = [(text, None, name) for name in names for text in (None, "", "two\nlines", "text", "text")]
+    exported, counts = export_and_read(spark, workspace, rows, header)
+
+    assert jobs_run_by(spark, lambda: dataset_sizes(exported, counts)) == 0
+    sizes = dataset_sizes(exported, counts)
+    assert list(sizes.items()) == list(dataset_sizes(exported).items())
+    staged = stage(exported, EXPORT_SCHEMA, workspace.path("staged"), 2, sizes=sizes)
+    assert_rows(staged, [(text or None, riders, name) for text, riders, name in rows])
+
+
+def test_more_datasets_than_an_export_can_observe_are_counted_from_its_files(spark, workspace, monkeypatch):
+    monkeypatch.setattr("tripyard.datasets.OBSERVED_DATASETS", 4)
+    sizes = {f"month {number}": number for number in range(1, 30)}
+    rows = [("text", 1.0, name) for name, size in sizes.items() for _ in range(size)]
+    assert dataset_sizes(*export_and_read(spark, workspace, rows)) == sizes
+
+
+@pytest.mark.parametrize("name", [None, ""])
+def test_nameless_trips_are_counted_as_they_read_back(spark, workspace, name):
+    assert dataset_sizes(*export_and_read(spark, workspace, [("text", 1.0, name)] * 2)) == {None: 2}
+
+
 def test_text_goes_to_parquet_unchanged_and_only_once(spark, tmp_path):
     write_lines(tmp_path / "zones.csv", '"LocationID","Zone"', '007," two', 'lines "')
     convert = spark, str(tmp_path / "zones.csv"), str(tmp_path / "out")

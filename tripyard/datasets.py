export_then_stage: count the months while exporting them

Symptom: Every exported CSV file was parsed twice, the first time only to learn how many rows each month has.
Evidence: For 2,800,000 trips the query read 11,200,000 rows, with 4 CSV scans and 4 exchanges. Two of each belonged to the count that sizes the staging shuffle.
Fix: export_months counts rows on their way to the files, and staging is sized from those counts, so it deals out the same files. Counts that do not put every row in a named month are not used; the files are then counted as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 851 -> 927 s, shuffle 1.66 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 7.79 -> 4.54 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3721 -> 3465 s, shuffle 9.96 -> 9.96 GB, spill 6.44 -> 6.43 GB, read 46.70 -> 27.23 GB, longest task 40 -> 46 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 854 -> 846 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 7.79 -> 4.54 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -5,11 +5,15 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 DATASET_PATTERN = r"^([a-z]+)_tripdata_([0-9]{4})-([0-9]{2})"
 """Matches the dataset at the start of a name; the groups are service, year and month."""
 
+OBSERVED_DATASETS = 10_000
+"""How many datasets ``observe_sizes`` has room for. If there are more, ``dataset_sizes`` takes a pass of its own."""
+
 
 def dataset_name(service: str, year: int, month: int) -> str:
     """The name of a service's delivery for a month."""
@@ -42,8 +46,24 @@ def select_datasets(
     )
 
 
-def dataset_sizes(trips: DataFrame) -> dict[str, int]:
-    """The rows of each dataset in ``trips``, in name order: one entry per service and month, however many trips."""
+def observe_sizes(trips: DataFrame, counts: Observation) -> DataFrame:
+    """``trips`` unchanged. While they are written, ``counts`` learns their ``dataset_sizes``.
+
+    An observation cannot group, but this sketch is exact while it has room to spare.
+    """
+    sizes = F.call_function("approx_top_k", "dataset", F.lit(OBSERVED_DATASETS), F.lit(2 * OBSERVED_DATASETS))
+    return trips.observe(counts, sizes.alias("sizes"), F.count("*").alias("n_rows"))
+
+
+def dataset_sizes(trips: DataFrame, counts: Observation | None = None) -> dict[str, int]:
+    """The rows of each dataset in ``trips``, in name order: one entry per service and month, however many trips.
+
+    The trips are not read if the ``counts`` that ``observe_sizes`` took of them put every row in a named dataset.
+    """
+    if counts:
+        named = {name: n_rows for name, n_rows in counts.get["sizes"] if name}
+        if sum(named.values()) == counts.get["n_rows"]:
+            return dict(sorted(named.items()))
     return dict(sorted(trips.groupBy("dataset").count().collect()))
 
 

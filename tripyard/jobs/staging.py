@@ -21,10 +21,18 @@ DEFAULT_FILES = {"green": 4, "yellow": 8, "fhv": 12, "fhvhv": 12}
 
 
 def stage_trips(
-    trips: DataFrame, service: Service, output: str, files: int | None = None, rows_per_file: int | None = None
+    trips: DataFrame,
+    service: Service,
+    output: str,
+    files: int | None = None,
+    rows_per_file: int | None = None,
+    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Stage ``trips`` under the service's declared schema, and return them as staged."""
-    return stage(trips, service.schema, output, files or DEFAULT_FILES[service.name], rows_per_file)
+    """Stage ``trips`` under the service's declared schema, and return them as staged.
+
+    A caller that has their ``dataset_sizes`` saves a pass over them by giving those as ``sizes``.
+    """
+    return stage(trips, service.schema, output, files or DEFAULT_FILES[service.name], rows_per_file, sizes)
 
 
 def stage_csv(

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripyard.datasets import dataset_sizes
 from tripyard.jobs.revenue_reports import write_service_revenue
 from tripyard.jobs.staging import stage_csv, stage_trips
 from tripyard.operators.counts import delivery_highlights
@@ -48,9 +49,10 @@ def export_then_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def round_trip(service: Service) -> DataFrame:
         folder, header = workspace.path(f"{service.name}_export"), service is GREEN
-        export_months(load_table(spark, data_dir, f"{service.name}_trips"), service.schema, folder, header)
+        counts = export_months(load_table(spark, data_dir, f"{service.name}_trips"), service.schema, folder, header)
         exported = read_exported_months(spark, folder, service.schema, header)
-        staged = stage_trips(exported, service, workspace.path(f"{service.name}_staged"))
+        sizes = dataset_sizes(exported, counts)
+        staged = stage_trips(exported, service, workspace.path(f"{service.name}_staged"), sizes=sizes)
         return staged.withColumnsRenamed({service.pickup: "pickup_datetime", service.dropoff: "dropoff_datetime"})
 
     green, yellow = side_by_side(spark, round_trip, [GREEN, YELLOW])

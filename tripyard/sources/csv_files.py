@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.datasets import observe_sizes
 from tripyard.functions.casts import ddl
 from tripyard.functions.names import dataset_of, delivery_name
 from tripyard.operators.conform import retype
@@ -103,11 +104,16 @@ def read_export(spark: SparkSession, path: str, schema: Schema, header: bool = T
     return spark.read.options(**_LOSSLESS).csv(path, ddl(schema), header=header, multiLine=True)
 
 
-def export_months(trips: DataFrame, columns: Iterable[str], folder: str, header: bool = True) -> None:
-    """Export ``columns``, in that order, to one ``dataset=<name>`` folder per dataset. ``folder`` must not exist."""
+def export_months(trips: DataFrame, columns: Iterable[str], folder: str, header: bool = True) -> Observation:
+    """Export ``columns``, in that order, to one ``dataset=<name>`` folder per dataset. ``folder`` must not exist.
+
+    Rows are counted on their way to the files. Given the returned counts, ``dataset_sizes`` need not parse the export.
+    """
+    counts = Observation()
     with many_folders(trips.sparkSession):
-        writer = trips.select(*columns, "dataset").write.partitionBy("dataset")
+        writer = observe_sizes(trips.select(*columns, "dataset"), counts).write.partitionBy("dataset")
         writer.options(**_LOSSLESS).csv(folder, header=header)
+    return counts
 
 
 def read_exported_months(spark: SparkSession, folder: str, schema: Schema, header: bool = True) -> DataFrame:
