@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_dir, duckdb_over, plan_of, rows_of
+from tests.support import assert_rows, data_dir, duckdb_over, jobs_run_by, plan_of, rows_of
 from tripyard.datasets import dataset_names
 from tripyard.operators.audits import repeated_trips
 from tripyard.operators.cleaning import fill_passenger_count, passes_fare_rule, passes_passenger_rule
@@ -64,6 +64,19 @@ def test_gathering_splits_only_the_crowded_key_even_if_its_rows_are_copies(spark
     assert set(tasks_per_key.values()) == {1}
 
 
+@pytest.mark.parametrize("crowded", [None, "0001-01-01"])
+def test_distinct_rows_of_known_sizes_are_salted_without_a_count_or_a_sort(spark, crowded):
+    key = F.when(F.col("id") < 10_000, F.lit(crowded)).otherwise("2019-01-01").cast("date")
+    rows, sizes = spark.range(0, 10_050, 1, 1).withColumn("key", key), {crowded: 12_000, "2019-01-01": 50}
+    assert jobs_run_by(spark, lambda: gather_by(rows, "key", 100, sizes)) == 0
+
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        gathered = gather_by(rows, "key", 100, sizes)
+        rows_per_task = [n_rows for _, n_rows in gathered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_per_task) == 10_050 and max(rows_per_task) < 10_050 / 3
+    assert "Sort" not in plan_of(gathered)
+
+
 @pytest.mark.parametrize("spread", [lambda rows: deal_into_files(rows, 4), lambda rows: gather_by(rows, "dataset", 10)])
 def test_a_recomputed_task_sends_rows_to_the_same_place_whatever_their_order(spark, spread):
     rows = spark.range(0, 900, 1, 3).selectExpr("id % 500 AS trip", "string(id % 2) AS dataset")

@@ -9,11 +9,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import GroupedData
 
 from tests.support import assert_matches_sql, assert_rows, parquet_files, plan_of, rows_of, write_lines
 from tripyard.jobs.lake_loads import publish_trips
 from tripyard.models.linear import Formula, LinearModel
 from tripyard.models.store import ModelStore
+from tripyard.operators.spread import LOT
 from tripyard.operators.zones import zone_names
 from tripyard.plans import streams
 from tripyard.plans.inputs import load_zones
@@ -156,6 +158,40 @@ def test_twins_are_found_with_and_without_stored_hashes(spark, workspace, is_has
     assert_rows(table.read(), [(old, 0.0, None), (None, None, None), (old, None, None), (old, None, 0.0)])
 
 
+def test_a_batch_is_cached_and_counted_once(spark, workspace, monkeypatch):
+    old, new, schema = datetime(2001, 1, 1), datetime(2036, 2, 7), "time timestamp_ntz, flag string"
+    stored, unseen = [(old, "N"), (None, None)], [(old, "n"), (old, None), (None, ""), (new, "N")]
+    table = workspace.table("trips").create(local_rows(spark, stored, schema), Layout("time", is_hashed=True))
+    counts, plans, count, insert = [], [], GroupedData.count, Table._insert
+
+    def note_count(groups):
+        counts.append(groups)
+        return count(groups)
+
+    def note_plan(target, rows, overwrite):
+        plans.append(plan_of(rows))
+        insert(target, rows, overwrite)
+
+    monkeypatch.setattr(GroupedData, "count", note_count)
+    monkeypatch.setattr(Table, "_insert", note_plan)
+    append_unseen(local_rows(spark, (stored + unseen) * 2, schema), table)
+
+    (plan,) = plans
+    assert_rows(table.read(), stored + unseen)
+    assert len(counts) == 1 and plan.count("InMemoryRelation") == 1
+
+
+def test_crowded_days_that_are_sent_again_get_only_their_new_trips(spark, workspace):
+    def trips(n_trips):
+        distinct = spark.range(n_trips).selectExpr("id", "IF(id % 2 = 0, TIMESTAMP_NTZ '2019-01-01', NULL) AS time")
+        return distinct.union(distinct)
+
+    table = workspace.table("trips").create(trips(0), Layout("time", is_hashed=True))
+    for n_trips in (3 * LOT, 3 * LOT, 3 * LOT + 5):
+        append_unseen(trips(n_trips), table)
+        assert_rows(table.read().selectExpr("count(*)", "count(DISTINCT id)"), [(n_trips, n_trips)])
+
+
 def test_a_late_trip_opens_only_the_hashes_of_its_own_day(spark, workspace, tmp_path):
     table, run = workspace.table("trips"), StreamRun(workspace.path("checkpoint"))
     trips = local_rows(spark, [(datetime(2019, 1, day),) for day in (1, 2)], "pickup_datetime timestamp_ntz")

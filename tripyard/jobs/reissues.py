@@ -29,7 +29,7 @@ def prepare_merge(table: Table, reissued: DataFrame) -> Merge:
     stored = table.read()
     arriving = conform(reissued, dict(stored.dtypes))
     is_replaced = F.col("dataset").isin(datasets_in(reissued))
-    periods = table.partitioned_layout().periods_in(stored.where(is_replaced).unionByName(arriving))
+    periods = list(table.partitioned_layout().periods_in(stored.where(is_replaced).unionByName(arriving)))
     return Merge(periods, table.read_periods(periods).where(~is_replaced).unionByName(arriving))
 
 

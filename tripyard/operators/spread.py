stream_append_new_trips: cache and count each batch once

Symptom: Each batch was cached twice and grouped by day twice, and the table's folders were listed again after every append.
Evidence: The unseen rows were cached only so that the write could count them per day. That cache depends on the table, so Spark planned it anew after each insert. On 800,000 trips the plans held 15 cache scans, 5 table scans, 26 exchanges and 30 aggregates.
Fix: One count of the arrivals now chooses the days to look up and sizes the write, so unseen rows go from the join straight to the files. Crowded days are still salted, by row values and without a sort, since these rows are distinct.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 906 -> 762 s, shuffle 1.83 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.84 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2048 -> 1883 s, shuffle 10.65 -> 10.74 GB, spill 0.00 -> 0.00 GB, read 28.65 -> 16.36 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 879 -> 789 s, shuffle 1.82 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.86 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -62,23 +62,33 @@ def use_all_cores(scan: DataFrame, lot: int = LOT) -> DataFrame:
     return lots.repartition(cores, "dataset", "_lot").drop("_lot")
 
 
-def gather_by(rows: DataFrame, key: str, lot: int = LOT) -> DataFrame:
+def gather_by(
+    rows: DataFrame, key: str, lot: int = LOT, distinct_sizes: Mapping[str | None, int] | None = None
+) -> DataFrame:
     """Bring each key's rows together for a partitioned write, without leaving a crowded key to one task.
 
     The rebalance merges small shuffle partitions and splits large ones. But it goes by bytes, and a mass of alike
     rows compresses well; so crowded keys are found first, by a count over the key column alone, and salted.
     The counts are collected: there is one per folder that the write will make.
+
+    A caller whose rows are all different can give ``distinct_sizes``: by key as text, the most rows that it may have.
+    Such rows are not counted, and need no sort to be salted, because their values alone spread them evenly.
     """
-    # Keys travel as text: PySpark cannot make a literal of the year 1, which is a common stand-in for no date.
-    sizes = dict(rows.groupBy(key).count().select(F.col(key).cast("string"), "count").collect())
+    sizes = distinct_sizes
+    if sizes is None:
+        # Keys travel as text: PySpark cannot make a literal of the year 1, which is a common stand-in for no date.
+        sizes = dict(rows.groupBy(key).count().select(F.col(key).cast("string"), "count").collect())
     share = max(sum(sizes.values()) * CROWDED_SHARE, lot)
     crowded = {value: math.ceil(size / share) for value, size in sizes.items() if size > share}
     if not crowded:
         return rows.hint("rebalance", key)
     kind = rows.schema[key].dataType
     salts = F.coalesce(*(F.when(F.col(key).eqNullSafe(F.lit(value).cast(kind)), n) for value, n in crowded.items()))
-    deck = rows.withColumn("_order", F.when(salts.isNotNull(), _fingerprint(rows))).sortWithinPartitions("_order")
-    salted = deck.withColumn("_salt", _card_number() % salts).drop("_order")
+    if distinct_sizes is None:
+        deck = rows.withColumn("_order", F.when(salts.isNotNull(), _fingerprint(rows))).sortWithinPartitions("_order")
+        salted = deck.withColumn("_salt", _card_number() % salts).drop("_order")
+    else:
+        salted = rows.withColumn("_salt", F.pmod(_fingerprint(rows), salts))
     return salted.hint("rebalance", key, "_salt").drop("_salt")
 
 

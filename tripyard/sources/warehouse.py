@@ -71,9 +71,9 @@ class Layout:
         """The partition that a row belongs to."""
         return F.to_date(self.time_column) if self.grain == "day" else month_of(self.time_column)
 
-    def periods_in(self, rows: DataFrame) -> list[Period]:
-        """The partitions that ``rows`` belong to: at most one entry per calendar day, however many rows there are."""
-        return [row[0] for row in rows.select(self.period()).distinct().collect()]
+    def periods_in(self, rows: DataFrame) -> dict[Period, int]:
+        """The partitions that ``rows`` belong to, and how many belong to each: at most one entry per calendar day."""
+        return dict(rows.groupBy(self.period()).count().collect())
 
     def among(self, periods: Collection[Period]) -> Column:
         """A filter on the partition column for ``periods``."""
@@ -180,10 +180,13 @@ class Table:
         """The stored rows of the partitions that ``rows`` belong to."""
         return self.read_periods(self.partitioned_layout().periods_in(rows))
 
-    def hashes_alongside(self, rows: DataFrame) -> DataFrame:
-        """The ``row_hash`` of each row of ``read_alongside``. From a hashed table, only that column is read."""
+    def hashes_alongside(self, rows: DataFrame, periods: Collection[Period] | None = None) -> DataFrame:
+        """The ``row_hash`` of each row of ``read_alongside``. From a hashed table, only that column is read.
+
+        A caller that knows the ``periods`` of ``rows`` saves a pass over them.
+        """
         layout = self.partitioned_layout()
-        stored = self._partitions(layout.among(layout.periods_in(rows)))
+        stored = self._partitions(layout.among(layout.periods_in(rows) if periods is None else periods))
         return stored.select(ROW_HASH if layout.is_hashed else row_hash(self.columns()).alias(ROW_HASH))
 
     def define_range_function(self) -> str:
@@ -249,14 +252,17 @@ class Table:
             self.sync_partitions()
         return self
 
-    def append(self, rows: DataFrame, layout: Layout | None = None) -> Table:
+    def append(
+        self, rows: DataFrame, layout: Layout | None = None, distinct_sizes: Mapping[Period, int] | None = None
+    ) -> Table:
         """Add ``rows`` by column name. An absent table is created with ``layout``; an existing one keeps its own.
 
-        Columns that the table lacks, or could not hold without cutting values, are refused.
+        Columns that the table lacks, or could not hold without cutting values, are refused. Rows that are all different
+        are added in one pass if ``distinct_sizes`` says how many of them each partition gets at most.
         """
         if not self.exists():
             return self.create(rows, layout)
-        self._insert(_arranged(rows, self.layout()), overwrite=False)
+        self._insert(_arranged(rows, self.layout(), distinct_sizes=distinct_sizes), overwrite=False)
         return self
 
     def append_widening(self, rows: DataFrame, layout: Layout | None = None) -> Table:
@@ -359,7 +365,12 @@ class Table:
             rows.select(*map(quoted, columns)).write.insertInto(self.name, overwrite)
 
 
-def _arranged(rows: DataFrame, layout: Layout | None, written: Observation | None = None) -> DataFrame:
+def _arranged(
+    rows: DataFrame,
+    layout: Layout | None,
+    written: Observation | None = None,
+    distinct_sizes: Mapping[Period, int] | None = None,
+) -> DataFrame:
     """``rows`` with their partition column, gathered by partition and sorted. ``written`` learns their ``periods``.
 
     Sorted files let Parquet's minimum and maximum statistics skip the pages and row groups of other keys.
@@ -367,7 +378,13 @@ def _arranged(rows: DataFrame, layout: Layout | None, written: Observation | Non
     if layout is None:
         return rows
     keyed = _with_hidden(rows, layout)
-    gathered = keyed.hint("rebalance", layout.column) if layout.is_summary else gather_by(keyed, layout.column)
+    if layout.is_summary:
+        gathered = keyed.hint("rebalance", layout.column)
+    elif distinct_sizes is None:
+        gathered = gather_by(keyed, layout.column)
+    else:
+        sizes = {period.isoformat() if period else None: size for period, size in distinct_sizes.items()}
+        gathered = gather_by(keyed, layout.column, distinct_sizes=sizes)
     if written:
         # As text, because observed dates pass through Java's old calendar, which moves those before 1583.
         period = F.coalesce(F.col(layout.column).cast("string"), F.lit(""))

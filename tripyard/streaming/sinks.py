@@ -121,12 +121,17 @@ def add_up_batches(
 
 
 def append_unseen(batch: DataFrame, table: Table) -> None:
-    """One batch of ``append_unseen_rows``. Of the partitions that the batch touches, only the row hashes are read."""
+    """One batch of ``append_unseen_rows``. Of the partitions that the batch touches, only the row hashes are read.
+
+    One count of the arrivals both chooses those partitions and sizes the write. So the unseen rows are used only once
+    and need no cache, which Spark would plan anew, listing the table's folders again, whenever the table changes.
+    """
     schema = widest_schema([table.columns(), dict(batch.dtypes)])
     with _cached(conform(batch, schema).distinct()) as arrivals:
+        periods = table.partitioned_layout().periods_in(arrivals)
         hashed = arrivals.withColumn(ROW_HASH, row_hash(schema))
-        with _cached(hashed.join(table.hashes_alongside(arrivals), ROW_HASH, "anti").drop(ROW_HASH)) as unseen:
-            table.append(unseen)
+        unseen = hashed.join(table.hashes_alongside(arrivals, periods), ROW_HASH, "anti").drop(ROW_HASH)
+        table.append(unseen, distinct_sizes=periods)
 
 
 def upsert(changed: DataFrame, keys: Sequence[str], table: Table, pending: str, batch_id: int) -> None:
